@@ -5,6 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import OddTables, write_tables
+from tripflow.operators.hot_keys import MAX_GROUP_ROWS
+from tripflow.operators.joins import MAX_BROADCAST_BYTES
+from tripflow.runtime import session_settings
 from tripflow.session import build_session
 
 
@@ -31,5 +35,23 @@ def data_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def small_data_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
+def odd_tables() -> dict[str, list[dict]]:
+    return OddTables(seed=1).all()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, odd_tables, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables)
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.fixture
+def everything_is_large(spark, no_automatic_broadcast):
+    """Send small tables down the paths meant for huge groups and for lookups too large to broadcast."""
+    with session_settings(spark, {MAX_GROUP_ROWS: 3, MAX_BROADCAST_BYTES: 0}):
+        yield

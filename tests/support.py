@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,3 +69,13 @@ def assert_matches_statement(result: DataFrame, data_dir, name: str) -> None:
 def physical_plan(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder) -> dict[str, int]:
+    """The data files under a folder, each with the time it was last written."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("[!._]*") if path.is_file()}
+
+
+def partition_sizes(result: DataFrame) -> list[int]:
+    """The rows in each partition that has any."""
+    return [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]

@@ -2,13 +2,49 @@
 
 import pytest
 
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, physical_plan
 from tripflow.catalog import queries
+from tripflow.runtime import session_settings
 from tripflow.statements import statement_files
 
 STATED = [name for name in queries() if name in statement_files()]
 
+# The streams meet the odd tables in their own tests, in several batches.
+BATCH = [name for name in STATED if not name.startswith("stream_")]
+
+# Jobs that take another path when a group or a lookup is large.
+SIZE_DEPENDENT = (
+    "fare_rule_enrichment",
+    "borough_flows",
+    "duplicate_trip_groups",
+    "logs_to_slowest_stage",
+    "run_regressions",
+    "run_series_anomalies",
+    "run_setting_changes",
+    "rank_stages",
+    "task_distribution",
+    "classify_stages",
+    "long_tail_tasks",
+    "stage_parallelism",
+    "host_health",
+    "compare_runs_by_stage",
+)
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_statement_says(spark, data_dir, name):
-    assert_matches_statement(queries()[name](spark, data_dir), data_dir, name)
+def test_on_the_stored_tables(spark, data_dir, name):
+    result = queries()[name](spark, data_dir)
+    assert_matches_statement(result, data_dir, name)
+    plan = physical_plan(result)
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if f"- {node}" in plan]
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_on_odd_rows_in_a_zone_with_daylight_saving(spark, odd_dir, name):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_matches_statement(queries()[name](spark, odd_dir), odd_dir, name)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_on_the_paths_for_large_data(spark, odd_dir, everything_is_large, name):
+    assert_matches_statement(queries()[name](spark, odd_dir), odd_dir, name)

@@ -74,7 +74,7 @@ FIELDS = {
 # The JSON reader would turn any value into a string, so text and list items are read as variants and
 # their types checked afterwards.
 READ_AS = {"string": "variant", "ids": "array<variant>", "scopes": "array<variant>", "settings": "map<string, variant>"}
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
 def log_lines(log: DataFrame) -> DataFrame:
@@ -97,10 +97,13 @@ def parse_lines(log: DataFrame, fields: Iterable[str] = FIELDS, keep_bad_text: b
     names = list(dict.fromkeys(["event", *fields]))
     # The reader stops after one value. Nesting the line makes anything that follows it a syntax error.
     nested = F.concat(F.lit('{"json":'), "line", F.lit(',"complete":true}'))
-    parsed = F.from_json(nested, f"json {_json_schema(names)}, complete boolean", STRICT_JSON)
+    parsed = F.from_json(nested, f"json {_json_schema(names)}, complete boolean, flawed string", STRICT_JSON)
     # Filters cannot move below a generator, where each would parse the line once more.
     lines = log_lines(log).select("*", F.inline(F.array(parsed)))
-    event = F.when(F.col("complete"), _field("event"))
+    # The reader skips over a broken token just as over a value of the wrong type. Only a second, strict
+    # parse of the few lines that it flags can tell the two apart.
+    is_json = F.col("complete") & (F.col("flawed").isNull() | F.try_parse_json("flawed").isNotNull())
+    event = F.when(is_json, _field("event"))
     return lines.select(
         "app_id",
         "log_path",

@@ -87,12 +87,6 @@ def conform(frame: DataFrame, target: StructType, keep: Sequence[str] = (), stri
     return frame.select(*values, *keep)
 
 
-def conversion_problems(source: StructType, target: StructType) -> Column:
-    """An array of ``column_name`` and ``problem`` for every value of a row that conforming would damage."""
-    checks = [
-        F.struct(F.lit(match.name).alias("column_name"), match.problem().alias("problem"))
-        for match in match_columns(source, target)
-        if match.status == "retyped"
-    ]
-    listed = F.array(*checks).cast("array<struct<column_name: string, problem: string>>")
-    return F.filter(listed, lambda check: check["problem"].isNotNull())
+def conversion_problems(source: StructType, target: StructType) -> dict[str, Column]:
+    """For each column whose type changes, the :meth:`ColumnMatch.problem` of its value in a row."""
+    return {match.name: match.problem() for match in match_columns(source, target) if match.status == "retyped"}

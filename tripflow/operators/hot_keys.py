@@ -51,9 +51,9 @@ def has_oversized_group(frame: DataFrame, keys: Sequence[str], limit: int | None
     return not _group_sizes(frame, keys).where(F.col("rows") > limit).isEmpty()
 
 
-def oversized_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with more rows than :func:`max_group_rows`."""
-    return _largest(_group_sizes(frame, keys), keys, F.col("rows") > max_group_rows(frame.sparkSession))
+def oversized_keys(frame: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+    """The keys with more rows than :func:`max_group_rows`. For rows that are counts already, name that ``weight``."""
+    return _largest(_group_sizes(frame, keys, weight), keys, F.col("rows") > max_group_rows(frame.sparkSession))
 
 
 def dominant_keys(frame: DataFrame, keys: Sequence[str], min_share: float) -> HotKeys:
@@ -64,9 +64,9 @@ def dominant_keys(frame: DataFrame, keys: Sequence[str], min_share: float) -> Ho
     return _largest(sizes, keys, F.col("rows") / sizes.agg(F.sum("rows")).scalar() >= min_share)
 
 
-def _group_sizes(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _group_sizes(frame: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     numbered = [column(key).alias(f"key_{index}") for index, key in enumerate(keys)]
-    return frame.groupBy(*numbered).agg(F.count("*").alias("rows"))
+    return frame.groupBy(*numbered).agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
 
 
 def _largest(sizes: DataFrame, keys: Sequence[str], is_hot: Column) -> HotKeys:

@@ -20,6 +20,7 @@ BROADCAST_ROW_OVERHEAD = 32
 
 SALT_BUCKETS = 8192
 HOT_JOIN_SHARE = 0.001
+FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -92,11 +93,13 @@ def enrich(
 def prefilter(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shed, before a shuffle, rows whose key is not among the wanted ones. Null keys are equal.
 
-    This only saves work: every row with a wanted key stays, and others may stay too. If the wanted
-    keys are too many to broadcast, all rows stay.
+    This only saves work: every row with a wanted key stays, and a few others may stay too. The wanted
+    keys set bits in a Bloom filter of at most :data:`FILTER_WORDS` rows, so the broadcast is bounded
+    however many they are. Beyond some ten million keys, the filter simply lets more rows through.
     """
-    name = unused_name("fingerprint", frame)
-    prints = wanted.select(fingerprint(*keys).alias(name))
-    if not fits_broadcast(prints):
-        return frame
-    return frame.join(F.broadcast(prints), fingerprint(*keys) == F.col(name), "left_semi")
+    hashed, slot, word = (unused_name(name, frame) for name in ("fingerprint", "slot", "word"))
+    place = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.select(fingerprint(*keys).alias(hashed)).groupBy(place.alias(slot)).agg(F.bit_or(bits).alias(word))
+    is_set = (place == F.col(slot)) & (F.col(word).bitwiseAND(bits) == bits)
+    return frame.withColumn(hashed, fingerprint(*keys)).join(F.broadcast(words), is_set, "left_semi").drop(hashed)

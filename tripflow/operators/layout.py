@@ -35,6 +35,19 @@ def rebalance_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.hint("rebalance", *keys)
 
 
+def widen_scan(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a file scan, whose files are already grouped by the keys, for a write partitioned by them.
+
+    A scan with enough splits for the cluster is left alone: each task writes what it reads, without a
+    shuffle, however large a key is. A smaller one is cut into one range per core.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    spread = unused_name("salt", scan)
+    return scan.withColumn(spread, row_salt(scan, cores)).repartitionByRange(cores, *keys, spread).drop(spread)
+
+
 def spread_hot_keys(
     frame: DataFrame, keys: Sequence[str], is_hot: Column, buckets: int = 32, partitions: int | None = None
 ) -> DataFrame:

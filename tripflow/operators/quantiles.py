@@ -22,30 +22,46 @@ def aggregate_with_quantiles(
 ) -> DataFrame:
     """One row per group, with ordinary aggregates and exact, linearly interpolated quantiles.
 
-    Spark's ``percentile`` holds all values of a group in one task's memory, so it gets only the groups
-    that were counted and found small. The others are ranked across the cluster. ``hot`` takes the result
-    of :func:`oversized_keys` from a caller that already has it. Nulls are skipped.
+    The groups are counted first. Those found small are sorted in memory, all in one shuffle; the others
+    are ranked across the cluster. ``hot`` takes the result of :func:`oversized_keys` from a caller that
+    already has it. Nulls are skipped.
     """
     hot = oversized_keys(frame, keys) if hot is None else hot
-    aggregates = named(aggregates or {})
     if not hot:
-        return frame.groupBy(*keys).agg(*aggregates, *_in_memory(quantiles, F.lit(True)))
+        return _in_memory(frame, keys, quantiles, aggregates or {}, is_small=F.lit(True))
 
     size, group, ranked = (unused_name(name, frame) for name in ("group_rows", "group", "ranked"))
     sized = hot.with_size(frame, size)
     is_small = F.col(size).isNull() if hot.complete else F.lit(False)
-    summary = sized.groupBy(*keys).agg(*aggregates, *_in_memory(quantiles, is_small))
+    summary = _in_memory(sized, keys, quantiles, aggregates or {}, is_small)
     large = _by_rank(sized.where(~is_small), keys, quantiles, few_groups=hot.complete).toDF(group, ranked)
+    both = summary.join(F.broadcast(large) if hot.complete else large, F.struct(*keys) == F.col(group), "left")
     either = {name: F.coalesce(name, F.col(ranked)[name]) for names in quantiles.values() for name in names}
-    return summary.join(large, F.struct(*keys) == F.col(group), "left").withColumns(either).drop(group, ranked)
+    return both.withColumns(either).drop(group, ranked)
 
 
-def _in_memory(quantiles: Quantiles, include: Column) -> list[Column]:
-    return [
-        F.percentile(F.when(include, F.col(source)), list(fractions.values()))[index].alias(name)
-        for source, fractions in quantiles.items()
-        for index, name in enumerate(fractions)
+def _interpolate(below: Column, above: Column, position: Column) -> Column:
+    weight = position - F.floor(position)
+    return F.when(below == above, below).otherwise((1 - weight) * below + weight * above)
+
+
+def _in_memory(
+    frame: DataFrame, keys: Sequence[str], quantiles: Quantiles, aggregates: Mapping[str, Column], is_small: Column
+) -> DataFrame:
+    """Aggregate all rows, but gather values only from rows whose group is known to be small."""
+    lists = {f"sorted_{source}": F.sort_array(F.collect_list(F.when(is_small, F.col(source)))) for source in quantiles}
+
+    def quantile(values: str, fraction: float) -> Column:
+        position = (F.size(values) - 1) * float(fraction)
+        below, above = (F.get(values, nearest(position).cast("int")) for nearest in (F.floor, F.ceil))
+        return _interpolate(below, above, position)
+
+    picked = [
+        quantile(values, fraction).alias(name)
+        for values, fractions in zip(lists, quantiles.values())
+        for name, fraction in fractions.items()
     ]
+    return frame.groupBy(*keys).agg(*named(aggregates), *named(lists)).select(*keys, *aggregates, *picked)
 
 
 def _by_rank(frame: DataFrame, keys: Sequence[str], quantiles: Quantiles, few_groups: bool) -> DataFrame:
@@ -61,8 +77,7 @@ def _by_rank(frame: DataFrame, keys: Sequence[str], quantiles: Quantiles, few_gr
         position = F.when(F.col("measure") == measure, (F.col("n") - 1) * float(fraction))
         below = F.min(F.when(F.col("up_to") > F.floor(position), F.col("value")))
         above = F.min(F.when(F.col("up_to") > F.ceil(position), F.col("value")))
-        weight = F.max(position - F.floor(position))
-        return F.when(below == above, below).otherwise((1 - weight) * below + weight * above)
+        return _interpolate(below, above, F.max(position))
 
     picked = [
         quantile(measure, fraction).alias(name)

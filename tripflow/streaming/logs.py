@@ -137,7 +137,7 @@ class LiveStageProgress(LiveTable):
         changes = self.ends.record(number, self._task_ends(events))
         parts = [union_all([notices, self._as_counts(changes)]).withColumn("touched", F.lit(True))]
         if number > 0:
-            earlier = prefilter(self.table.read(before=number), parts[0].select(*self.keys).distinct(), self.keys)
+            earlier = prefilter(self.table.read(before=number), parts[0], self.keys)
             parts += self._without_displaced_maxima(earlier, changes, number)
         progress = require_not_null(union_all(parts), *self.keys).groupBy(*self.keys).agg(
             *totals("ended_tasks", "succeeded_tasks", "failed_tasks"),

@@ -15,7 +15,7 @@ from tripflow.sources.deliveries import with_source_file
 from tripflow.streaming.live_table import LiveTable
 from tripflow.streaming.runner import read_stream, start
 from tripflow.trips.flows import BOROUGHS, borough_flows
-from tripflow.trips.ingest import MONTHLY_FILE, delivered_trips
+from tripflow.trips.ingest import FILE_PREFIX, delivered_trips
 from tripflow.trips.model import PERIOD, ROUTE
 from tripflow.trips.routes import countable_rows, counted_trips
 
@@ -26,7 +26,7 @@ def follow_deliveries(
     table: str,
     checkpoint: str,
     every: str | None = None,
-    file_pattern: str = MONTHLY_FILE,
+    file_prefix: str = FILE_PREFIX,
 ) -> StreamingQuery:
     """Append trip files to a table partitioned by period as they arrive, each exactly once.
 
@@ -34,7 +34,7 @@ def follow_deliveries(
     committed, so readers never see the files of a batch that was cut short.
     """
     streams = [with_source_file(read_stream(spark, path, schema)) for path, schema in layouts.items()]
-    writer = delivered_trips(streams, file_pattern).writeStream.format("parquet").partitionBy(*PERIOD)
+    writer = delivered_trips(streams, file_prefix).writeStream.format("parquet").partitionBy(*PERIOD)
     return start(writer.option("path", table), spark, checkpoint, every)
 
 

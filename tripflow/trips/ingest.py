@@ -1,6 +1,6 @@
 """Loading delivered trip files and the zone lookup into tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from tripflow.operators.checks import DataCheckError, check_row_count, key_completeness
 from tripflow.operators.conform import conform
-from tripflow.operators.filters import require_not_null, union_all
-from tripflow.operators.layout import rebalance_by
+from tripflow.operators.filters import union_all
+from tripflow.operators.layout import widen_scan
 from tripflow.sources.csv_files import parse_csv_lines, read_csv
 from tripflow.sources.datasets import SCHEMAS
 from tripflow.sources.deliveries import SOURCE_FILE, read_layouts
@@ -18,35 +18,39 @@ from tripflow.sources.tables import publish, read_table, register_table
 from tripflow.sources.versioned import Versions
 from tripflow.trips.model import HISTORY_YEARS, PERIOD, calendar_months, filter_period, record_schema
 
-# The name of a monthly file; the two groups are its year and month.
-MONTHLY_FILE = r"\Atrips_([0-9]{4})-(0[1-9]|1[0-2])\.parquet\z"
+# A monthly file is called like trips_2024-03.parquet.
+FILE_PREFIX = "trips_"
+FILE_SUFFIX = r"[0-9]{4}-(0[1-9]|1[0-2])\.parquet"
 ZONE_COUNT = 265
 
 
-def file_period(file_pattern: str = MONTHLY_FILE) -> dict[str, Column]:
-    """The period columns as read from ``source_file``; null for a name that is no monthly file."""
-    return {
-        name: F.regexp_extract(SOURCE_FILE, file_pattern, group).try_cast("int")
-        for group, name in enumerate(PERIOD, start=1)
-    }
+def is_monthly_file(file_prefix: str = FILE_PREFIX) -> Column:
+    """True where ``source_file`` names a monthly file."""
+    return F.col(SOURCE_FILE).rlike(rf"\A\Q{file_prefix}\E{FILE_SUFFIX}\z")
 
 
-def as_trips(layout: DataFrame, file_pattern: str = MONTHLY_FILE) -> DataFrame:
-    """Every row of one delivered layout in the columns and types of the trip table."""
-    conformed = conform(layout, record_schema(), keep=[SOURCE_FILE])
-    return conformed.withColumns(file_period(file_pattern)).drop(SOURCE_FILE)
+def file_period(file_prefix: str = FILE_PREFIX) -> dict[str, Column]:
+    """The period columns of a row from a monthly file."""
+    year, month = (F.substring(SOURCE_FILE, len(file_prefix) + start, length) for start, length in ((1, 4), (6, 2)))
+    return {"pickup_year": year.try_cast("int"), "pickup_month": month.try_cast("int")}
 
 
-def delivered_trips(layouts: Sequence[DataFrame], file_pattern: str = MONTHLY_FILE) -> DataFrame:
+def as_trips(layout: DataFrame, period: Mapping[str, Column]) -> DataFrame:
+    """Every row of one delivered layout in the columns and types of the trip table, tagged with its period."""
+    return conform(layout, record_schema(), keep=[SOURCE_FILE]).withColumns(dict(period)).drop(SOURCE_FILE)
+
+
+def delivered_trips(layouts: Sequence[DataFrame], file_prefix: str = FILE_PREFIX) -> DataFrame:
     """The rows of all monthly files of a delivery, conformed; files with other names are left out."""
-    return require_not_null(union_all(as_trips(layout, file_pattern) for layout in layouts), *PERIOD)
+    monthly = [layout.where(is_monthly_file(file_prefix)) for layout in layouts]
+    return union_all(as_trips(layout, file_period(file_prefix)) for layout in monthly)
 
 
-def check_months(layouts: Sequence[DataFrame], years: Sequence[int], file_pattern: str = MONTHLY_FILE) -> None:
+def check_months(layouts: Sequence[DataFrame], years: Sequence[int], file_prefix: str = FILE_PREFIX) -> None:
     """Fail unless every month of the years has delivered rows. Only the file names are read."""
-    files = union_all(layout.select(SOURCE_FILE) for layout in layouts).distinct()
+    files = union_all(layout.select(SOURCE_FILE) for layout in layouts).distinct().where(is_monthly_file(file_prefix))
     expected = calendar_months(files.sparkSession, years)
-    months = key_completeness(files.withColumns(file_period(file_pattern)), expected)
+    months = key_completeness(files.withColumns(file_period(file_prefix)), expected)
     missing = months.where(F.col("status") == "missing").select(*PERIOD).collect()
     if missing:
         raise DataCheckError("No rows for " + ", ".join(f"{year}-{month:02d}" for year, month in sorted(missing)))
@@ -54,7 +58,7 @@ def check_months(layouts: Sequence[DataFrame], years: Sequence[int], file_patter
 
 def write_trips(trips: DataFrame, table: str, format: str = "parquet") -> DataFrame:
     """Replace a trip table, partitioned by period, and return it as read back."""
-    return publish(rebalance_by(trips, PERIOD), table, PERIOD, format)
+    return publish(widen_scan(trips, PERIOD), table, PERIOD, format)
 
 
 def ingest_trips(
@@ -62,13 +66,13 @@ def ingest_trips(
     sources: Sequence[str],
     table: str,
     years: Sequence[int] = HISTORY_YEARS,
-    file_pattern: str = MONTHLY_FILE,
+    file_prefix: str = FILE_PREFIX,
     format: str = "parquet",
 ) -> DataFrame:
     """Replace the trip table with the monthly files of the given years, provided no month is empty."""
     layouts = read_layouts(spark, sources)
-    check_months(layouts, years, file_pattern)
-    return write_trips(filter_period(delivered_trips(layouts, file_pattern), years), table, format)
+    check_months(layouts, years, file_prefix)
+    return write_trips(filter_period(delivered_trips(layouts, file_prefix), years), table, format)
 
 
 def read_zone_lookup(spark: SparkSession, source: str) -> DataFrame:
@@ -107,7 +111,7 @@ class FullLoad:
     trip_name: str = "taxi_trips"
     zone_name: str = "taxi_zones"
     years: Sequence[int] = HISTORY_YEARS
-    file_pattern: str = MONTHLY_FILE
+    file_prefix: str = FILE_PREFIX
     zone_count: int = ZONE_COUNT
 
     STEPS = ("trips", "zones")
@@ -141,4 +145,4 @@ class FullLoad:
         )
 
     def _load_trips(self, spark: SparkSession) -> DataFrame:
-        return ingest_trips(spark, self.trip_sources, self.trip_table, self.years, self.file_pattern)
+        return ingest_trips(spark, self.trip_sources, self.trip_table, self.years, self.file_prefix)

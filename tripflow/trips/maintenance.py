@@ -9,7 +9,7 @@ from tripflow.functions.numbers import money_sum
 from tripflow.operators.dedup import deduplicate
 from tripflow.operators.filters import union_all
 from tripflow.operators.joins import prefilter
-from tripflow.operators.layout import rebalance_by
+from tripflow.operators.layout import rebalance_by, widen_scan
 from tripflow.sources.datasets import SCHEMAS
 from tripflow.sources.tables import append_rows, read_table, replace_partitions, stage
 from tripflow.trips.model import (
@@ -43,7 +43,7 @@ def replace_months(table: str, delivered: DataFrame, republished: Collection[Per
     stored = set(periods_of(read_table(spark, table, schema=SCHEMAS["trips"])))
     offered = set(periods_of(delivered))
     replaced, added = offered & stored & set(republished), offered - stored
-    replace_partitions(rebalance_by(delivered.where(_filed_in(replaced | added)), PERIOD), table, PERIOD)
+    replace_partitions(widen_scan(delivered.where(_filed_in(replaced | added)), PERIOD), table, PERIOD)
     origin = F.when(_filed_in(replaced), "replaced").when(_filed_in(added), "added").otherwise("kept")
     totals = monthly_totals(read_table(spark, table, schema=SCHEMAS["trips"]))
     return totals.select(*PERIOD, origin.alias("origin"), "row_count", "revenue")

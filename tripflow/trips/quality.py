@@ -1,6 +1,6 @@
 """Audits of the stored trips and of a new delivery: what the reports would drop, misplace or double."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,21 +9,25 @@ from pyspark.sql.types import StructType
 
 from tripflow.functions.columns import column
 from tripflow.functions.fares import DESCRIBED_RATE_CODES
+from tripflow.functions.hashing import fingerprint
 from tripflow.functions.numbers import money_sum
 from tripflow.operators.checks import key_completeness
 from tripflow.operators.conform import ColumnMatch, conform, conversion_problems, match_columns
 from tripflow.operators.diff import diff_results
 from tripflow.operators.filters import all_present, union_all
-from tripflow.runtime import run_concurrently
+from tripflow.operators.hot_keys import oversized_keys
+from tripflow.operators.joins import prefilter, salted_join
+from tripflow.runtime import materialize, run_concurrently
 from tripflow.sources.deliveries import SOURCE_FILE
 from tripflow.sources.tables import read_table, write_table
 from tripflow.trips.fares import FARE_COLUMNS
-from tripflow.trips.ingest import as_trips
+from tripflow.trips.ingest import as_trips, file_period, is_monthly_file
 from tripflow.trips.model import (
     HISTORY_YEARS,
     PERIOD,
     PICKUP_TIME,
     ROUTE,
+    SURVIVOR_ORDER,
     TRIP_KEY,
     calendar_months,
     filed_month,
@@ -71,11 +75,16 @@ def unmatched_lookup_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def duplicate_trip_groups(trips: DataFrame) -> DataFrame:
     """Trips stored more than once, and whether their copies disagree on period or distance.
 
-    Each row is counted once under its period and once under its distance, so both distinct counts come
-    from plain aggregations and no trip's copies are ever gathered in a list.
+    A first shuffle of fingerprints alone finds the trips that repeat. Their rows are then counted once
+    under their period and once under their distance, so no trip's copies are ever gathered in a list.
     """
+    marked = trips.select(*TRIP_KEY, *SURVIVOR_ORDER, fingerprint(*TRIP_KEY).alias("trip"))
+    repeated = materialize(marked.groupBy("trip").count().where(F.col("count") > 1))
+    hot = oversized_keys(repeated, ["trip"], weight="count")
+    copies = salted_join(prefilter(marked, repeated, ["trip"]), repeated.select("trip"), ["trip"], "inner", hot=hot)
+
     facets = F.posexplode(F.array(filed_month().cast("double"), "trip_distance")).alias("facet", "value")
-    variants = trips.select(*TRIP_KEY, facets).groupBy(*TRIP_KEY, "facet", "value").count()
+    variants = copies.select(*TRIP_KEY, facets).groupBy(*TRIP_KEY, "facet", "value").count()
     is_period = F.col("facet") == 0
     groups = variants.groupBy(*TRIP_KEY).agg(
         F.sum(F.when(is_period, F.col("count"))).alias("copies"),
@@ -114,11 +123,13 @@ def quarantine_lossy_rows(layouts: Sequence[DataFrame], accepted: str, quarantin
     """
     as_delivered = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     original = F.to_json(F.struct("*"), as_delivered).alias("original")
+    period = {name: F.when(is_monthly_file(), value) for name, value in file_period().items()}
     clean, lossy = [], []
     for layout in layouts:
         problems = conversion_problems(layout.schema, record_schema())
-        clean.append(as_trips(layout.where(F.size(problems) == 0)))
-        lossy.append(layout.where(F.size(problems) > 0).select(SOURCE_FILE, problems.alias("problems"), original))
+        is_clean = F.coalesce(F.lit(None), *problems.values()).isNull()
+        clean.append(as_trips(layout.where(is_clean), period))
+        lossy.append(layout.where(~is_clean).select(SOURCE_FILE, _listed(problems).alias("problems"), original))
     spark, set_aside = layouts[0].sparkSession, union_all(lossy)
     run_concurrently(spark, [partial(write_table, union_all(clean), accepted), partial(write_table, set_aside, quarantine)])
     causes = read_table(spark, quarantine, schema=set_aside.schema).select(SOURCE_FILE, F.inline("problems"))
@@ -132,5 +143,11 @@ def fare_differences(stored: DataFrame, layout: DataFrame) -> DataFrame:
     return diff_results(stored.select(*FARE_COLUMNS), delivered, counts=("stored_count", "delivered_count"))
 
 
+def _listed(problems: Mapping[str, Column]) -> Column:
+    checks = F.array(*[F.struct(F.lit(name), problem.alias("problem")) for name, problem in problems.items()])
+    typed = checks.cast("array<struct<column_name: string, problem: string>>")
+    return F.filter(typed, lambda check: check["problem"].isNotNull())
+
+
 def _trips_and_revenue() -> list[Column]:
     return [F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")]

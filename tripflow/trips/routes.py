@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import money_sum
 from tripflow.operators.dedup import deduplicate
-from tripflow.operators.layout import rebalance_by, shuffle_width
+from tripflow.operators.layout import shuffle_width
 from tripflow.operators.survivors import SurvivorLog
 from tripflow.runtime import SHUFFLE_PARTITIONS, session_settings
 from tripflow.sources.tables import publish, read_table, replace_partitions, write_table
@@ -99,7 +99,7 @@ class RouteStatsTable:
         if set(self.counted.versions.committed()) - {last_month}:
             raise ValueError(f"{self.counted.versions.path} belongs to another build; use a new state folder")
         counted = self.counted.record(last_month, countable_rows(trips.where(filed_month() <= last_month)))
-        write_table(rebalance_by(summarize_routes(counted), PERIOD), self.path, PERIOD)
+        write_table(self._by_period(counted), self.path, PERIOD)
 
     def add_month(self, trips: DataFrame, period: Period) -> None:
         """Add one period and leave the files of all others alone. Adding it again changes nothing.
@@ -115,8 +115,12 @@ class RouteStatsTable:
         if month < recorded[-1] and month not in recorded:
             raise ValueError(f"Later periods than {period} have been added already; build the table again")
         counted = self.counted.record(month, countable_rows(trips.where(filed_month() == month)))
-        replace_partitions(rebalance_by(summarize_routes(counted), PERIOD), self.path, PERIOD)
+        replace_partitions(self._by_period(counted), self.path, PERIOD)
 
     def read(self) -> DataFrame:
         """The statistics as they stand."""
         return read_table(self.spark, self.path, schema=ROUTE_STATS)
+
+    def _by_period(self, counted: DataFrame) -> DataFrame:
+        """One writer per period, which has at most one row per route however many trips it holds."""
+        return summarize_routes(counted).repartition(shuffle_width(self.spark), *PERIOD)
