@@ -30,6 +30,7 @@ LAYOUTS = {**SCHEMAS, "raw_trips_early": EARLY_LAYOUT, "raw_trips_late": LATE_LA
 
 # The second time does not exist in New York: the clocks skip it.
 TIMES = (None, datetime(2024, 3, 10, 2, 30), datetime(2024, 10, 31, 23, 59, 59, 999999), datetime(2010, 1, 1))
+RESULTS = ("JobFailed", "JobSucceeded")
 OPERATORS = (
     "Exchange",
     "Exchange",
@@ -100,7 +101,8 @@ class OddTables:
         return tables
 
     def period(self) -> dict:
-        year, month = self.one_of((2018, 12), (2019, 1), (2022, 6), (2023, 1), *[(2024, m) for m in (3, 9, 10, 11)], (2025, 1))
+        recent = [(2024, month) for month in (3, 9, 10, 11)]
+        year, month = self.one_of((2018, 12), (2019, 1), (2022, 6), (2023, 1), *recent, (2025, 1))
         return {"pickup_year": year, "pickup_month": month}
 
     def trip(self) -> dict:
@@ -150,13 +152,14 @@ class OddTables:
 
     def run(self, app: str) -> dict:
         entries = [None, {"setting": None, "setting_value": "x"}]
-        entries += [{"setting": name, "setting_value": value} for name in ("a", "spark.executor.memory") for value in (None, "1g", "1G", "")]
+        for name in ("a", "spark.executor.memory"):
+            entries += [{"setting": name, "setting_value": value} for value in (None, "1g", "1G", "")]
         start = self.one_of(0, 5000, 10000)
         return {
             "app_id": app,
             "name": self.one_of("daily", "daily", "daily", "Daily", "daily "),
             "start_ms": start,
-            "end_ms": self.one_of(None, start, start - 1, *[start + span for span in (10000, 20000, 20000, 40000, 900000)]),
+            "end_ms": self.one_of(None, *[start + span for span in (0, -1, 10000, 20000, 20000, 40000, 900000)]),
             "exit_code": self.one_of(None, 0, 0, 0, 0, 1),
             "settings": self.one_of(None, self.some(entries, 4), self.some(entries, 4)),
         }
@@ -174,7 +177,8 @@ class OddTables:
         }
 
     def stages(self, app: str) -> list[dict]:
-        scopes = (None, "Exchange", "WriteFiles", "Scan parquet t", *[f"WholeStageCodegen ({unit})" for unit in (1, 2, 11)])
+        units = [f"WholeStageCodegen ({unit})" for unit in (1, 2, 11)]
+        scopes = (None, "Exchange", "WriteFiles", "Scan parquet t", *units)
         attempts = sorted(set(self.some([(stage, attempt) for stage in range(8) for attempt in (0, 0, 1)], 14)))
         return [
             {
@@ -236,7 +240,8 @@ class OddTables:
             statistics = f", Statistics(sizeInBytes={size})" if size else ""
             branch = self.one_of("+- ", ":- ").rjust(indent) if indent else ""
             tree.append(f"{branch}{self.one_of('', '* ')}{operator} ({node}){statistics}")
-            tree += self.one_of(*[[]] * 25, ["+- == Initial Plan =="], ["+- == Final Plan =="], ["   +- Exchange"], [""])
+            others = (["+- == Initial Plan =="], ["+- == Final Plan =="], ["   +- Exchange"], [""])
+            tree += self.one_of(*[[]] * 25, *others)
             unit = self.one_of("", " [codegen id : 1]", " [codegen id : 2]")
             arguments = self.one_of("", *[f"\nArguments: {text}" for text in ARGUMENTS])
             blocks.append(f"({node}) {operator.split('(')[0].split()[0]}{unit}\nInput [1]: [a#12]{arguments}")
@@ -280,7 +285,7 @@ class OddTables:
             ("ExecutorRemoved", executor),
             ("BlockManagerAdded", executor),
             *[("JobStart", {"Job ID": self.random.randrange(6), "Stage IDs": [2, 1, 1], "Properties": properties})] * 2,
-            *[("JobEnd", {"Job ID": self.random.randrange(6), "Job Result": {"Result": self.one_of("JobFailed", "JobSucceeded")}})] * 2,
+            *[("JobEnd", {"Job ID": self.random.randrange(6), "Job Result": {"Result": self.one_of(*RESULTS)}})] * 2,
             ("StageSubmitted", {"Stage Info": stage_info}),
             ("StageCompleted", {"Stage Info": stage_info}),
             ("SQLExecutionStart", plan),
@@ -301,6 +306,7 @@ class OddTables:
             for number in range(1, self.one_of(3, 15, 60)):
                 text = json.dumps(self.event(), ensure_ascii=self.one_of(True, False))
                 # Some lines are corrupted on purpose.
-                line = self.one_of(*[text] * 20, "", text[: self.random.randrange(len(text))], text + text, '{"Event":1}')
+                cut_short = text[: self.random.randrange(len(text))]
+                line = self.one_of(*[text] * 20, "", cut_short, text + text, '{"Event":1}')
                 rows += [{"log_path": path, "line_no": number, "line": line}] * self.one_of(1, 1, 1, 3)
         return rows

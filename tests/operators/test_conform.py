@@ -23,7 +23,8 @@ def test_columns_take_the_order_spelling_and_types_of_the_target(spark):
     result = conform(source, target)
     assert result.dtypes == [("A", "int"), ("b", "int"), ("c", "string")]
     assert_rows(result, [(1, 2, None)])
-    assert [match.status for match in match_columns(source.schema, target)] == ["respelled", "retyped", "missing", "extra"]
+    statuses = [match.status for match in match_columns(source.schema, target)]
+    assert statuses == ["respelled", "retyped", "missing", "extra"]
 
 
 def test_names_that_differ_only_in_case_are_refused(spark):

@@ -15,7 +15,8 @@ def nodes():
     rows = [("lonely", 4, None, [1, 1])]
     for graph, size in (("wide", 24), ("narrow", 17), ("small", 5)):
         for node in draw.sample(range(-3, size + 3), size):
-            parents = [draw.choice([None, node, node + 1, node - 1, node - 2, draw.randint(-3, size)]) for _ in range(4)]
+            nearby = [None, node, node + 1, node - 1, node - 2]
+            parents = [draw.choice([*nearby, draw.randint(-3, size)]) for _ in range(4)]
             rows.append((graph, node, parents, [draw.choice([0, 1, 1, 5, -2]), draw.randrange(2**50)]))
     return rows
 
@@ -39,7 +40,9 @@ def brute_force(nodes, graph):
     while previous(critical[-1]) is not None:
         critical.append(previous(critical[-1]))
     paths = [(graph, node, path(node), previous(node), node in critical) for node in weights]
-    totals = [(graph, node, [sum(weights[other][at] for other in ancestors(node)) for at in (0, 1)]) for node in weights]
+    totals = [
+        (graph, node, [sum(weights[other][at] for other in ancestors(node)) for at in (0, 1)]) for node in weights
+    ]
     return paths, totals
 
 

@@ -38,7 +38,8 @@ def test_outer_joins_that_salting_would_break_are_refused(spark):
 
 
 @pytest.mark.parametrize(
-    ("strategy", "operator"), [("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin"), ("salted", "SortMergeJoin")]
+    ("strategy", "operator"),
+    [("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin"), ("salted", "SortMergeJoin")],
 )
 def test_each_strategy_shows_in_the_plan(spark, no_automatic_broadcast, strategy, operator):
     facts, lookup = frame(spark, "k int", [(1,), (1,), (2,), (None,)]), frame(spark, "k int, v string", [(1, "a")])

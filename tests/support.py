@@ -73,7 +73,8 @@ def physical_plan(result: DataFrame) -> str:
 
 def data_files(folder) -> dict[str, int]:
     """The data files under a folder, each with the time it was last written."""
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("[!._]*") if path.is_file()}
+    files = [path for path in Path(folder).rglob("[!._]*") if path.is_file()]
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 
 def partition_sizes(result: DataFrame) -> list[int]:

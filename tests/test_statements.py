@@ -1,5 +1,7 @@
 """Every job against the plain SQL statement of its result."""
 
+import re
+
 import pytest
 
 from tests.support import assert_matches_statement, physical_plan
@@ -36,7 +38,7 @@ def test_on_the_stored_tables(spark, data_dir, name):
     result = queries()[name](spark, data_dir)
     assert_matches_statement(result, data_dir, name)
     plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if f"- {node}" in plan]
+    assert not re.search("- (CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)", plan)
 
 
 @pytest.mark.parametrize("name", BATCH)

@@ -73,7 +73,8 @@ def test_a_restart_skips_what_is_done_and_ends_like_one_load(spark, load):
     assert not data_files(load.zone_table)
     load.run(spark)
     assert data_files(load.trip_table) == files
-    assert_rows(load.row_counts(spark), [("trips", 2024, month, 2) for month in range(1, 13)] + [("zones", None, None, 2)])
+    months = [("trips", 2024, month, 2) for month in range(1, 13)]
+    assert_rows(load.row_counts(spark), [*months, ("zones", None, None, 2)])
 
 
 def test_a_bad_lookup_stops_the_load_before_any_write(spark, load):

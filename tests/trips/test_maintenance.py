@@ -11,7 +11,8 @@ from tripflow.trips.routes import RouteStatsTable, route_stats
 def trips(spark, *rows):
     """Trips of 2024 on one route, given by month, amount and distance. Equal amounts are the same trip."""
     fixed = {"pickup_year": 2024, "tpep_pickup_datetime": datetime(2024, 1, 1), "PULocationID": 1, "DOLocationID": 2}
-    return frame(spark, "trips", [fixed | dict(zip(("pickup_month", "total_amount", "trip_distance"), row)) for row in rows])
+    varying = ("pickup_month", "total_amount", "trip_distance")
+    return frame(spark, "trips", [fixed | dict(zip(varying, row)) for row in rows])
 
 
 def files_of(folder, month):
@@ -33,7 +34,8 @@ def test_a_merge_that_was_cut_short_adds_exactly_the_rest(spark, tmp_path):
     write_trips(trips(spark, (5, 1.0), (5, 1.0), (5, None)), str(tmp_path))
     delivered = trips(spark, (1, 1.0), (1, None), (3, 2.0), (2, 2.0), (4, 3.0), (4, 3.0))
     merge_trips(str(tmp_path), delivered.where("pickup_month = 2"))
-    assert_rows(merge_trips(str(tmp_path), delivered).drop("pickup_year"), [(2, 1, 0, 2.0), (4, 1, 1, 3.0), (5, 3, 0, 2.0)])
+    resumed = merge_trips(str(tmp_path), delivered).drop("pickup_year")
+    assert_rows(resumed, [(2, 1, 0, 2.0), (4, 1, 1, 3.0), (5, 3, 0, 2.0)])
     assert merge_trips(str(tmp_path), delivered).where("added_rows > 0").isEmpty()
 
 

@@ -11,6 +11,7 @@ STAGE = ["app_id", "stage_id"]
 STAGE_ATTEMPT = ["app_id", "stage_id", "stage_attempt"]
 EXECUTOR = ["app_id", "executor_id"]
 EXECUTION = ["app_id", "execution_id"]
+SIDES = ("before", "after")
 
 GIB = 1024**3
 
@@ -81,3 +82,8 @@ def pair_members(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     sides = F.stack(F.lit(2), "previous.app_id", F.lit(False), "app_id", F.lit(True)).alias("member", "is_later")
     members = pairs.select("app_id", F.col("previous.app_id").alias("previous_app_id"), sides)
     return members.join(rows.withColumnRenamed("app_id", "member"), "member").drop("member")
+
+
+def on_side(side: str, value: str) -> Column:
+    """An aggregate over :func:`pair_members` rows: the value in the run ``before`` or ``after``, if it has one."""
+    return F.max(F.when(F.col("is_later") == (side == "after"), F.col(value)))

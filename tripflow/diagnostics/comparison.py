@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tripflow.diagnostics.common import (
     GIB,
+    SIDES,
     STAGE,
     ended_runs,
     finish_ms,
     join_or_zero,
+    on_side,
     pair_members,
     stage_owners,
     succeeded,
@@ -44,16 +46,13 @@ def compare_by_stage(runs: DataFrame, jobs: DataFrame, tasks: DataFrame) -> Data
     stages = tasks.groupBy(*STAGE).agg(*named(measures)).join(stage_owners(jobs, "description"), STAGE, "left")
     placed = with_position(materialize(stages), ["app_id", "description"], ["stage_id"], "stage_position")
     members = pair_members(with_previous_run(runs.where(succeeded()).drop("settings")), placed)
-    sides = {"before": ~F.col("is_later"), "after": F.col("is_later")}
     pairs = members.groupBy(
         "app_id",
         F.col("previous_app_id").alias("before_app_id"),
         "description",
         F.col("stage_position").cast("int").alias("stage_position"),
     )
-    return pairs.agg(
-        *[F.max(F.when(on_side, F.col(name))).alias(f"{side}_{name}") for name in measures for side, on_side in sides.items()]
-    )
+    return pairs.agg(*[on_side(side, name).alias(f"{side}_{name}") for name in measures for side in SIDES])
 
 
 def fix_verdicts(runs: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def skew_verdicts(runs: DataFrame, tasks: DataFrame, thresholds: Thresholds = DE
     return pairs.select(
         "app_id",
         _before("app_id").alias("before_app_id"),
-        *[side for name in measures for side in (_before(name).alias(f"before_{name}"), F.col(name).alias(f"after_{name}"))],
+        *[value for name in measures for value in _before_and_after(name)],
         ratio(_before("duration_ms"), F.col("duration_ms")).alias("speedup"),
         (F.col("skewed_stages") == 0).alias("skew_removed"),
     )
@@ -111,3 +110,7 @@ def _clean_runs(runs: DataFrame) -> DataFrame:
 
 def _before(measure: str) -> Column:
     return F.col(f"previous.{measure}")
+
+
+def _before_and_after(measure: str) -> tuple[Column, Column]:
+    return _before(measure).alias(f"before_{measure}"), F.col(measure).alias(f"after_{measure}")

@@ -1,10 +1,9 @@
 """The whole method: find the slow run, localize its costly stage, read the tasks, and name one thing to test."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.diagnostics.causes import best_supported_cause
 from tripflow.diagnostics.common import (
     EXECUTION,
     STAGE,
@@ -17,48 +16,23 @@ from tripflow.diagnostics.common import (
 )
 from tripflow.diagnostics.executors import pressure_scope
 from tripflow.diagnostics.runs import SLOWDOWN, growth
-from tripflow.diagnostics.shapes import DEFAULT_THRESHOLDS, Thresholds, classify_stages, skew_ratio, task_profile
+from tripflow.diagnostics.shapes import DEFAULT_THRESHOLDS, Thresholds, classify_stages, task_profile
 from tripflow.diagnostics.stages import longest_attempts
-from tripflow.functions.numbers import ratio, total
+from tripflow.functions.numbers import total
 from tripflow.operators.joins import prefilter
 from tripflow.plans.reports import missed_broadcasts
 from tripflow.runtime import materialize
 
 
-@dataclass(frozen=True)
-class Cause:
-    """An explanation of a slow run.
-
-    Its ``sign`` must be present and gives it ``weight``; each piece of ``support``, which comes from
-    another source than the sign, adds one. Both are sentences that are null where they do not hold.
-    """
-
-    name: str
-    weight: float
-    sign: Column
-    support: tuple[Column, ...]
-    change: str
-
-    def assess(self) -> Column:
-        """The cause's score, findings and proposed change for one run; null without its sign."""
-        findings = F.array_compact(F.array(self.sign, *self.support))
-        verdict = F.struct(
-            (F.size(findings) - 1 + float(self.weight)).alias("score"),
-            F.lit(self.name).alias("cause"),
-            F.when(F.size(findings) > 1, "corroborated").otherwise("suspected").alias("confidence"),
-            F.array_join(findings, "; ").alias("evidence"),
-            F.lit(self.change).alias("change_to_test"),
-        )
-        return F.when(self.sign.isNotNull(), verdict)
-
-
 def slow_runs(measured_runs: DataFrame, *measures: str, factor: float = SLOWDOWN) -> DataFrame:
     """Of ended runs, those that took ``factor`` times as long as the one before, with that ``slowdown``."""
     paired = with_previous_run(measured_runs.drop("settings"), "duration_ms", *measures)
     return paired.withColumn("slowdown", growth("duration_ms")).where(F.col("slowdown") >= factor)
 
 
-def run_diagnosis(runs: DataFrame, stages: DataFrame, tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def run_diagnosis(
+    runs: DataFrame, stages: DataFrame, tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Each slow run with its longest stage attempt and the shape of that attempt's tasks."""
     localized = slow_runs(ended_runs(runs)).join(longest_attempts(stages), "app_id", "left")
     shaped = localized.join(classify_stages(tasks, thresholds), STAGE_ATTEMPT, "left")
@@ -78,19 +52,11 @@ def root_causes(
 
     A cause is ``corroborated`` if independent sources agree on it, and ``suspected`` on a single clue.
     """
-    evidence = _gather_evidence(runs, jobs, stages, tasks, executors, plans, thresholds)
-    best = F.array_max(F.array(*[cause.assess() for cause in _causes(thresholds)]))
-    return evidence.select(
-        "app_id",
-        "name",
-        F.col("previous.app_id").alias("previous_app_id"),
-        "slowdown",
-        "stage_id",
-        "stage_attempt",
-        "description",
-        "shape",
-        F.inline(F.array(best)),
-    ).drop("score")
+    evidence = materialize(_gather_evidence(runs, jobs, stages, tasks, executors, plans, thresholds))
+    judged = evidence.withColumn("verdict", best_supported_cause(thresholds))
+    previous = F.col("previous.app_id").alias("previous_app_id")
+    stage = ("stage_id", "stage_attempt", "description", "shape")
+    return judged.select("app_id", "name", previous, "slowdown", *stage, "verdict.*").drop("score")
 
 
 def _gather_evidence(
@@ -111,7 +77,9 @@ def _gather_evidence(
     failed_ms = total(F.when(F.col("failed"), F.col("duration_ms"))).alias("failed_ms")
     staying_cores = total(F.when(F.col("removed_ms").isNull(), F.col("cores"))).alias("cores")
     per_run = [
-        tasks.groupBy("app_id").agg(*totals("input_bytes", "shuffle_write_bytes"), F.sum("duration_ms").alias("task_ms"), failed_ms),
+        tasks.groupBy("app_id").agg(
+            *totals("input_bytes", "shuffle_write_bytes"), F.sum("duration_ms").alias("task_ms"), failed_ms
+        ),
         stages.groupBy("app_id").agg(F.count("failure_reason").alias("failed_attempts")),
         executors.groupBy("app_id").agg(staying_cores, F.count("removed_ms").alias("lost_executors")),
         joins.groupBy("app_id").agg(*totals("small_merge_joins")),
@@ -123,102 +91,13 @@ def _gather_evidence(
     suspects = materialize(slow.join(longest_attempts(stages), "app_id", "left"))
 
     own_tasks = prefilter(tasks, suspects, STAGE_ATTEMPT)
+    profiles = task_profile(own_tasks, thresholds).withColumn("shape", thresholds.shape())
     hosts = executors.select("app_id", F.col("executor_id").alias("slowest_executor_id"), "host")
     return (
-        suspects.join(task_profile(own_tasks, thresholds).withColumn("shape", thresholds.shape()), STAGE_ATTEMPT, "left")
+        suspects.join(profiles, STAGE_ATTEMPT, "left")
         .join(pressure_scope(own_tasks, thresholds), STAGE_ATTEMPT, "left")
         .join(stages.select(*STAGE_ATTEMPT, "scopes"), STAGE_ATTEMPT, "left")
         .join(stage_owners(jobs, "description", "execution_id"), STAGE, "left")
         .join(joins.drop("small_merge_joins"), EXECUTION, "left")
         .join(hosts, ["app_id", "slowest_executor_id"], "left")
     )
-
-
-def _causes(thresholds: Thresholds) -> list[Cause]:
-    def clue(holds: Column, sentence: str, *values: Column | str) -> Column:
-        return F.when(holds, F.format_string(sentence, *values))
-
-    shape, cores = F.col("shape"), F.col("cores")
-    stage_share = ratio(F.col("wall_ms"), F.col("duration_ms"))
-    failed_share = ratio(F.col("failed_ms"), F.col("task_ms"))
-    # The longest stage explains the run only if it accounts for a fair part of the time that was added.
-    stage_matters = F.col("wall_ms") * 4 >= F.col("duration_ms") - F.col("previous.duration_ms")
-    more_input = clue(growth("input_bytes") >= 1.5, "input grew %.1f times", growth("input_bytes"))
-    one_executor = clue(F.col("extent") == "one", "only executor %s is under pressure", "suspect_executor_id")
-    all_executors = clue(F.col("extent") == "all", "all %d executors are under pressure", "executors")
-    return [
-        Cause(
-            "data_skew",
-            4,
-            clue(stage_matters & (shape == "data_skew"), "partition %d read %.0f times a typical one", "fullest_partition", skew_ratio("read_bytes")),
-            (clue(F.col("merge_joins") > 0, "its plan has a sort-merge join"),),
-            "Salt the hot key, or turn on spark.sql.adaptive.skewJoin.enabled",
-        ),
-        Cause(
-            "missed_broadcast",
-            3.5,
-            clue(F.col("small_merge_joins") > F.col("previous.small_merge_joins"), "a new sort-merge join has a small side"),
-            (clue(growth("shuffle_write_bytes") >= 2, "shuffle grew %.1f times", growth("shuffle_write_bytes")),),
-            "Broadcast the small side, or restore spark.sql.autoBroadcastJoinThreshold",
-        ),
-        Cause(
-            "narrow_shuffle",
-            3,
-            clue(stage_matters & (F.col("spilling_share") >= thresholds.spilling_share), "%.0f%% of %d tasks spill", F.col("spilling_share") * 100, "tasks"),
-            (more_input, all_executors),
-            "Raise spark.sql.shuffle.partitions to four per core and at least 256",
-        ),
-        Cause(
-            "serial_stage",
-            3,
-            clue(stage_matters & (shape == "serial"), "one task takes %.0f%% of the run", stage_share * 100),
-            (clue(cores > 1, "%d cores stand by", cores), clue(F.array_contains("scopes", "Coalesce"), "the stage is coalesced")),
-            "Repartition to at least 64 tasks instead of coalescing to one",
-        ),
-        Cause(
-            "unhealthy_executor",
-            3,
-            F.coalesce(
-                clue(stage_matters & (shape == "straggler"), "a task on %s took %.0f times the usual without more input", F.coalesce("host", "slowest_executor_id"), skew_ratio("duration_ms")),
-                F.when(stage_matters, one_executor),
-            ),
-            (F.when(shape == "straggler", one_executor),),
-            "Exclude the executor's host, or turn on spark.speculation",
-        ),
-        Cause(
-            "gc_or_fetch_wait",
-            2.5,
-            clue(stage_matters & (F.col("waiting_share") >= thresholds.waiting_share), "%.0f%% of task time is GC or fetch wait", F.col("waiting_share") * 100),
-            (all_executors,),
-            "Give each executor core more memory",
-        ),
-        Cause(
-            "retries",
-            2,
-            clue((failed_share >= 0.1) | (F.col("failed_attempts") > 0), "%d stage attempts failed and %.0f%% of task time was lost", "failed_attempts", F.zeroifnull(failed_share) * 100),
-            (clue(F.col("lost_executors") > 0, "%d executors were lost", "lost_executors"),),
-            "Remove the most frequent failure reason and rerun otherwise unchanged",
-        ),
-        Cause(
-            "fewer_cores",
-            2,
-            clue((cores > 0) & (growth("cores") <= 0.5), "cores fell from %d to %d", "previous.cores", cores),
-            (clue(F.col("tasks") > cores, "%d tasks queue for them", "tasks"),),
-            "Rerun with the earlier number of executors",
-        ),
-        Cause(
-            "data_growth",
-            1.75,
-            more_input,
-            (clue(shape == "balanced", "the tasks are balanced"),),
-            "Rerun on the earlier input range; if that is fast, add cores in proportion",
-        ),
-        Cause(
-            "time_outside_tasks",
-            1,
-            clue(growth("task_ms") < 1.25, "task time is %.1f times that of the previous run", growth("task_ms")),
-            (clue(~stage_matters, "the longest stage takes only %.0f%% of the run", stage_share * 100),),
-            "Time the steps between jobs: start-up, file listing and planning",
-        ),
-        Cause("undetermined", 0, F.lit("no clue stands out"), (), "Rerun unchanged to see whether the slowdown repeats"),
-    ]

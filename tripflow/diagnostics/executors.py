@@ -35,7 +35,8 @@ def executor_usage(runs: DataFrame, executors: DataFrame, tasks: DataFrame) -> D
 
 def pressure_scope(tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """For stage attempts on several executors: whether ``one``, ``some`` or ``all`` are under pressure."""
-    shares = successful_tasks(tasks).groupBy(*STAGE_ATTEMPT, "executor_id").agg(thresholds.under_pressure().alias("pressured"))
+    per_executor = successful_tasks(tasks).groupBy(*STAGE_ATTEMPT, "executor_id")
+    shares = per_executor.agg(thresholds.under_pressure().alias("pressured"))
     attempts = shares.groupBy(*STAGE_ATTEMPT).agg(
         F.count("*").alias("executors"),
         F.count_if("pressured").alias("pressured_executors"),
@@ -56,15 +57,21 @@ def host_health(tasks: DataFrame, executors: DataFrame) -> DataFrame:
     tasks = tasks.select(*STAGE_ATTEMPT, "task_id", "executor_id", "failed", "duration_ms", "gc_ms")
     finished_ms = F.when(~F.col("failed"), F.col("duration_ms"))
     hot = oversized_keys(tasks, STAGE_ATTEMPT)
-    medians = aggregate_with_quantiles(tasks.where(~F.col("failed")), STAGE_ATTEMPT, {"duration_ms": {"median_ms": 0.5}}, hot=hot)
+    finished = tasks.where(~F.col("failed"))
+    medians = aggregate_with_quantiles(finished, STAGE_ATTEMPT, {"duration_ms": {"median_ms": 0.5}}, hot=hot)
     compared = salted_join(tasks, medians, STAGE_ATTEMPT, hot=hot)
-    located = salted_join(compared, executors.select(*EXECUTOR, "host"), EXECUTOR, "inner", hot=oversized_keys(tasks, EXECUTOR))
+    busy_executors = oversized_keys(tasks, EXECUTOR)
+    located = salted_join(compared, executors.select(*EXECUTOR, "host"), EXECUTOR, "inner", hot=busy_executors)
     slowdown = ratio(finished_ms, F.col("median_ms")).alias("slowdown")
     health = aggregate_with_quantiles(
         materialize(located.select("host", "failed", "duration_ms", "gc_ms", slowdown)),
         ["host"],
         {"slowdown": {"median_slowdown": 0.5}},
-        {"tasks": F.count("*"), "failed_tasks": F.count_if("failed"), "gc_share": ratio(total("gc_ms"), F.sum("duration_ms"))},
+        {
+            "tasks": F.count("*"),
+            "failed_tasks": F.count_if("failed"),
+            "gc_share": ratio(total("gc_ms"), F.sum("duration_ms")),
+        },
     )
     hosts = executors.groupBy("host").agg(F.count("*").alias("executors"))
     return hosts.join(health, "host", "left").fillna(0, ["tasks", "failed_tasks"])

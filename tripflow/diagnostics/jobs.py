@@ -10,7 +10,8 @@ def job_summary(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Every job with its duration, the stages that it ran and skipped, and its tasks."""
     key, work = ["app_id", "job_id"], ("tasks", "failed_tasks", "task_ms")
     per_stage = tasks.groupBy(*STAGE).agg(*task_counts(), F.sum("duration_ms").alias("task_ms"))
-    per_job = per_stage.join(stage_owners(jobs), STAGE).groupBy(*key).agg(F.count("*").alias("run_stages"), *totals(*work))
+    owned = per_stage.join(stage_owners(jobs), STAGE)
+    per_job = owned.groupBy(*key).agg(F.count("*").alias("run_stages"), *totals(*work))
     listed = F.size(F.array_distinct(F.array_compact("stage_ids"))).cast("bigint").alias("listed_stages")
     described = jobs.select(*key, "description", "outcome", elapsed_ms().alias("duration_ms"), listed)
     skipped = (F.col("listed_stages") - F.col("run_stages")).alias("skipped_stages")

@@ -7,7 +7,17 @@ signature pair off in the order in which they ran, so no pass scores every stage
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.diagnostics.common import STAGE, elapsed_ms, join_or_zero, pair_members, stage_owners, succeeded, with_previous_run
+from tripflow.diagnostics.common import (
+    SIDES,
+    STAGE,
+    elapsed_ms,
+    join_or_zero,
+    on_side,
+    pair_members,
+    stage_owners,
+    succeeded,
+    with_previous_run,
+)
 from tripflow.functions.numbers import total
 from tripflow.operators.filters import all_present, union_all
 from tripflow.operators.hot_keys import has_oversized_group
@@ -60,7 +70,7 @@ def match_stages(runs: DataFrame, jobs: DataFrame, stages: DataFrame, tasks: Dat
 
 
 def _both_sides(trait: str) -> list[Column]:
-    return [F.col(f"{side}.{trait}").alias(f"{side}_{trait}") for side in ("before", "after")]
+    return [F.col(f"{side}.{trait}").alias(f"{side}_{trait}") for side in SIDES]
 
 
 def _signatures() -> dict[str, Column]:
@@ -84,9 +94,11 @@ def _work(operators: Column) -> Column:
 def _stage_traits(jobs: DataFrame, stages: DataFrame, tasks: DataFrame, plans: DataFrame) -> DataFrame:
     """One row per stage, with a ``stage`` struct of all that identifies it across runs."""
     merged = stages.groupBy(*STAGE).agg(
-        F.min_by(F.struct("name", "parent_ids", "scopes"), "stage_attempt").alias("first"), total(elapsed_ms()).alias("wall_ms")
+        F.min_by(F.struct("name", "parent_ids", "scopes"), "stage_attempt").alias("first"),
+        total(elapsed_ms()).alias("wall_ms"),
     )
-    compiled = stage_operators(jobs, stages, plans).groupBy(*STAGE).agg(F.collect_set("operator_name").alias("compiled"))
+    nodes = stage_operators(jobs, stages, plans)
+    compiled = nodes.groupBy(*STAGE).agg(F.collect_set("operator_name").alias("compiled"))
     described = merged.join(stage_owners(jobs, "description"), STAGE, "left").join(compiled, STAGE, "left")
     measured = join_or_zero(described, tasks.groupBy(*STAGE).agg(F.sum("duration_ms").alias("task_ms")), STAGE)
 
@@ -117,9 +129,8 @@ def _pair_off(members: DataFrame, signature: Column, split: bool) -> DataFrame:
     own_slot = F.when(signature.isNull(), F.col("is_later"))
     signed = members.withColumn("signature", F.struct(signature.alias("shared"), own_slot.alias("own")))
     queued = with_position(signed, [*PAIR, "is_later", "signature"], ["stage.stage_id"], "slot", split)
-    sides = {"before": ~F.col("is_later"), "after": F.col("is_later")}
     slots = queued.groupBy(*PAIR, "signature", "slot")
-    return slots.agg(*[F.max(F.when(on_side, F.col("stage"))).alias(side) for side, on_side in sides.items()]).drop("signature", "slot")
+    return slots.agg(*[on_side(side, "stage").alias(side) for side in SIDES]).drop("signature", "slot")
 
 
 def _explain_unmatched(unmatched: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -134,7 +145,8 @@ def _explain_unmatched(unmatched: DataFrame, pairs: DataFrame) -> DataFrame:
         (F.col("stage.stage_id"), F.explode("neighbour.parent_ids")),
     ]
     adjacent = union_all(
-        unmatched.withColumn("parent", own).join(neighbours.withColumn("parent", other), [*run, "parent"]) for own, other in edges
+        unmatched.withColumn("parent", own).join(neighbours.withColumn("parent", other), [*run, "parent"])
+        for own, other in edges
     )
     heirs = adjacent.where(F.arrays_overlap("extra_work", _work(F.col("stage.operators"))))
     chosen = heirs.groupBy(*run, F.col("stage.stage_id").alias("stage_id")).agg(F.min("partner").alias("partner"))

@@ -6,7 +6,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.diagnostics.common import GIB, STAGE_ATTEMPT, ended_runs, join_or_zero, succeeded, successful_tasks, totals
+from tripflow.diagnostics.common import (
+    GIB,
+    STAGE_ATTEMPT,
+    ended_runs,
+    join_or_zero,
+    succeeded,
+    successful_tasks,
+    totals,
+)
 from tripflow.diagnostics.shapes import spilling_share, waiting_share
 from tripflow.functions.columns import named
 from tripflow.functions.numbers import ratio
@@ -83,7 +91,8 @@ def _spill_examples(runs: DataFrame, stages: DataFrame, tasks: DataFrame, traini
         F.max("read_bytes").alias("most_bytes"),
         F.max("shuffle_read_rows").alias("most_rows"),
     )
-    shuffles = loads.where(F.col("mean_bytes") > 0).join(stages.select(*STAGE_ATTEMPT, "num_tasks", "scopes"), STAGE_ATTEMPT)
+    planned = stages.select(*STAGE_ATTEMPT, "num_tasks", "scopes")
+    shuffles = loads.where(F.col("mean_bytes") > 0).join(planned, STAGE_ATTEMPT)
     sizes = ("mean_bytes", "most_bytes", "most_rows", "num_tasks", "memory_per_core")
     features = F.array(
         *[F.log1p(F.greatest(name, F.lit(0))) for name in sizes],

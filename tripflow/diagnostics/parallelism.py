@@ -29,7 +29,8 @@ def with_alive_cores(moments: DataFrame, executors: DataFrame, instant: str) ->
 
 def stage_parallelism(stages: DataFrame, tasks: DataFrame, executors: DataFrame) -> DataFrame:
     """Per started stage attempt: the cores at its start, its waves of tasks, and how busy it kept those cores."""
-    started = require_not_null(stages, "start_ms").select(*STAGE_ATTEMPT, "num_tasks", elapsed_ms().alias("wall_ms"), "start_ms")
+    wall_ms = elapsed_ms().alias("wall_ms")
+    started = require_not_null(stages, "start_ms").select(*STAGE_ATTEMPT, "num_tasks", wall_ms, "start_ms")
     staffed = with_alive_cores(started, executors, "start_ms").drop("start_ms").withColumn("waves", _waves("num_tasks"))
     work = tasks.groupBy(*STAGE_ATTEMPT).agg(
         F.count_distinct("executor_id").alias("executors_used"), F.sum("duration_ms").alias("busy_ms")
@@ -44,7 +45,11 @@ def core_usage(period_ms: str) -> Column:
 
 
 def shuffle_width_advice(
-    tasks: DataFrame, executors: DataFrame, floor: int = 256, per_core: int = 4, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    tasks: DataFrame,
+    executors: DataFrame,
+    floor: int = 256,
+    per_core: int = 4,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """For shuffle stages whose tasks mostly spill, a wider shuffle with its bytes per task and its waves."""
     attempts = successful_tasks(tasks).groupBy(*STAGE_ATTEMPT).agg(

@@ -15,7 +15,8 @@ SLOWDOWN = 2
 
 def run_overview(runs: DataFrame, jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Every run with its status, duration, job and task counts, and data volumes."""
-    status = F.when(F.col("end_ms").isNull(), "unfinished").when(F.col("exit_code") != 0, "failed").otherwise("completed")
+    ending = F.when(F.col("exit_code") != 0, "failed").otherwise("completed")
+    status = F.when(F.col("end_ms").isNull(), "unfinished").otherwise(ending)
     listed = runs.select("app_id", "name", status.alias("status"), elapsed_ms().alias("duration_ms"))
     job_counts = jobs.groupBy("app_id").agg(F.count("*").alias("jobs"))
     volumes = totals("input_bytes", "shuffle_write_bytes", "disk_spill_bytes", "output_rows")

@@ -70,7 +70,9 @@ def waiting_share() -> Column:
     return ratio(_waiting_ms(), F.sum("duration_ms"))
 
 
-def task_profile(tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, hot: HotKeys | None = None) -> DataFrame:
+def task_profile(
+    tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, hot: HotKeys | None = None
+) -> DataFrame:
     """Per stage attempt: median, maximum and total of ``duration_ms`` and ``read_bytes``, and what goes with them.
 
     Spark computes only the columns that a report goes on to use.

@@ -10,7 +10,8 @@ WITH pairs AS (
     FROM tasks LEFT JOIN stage_jobs USING (app_id, stage_id) GROUP BY app_id, description, stage_id
 )
 SELECT coalesce(a.app_id, b.app_id) AS app_id, coalesce(a.before_app_id, b.before_app_id) AS before_app_id,
-    coalesce(a.description, b.description) AS description, coalesce(a.stage_position, b.stage_position) AS stage_position,
+    coalesce(a.description, b.description) AS description,
+    coalesce(a.stage_position, b.stage_position) AS stage_position,
     b.n AS before_tasks, a.n AS after_tasks, b.span AS before_span_ms, a.span AS after_span_ms,
     b.longest AS before_max_task_ms, a.longest AS after_max_task_ms,
     b.shuffled AS before_shuffle_bytes, a.shuffled AS after_shuffle_bytes,

@@ -7,7 +7,8 @@ WITH entries AS (
     SELECT app_id, lag(app_id) OVER (PARTITION BY name ORDER BY start_ms, app_id) AS previous_app_id FROM runs
 )
 SELECT p.app_id, previous_app_id, setting, max(setting_value) FILTER (e.app_id = previous_app_id) AS previous_value,
-    max(setting_value) FILTER (e.app_id = p.app_id) AS new_value, count(*) OVER (PARTITION BY p.app_id) AS changed_settings
+    max(setting_value) FILTER (e.app_id = p.app_id) AS new_value,
+    count(*) OVER (PARTITION BY p.app_id) AS changed_settings
 FROM pairs p JOIN entries e ON e.app_id IN (p.app_id, previous_app_id)
 WHERE previous_app_id IS NOT NULL
 GROUP BY 1, 2, 3

@@ -2,7 +2,8 @@ WITH pieces AS (
     SELECT app_id, slice_start_ms, greatest(launch_ms, slice_start_ms) AS from_ms,
         least(launch_ms + duration_ms, slice_start_ms + 10000) AS to_ms
     FROM (
-        SELECT *, unnest(range(floor(launch_ms / 10000)::BIGINT * 10000, launch_ms + duration_ms, 10000)) AS slice_start_ms
+        SELECT *,
+            unnest(range(floor(launch_ms / 10000)::BIGINT * 10000, launch_ms + duration_ms, 10000)) AS slice_start_ms
         FROM tasks WHERE duration_ms > 0
     )
 )

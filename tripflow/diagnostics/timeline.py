@@ -6,7 +6,7 @@ millisecond, and then over one summary row per slice. Neither grows with the num
 huge application cannot overload a task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.diagnostics.common import ended_runs, finish_ms
@@ -53,7 +53,8 @@ def idle_and_serial_time(runs: DataFrame, tasks: DataFrame, slice_ms: int = SLIC
     """
     timed = ended_runs(runs).where(F.col("duration_ms") > 0)
     outside = 2
-    instants = _levels_in_slices(union_all([_task_steps(tasks), _steps(timed, "start_ms", "end_ms", -outside)]), slice_ms)
+    steps = union_all([_task_steps(tasks), _steps(timed, "start_ms", "end_ms", -outside)])
+    instants = _levels_in_slices(steps, slice_ms)
     in_slice = Window.partitionBy(*SLICE)
     stretches = instants.withColumns(
         {
@@ -88,11 +89,13 @@ def idle_and_serial_time(runs: DataFrame, tasks: DataFrame, slice_ms: int = SLIC
         F.max(pauses).alias("longest_idle_ms"),
     )
     parallel = (F.col("duration_ms") - F.col("idle_ms") - F.col("serial_ms")).alias("parallel_ms")
-    return timed.join(times, "app_id").select("app_id", "duration_ms", "idle_ms", "serial_ms", parallel, "longest_idle_ms")
+    shares = ("idle_ms", "serial_ms", parallel)
+    return timed.join(times, "app_id").select("app_id", "duration_ms", *shares, "longest_idle_ms")
 
 
 def _steps(intervals: DataFrame, start: Column | str, end: Column | str, height: int) -> DataFrame:
-    return intervals.select("app_id", F.stack(F.lit(2), start, F.lit(height), end, F.lit(-height)).alias("at_ms", "step"))
+    up_and_down = F.stack(F.lit(2), start, F.lit(height), end, F.lit(-height))
+    return intervals.select("app_id", up_and_down.alias("at_ms", "step"))
 
 
 def _task_steps(tasks: DataFrame) -> DataFrame:
@@ -101,12 +104,13 @@ def _task_steps(tasks: DataFrame) -> DataFrame:
 
 def _levels_in_slices(steps: DataFrame, slice_ms: int) -> DataFrame:
     """One row per instant: its net ``step``, its ``rises``, and the ``level`` relative to its slice's opening."""
-    instants = steps.groupBy("app_id", "at_ms").agg(F.count_if(F.col("step") > 0).alias("rises"), F.sum("step").alias("step"))
+    rises = F.count_if(F.col("step") > 0).alias("rises")
+    instants = steps.groupBy("app_id", "at_ms").agg(rises, F.sum("step").alias("step"))
     sliced = instants.withColumn("slice_ms", floor_ms("at_ms", slice_ms))
     return sliced.withColumn("level", F.sum("step").over(Window.partitionBy(*SLICE).orderBy("at_ms")))
 
 
-def _across_slices():
+def _across_slices() -> WindowSpec:
     return Window.partitionBy("app_id").orderBy("slice_ms")
 
 

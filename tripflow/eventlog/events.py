@@ -77,6 +77,11 @@ READ_AS = {"string": "variant", "ids": "array<variant>", "scopes": "array<varian
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
+def fields_within(json_object: str) -> tuple[str, ...]:
+    """The :data:`FIELDS` that lie in one top-level object of an event."""
+    return tuple(name for name, (_, path) in FIELDS.items() if path.startswith(f"{json_object} > "))
+
+
 def log_lines(log: DataFrame) -> DataFrame:
     """The rows that belong to a log, with their ``app_id`` and the ``file_no`` of their file."""
     folder, name = (F.substring_index("log_path", "/", side) for side in (1, -1))
@@ -159,11 +164,14 @@ def _field(name: str) -> Column:
     if kind == "ids":
         return F.transform(value, lambda item: _typed(item, "bigint"))
     if kind == "scopes":
-        return F.array_compact(F.transform(value, lambda rdd: _text_at(F.try_parse_json(_text_at(rdd, "Scope")), "name")))
+        scopes = F.transform(value, lambda rdd: F.try_parse_json(_text_at(rdd, "Scope")))
+        return F.array_compact(F.transform(scopes, lambda scope: _text_at(scope, "name")))
     if kind == "settings":
         return F.transform(
             F.map_entries(value),
-            lambda entry: F.struct(entry["key"].alias("setting"), _typed(entry["value"], "string").alias("setting_value")),
+            lambda entry: F.struct(
+                entry["key"].alias("setting"), _typed(entry["value"], "string").alias("setting_value")
+            ),
         )
     return value
 

@@ -57,7 +57,8 @@ def merge_logged_runs(table: KeyedTable, log: DataFrame) -> DataFrame:
     if "settings" in stored.columns:
         merged = merged.withColumn("settings", F.coalesce("settings", "offer.settings"))
     is_new = F.col("before").isNull()
-    changed = merged.where(F.when(is_new, all_present("name", "start_ms")).otherwise(F.col("before") != F.struct(*RUN_VALUES)))
+    differs = F.col("before") != F.struct(*RUN_VALUES)
+    changed = merged.where(F.when(is_new, all_present("name", "start_ms")).otherwise(differs))
     action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
     changes = stage(changed.select(*stored.columns, action), "run-changes")
 

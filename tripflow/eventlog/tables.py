@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.eventlog.events import first_event, is_kind, log_position, read_events
+from tripflow.eventlog.events import fields_within, first_event, is_kind, log_position, read_events
 from tripflow.operators.filters import require_not_null
 from tripflow.sources.datasets import TASK_METRICS
 
@@ -33,8 +33,9 @@ class LogTable:
 
 
 def _runs(events: DataFrame) -> DataFrame:
+    name = F.col("app_name").alias("name")
     runs = events.groupBy("app_id").agg(
-        first_event("ApplicationStart", F.col("app_name").alias("name"), F.col("timestamp_ms").alias("start_ms")).alias("start"),
+        first_event("ApplicationStart", name, F.col("timestamp_ms").alias("start_ms")).alias("start"),
         first_event("ApplicationEnd", F.col("timestamp_ms").alias("end_ms"), "exit_code").alias("end"),
         first_event("EnvironmentUpdate", "settings").alias("environment"),
     )
@@ -111,24 +112,20 @@ JOBS = LogTable(
     ("job_id", "description", "job_execution_id", "stage_ids", "job_start_ms", "job_end_ms", "outcome"),
     _jobs,
 )
-STAGES = LogTable(
-    ("StageCompleted",),
-    (
-        *("stage_id", "stage_attempt", "stage_name", "num_tasks", "parent_ids", "scopes"),
-        *("stage_start_ms", "stage_end_ms", "failure_reason"),
-    ),
-    _stages,
-)
+STAGES = LogTable(("StageCompleted",), fields_within("Stage Info"), _stages)
 TASKS = LogTable(
     ("TaskEnd",),
-    (
-        *("task_id", "task_stage_id", "task_stage_attempt", "partition_id", "attempt", "task_executor_id"),
-        *("failed", "end_reason", "launch_ms", "finish_ms", "remote_read_bytes", "local_read_bytes"),
-        *(metric for metric in TASK_METRICS if metric != "shuffle_read_bytes"),
-    ),
+    ("task_stage_id", "task_stage_attempt", "end_reason", *fields_within("Task Info"), *fields_within("Task Metrics")),
     _tasks,
 )
 EXECUTORS = LogTable(("ExecutorAdded", "ExecutorRemoved"), ("executor_id", "host", "cores", "timestamp_ms"), _executors)
 SQL_PLANS = LogTable(("SQLExecutionStart", "SQLAdaptiveExecutionUpdate"), ("execution_id", "plan_text"), _plans)
 
-TELEMETRY = {"runs": RUNS, "jobs": JOBS, "stages": STAGES, "tasks": TASKS, "executors": EXECUTORS, "sql_plans": SQL_PLANS}
+TELEMETRY = {
+    "runs": RUNS,
+    "jobs": JOBS,
+    "stages": STAGES,
+    "tasks": TASKS,
+    "executors": EXECUTORS,
+    "sql_plans": SQL_PLANS,
+}

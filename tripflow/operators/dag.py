@@ -37,7 +37,8 @@ class BlockedGraphs:
     """
 
     def __init__(self, nodes: DataFrame, block_size: int = BLOCK_SIZE):
-        nodes = nodes.withColumn("parents", F.filter(F.array_distinct("parents"), lambda parent: parent < F.col("node")))
+        earlier = F.filter(F.array_distinct("parents"), lambda parent: parent < F.col("node"))
+        nodes = nodes.withColumn("parents", earlier)
         self.ports = None
         if has_oversized_group(nodes, ["graph"], block_size):
             numbered = with_position(nodes, ["graph"], ["node"], "position")
@@ -62,10 +63,10 @@ class BlockedGraphs:
         inbound = self.ports.withColumn("path", F.lit(None).cast("bigint"))
         while not (unsettled := inbound.where(F.col("path").isNull())).isEmpty():
             waiting = self.blocks.join(unsettled.select("graph", F.col("home").alias("block")), BLOCK, "left_semi")
-            found = _longest_paths(_with_inbound(waiting, inbound, "path")).select(*NODE, F.col("path").alias("found"))
+            found = _longest_paths(_with_inbound_paths(waiting, inbound)).select(*NODE, F.col("path").alias("found"))
             settled = inbound.join(found, NODE, "left").withColumn("path", F.coalesce("path", "found"))
             inbound = stage(settled.drop("found"), "ports")
-        informed = _with_inbound(self.blocks, inbound, "path")
+        informed = _with_inbound_paths(self.blocks, inbound)
         tips = self._critical_tips(stage(_longest_paths(informed), "paths"))
         return _longest_paths(informed.join(tips, BLOCK, "left")).drop("block", "entry")
 
@@ -86,10 +87,11 @@ class BlockedGraphs:
             if masks.isEmpty():
                 break
             senders = self._receivers(masks)
-        origins = self.blocks.select("graph", F.col("block").alias("origin"), F.col("nodes.weights").alias("origin_weights"))
+        origins = self.blocks.select(*BLOCK, "nodes.weights").toDF("graph", "origin", "origin_weights")
         reached = self._receivers(union_all(received)).join(origins, ["graph", "origin"])
         parts = union_all([_ancestor_totals(own), _ancestor_totals(reached)])
-        return parts.groupBy(*NODE).agg(F.array(*[F.sum(F.col("totals")[index]) for index in range(width)]).alias("totals"))
+        sums = [F.sum(F.col("totals")[index]) for index in range(width)]
+        return parts.groupBy(*NODE).agg(F.array(*sums).alias("totals"))
 
     def _receivers(self, masks: DataFrame) -> DataFrame:
         inbound = masks.groupBy(*BLOCK, "origin").agg(F.collect_set(F.struct("node", "mask")).alias("inbound"))
@@ -106,8 +108,9 @@ class BlockedGraphs:
         return union_all(tips).select(*BLOCK, F.col("node").alias("tip"))
 
 
-def _with_inbound(blocks: DataFrame, ports: DataFrame, value: str) -> DataFrame:
-    return blocks.join(ports.groupBy(*BLOCK).agg(F.collect_list(F.struct("node", value)).alias("inbound")), BLOCK, "left")
+def _with_inbound_paths(blocks: DataFrame, ports: DataFrame) -> DataFrame:
+    inbound = ports.groupBy(*BLOCK).agg(F.collect_list(F.struct("node", "path")).alias("inbound"))
+    return blocks.join(inbound, BLOCK, "left")
 
 
 def _sweep(blocks: DataFrame, solve: Callable[[dict], Iterable[tuple]], columns: str) -> DataFrame:

@@ -43,7 +43,7 @@ def plan_census(plans: DataFrame) -> DataFrame:
     def occurrences(names: tuple[str, ...]) -> Column:
         return F.size(F.filter("operators", lambda operator: operator.isin(*names))).cast("bigint")
 
-    counted = listed.select(*EXECUTION, "plan_version", *[occurrences(names).alias(name) for name, names in CENSUS.items()])
+    counted = listed.withColumns({name: occurrences(names) for name, names in CENSUS.items()})
     census = counted.groupBy(*EXECUTION).agg(
         F.max("plan_version").alias("last_version"),
         *[F.max_by(name, "plan_version").alias(name) for name in CENSUS],
@@ -113,10 +113,11 @@ def stage_operators(jobs: DataFrame, stages: DataFrame, plans: DataFrame) -> Dat
         scope = F.concat(F.lit("WholeStageCodegen ("), _detail_of(node["node_id"]), F.lit(")"))
         return F.struct(node["node_id"].alias("node_id"), node["operator"].alias("operator_name"), scope.alias("scope"))
 
-    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), "details": text.details("plan_text", text.CODEGEN_ID)})
+    units = text.details("plan_text", text.CODEGEN_ID)
+    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), "details": units})
     compiled = last.select(*EXECUTION, F.inline(F.transform(text.nodes("tree"), with_scope)))
-    units = F.filter(F.array_distinct("scopes"), lambda scope: scope.startswith("WholeStageCodegen ("))
-    ran = stages.select("app_id", "stage_id", F.explode(units).alias("scope"))
+    scopes = F.filter(F.array_distinct("scopes"), lambda scope: scope.startswith("WholeStageCodegen ("))
+    ran = stages.select("app_id", "stage_id", F.explode(scopes).alias("scope"))
     owned = ran.join(stage_owners(jobs, "execution_id"), ["app_id", "stage_id"])
     linked = owned.join(compiled, [*EXECUTION, "scope"])
     return linked.select("app_id", "stage_id", "execution_id", "node_id", "operator_name").distinct()
@@ -126,7 +127,8 @@ def plan_changes(runs: DataFrame, plans: DataFrame) -> DataFrame:
     """Operators whose number changed since the previous successful run of the workload that logged plans."""
     planned = runs.where(succeeded()).join(plans.select("app_id").distinct(), "app_id", "left_semi")
     last = from_last_plan(plans, {"operators": text.operators(text.live_tree("plan_text"))})
-    counts = last.select("app_id", F.explode("operators").alias("operator_name")).groupBy("app_id", "operator_name").count()
+    nodes = last.select("app_id", F.explode("operators").alias("operator_name"))
+    counts = nodes.groupBy("app_id", "operator_name").count()
     sides = pair_members(with_previous_run(planned), counts).groupBy("app_id", "previous_app_id", "operator_name")
     compared = sides.agg(
         total(F.when(~F.col("is_later"), F.col("count"))).alias("previous_count"),
@@ -137,8 +139,8 @@ def plan_changes(runs: DataFrame, plans: DataFrame) -> DataFrame:
 
 def _last_trees(plans: DataFrame, containing: str, **values: Column) -> DataFrame:
     """The ``nodes`` and ``parents`` of the last live trees that mention an operator."""
-    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), **values}).where(F.col("tree").contains(containing))
-    trees = _computed_once(last, "nodes", text.nodes("tree"))
+    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), **values})
+    trees = _computed_once(last.where(F.col("tree").contains(containing)), "nodes", text.nodes("tree"))
     trees = _computed_once(trees, "indents", F.col("nodes.indent"))
     return _computed_once(trees, "parents", text.parents(F.col("indents")))
 

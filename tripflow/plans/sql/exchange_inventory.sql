@@ -4,7 +4,8 @@ SELECT app_id, execution_id, node_id,
         WHEN arguments LIKE 'RoundRobinPartitioning(%' THEN 'round_robin'
         WHEN arguments LIKE 'SinglePartition%' THEN 'single' END AS scheme,
     CASE WHEN scheme IN ('hash', 'range')
-        THEN array_to_string(list_transform(items[:-2], lambda item: split_part(item, '#', 1)), ',') END AS shuffle_keys,
+        THEN array_to_string(list_transform(items[:-2], lambda item: split_part(item, '#', 1)), ',')
+        END AS shuffle_keys,
     CASE WHEN scheme = 'single' THEN 1 WHEN scheme IS NOT NULL THEN items[-1]::INTEGER END AS partition_count,
     size_bytes, size_bytes / nullif(partition_count, 0) AS bytes_per_partition
 FROM (

@@ -1,6 +1,7 @@
 -- The nodes of every plan's live tree, one row each.
 WITH lines AS (
-    SELECT app_id, execution_id, plan_version, is_last, unnest(all_lines) AS line, generate_subscripts(all_lines, 1) AS n
+    SELECT app_id, execution_id, plan_version, is_last,
+        unnest(all_lines) AS line, generate_subscripts(all_lines, 1) AS n
     FROM (
         SELECT *, string_split(plan_text, chr(10)) AS all_lines,
             plan_version = max(plan_version) OVER (PARTITION BY app_id, execution_id) AS is_last

@@ -4,4 +4,6 @@ FROM stages
 JOIN stage_jobs USING (app_id, stage_id)
 JOIN last_plan_tree USING (app_id, execution_id)
 JOIN last_plan_blocks USING (app_id, execution_id, node_id)
-WHERE list_contains(scopes, 'WholeStageCodegen (' || nullif(regexp_extract(block, '^.*\[codegen id : (\d+)\]', 1), '') || ')')
+WHERE list_contains(
+    scopes, 'WholeStageCodegen (' || nullif(regexp_extract(block, '^.*\[codegen id : (\d+)\]', 1), '') || ')'
+)

@@ -55,7 +55,8 @@ def parents(indents: Column) -> Column:
 
     def parent(indent: Column, index: Column) -> Column:
         shallower = F.transform(F.slice(indents, 1, index), lambda other, at: F.when(other < indent, at))
-        return F.when(F.get(indents, index - 1) < indent, index - 1).otherwise(F.coalesce(F.array_max(shallower), F.lit(-1)))
+        nearest = F.coalesce(F.array_max(shallower), F.lit(-1))
+        return F.when(F.get(indents, index - 1) < indent, index - 1).otherwise(nearest)
 
     return F.transform(indents, parent)
 

@@ -8,10 +8,10 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder is there."""
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location names one existing file, rather than a folder or a pattern."""
     system, path = _resolve(spark, location)
-    return system.exists(path)
+    return system.isFile(path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

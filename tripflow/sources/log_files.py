@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.joins import enrich
 from tripflow.runtime import materialize
+from tripflow.sources.tables import stage
 
 # The last two parts of a file's path, less the suffix of its compression codec.
 LOG_FILE = r"([^/]+/[^/]+?)(?:\.(?:zstd|zst|gz))?$"
@@ -13,16 +14,18 @@ LOG_FILE = r"([^/]+/[^/]+?)(?:\.(?:zstd|zst|gz))?$"
 def read_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
     """Read the ``eventlog_v2_*`` folders of a log folder as ``log_path``, ``line_no`` and ``line``.
 
-    Files may be plain, Zstandard or gzip. A first pass notes where each file split starts and how many
-    lines it has; the second numbers the lines from that, so their text is never shuffled.
+    Files may be plain, Zstandard or gzip. Lines get a serial number within their file split, and each
+    split an offset, so the text is never shuffled. The serials are stored first: two scans of the same
+    files need not cut them into the same splits.
     """
     split = ["file", "split_start"]
-    text = spark.read.text(f"{log_dir}/eventlog_v2_*/events_*").select(
+    scan = spark.read.text(f"{log_dir}/eventlog_v2_*/events_*").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
+    text = stage(scan, "log-lines")
     splits = text.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
     earlier_lines = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("lines")
     offsets = splits.select(

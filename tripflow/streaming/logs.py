@@ -53,9 +53,10 @@ class LiveRunStatus(LiveTable):
             *[F.when(is_lifecycle, F.col(name)).alias(name) for name in ("line_no", "app_name", "exit_code")],
         ).dropDuplicates()
         end = first_event("ApplicationEnd", "exit_code")
+        ending = F.when(end["exit_code"] != 0, "failed").otherwise("completed")
         return distinct.groupBy("app_id").agg(
             first_event("ApplicationStart", "app_name")["app_name"].alias("name"),
-            F.when(end.isNull(), "running").when(end["exit_code"] != 0, "failed").otherwise("completed").alias("status"),
+            F.when(end.isNull(), "running").otherwise(ending).alias("status"),
             F.count_if(is_kind("JobStart")).alias("started_jobs"),
             (F.count_if(is_kind("JobSeen")) - F.count_if(is_kind("JobEnd"))).alias("active_jobs"),
             F.count_if(is_kind("JobFailed")).alias("failed_jobs"),
@@ -127,13 +128,15 @@ class LiveStageProgress(LiveTable):
         self.ends = SurvivorLog(spark, f"{root}/ends", ["app_id", "task_id"], ["file_no", "line_no"], F.col("app_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        fields = ("stage_id", "stage_attempt", "num_tasks", "failure_reason", "task_id", "failed", "launch_ms", "finish_ms")
-        return read_events(stream, ["TaskEnd", "StageSubmitted", "StageCompleted"], (*fields, *TASK_PLACE))
+        of_stages = ("stage_id", "stage_attempt", "num_tasks", "failure_reason")
+        of_tasks = ("task_id", "failed", "launch_ms", "finish_ms", *TASK_PLACE)
+        return read_events(stream, ["TaskEnd", "StageSubmitted", "StageCompleted"], (*of_stages, *of_tasks))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         events = materialize(batch)
         phase = F.when(is_kind("StageSubmitted"), 0).when(F.col("failure_reason").isNull(), 1).otherwise(2)
-        notices = events.where(~is_kind("TaskEnd")).select(*self.keys, F.col("num_tasks").alias("planned_tasks"), phase.alias("phase"))
+        planned = F.col("num_tasks").alias("planned_tasks")
+        notices = events.where(~is_kind("TaskEnd")).select(*self.keys, planned, phase.alias("phase"))
         changes = self.ends.record(number, self._task_ends(events))
         parts = [union_all([notices, self._as_counts(changes)]).withColumn("touched", F.lit(True))]
         if number > 0:
@@ -148,7 +151,8 @@ class LiveStageProgress(LiveTable):
 
     def read(self) -> DataFrame:
         status = F.get(F.lit(list(self.statuses)), F.zeroifnull("phase")).alias("status")
-        return self.table.read().select(*self.keys, "planned_tasks", "succeeded_tasks", "failed_tasks", "max_task_ms", status)
+        counts = ("planned_tasks", "succeeded_tasks", "failed_tasks")
+        return self.table.read().select(*self.keys, *counts, "max_task_ms", status)
 
     @staticmethod
     def _task_ends(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripflow.runtime import session_settings
+from tripflow.sources.files import is_file
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -20,9 +21,11 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 def read_stream(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
     """The rows of the Parquet files at a path, as they arrive, in batches that grow with the cluster."""
     batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # A stream needs a folder or a pattern; as a pattern, the path may be a single file too.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(f"{parent or '.'}/{{{name}}}")
+    if is_file(spark, path):
+        # A stream watches a folder or a pattern, so a single file becomes the pattern that matches only it.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None = None) -> StreamingQuery:

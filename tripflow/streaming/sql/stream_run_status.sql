@@ -1,6 +1,7 @@
 -- with: logged_events
 SELECT app_id, started ->> '/App Name' AS name,
-    CASE WHEN ended IS NULL THEN 'running' WHEN (ended ->> '/ExitCode') <> '0' THEN 'failed' ELSE 'completed' END AS status,
+    CASE WHEN ended IS NULL THEN 'running' WHEN (ended ->> '/ExitCode') <> '0' THEN 'failed'
+        ELSE 'completed' END AS status,
     len(started_ids) AS started_jobs,
     len(list_filter(started_ids, lambda id: NOT list_contains(ended_ids, id))) AS active_jobs, failed_jobs
 FROM (

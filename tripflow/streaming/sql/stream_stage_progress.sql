@@ -1,5 +1,6 @@
 -- with: logged_events, log_tasks
-SELECT app_id, stage_id, stage_attempt, max(num_tasks) AS planned_tasks, count(*) FILTER (NOT failed) AS succeeded_tasks,
+SELECT app_id, stage_id, stage_attempt, max(num_tasks) AS planned_tasks,
+    count(*) FILTER (NOT failed) AS succeeded_tasks,
     count(*) FILTER (failed) AS failed_tasks, max(duration_ms) AS max_task_ms,
     CASE WHEN count(*) FILTER (kind = 'StageCompleted') = 0 THEN 'active'
         WHEN count(reason) FILTER (kind = 'StageCompleted') > 0 THEN 'failed' ELSE 'complete' END AS status

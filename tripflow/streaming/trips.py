@@ -84,12 +84,14 @@ class LiveRouteStats(LiveTable):
         parts = [self.counted.record(number, batch).select(*self.keys, *named(signed), F.lit(True).alias("touched"))]
         if number > 0:
             parts.append(self.table.read(before=number))
-        sums = union_all(parts).groupBy(*self.keys).agg(*[total(name).alias(name) for name in terms], F.max("touched").alias("touched"))
+        added_up = [total(name).alias(name) for name in terms]
+        sums = union_all(parts).groupBy(*self.keys).agg(*added_up, F.max("touched").alias("touched"))
         settled = {
             "miles": F.col("miles").cast("decimal(38,12)"),
             "odd_miles": F.when(F.col("odd_distances") > 0, F.col("odd_miles")).otherwise(0),
         }
-        self.table.upsert(number, sums.where("touched").drop("touched").withColumns(settled), remove=F.col("trips") == 0)
+        changed = sums.where("touched").drop("touched").withColumns(settled)
+        self.table.upsert(number, changed, remove=F.col("trips") == 0)
 
     def read(self) -> DataFrame:
         return self.table.read().select(

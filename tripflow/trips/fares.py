@@ -70,4 +70,5 @@ def with_earlier_fares(trips: DataFrame, years: Iterable[int], earlier_years: It
         .agg(F.count("*").alias("earlier_trips"), F.avg("fare_amount").alias("earlier_average_fare"))
     )
     recent = fare_extract(trips, years, by_route=True)
-    return salted_join(recent.select("fare_rule", "VendorID", PICKUP_TIME, *ROUTE, "fare_amount"), earlier, ["fare_rule"])
+    columns = ("fare_rule", "VendorID", PICKUP_TIME, *ROUTE, "fare_amount")
+    return salted_join(recent.select(*columns), earlier, ["fare_rule"])

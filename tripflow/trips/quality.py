@@ -131,7 +131,8 @@ def quarantine_lossy_rows(layouts: Sequence[DataFrame], accepted: str, quarantin
         clean.append(as_trips(layout.where(is_clean), period))
         lossy.append(layout.where(~is_clean).select(SOURCE_FILE, _listed(problems).alias("problems"), original))
     spark, set_aside = layouts[0].sparkSession, union_all(lossy)
-    run_concurrently(spark, [partial(write_table, union_all(clean), accepted), partial(write_table, set_aside, quarantine)])
+    writes = [partial(write_table, union_all(clean), accepted), partial(write_table, set_aside, quarantine)]
+    run_concurrently(spark, writes)
     causes = read_table(spark, quarantine, schema=set_aside.schema).select(SOURCE_FILE, F.inline("problems"))
     return causes.groupBy(*causes.columns).agg(F.count("*").alias("row_count"))
 

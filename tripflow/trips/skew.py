@@ -74,9 +74,13 @@ def shuffle_width_comparison(trips: DataFrame, in_quarter: Column, widths: Seque
     scenarios = [(name, width) for name in ranges for width in widths]
     scenario = ("input_range", "partition_count")
 
-    copies = routed_trips(trips).groupBy(*TRIP_KEY).agg(*[F.count_if(taken).alias(name) for name, taken in ranges.items()])
+    rows_in_range = [F.count_if(taken).alias(name) for name, taken in ranges.items()]
+    copies = routed_trips(trips).groupBy(*TRIP_KEY).agg(*rows_in_range)
     routes = copies.groupBy(*ROUTE).agg(
-        *[F.struct(F.sum(name).alias("rows"), F.count_if(F.col(name) > 0).alias("trips")).alias(name) for name in ranges]
+        *[
+            F.struct(F.sum(name).alias("rows"), F.count_if(F.col(name) > 0).alias("trips")).alias(name)
+            for name in ranges
+        ]
     )
     placements = [
         F.struct(
@@ -87,8 +91,11 @@ def shuffle_width_comparison(trips: DataFrame, in_quarter: Column, widths: Seque
         )
         for name, width in scenarios
     ]
-    placed = union_all([routes.select(F.inline(F.array(*placements))), lookup_table(trips.sparkSession, scenarios, scenario)])
-    loads = placed.groupBy(*scenario, "partition_id").agg(total("load.rows").alias("rows"), total("load.trips").alias("trips"))
+    every_scenario = lookup_table(trips.sparkSession, scenarios, scenario)
+    placed = union_all([routes.select(F.inline(F.array(*placements))), every_scenario])
+    loads = placed.groupBy(*scenario, "partition_id").agg(
+        total("load.rows").alias("rows"), total("load.trips").alias("trips")
+    )
     return loads.groupBy(*scenario).agg(
         F.sum("rows").alias("row_count"),
         F.max("rows").alias("max_rows"),
