@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, physical_plan
-from tripflow.operators.dedup import deduplicate
+from tripflow.operators.dedup import deduplicate, thin_copies
 from tripflow.operators.survivors import SurvivorLog
 
 SCHEMA = "k int, rank int, payload int"
@@ -35,6 +35,12 @@ def test_the_key_may_be_the_whole_row(spark):
     assert_rows(deduplicate(frame(spark, "k int", [(1,), (1,), (None,)]), ["k"]), [(1,), (None,)])
 
 
+def test_thinning_leaves_one_copy_per_task_and_loses_no_row(spark):
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr("nullifzero(id % 3) AS k", "'é' AS v")
+    assert "Exchange" not in physical_plan(thin_copies(rows))
+    assert_rows(thin_copies(rows), [(None, "é"), (1, "é"), (2, "é")] * 2)
+
+
 def test_signed_changes_add_up_to_the_survivors(spark, tmp_path):
     batches = [
         [(1, 5, 0), (2, None, 0), (None, 1, 0)],

@@ -4,6 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, partition_sizes, physical_plan
+from tripflow.functions.hashing import row_salt
 from tripflow.operators import joins
 from tripflow.operators.joins import MAX_BROADCAST_BYTES, enrich, fits_broadcast, prefilter, replicate, salted_join
 from tripflow.runtime import session_settings
@@ -32,6 +33,12 @@ def test_exact_copies_of_one_row_spread_over_tasks(spark, no_automatic_broadcast
     assert sum(sizes) == 64_000 and max(sizes) < 0.25 * 64_000
 
 
+def test_a_task_that_is_run_again_salts_its_rows_the_same_in_any_order(spark):
+    rows = spark.range(0, 1000, numPartitions=4)
+    attempts = [rows.sortWithinPartitions(order) for order in (F.asc("id"), F.desc("id"))]
+    assert_rows(*[attempt.withColumn("salt", row_salt(attempt, 32)) for attempt in attempts])
+
+
 def test_outer_joins_that_salting_would_break_are_refused(spark):
     with pytest.raises(ValueError, match="left or inner"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,11 +24,11 @@ def test_partition_values_read_back_exactly(spark, tmp_path, rows, format):
     assert_rows(publish(frame(spark, "k string, v int", rows), str(tmp_path), ["k"], format), rows)
 
 
-def test_a_name_follows_its_table_to_a_new_path_and_schema(spark, tmp_path):
+def test_a_name_follows_its_table_to_a_new_relative_path_and_schema(spark, tmp_path):
     write_table(frame(spark, "v int", [(1,)]), str(tmp_path / "old"))
     write_table(frame(spark, "w string, k int", [("x", 2)]), str(tmp_path / "new"), ["k"])
     for folder in ("old", "new"):
-        register_table(spark, "moving_table", str(tmp_path / folder))
+        register_table(spark, "moving_table", os.path.relpath(tmp_path / folder))
     assert_rows(spark.table("moving_table"), [("x", 2)])
     assert data_files(tmp_path / "old")
 

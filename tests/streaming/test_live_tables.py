@@ -1,5 +1,6 @@
 """Streams that are fed in several deliveries, stopped after each, and made to repeat a batch."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -17,6 +18,7 @@ from tripflow.trips.model import PICKUP_TIME
 from tripflow.trips.routes import route_stats
 
 DELIVERIES = 3
+MONTHLY_ROWS = f"SELECT * FROM ({statement('raw_trips')}) WHERE pickup_year IS NOT NULL"
 
 
 def forget_commit(checkpoint, batch):
@@ -58,8 +60,20 @@ def test_each_delivered_file_is_appended_once(spark, odd_tables, tmp_path):
         finish(follow_deliveries(spark, layouts, table, str(checkpoint)))
         if delivery == 1:
             forget_commit(checkpoint, delivery)
-    expected = run_sql(inbox, f"SELECT * FROM ({statement('raw_trips')}) WHERE pickup_year IS NOT NULL")
-    assert_rows(read_table(spark, table, schema=SCHEMAS["trips"]), expected)
+    assert_rows(read_table(spark, table, schema=SCHEMAS["trips"]), run_sql(inbox, MONTHLY_ROWS))
+
+
+def test_a_stop_in_mid_run_and_a_file_with_an_old_date_lose_nothing(spark, odd_tables, tmp_path):
+    inbox, table, checkpoint = tmp_path / "inbox", str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    layouts = {table_path(str(inbox), name): StructType.fromDDL(LAYOUTS[name]) for name in RAW_TRIP_LAYOUTS}
+    for name in RAW_TRIP_LAYOUTS:
+        for part in range(6):
+            write_table(inbox, name, odd_tables[name][part::30], part)
+    finish(follow_deliveries(spark, layouts, table, checkpoint, batch_bytes=1), max_batches=1)
+    write_table(inbox, "raw_trips_late", odd_tables["raw_trips_late"][:9], part=6)
+    os.utime(inbox / "raw_trips_late.parquet" / "part-6.parquet", (1, 1))
+    finish(follow_deliveries(spark, layouts, table, checkpoint))
+    assert_rows(read_table(spark, table, schema=SCHEMAS["trips"]), run_sql(inbox, MONTHLY_ROWS))
 
 
 def test_a_running_stream_takes_back_a_displaced_copy_without_a_trace(spark, tmp_path):

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import assert_rows, frame
-from tripflow.diagnostics.comparison import fix_verdicts
+from tripflow.diagnostics.comparison import compare_two_runs, fix_verdicts
 from tripflow.diagnostics.parallelism import stage_parallelism
 from tripflow.diagnostics.shapes import Thresholds, classify_stages, stage_skew
 from tripflow.diagnostics.stages import rank_stages
@@ -77,6 +77,14 @@ def test_targets_that_are_met_exactly_count(spark):
     assert_rows(fix_verdicts(runs, tasks(spark, columns, before + after)), [("fast", "slow", True, True, True, True)])
 
 
+def test_any_two_runs_compare_by_position_and_not_by_stage_id(spark):
+    rows = [("old", 3, 900), ("old", 5, 70), ("new", 8, 100), ("other", 3, 1)]
+    compared = compare_two_runs(
+        frame(spark, "jobs", []), tasks(spark, ("app_id", "stage_id", "duration_ms"), rows), before="old", after="new"
+    )
+    assert_rows(compared.select("stage_position", "before_span_ms", "after_span_ms"), [(1, 900, 100), (2, 70, None)])
+
+
 def test_top_stages_are_the_head_of_the_ranking(spark, odd_dir):
     tables = load_all(spark, odd_dir, "runs", "stages", "tasks")
     assert_rows(rank_stages(*tables, top=2), [row for row in rank_stages(*tables).collect() if row.stage_rank <= 2])

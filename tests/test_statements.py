@@ -28,6 +28,7 @@ SIZE_DEPENDENT = (
     "classify_stages",
     "long_tail_tasks",
     "stage_parallelism",
+    "executor_usage",
     "host_health",
     "compare_runs_by_stage",
 )

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or load trips and event logs into tables."""
+"""The command line: list the jobs, run one, load trips or event logs, or compare two runs."""
 
 import argparse
 import inspect
@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.catalog import queries
+from tripflow.diagnostics.comparison import compare_two_runs
 from tripflow.eventlog.loading import load_logs
 from tripflow.runtime import scratch_path
 from tripflow.session import build_session
-from tripflow.sources.datasets import SCHEMAS, table_path
+from tripflow.sources.datasets import SCHEMAS, load_all, table_path
 from tripflow.sources.log_files import read_log_files
 from tripflow.sources.tables import publish, read_table
 from tripflow.trips.ingest import FILE_PREFIX, ZONE_COUNT, FullLoad
@@ -46,6 +47,10 @@ def _load_logs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load_logs(log, options.data_dir)
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return compare_two_runs(*load_all(spark, options.data_dir, "jobs", "tasks"), options.before, options.after)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripflow", description=__doc__)
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
@@ -72,6 +77,12 @@ def _parser() -> argparse.ArgumentParser:
     logs.add_argument("data_dir", help="the folder to write the tables to")
     logs.add_argument("--logs", required=True, help="Spark's event log folder, or a .parquet table of log lines")
     logs.set_defaults(action=_load_logs)
+
+    compare = commands.add_parser("compare", help="set two applications side by side, stage by stage")
+    compare.add_argument("data_dir", help="the folder that holds the telemetry tables")
+    compare.add_argument("before", help="the id of the application before a change")
+    compare.add_argument("after", help="the id of the application after it")
+    compare.set_defaults(action=_compare)
     return parser
 
 

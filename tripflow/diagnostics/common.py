@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import total
+from tripflow.operators.hot_keys import HotKeys, oversized_keys
+from tripflow.operators.joins import salted_join
 from tripflow.operators.ordered import with_previous
 from tripflow.sources.datasets import TASK_METRICS
 
@@ -57,6 +59,16 @@ def join_or_zero(frame: DataFrame, measures: DataFrame, on: list[str]) -> DataFr
     return frame.join(measures, on, "left").fillna(0, [name for name in measures.columns if name not in on])
 
 
+def large_runs(frame: DataFrame) -> HotKeys:
+    """The applications with more rows in a table than one task should be given."""
+    return oversized_keys(frame, ["app_id"])
+
+
+def join_runs(frame: DataFrame, per_run: DataFrame, large: HotKeys, how: str = "inner") -> DataFrame:
+    """Join by application, spreading the rows of :func:`large_runs` over many tasks."""
+    return salted_join(frame, per_run, ["app_id"], how, hot=large)
+
+
 def stage_owners(jobs: DataFrame, *job_columns: str) -> DataFrame:
     """The job that each stage belongs to, with some of that job's columns.
 
@@ -73,15 +85,16 @@ def with_previous_run(runs: DataFrame, *columns: str) -> DataFrame:
     return paired.where(F.col("previous").isNotNull())
 
 
-def pair_members(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+def pair_members(pairs: DataFrame, rows: DataFrame, large: HotKeys) -> DataFrame:
     """Hand the rows of each run to the one or two pairs from :func:`with_previous_run` that it is part of.
 
     A pair is named by ``app_id`` and ``previous_app_id``; ``is_later`` tells which run a row came from.
     Both sides of every comparison thus come from a single pass over ``rows``.
     """
-    sides = F.stack(F.lit(2), "previous.app_id", F.lit(False), "app_id", F.lit(True)).alias("member", "is_later")
-    members = pairs.select("app_id", F.col("previous.app_id").alias("previous_app_id"), sides)
-    return members.join(rows.withColumnRenamed("app_id", "member"), "member").drop("member")
+    named_pairs = pairs.select("app_id", "previous.app_id").toDF("later_app_id", "previous_app_id")
+    sides = F.stack(F.lit(2), "previous_app_id", F.lit(False), "later_app_id", F.lit(True))
+    members = named_pairs.select("*", sides.alias("app_id", "is_later"))
+    return join_runs(rows, members, large).drop("app_id").withColumnRenamed("later_app_id", "app_id")
 
 
 def on_side(side: str, value: str) -> Column:

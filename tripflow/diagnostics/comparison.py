@@ -10,6 +10,7 @@ from tripflow.diagnostics.common import (
     ended_runs,
     finish_ms,
     join_or_zero,
+    large_runs,
     on_side,
     pair_members,
     stage_owners,
@@ -36,6 +37,18 @@ def compare_by_stage(runs: DataFrame, jobs: DataFrame, tasks: DataFrame) -> Data
     Stage ids change between runs, so a stage is known by its job's description and its position among
     the stages with that description.
     """
+    return _compare_pairs(with_previous_run(runs.where(succeeded()).drop("settings")), jobs, tasks)
+
+
+def compare_two_runs(jobs: DataFrame, tasks: DataFrame, before: str, after: str) -> DataFrame:
+    """Any two applications side by side, as in :func:`compare_by_stage`. Only their rows are read."""
+    previous = F.struct(F.lit(before).alias("app_id")).alias("previous")
+    pair = tasks.sparkSession.range(1, numPartitions=1).select(F.lit(after).alias("app_id"), previous)
+    in_pair = F.col("app_id").isin(before, after)
+    return _compare_pairs(pair, jobs.where(in_pair), tasks.where(in_pair))
+
+
+def _compare_pairs(run_pairs: DataFrame, jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     measures = {
         "tasks": F.count("*"),
         "span_ms": F.max(finish_ms()) - F.min("launch_ms"),
@@ -43,9 +56,11 @@ def compare_by_stage(runs: DataFrame, jobs: DataFrame, tasks: DataFrame) -> Data
         "shuffle_bytes": total("shuffle_read_bytes"),
         "spill_bytes": total("disk_spill_bytes"),
     }
-    stages = tasks.groupBy(*STAGE).agg(*named(measures)).join(stage_owners(jobs, "description"), STAGE, "left")
-    placed = with_position(materialize(stages), ["app_id", "description"], ["stage_id"], "stage_position")
-    members = pair_members(with_previous_run(runs.where(succeeded()).drop("settings")), placed)
+    measured = tasks.groupBy(*STAGE).agg(*named(measures))
+    stages = materialize(measured.join(stage_owners(jobs, "description"), STAGE, "left"))
+    large = large_runs(stages)
+    placed = with_position(stages, ["app_id", "description"], ["stage_id"], "stage_position", split=bool(large))
+    members = pair_members(run_pairs, placed, large)
     pairs = members.groupBy(
         "app_id",
         F.col("previous_app_id").alias("before_app_id"),

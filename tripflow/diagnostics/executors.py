@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.diagnostics.common import EXECUTOR, STAGE_ATTEMPT, join_or_zero, successful_tasks, task_counts, totals
+from tripflow.diagnostics.common import (
+    EXECUTOR,
+    STAGE_ATTEMPT,
+    join_or_zero,
+    join_runs,
+    large_runs,
+    successful_tasks,
+    task_counts,
+    totals,
+)
 from tripflow.diagnostics.parallelism import core_usage
 from tripflow.diagnostics.shapes import DEFAULT_THRESHOLDS, Thresholds
 from tripflow.functions.numbers import ratio, total
@@ -21,7 +30,8 @@ def executor_usage(runs: DataFrame, executors: DataFrame, tasks: DataFrame) -> D
     loads = materialize(join_or_zero(executors, work, EXECUTOR))
     run_work = loads.groupBy("app_id").agg(F.sum("busy_ms").alias("run_busy_ms"))
     per_run = run_work.join(runs.select("app_id", "end_ms"), "app_id", "left")
-    lived = loads.join(per_run, "app_id").withColumn("alive_ms", F.coalesce("removed_ms", "end_ms") - F.col("added_ms"))
+    alive_ms = F.coalesce("removed_ms", "end_ms") - F.col("added_ms")
+    lived = join_runs(loads, per_run, large_runs(executors)).withColumn("alive_ms", alive_ms)
     return lived.select(
         *EXECUTOR,
         "host",

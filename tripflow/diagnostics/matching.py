@@ -12,6 +12,7 @@ from tripflow.diagnostics.common import (
     STAGE,
     elapsed_ms,
     join_or_zero,
+    large_runs,
     on_side,
     pair_members,
     stage_owners,
@@ -20,7 +21,6 @@ from tripflow.diagnostics.common import (
 )
 from tripflow.functions.numbers import total
 from tripflow.operators.filters import all_present, union_all
-from tripflow.operators.hot_keys import has_oversized_group
 from tripflow.operators.ordered import with_position
 from tripflow.plans.reports import stage_operators
 from tripflow.runtime import materialize
@@ -44,11 +44,11 @@ def match_stages(runs: DataFrame, jobs: DataFrame, stages: DataFrame, tasks: Dat
     """
     traits = materialize(_stage_traits(jobs, stages, tasks, plans))
     staged = runs.where(succeeded()).drop("settings").join(traits.select("app_id").distinct(), "app_id", "left_semi")
-    unmatched = pair_members(with_previous_run(staged), traits)
-    split = has_oversized_group(traits, ["app_id"])
+    large = large_runs(traits)
+    unmatched = pair_members(with_previous_run(staged), traits, large)
     found = []
     for name, signature in _signatures().items():
-        slots = materialize(_pair_off(unmatched, signature, split))
+        slots = materialize(_pair_off(unmatched, signature, split=bool(large)))
         is_pair = all_present("before", "after")
         found.append(slots.where(is_pair).withColumn("matched_on", F.lit(name)))
         alone = F.coalesce("after", "before").alias("stage")

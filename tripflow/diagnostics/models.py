@@ -11,6 +11,8 @@ from tripflow.diagnostics.common import (
     STAGE_ATTEMPT,
     ended_runs,
     join_or_zero,
+    join_runs,
+    large_runs,
     succeeded,
     successful_tasks,
     totals,
@@ -19,8 +21,6 @@ from tripflow.diagnostics.shapes import spilling_share, waiting_share
 from tripflow.functions.columns import named
 from tripflow.functions.numbers import ratio
 from tripflow.functions.settings import memory_bytes, setting_value
-from tripflow.operators.hot_keys import oversized_keys
-from tripflow.operators.joins import salted_join
 from tripflow.operators.ordered import with_position
 from tripflow.runtime import materialize
 
@@ -31,8 +31,7 @@ BUFFERING_OPERATORS = ("Sort", "Aggregate", "Join", "Window", "Write", "Exchange
 def workload_percentiles(runs: DataFrame, tasks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and tail durations of each workload's successful tasks, off by at most 1 / ``accuracy`` in rank."""
     durations = successful_tasks(tasks).select("app_id", "duration_ms")
-    hot = oversized_keys(durations, ["app_id"])
-    labelled = salted_join(durations, runs.select("app_id", "name"), ["app_id"], "inner", hot=hot)
+    labelled = join_runs(durations, runs.select("app_id", "name"), large_runs(durations))
     fractions = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
     estimates = F.percentile_approx("duration_ms", list(fractions.values()), accuracy)
     return labelled.groupBy("name").agg(
@@ -83,7 +82,7 @@ def _spill_examples(runs: DataFrame, stages: DataFrame, tasks: DataFrame, traini
     cores = F.greatest(setting_value("settings", "spark.executor.cores").try_cast("int"), F.lit(1))
     equipped = runs.select("app_id", "start_ms", (memory / cores).alias("memory_per_core"))
     training_runs = runs.agg(F.expr(f"count(*) * {training_percent:d} div 100")).scalar()
-    ordered = with_position(equipped, [], ["start_ms", "app_id"], "position")
+    ordered = with_position(equipped, [], ["start_ms", "app_id"], "position", split=True)
 
     loads = successful_tasks(tasks).groupBy(*STAGE_ATTEMPT).agg(
         (F.max("disk_spill_bytes") > 0).alias("spilled"),
@@ -98,7 +97,7 @@ def _spill_examples(runs: DataFrame, stages: DataFrame, tasks: DataFrame, traini
         *[F.log1p(F.greatest(name, F.lit(0))) for name in sizes],
         *[F.concat_ws(" ", "scopes").contains(operator).cast("double") for operator in BUFFERING_OPERATORS],
     )
-    return shuffles.join(ordered, "app_id").select(
+    return join_runs(shuffles, ordered, large_runs(stages)).select(
         *STAGE_ATTEMPT, "spilled", features.alias("features"), (F.col("position") <= training_runs).alias("is_training")
     )
 
@@ -121,5 +120,6 @@ def shape_clusters(tasks: DataFrame, clusters: int = 4, seed: int = 1) -> DataFr
     if points.isEmpty():
         return points.withColumn("cluster_id", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.array(*shape)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points)
+    # A seeding step may find only one far outlier, so there are enough steps to find a centre in each.
+    model = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

@@ -8,13 +8,14 @@ from tripflow.diagnostics.common import (
     STAGE_ATTEMPT,
     elapsed_ms,
     join_or_zero,
+    join_runs,
+    large_runs,
     successful_tasks,
     task_counts,
     totals,
 )
 from tripflow.functions.numbers import ratio, total
 from tripflow.operators.filters import require_not_null
-from tripflow.operators.hot_keys import has_oversized_group
 from tripflow.operators.ordered import with_position
 from tripflow.operators.quantiles import aggregate_with_quantiles
 
@@ -28,16 +29,12 @@ def rank_stages(runs: DataFrame, stages: DataFrame, tasks: DataFrame, top: int |
     )
     volumes = totals("shuffle_read_bytes", "shuffle_write_bytes", "disk_spill_bytes")
     work = tasks.groupBy(*STAGE).agg(F.count("*").alias("tasks"), *volumes)
-    ranked = with_position(
-        join_or_zero(walls, work, STAGE),
-        ["app_id"],
-        [-F.col("wall_ms"), "stage_id"],
-        "stage_rank",
-        split=has_oversized_group(stages, ["app_id"]),
-    )
+    large = large_runs(stages)
+    longest_first = [-F.col("wall_ms"), "stage_id"]
+    ranked = with_position(join_or_zero(walls, work, STAGE), ["app_id"], longest_first, "stage_rank", split=bool(large))
     if top is not None:
         ranked = ranked.where(F.col("stage_rank") <= top)
-    return ranked.join(runs.select("app_id", elapsed_ms().alias("run_ms")), "app_id", "left").select(
+    return join_runs(ranked, runs.select("app_id", elapsed_ms().alias("run_ms")), large, "left").select(
         *STAGE,
         F.col("stage_rank").cast("int"),
         *walls.drop(*STAGE).columns,

@@ -1,7 +1,8 @@
 """Keeping one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +31,17 @@ def deduplicate(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str] =
     return survivors.select(
         *[column(name) if name in keys else F.col(first)[name].alias(name) for name in frame.columns]
     )
+
+
+def thin_copies(frame: DataFrame) -> DataFrame:
+    """Drop exact copies that lie close together, without a shuffle. At least one of each row stays.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to its key's task. This step stands in for the
+    partial aggregation that it lacks. The columns must not be nested.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return frame.mapInArrow(distinct, frame.schema)

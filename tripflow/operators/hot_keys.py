@@ -40,6 +40,9 @@ class HotKeys:
         return frame.join(F.broadcast(self.sizes.toDF(*aliases, name)), same_key, "left").drop(*aliases)
 
 
+NO_HOT_KEYS = HotKeys(keys=(), sizes=None, rows=0, complete=True)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given to sort or hold."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))

@@ -100,6 +100,7 @@ def prefilter(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     hashed, slot, word = (unused_name(name, frame) for name in ("fingerprint", "slot", "word"))
     place = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
-    words = wanted.select(fingerprint(*keys).alias(hashed)).groupBy(place.alias(slot)).agg(F.bit_or(bits).alias(word))
+    alike = wanted.select(*[column(key).try_cast(frame.schema[key].dataType).alias(key) for key in keys])
+    words = alike.select(fingerprint(*keys).alias(hashed)).groupBy(place.alias(slot)).agg(F.bit_or(bits).alias(word))
     is_set = (place == F.col(slot)) & (F.col(word).bitwiseAND(bits) == bits)
     return frame.withColumn(hashed, fingerprint(*keys)).join(F.broadcast(words), is_set, "left_semi").drop(hashed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.operators.dedup import deduplicate, ranked_row
 from tripflow.operators.filters import union_all
 from tripflow.operators.joins import prefilter
-from tripflow.sources.tables import stage
+from tripflow.sources.tables import publish
 from tripflow.sources.versioned import VERSION, Versions
 
 SIGN = "sign"
@@ -41,7 +41,7 @@ class SurvivorLog:
         arrivals = deduplicate(rows, self.keys, self.order_by)
         earlier = self.versions.committed(before=version)
         if earlier:
-            arrivals = stage(arrivals, "arrivals")
+            arrivals = publish(arrivals, f"{self.versions.path}/arrivals")
             known = self._entries(earlier, arrivals, self.keys).where(F.col(SIGN) == 1)
             changes = self._displace(known.select(*rows.columns), arrivals)
         else:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.diagnostics.common import EXECUTION, pair_members, stage_owners, succeeded, with_previous_run
 from tripflow.functions.columns import named
 from tripflow.functions.numbers import ratio, total
+from tripflow.operators.hot_keys import NO_HOT_KEYS
 from tripflow.plans import text
 
 # Spark's default limit for a side that it broadcasts by itself.
@@ -129,8 +130,9 @@ def plan_changes(runs: DataFrame, plans: DataFrame) -> DataFrame:
     last = from_last_plan(plans, {"operators": text.operators(text.live_tree("plan_text"))})
     nodes = last.select("app_id", F.explode("operators").alias("operator_name"))
     counts = nodes.groupBy("app_id", "operator_name").count()
-    sides = pair_members(with_previous_run(planned), counts).groupBy("app_id", "previous_app_id", "operator_name")
-    compared = sides.agg(
+    # A run has one count per kind of operator, so none is large here.
+    members = pair_members(with_previous_run(planned.drop("settings")), counts, NO_HOT_KEYS)
+    compared = members.groupBy("app_id", "previous_app_id", "operator_name").agg(
         total(F.when(~F.col("is_later"), F.col("count"))).alias("previous_count"),
         total(F.when(F.col("is_later"), F.col("count"))).alias("new_count"),
     )

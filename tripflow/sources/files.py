@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and its whole path spelled out."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a location names one existing file, rather than a folder or a pattern."""
     system, path = _resolve(spark, location)

@@ -19,7 +19,7 @@ def read_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
     files need not cut them into the same splits.
     """
     split = ["file", "split_start"]
-    scan = spark.read.text(f"{log_dir}/eventlog_v2_*/events_*").select(
+    scan = spark.read.text(log_dir, pathGlobFilter="events_*", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),

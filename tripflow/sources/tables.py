@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.runtime import scratch_path, session_settings
+from tripflow.sources.files import absolute
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -77,15 +78,20 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; replacing it could delete its data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, path, "parquet")
+    spark.catalog.createTable(name, absolute(spark, path), "parquet")
     if any(field.isPartition for field in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
 
 
+def unique_name(label: str) -> str:
+    """A table name that nothing else uses."""
+    return f"{label}_{uuid.uuid4().hex}"
+
+
 @contextmanager
 def temporary_name(frame: DataFrame, label: str) -> Iterator[str]:
     """Make a frame readable by a unique name for the length of the block."""
-    name = f"{label}_{uuid.uuid4().hex}"
+    name = unique_name(label)
     frame.createTempView(name)
     try:
         yield name

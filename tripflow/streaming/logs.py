@@ -7,15 +7,16 @@ a result, and lines that are no event are skipped.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.diagnostics.common import STAGE_ATTEMPT, task_counts, totals
+from tripflow.diagnostics.common import STAGE_ATTEMPT, join_runs, large_runs, task_counts, totals
 from tripflow.eventlog.events import first_event, is_kind, parse_lines, read_events
 from tripflow.functions.columns import named
 from tripflow.functions.numbers import total
 from tripflow.functions.times import floor_ms
+from tripflow.operators.dedup import thin_copies
 from tripflow.operators.filters import require_not_null, union_all
 from tripflow.operators.joins import prefilter
 from tripflow.operators.survivors import SIGN, SurvivorLog
-from tripflow.runtime import materialize
+from tripflow.sources.tables import publish
 from tripflow.streaming.live_table import LiveTable
 
 TASK_PLACE = {"task_stage_id": "stage_id", "task_stage_attempt": "stage_attempt"}
@@ -44,14 +45,15 @@ class LiveRunStatus(LiveTable):
             .when(is_lifecycle, F.array("kind"))
             .otherwise(F.lit(["Other"]))
         )
-        # Other events only show that the application exists. One per file does that, and spreads them out.
-        distinct = events.select(
+        # Other events only show that the application exists. One per file is enough for that.
+        stated = events.select(
             "app_id",
             F.explode(facts).alias("kind"),
             F.when(is_job, F.col("job_id")).alias("job_id"),
             F.when(~is_job, F.col("file_no")).alias("file_no"),
             *[F.when(is_lifecycle, F.col(name)).alias(name) for name in ("line_no", "app_name", "exit_code")],
-        ).dropDuplicates()
+        )
+        distinct = thin_copies(stated).dropDuplicates()
         end = first_event("ApplicationEnd", "exit_code")
         ending = F.when(end["exit_code"] != 0, "failed").otherwise("completed")
         return distinct.groupBy("app_id").agg(
@@ -74,7 +76,7 @@ class LivePressureWindows(LiveTable):
         ends = read_events(stream, ["TaskEnd"], ("failed", "end_reason", "launch_ms", "finish_ms", *metrics))
         counted = require_not_null(ends, "finish_ms").where(~F.col("end_reason").eqNullSafe("Resubmitted"))
         minute = floor_ms("finish_ms", self.window_ms).alias("window_start_ms")
-        windows = counted.dropDuplicates(["log_path", "line_no"]).groupBy("app_id", minute)
+        windows = thin_copies(counted).dropDuplicates(["log_path", "line_no"]).groupBy("app_id", minute)
         return windows.agg(*task_counts(), total(_task_ms()).alias("task_ms"), *totals(*metrics))
 
 
@@ -110,7 +112,7 @@ class LiveOpenTasks(LiveTable):
         clocks = rows.where(F.col("task_id").isNull()).select("app_id", "latest_ms")
         open_tasks = require_not_null(rows, "task_id").select(*self.keys, "start.*")
         age = F.try_subtract("latest_ms", "launch_ms").alias("age_ms")
-        return open_tasks.join(clocks, "app_id").select(*open_tasks.columns, age)
+        return join_runs(open_tasks, clocks, large_runs(open_tasks)).select(*open_tasks.columns, age)
 
 
 class LiveStageProgress(LiveTable):
@@ -133,7 +135,7 @@ class LiveStageProgress(LiveTable):
         return read_events(stream, ["TaskEnd", "StageSubmitted", "StageCompleted"], (*of_stages, *of_tasks))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        events = materialize(batch)
+        events = publish(batch, f"{self.root}/batch")
         phase = F.when(is_kind("StageSubmitted"), 0).when(F.col("failure_reason").isNull(), 1).otherwise(2)
         planned = F.col("num_tasks").alias("planned_tasks")
         notices = events.where(~is_kind("TaskEnd")).select(*self.keys, planned, phase.alias("phase"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripflow.runtime import session_settings
+from tripflow.operators.layout import shuffle_width
+from tripflow.runtime import SHUFFLE_PARTITIONS, is_local, session_settings
 from tripflow.sources.files import is_file
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -17,6 +18,12 @@ STATE_ON_DISK = {
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# By default Spark overlooks a file that arrives with a modification time more than a week old.
+ANY_FILE_AGE = "36500d"
+
+# State keeps the partition count of its first start, so on a cluster it leaves room to grow.
+CLUSTER_STATE_PARTITIONS = 256
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
     """The rows of the Parquet files at a path, as they arrive, in batches that grow with the cluster."""
@@ -25,7 +32,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str, batch_
         # A stream watches a folder or a pattern, so a single file becomes the pattern that matches only it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(path)
 
 
 def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -34,7 +42,9 @@ def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every:
     With ``every``, such as ``"1 minute"``, it keeps running. Without, it works off what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with session_settings(spark, {} if spark.conf.get(STATE_STORE, None) else STATE_ON_DISK):
+    partitions = shuffle_width(spark, floor=1 if is_local(spark) else CLUSTER_STATE_PARTITIONS)
+    store = {} if spark.conf.get(STATE_STORE, None) else STATE_ON_DISK
+    with session_settings(spark, {SHUFFLE_PARTITIONS: partitions, **store}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

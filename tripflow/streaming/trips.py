@@ -27,13 +27,14 @@ def follow_deliveries(
     checkpoint: str,
     every: str | None = None,
     file_prefix: str = FILE_PREFIX,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Append trip files to a table partitioned by period as they arrive, each exactly once.
 
     ``layouts`` gives the schema of the files under each path. Spark's file sink logs what it has
     committed, so readers never see the files of a batch that was cut short.
     """
-    streams = [with_source_file(read_stream(spark, path, schema)) for path, schema in layouts.items()]
+    streams = [with_source_file(read_stream(spark, path, schema, batch_bytes)) for path, schema in layouts.items()]
     writer = delivered_trips(streams, file_prefix).writeStream.format("parquet").partitionBy(*PERIOD)
     return start(writer.option("path", table), spark, checkpoint, every)
 

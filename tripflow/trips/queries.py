@@ -11,7 +11,7 @@ from tripflow.runtime import scratch_path
 from tripflow.sources.arranged import write_balanced, write_clustered
 from tripflow.sources.datasets import load, load_all, raw_trip_paths, table_path
 from tripflow.sources.deliveries import read_layouts
-from tripflow.sources.tables import publish, read_table, temporary_name
+from tripflow.sources.tables import publish, read_table, temporary_name, unique_name
 from tripflow.trips import export, fares, flows, ingest, maintenance, quality, repairs, routes, skew
 from tripflow.trips.model import (
     DROPOFF_TIME,
@@ -47,6 +47,8 @@ def ingest_all_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         trip_table=table_path(root, "trips"),
         zone_table=table_path(root, "zones"),
         progress=f"{root}/progress",
+        trip_name=unique_name("trips"),
+        zone_name=unique_name("zones"),
     )
     full_load.run(spark, until="trips")
     full_load.run(spark)

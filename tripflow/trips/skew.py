@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.fares import fare_rule, key_text
@@ -11,6 +11,7 @@ from tripflow.functions.numbers import total
 from tripflow.operators.filters import require_not_null, union_all
 from tripflow.operators.joins import SALT_BUCKETS
 from tripflow.operators.profile import key_shares, partition_load
+from tripflow.runtime import materialize
 from tripflow.sources.tables import lookup_table
 from tripflow.trips.fares import FARE_YEARS, fare_extract
 from tripflow.trips.model import PICKUP_TIME, ROUTE, TRIP_KEY, routed_trips
@@ -107,14 +108,14 @@ def shuffle_width_comparison(trips: DataFrame, in_quarter: Column, widths: Seque
 def cumulative_cardinality(trips: DataFrame) -> DataFrame:
     """Rows, and estimated distinct trips and routes, up to and including each year.
 
-    Each year is reduced to two HyperLogLog sketches, so the window that merges them sees one row a year.
+    Each year is reduced to two HyperLogLog sketches, which are then merged into those of all later years.
     """
     keys = {"distinct_trips": TRIP_KEY, "distinct_routes": ROUTE}
     sketches = [F.hll_sketch_agg(fingerprint(*key), SKETCH_PRECISION).alias(name) for name, key in keys.items()]
-    yearly = routed_trips(trips).groupBy("pickup_year").agg(F.count("*").alias("row_count"), *sketches)
-    so_far = Window.orderBy("pickup_year")
-    return yearly.select(
-        "pickup_year",
-        F.sum("row_count").over(so_far).alias("row_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in keys],
+    yearly = materialize(routed_trips(trips).groupBy("pickup_year").agg(F.count("*").alias("row_count"), *sketches))
+    dated = yearly.withColumn("years", yearly.agg(F.collect_list("pickup_year")).scalar())
+    handed_on = dated.withColumn("pickup_year", F.explode(F.filter("years", lambda year: year >= F.col("pickup_year"))))
+    return handed_on.groupBy("pickup_year").agg(
+        F.sum("row_count").alias("row_count"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys],
     )
