@@ -59,6 +59,11 @@ def test_the_plan_explains_the_stage(report):
     assert report("stage_plan_operators").where("operator_name = 'SortMergeJoin'").count() == 1
 
 
+def test_the_join_stage_is_linked_to_both_of_its_shuffles(report):
+    join_stage = report("stage_skew").where("data_skew").first().stage_id
+    assert_rows(report("stage_shuffle_inputs").select("stage_id", "shuffle_keys"), [(join_stage, "key")] * 2)
+
+
 def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     (tmp_path / "eventlog_v2_a.b").mkdir()
     paths = [f"eventlog_v2_a.b/events_{number}_a.b" for number in (1, 2)]

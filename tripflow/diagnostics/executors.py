@@ -16,6 +16,7 @@ from tripflow.diagnostics.common import (
 from tripflow.diagnostics.parallelism import core_usage
 from tripflow.diagnostics.shapes import DEFAULT_THRESHOLDS, Thresholds
 from tripflow.functions.numbers import ratio, total
+from tripflow.operators.filters import require_not_null
 from tripflow.operators.hot_keys import oversized_keys
 from tripflow.operators.joins import salted_join
 from tripflow.operators.quantiles import aggregate_with_quantiles
@@ -85,3 +86,23 @@ def host_health(tasks: DataFrame, executors: DataFrame) -> DataFrame:
     )
     hosts = executors.groupBy("host").agg(F.count("*").alias("executors"))
     return hosts.join(health, "host", "left").fillna(0, ["tasks", "failed_tasks"])
+
+
+def failure_reasons(runs: DataFrame, tasks: DataFrame, executors: DataFrame) -> DataFrame:
+    """Per workload and reason that tasks fail for: how often, at what cost, and whether one host has most of it."""
+    failures = tasks.where("failed").groupBy(*EXECUTOR, "end_reason").agg(
+        F.count("*").alias("failed_tasks"), F.sum("duration_ms").alias("lost_ms")
+    )
+    located = materialize(failures.join(executors.select(*EXECUTOR, "host"), EXECUTOR, "left"))
+    labelled = join_runs(located, runs.select("app_id", "name"), large_runs(located))
+    key = ["name", "end_reason"]
+    overall = labelled.groupBy(*key).agg(F.count_distinct("app_id").alias("runs"), *totals("failed_tasks", "lost_ms"))
+    per_host = require_not_null(labelled, "host").groupBy(*key, "host").agg(F.sum("failed_tasks").alias("on_host"))
+    worst = F.min(F.struct(-F.col("on_host"), "host", "on_host")).alias("worst")
+    spread = per_host.groupBy(*key).agg(F.count("*").alias("hosts"), worst)
+    return overall.join(spread, key, "left").select(
+        *overall.columns,
+        F.zeroifnull("hosts").alias("hosts"),
+        F.col("worst.host").alias("worst_host"),
+        (F.col("worst.on_host") / F.col("failed_tasks")).alias("worst_host_share"),
+    )

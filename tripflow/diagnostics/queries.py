@@ -114,6 +114,11 @@ def host_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return executors.host_health(*load_all(spark, data_dir, "tasks", "executors"))
 
 
+def task_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why each workload's tasks fail, what that costs, and whether a single machine is to blame."""
+    return executors.failure_reasons(*load_all(spark, data_dir, "runs", "tasks", "executors"))
+
+
 def task_concurrency_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each application's running tasks in slices of ten seconds."""
     return timeline.concurrency_timeline(load(spark, data_dir, "tasks"))

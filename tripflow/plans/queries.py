@@ -26,6 +26,11 @@ def stage_plan_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stage_operators(*load_all(spark, data_dir, "jobs", "stages", "sql_plans"))
 
 
+def stage_shuffle_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the shuffles that each stage attempt read, with their keys and width, beside its task shape."""
+    return reports.shuffle_inputs(*load_all(spark, data_dir, "jobs", "stages", "tasks", "sql_plans"))
+
+
 def plan_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the operators that came or went since a workload's previous run, such as a lost broadcast."""
     return reports.plan_changes(*load_all(spark, data_dir, "runs", "sql_plans"))

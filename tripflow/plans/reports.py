@@ -1,19 +1,38 @@
-"""What the logged plans say: join strategies, shuffles, and how they changed.
-
-Each report first reduces a plan's text to the few values it needs and only then picks the last version,
-so the text itself is never shuffled.
-"""
-
-from collections.abc import Mapping
+"""What the logged plans say: join strategies, shuffles, and how they changed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.diagnostics.common import EXECUTION, pair_members, stage_owners, succeeded, with_previous_run
+from tripflow.diagnostics.common import (
+    EXECUTION,
+    STAGE,
+    STAGE_ATTEMPT,
+    pair_members,
+    stage_owners,
+    succeeded,
+    with_previous_run,
+)
+from tripflow.diagnostics.shapes import classify_stages
 from tripflow.functions.columns import named
 from tripflow.functions.numbers import ratio, total
+from tripflow.operators.filters import union_all
 from tripflow.operators.hot_keys import NO_HOT_KEYS
 from tripflow.plans import text
+from tripflow.plans.trees import (
+    CODEGEN_SCOPE,
+    codegen_units,
+    computed_once,
+    detail_of,
+    exchange_arguments,
+    from_last_plan,
+    has_one_child,
+    indexes_of,
+    last_trees,
+    next_stop,
+    scope_of,
+    with_stops,
+)
+from tripflow.runtime import materialize
 
 # Spark's default limit for a side that it broadcasts by itself.
 SMALL_SIDE_BYTES = 10 * 1024 * 1024
@@ -30,13 +49,6 @@ CENSUS = {
 }
 
 
-def from_last_plan(plans: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """One row per SQL execution, with the values as they are in its last plan."""
-    reduced = _computed_once(plans, "reduced", F.struct(*named(values)))
-    last = reduced.groupBy(*EXECUTION).agg(F.max_by("reduced", "plan_version").alias("last"))
-    return last.select(*EXECUTION, "last.*")
-
-
 def plan_census(plans: DataFrame) -> DataFrame:
     """Scans, exchanges and joins in each execution's last plan, and the sort-merge joins in its first."""
     listed = plans.select(*EXECUTION, "plan_version", text.operators(text.live_tree("plan_text")).alias("operators"))
@@ -64,14 +76,8 @@ def missed_broadcasts(plans: DataFrame, small_bytes: int = SMALL_SIDE_BYTES) ->
         found = F.array_position(F.slice(parents, after + 2, F.size(parents)), index).cast("int")
         return F.when(found > 0, after + found)
 
-    def is_sized_or_forks(node: Column, index: Column) -> Column:
-        has_one_child = F.get(parents, index + 1).eqNullSafe(index) & ~F.array_contains("forks", index)
-        return node["size_bytes"].isNotNull() | ~has_one_child
-
     def size(index: Column) -> Column:
-        # An only child is the next line, so the size is that of the first stop at or after the index.
-        steps = F.array_position(F.slice("stops", index + 1, F.size("stops")), True).cast("int")
-        return F.get(tree, index + steps - 1)["size_bytes"]
+        return F.get(tree, next_stop(index))["size_bytes"]
 
     def sides(index: Column) -> Column:
         left = child(index, index)
@@ -81,10 +87,8 @@ def missed_broadcasts(plans: DataFrame, small_bytes: int = SMALL_SIDE_BYTES) ->
             size(child(index, left)).alias("right_bytes"),
         )
 
-    trees = _last_trees(plans, containing="SortMergeJoin")
-    trees = _computed_once(trees, "forks", F.filter(parents, lambda parent, index: parent != index - 1))
-    trees = _computed_once(trees, "stops", F.transform(tree, is_sized_or_forks))
-    joins = trees.select(*EXECUTION, F.inline(F.transform(_indexes_of("SortMergeJoin"), sides)))
+    trees = with_stops(last_trees(plans, containing="SortMergeJoin"), lambda node: node["size_bytes"].isNotNull())
+    joins = trees.select(*EXECUTION, F.inline(F.transform(indexes_of("SortMergeJoin"), sides)))
     smaller = F.least("left_bytes", "right_bytes")
     side = F.when(smaller == F.col("right_bytes"), "right").otherwise("left")
     return joins.withColumn("small_side", F.when(smaller <= small_bytes, side).otherwise("none"))
@@ -97,12 +101,12 @@ def exchange_inventory(plans: DataFrame) -> DataFrame:
         node_id = F.get("nodes", index)["node_id"]
         return F.struct(
             node_id.alias("node_id"),
-            _detail_of(node_id).alias("arguments"),
+            detail_of("arguments", node_id).alias("arguments"),
             F.get("nodes", F.get("parents", index))["size_bytes"].alias("size_bytes"),
         )
 
-    trees = _last_trees(plans, containing="Exchange", details=text.details("plan_text", text.EXCHANGE_ARGUMENTS))
-    exchanges = trees.select(*EXECUTION, F.inline(F.transform(_indexes_of("Exchange"), describe)))
+    trees = last_trees(plans, containing="Exchange", arguments=exchange_arguments())
+    exchanges = trees.select(*EXECUTION, F.inline(F.transform(indexes_of("Exchange"), describe)))
     described = exchanges.select(*EXECUTION, "node_id", *named(text.partitioning(F.col("arguments"))), "size_bytes")
     return described.withColumn("bytes_per_partition", ratio(F.col("size_bytes"), F.col("partition_count")))
 
@@ -110,20 +114,37 @@ def exchange_inventory(plans: DataFrame) -> DataFrame:
 def stage_operators(jobs: DataFrame, stages: DataFrame, plans: DataFrame) -> DataFrame:
     """The plan nodes that each stage ran, linked through the code generation unit that both name."""
 
-    def with_scope(node: Column) -> Column:
-        scope = F.concat(F.lit("WholeStageCodegen ("), _detail_of(node["node_id"]), F.lit(")"))
-        return F.struct(node["node_id"].alias("node_id"), node["operator"].alias("operator_name"), scope.alias("scope"))
-
-    units = text.details("plan_text", text.CODEGEN_ID)
-    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), "details": units})
-    compiled = last.select(*EXECUTION, F.inline(F.transform(text.nodes("tree"), with_scope)))
-    scopes = F.filter(F.array_distinct("scopes"), lambda scope: scope.startswith("WholeStageCodegen ("))
-    ran = stages.select("app_id", "stage_id", F.explode(scopes).alias("scope"))
-    owned = ran.join(stage_owners(jobs, "execution_id"), ["app_id", "stage_id"])
-    linked = owned.join(compiled, [*EXECUTION, "scope"])
+    def describe(node: Column) -> Column:
+        values = {"node_id": node["node_id"], "operator_name": node["operator"], "scope": scope_of(node)}
+        return F.struct(*named(values))
+
+    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), "units": codegen_units()})
+    compiled = last.select(*EXECUTION, F.inline(F.transform(text.nodes("tree"), describe)))
+    linked = _stage_scopes(jobs, stages).join(compiled, [*EXECUTION, "scope"])
     return linked.select("app_id", "stage_id", "execution_id", "node_id", "operator_name").distinct()
 
 
+def shuffle_inputs(jobs: DataFrame, stages: DataFrame, tasks: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each shuffle that a stage attempt read, beside the shape of its tasks: the keys behind a skew or a spill.
+
+    A shuffle is written by the stage that ran the nearest generated code below its exchange. It is read
+    by the stage that ran the nearest above, and by any stage that lists the writer as a parent. Parents
+    alone would not do: under adaptive execution they are skipped stand-ins for the stages that ran.
+    """
+    scopes = _stage_scopes(jobs, stages).distinct()
+    as_writer = scopes.withColumnsRenamed({"stage_id": "writer_stage_id", "scope": "below"})
+    written = materialize(_exchanges_between_scopes(plans).join(as_writer, [*EXECUTION, "below"]))
+    children = stages.select(*STAGE, F.explode("parent_ids").alias("writer_stage_id"))
+    readers = [
+        written.join(scopes.withColumnRenamed("scope", "above"), [*EXECUTION, "above"]),
+        written.join(children, ["app_id", "writer_stage_id"]),
+    ]
+    shuffle = ["writer_stage_id", "execution_id", "node_id"]
+    links = union_all(readers).where(F.col("writer_stage_id") < F.col("stage_id")).distinct()
+    attempts = links.join(stages, STAGE).join(classify_stages(tasks), STAGE_ATTEMPT, "left")
+    return attempts.select(*STAGE_ATTEMPT, *shuffle, *named(text.partitioning(F.col("arguments"))), "shape")
+
+
 def plan_changes(runs: DataFrame, plans: DataFrame) -> DataFrame:
     """Operators whose number changed since the previous successful run of the workload that logged plans."""
     planned = runs.where(succeeded()).join(plans.select("app_id").distinct(), "app_id", "left_semi")
@@ -139,22 +160,33 @@ def plan_changes(runs: DataFrame, plans: DataFrame) -> DataFrame:
     return compared.where(F.col("previous_count") != F.col("new_count"))
 
 
-def _last_trees(plans: DataFrame, containing: str, **values: Column) -> DataFrame:
-    """The ``nodes`` and ``parents`` of the last live trees that mention an operator."""
-    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), **values})
-    trees = _computed_once(last.where(F.col("tree").contains(containing)), "nodes", text.nodes("tree"))
-    trees = _computed_once(trees, "indents", F.col("nodes.indent"))
-    return _computed_once(trees, "parents", text.parents(F.col("indents")))
+def _exchanges_between_scopes(plans: DataFrame) -> DataFrame:
+    """Each exchange with its ``arguments``, and the scopes of the nearest generated code ``below`` and ``above``."""
 
+    def ends_walk(node: Column) -> Column:
+        return scope_of(node).isNotNull() | node["operator"].endswith("Exchange")
 
-def _computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, which keeps Spark from moving the work into a loop or past a sort."""
-    return frame.withColumn(name, F.explode(F.array(value)))
+    def step_up(index: Column, _: Column) -> Column:
+        return F.when(F.get("ends", index), index).otherwise(F.get("parents", index))
 
+    def describe(index: Column) -> Column:
+        node_id = F.get("nodes", index)["node_id"]
+        below = F.when(has_one_child(index), next_stop(index + 1))
+        above = F.aggregate(F.sequence(F.lit(0), index), F.get("parents", index), step_up)
+        return F.struct(
+            node_id.alias("node_id"),
+            detail_of("arguments", node_id).alias("arguments"),
+            scope_of(F.get("nodes", below)).alias("below"),
+            scope_of(F.get("nodes", above)).alias("above"),
+        )
 
-def _indexes_of(operator: str) -> Column:
-    return F.array_compact(F.transform("nodes", lambda node, index: F.when(node["operator"] == operator, index)))
+    trees = last_trees(plans, containing="Exchange", arguments=exchange_arguments(), units=codegen_units())
+    trees = computed_once(with_stops(trees, ends_walk), "ends", F.transform("nodes", ends_walk))
+    return trees.select(*EXECUTION, F.inline(F.transform(indexes_of("Exchange"), describe)))
 
 
-def _detail_of(node_id: Column) -> Column:
-    return F.get("details", F.array_position(F.col("details.node_id"), node_id).cast("int") - 1)["detail"]
+def _stage_scopes(jobs: DataFrame, stages: DataFrame) -> DataFrame:
+    """Each code generation unit that a stage attempt lists, with the stage's SQL execution."""
+    scopes = F.filter(F.array_distinct("scopes"), lambda scope: scope.startswith(CODEGEN_SCOPE))
+    executions = stage_owners(jobs, "execution_id").drop("job_id")
+    return stages.select(*STAGE, F.explode(scopes).alias("scope")).join(executions, STAGE)

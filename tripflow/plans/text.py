@@ -34,8 +34,8 @@ def operators(tree: Column | str) -> Column:
 def nodes(tree: Column | str) -> Column:
     """Every node of a tree, from top to bottom: ``indent``, ``operator``, ``node_id`` and ``size_bytes``."""
 
-    def read(line: Column) -> Column:
-        indent, operator, node_id, size, unit = (F.regexp_extract(line, NODE, group) for group in range(1, 6))
+    def read(groups: Column) -> Column:
+        indent, operator, node_id, size, unit = (groups[index] for index in range(5))
         scale = F.pow(F.lit(1024), F.array_position(F.lit(list(SIZE_UNITS)), unit) - 1)
         return F.struct(
             F.length(indent).alias("indent"),
@@ -44,7 +44,7 @@ def nodes(tree: Column | str) -> Column:
             (size.try_cast("double") * scale).alias("size_bytes"),
         )
 
-    return F.transform(F.regexp_extract_all(tree, F.lit(NODE), 0), read)
+    return F.transform(_matches(tree, NODE, groups=5), read)
 
 
 def parents(indents: Column) -> Column:
@@ -64,11 +64,8 @@ def parents(indents: Column) -> Column:
 def details(plan_text: str, pattern: str) -> Column:
     """``node_id`` and ``detail`` of every block that matches :data:`CODEGEN_ID` or :data:`EXCHANGE_ARGUMENTS`."""
     return F.transform(
-        F.regexp_extract_all(plan_text, F.lit(pattern), 0),
-        lambda block: F.struct(
-            F.regexp_extract(block, pattern, 1).try_cast("int").alias("node_id"),
-            F.regexp_extract(block, pattern, 2).alias("detail"),
-        ),
+        _matches(plan_text, pattern, groups=2),
+        lambda groups: F.struct(groups[0].try_cast("int").alias("node_id"), groups[1].alias("detail")),
     )
 
 
@@ -86,3 +83,10 @@ def partitioning(arguments: Column) -> dict[str, Column]:
         "shuffle_keys": F.array_join(key_names, ","),
         "partition_count": F.when(single, 1).otherwise(F.coalesce(dealt, count).try_cast("int")),
     }
+
+
+def _matches(text: Column | str, pattern: str, groups: int) -> Column:
+    """For each match of a pattern, an array of its groups. No group may span lines."""
+    one_per_line = "\n".join(f"${group + 1}" for group in range(groups))
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.transform(found, lambda match: F.split(F.regexp_replace(match, pattern, one_per_line), "\n"))

@@ -1,15 +1,20 @@
 """Proof that tuning a job did not change its result."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.diff import compare_results
 from tripflow.operators.filters import union_all
+from tripflow.runtime import run_concurrently
 from tripflow.sources.tables import publish, temporary_name
 from tripflow.trips.fares import enrich_fares
 from tripflow.trips.flows import borough_flows
 from tripflow.trips.routes import write_route_stats
 
+FORMS = ("before", "after")
 NARROW_SHUFFLE = 8
 
 
@@ -20,26 +25,25 @@ def check_repairs(trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     broadcast for the borough flows.
     """
     spark = trips.sparkSession
+
+    # The route statistics set the session's shuffle width while they run, so they run alone.
     with temporary_name(trips, "trips") as table:
-        jobs = {
-            "route_stats_history": (
-                lambda path, partitions: write_route_stats(spark, table, path, partitions=partitions),
-                NARROW_SHUFFLE,
-                None,
-            ),
-            "fare_rule_enrichment": (
-                lambda path, strategy: publish(enrich_fares(trips, strategy=strategy), path),
-                "merge",
-                "salted",
-            ),
-            "borough_flows": (
-                lambda path, strategy: publish(borough_flows(trips, zones, strategy=strategy), path),
-                "merge",
-                "broadcast",
-            ),
-        }
-        verdicts = []
-        for name, (run, plain, repaired) in jobs.items():
-            before, after = run(f"{output}/{name}/before", plain), run(f"{output}/{name}/after", repaired)
-            verdicts.append(compare_results(before, after).select(F.lit(name).alias("job_name"), "*"))
-    return union_all(verdicts)
+        route_stats = [
+            write_route_stats(spark, table, f"{output}/route_stats_history/{form}", partitions=partitions)
+            for form, partitions in zip(FORMS, (NARROW_SHUFFLE, None))
+        ]
+
+    def check_join(job: str, report: Callable[..., DataFrame], *strategies: str) -> DataFrame:
+        forms = zip(FORMS, strategies)
+        return _verdict(job, [publish(report(strategy=strategy), f"{output}/{job}/{form}") for form, strategy in forms])
+
+    checks = [
+        partial(_verdict, "route_stats_history", route_stats),
+        partial(check_join, "fare_rule_enrichment", partial(enrich_fares, trips), "merge", "salted"),
+        partial(check_join, "borough_flows", partial(borough_flows, trips, zones), "merge", "broadcast"),
+    ]
+    return union_all(run_concurrently(spark, checks))
+
+
+def _verdict(job: str, results: Sequence[DataFrame]) -> DataFrame:
+    return compare_results(*results).select(F.lit(job).alias("job_name"), "*")
