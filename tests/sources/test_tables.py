@@ -1,10 +1,11 @@
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, data_files, frame
-from tripflow.runtime import session_settings
+from tripflow.runtime import run_concurrently, session_settings
 from tripflow.sources.arranged import write_balanced, write_clustered
 from tripflow.sources.tables import lookup_table, publish, read_table, register_table, write_table
 from tripflow.sources.versioned import KeyedTable
@@ -24,6 +25,13 @@ def test_partition_values_read_back_exactly(spark, tmp_path, rows, format):
     assert_rows(publish(frame(spark, "k string, v int", rows), str(tmp_path), ["k"], format), rows)
 
 
+def test_concurrent_reads_leave_the_session_as_it_was(spark, tmp_path):
+    write_table(spark.range(1), str(tmp_path))
+    settings = spark.conf.getAll
+    run_concurrently(spark, [partial(read_table, spark, str(tmp_path))] * 24)
+    assert spark.conf.getAll == settings
+
+
 def test_a_name_follows_its_table_to_a_new_relative_path_and_schema(spark, tmp_path):
     write_table(frame(spark, "v int", [(1,)]), str(tmp_path / "old"))
     write_table(frame(spark, "w string, k int", [("x", 2)]), str(tmp_path / "new"), ["k"])

@@ -11,6 +11,7 @@ from tests.support import assert_matches_statement, assert_rows, run_sql
 from tripflow.sources.datasets import RAW_TRIP_LAYOUTS, SCHEMAS, load, table_path
 from tripflow.sources.tables import read_table
 from tripflow.statements import statement
+from tripflow.streaming.live_table import LiveTable
 from tripflow.streaming.logs import LiveOpenTasks, LivePressureWindows, LiveRunStatus, LiveStageProgress
 from tripflow.streaming.runner import finish, read_stream
 from tripflow.streaming.trips import LiveBoroughFlows, LiveRouteStats, follow_deliveries
@@ -21,6 +22,11 @@ DELIVERIES = 3
 MONTHLY_ROWS = f"SELECT * FROM ({statement('raw_trips')}) WHERE pickup_year IS NOT NULL"
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr(LiveTable, "snapshot_every", 2)
+
+
 def forget_commit(checkpoint, batch):
     """Leave a checkpoint as if the job had died after writing a batch's output."""
     for name in (f"{batch}", f".{batch}.crc"):

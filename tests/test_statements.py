@@ -36,7 +36,9 @@ SIZE_DEPENDENT = (
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_stored_tables(spark, data_dir, name):
+    settings = spark.conf.getAll
     result = queries()[name](spark, data_dir)
+    assert spark.conf.getAll == settings
     assert_matches_statement(result, data_dir, name)
     plan = physical_plan(result)
     assert not re.search("- (CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)", plan)

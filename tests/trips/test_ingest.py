@@ -50,6 +50,13 @@ def test_files_are_scanned_once_per_schema_and_tagged_by_name(spark, tmp_path):
     assert (tmp_path / "trips" / "pickup_year=2024" / "pickup_month=12").is_dir()
 
 
+def test_a_month_may_be_a_folder_of_part_files(spark, tmp_path):
+    sources = deliver(tmp_path / "raw", months=range(1, 12))
+    spark.range(0, 6, numPartitions=3).toDF("VendorID").write.parquet(str(tmp_path / "raw" / "trips_2024-12.parquet"))
+    trips = ingest_trips(spark, sources, str(tmp_path / "trips"), [2024])
+    assert_rows(trips.where("pickup_month = 12").select("VendorID"), zip(range(6)))
+
+
 def test_a_missing_or_empty_month_leaves_the_table_untouched(spark, load, tmp_path):
     ingest_trips(spark, load.trip_sources, load.trip_table, [2024])
     files = data_files(load.trip_table)

@@ -39,6 +39,14 @@ def test_a_merge_that_was_cut_short_adds_exactly_the_rest(spark, tmp_path):
     assert merge_trips(str(tmp_path), delivered).where("added_rows > 0").isEmpty()
 
 
+def test_output_left_by_a_killed_merge_is_not_added_a_second_time(spark, tmp_path):
+    write_trips(trips(spark, (5, 1.0)), str(tmp_path))
+    delivered = trips(spark, (2, 2.0))
+    # A task had finished, and the job was killed before it could move the task's files into the table.
+    write_trips(delivered, str(tmp_path / "_temporary" / "0" / "task_202401010000000000_0001_m_000000"))
+    assert_rows(merge_trips(str(tmp_path), delivered).drop("pickup_year"), [(2, 1, 1, 2.0), (5, 1, 0, 1.0)])
+
+
 def test_months_are_added_in_order_without_touching_earlier_ones(spark, tmp_path):
     history = trips(spark, (1, 1.0, 9.0), (3, 1.0, 1.0), (3, 2.0, None), (4, 2.0, 4.0), (4, 3.0, 5.0))
     table = RouteStatsTable(spark, str(tmp_path / "table"), str(tmp_path / "state"))

@@ -17,7 +17,7 @@ NODE = (
 
 # The opening of a detail block. The groups are the node id and the detail sought.
 CODEGEN_ID = r"(?d)\n\n\(([0-9]+)\) .*\[codegen id : ([0-9]+)\]"
-EXCHANGE_ARGUMENTS = r"(?d)\n\n\(([0-9]+)\) Exchange\b.*\n(?:.+\n)*?Arguments: (.*)"
+EXCHANGE_ARGUMENTS = r"(?d)\n\n\(([0-9]+)\) Exchange\b.*\n(?:(?!Arguments: ).+\n)*+Arguments: (.*)"
 
 
 def live_tree(plan_text: str) -> Column:

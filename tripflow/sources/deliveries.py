@@ -34,5 +34,11 @@ def read_layouts(spark: SparkSession, sources: Sequence[str]) -> list[DataFrame]
 
 
 def with_source_file(scan: DataFrame) -> DataFrame:
-    """Tag each row of a file scan with its file's name, unless the rows already name the file they came in."""
-    return scan if SOURCE_FILE in scan.columns else scan.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+    """Tag each row of a file scan with its file's name, unless the rows already name the file they came in.
+
+    A delivered file may be a folder of ``part-`` files; its name is then that of the folder.
+    """
+    if SOURCE_FILE in scan.columns:
+        return scan
+    name, folder = F.col("_metadata.file_name"), F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    return scan.withColumn(SOURCE_FILE, F.when(name.startswith("part-"), folder).otherwise(name))

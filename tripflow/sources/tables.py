@@ -1,5 +1,6 @@
 """Tables by path and by name."""
 
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from tripflow.sources.files import absolute
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Threads share their session, and must not restore each other's value of the setting above.
+_LISTING = threading.Lock()
+
 
 def read_table(
     spark: SparkSession, *paths: str, schema: StructType | str | None = None, format: str = "parquet"
@@ -24,8 +28,7 @@ def read_table(
     core; Spark's default of one task per folder costs more than the listing itself.
     """
     reader = spark.read.format(format)
-    listing_tasks = spark.conf.get(LISTING_TASKS, None) or 2 * spark.sparkContext.defaultParallelism
-    with session_settings(spark, {LISTING_TASKS: listing_tasks}):
+    with _LISTING, session_settings(spark, {LISTING_TASKS: _listing_tasks(spark)}):
         if schema is None:
             return reader.load(list(paths))
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -33,6 +36,10 @@ def read_table(
     return table if table.columns == schema.names else table.select(*schema.names)
 
 
+def _listing_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get(LISTING_TASKS, None) or 2 * spark.sparkContext.defaultParallelism)
+
+
 def write_table(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), format: str = "parquet", **options: object
 ) -> None:
@@ -62,8 +69,13 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def append_rows(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to a Parquet table without touching its files."""
-    frame.write.parquet(path, "append", list(partition_by) or None, "snappy")
+    """Add rows to a Parquet table without touching its files.
+
+    A commit moves everything in its attempt's staging folder into the table, including what a killed job
+    left there. Each append therefore takes an attempt number of its own.
+    """
+    writer = frame.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+    writer.parquet(path, "append", list(partition_by) or None, "snappy")
 
 
 def lookup_table(spark: SparkSession, rows: Sequence[Sequence[object]], columns: Sequence[str]) -> DataFrame:

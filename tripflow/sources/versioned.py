@@ -15,6 +15,7 @@ from tripflow.sources.tables import publish
 
 VERSION = "version"
 REMOVED = "removed"
+SNAPSHOT_EVERY = 32
 
 
 class Versions:
@@ -50,7 +51,7 @@ class KeyedTable:
     opens more than that many, and folders older than the last snapshot can be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
         self.versions = Versions(spark, path)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.sources.versioned import KeyedTable
+from tripflow.sources.versioned import SNAPSHOT_EVERY, KeyedTable
 from tripflow.streaming.runner import finish, start
 
 
@@ -18,11 +18,12 @@ class LiveTable(ABC):
     """
 
     keys: Sequence[str]
+    snapshot_every = SNAPSHOT_EVERY
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.table = KeyedTable(spark, f"{root}/table", self.keys)
+        self.table = KeyedTable(spark, f"{root}/table", self.keys, self.snapshot_every)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
