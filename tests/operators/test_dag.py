@@ -62,6 +62,6 @@ def test_a_ladder_of_ten_thousand_nodes(spark):
         F.array(node - 1, node - 2).alias("parents"),
         F.array(F.lit(1), node).alias("weights"),
     )
-    graphs = BlockedGraphs(ladder)
+    graphs = BlockedGraphs(ladder, block_size=4096)
     assert graphs.longest_paths().where("is_critical AND path = node + 1").count() == 10_000
     assert graphs.ancestor_totals(2).where("totals = array(node, node * (node - 1) div 2)").count() == 10_000

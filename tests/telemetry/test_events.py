@@ -78,6 +78,13 @@ def test_file_ten_comes_after_file_nine(spark):
     assert_rows(tables.SQL_PLANS.from_log(lines.union(lines)), [("a", 0, 2, "last")])
 
 
+def test_a_huge_or_deeply_nested_plan_is_still_an_event(spark):
+    start = '{"Event":"SparkListenerSQLExecutionStart","executionId":%d,"physicalPlanDescription":"%s","tree":%s}'
+    lines = [start % (0, "x" * 21_000_000, "[]"), start % (1, "x", "[" * 3000 + "]" * 3000)]
+    plans = tables.SQL_PLANS.from_log(log(spark, lines))
+    assert_rows(plans.selectExpr("execution_id", "length(plan_text)"), [(0, 21_000_000), (1, 1)])
+
+
 def test_each_line_is_parsed_once(spark, odd_dir):
     assert physical_plan(tables.JOBS.from_log(load(spark, odd_dir, "event_log"))).count("from_json") == 1
 

@@ -30,6 +30,9 @@ SIZE_DEPENDENT = (
     "stage_parallelism",
     "executor_usage",
     "host_health",
+    "task_failure_reasons",
+    "stage_critical_path",
+    "stage_upstream_lineage",
     "compare_runs_by_stage",
 )
 

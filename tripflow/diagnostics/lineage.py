@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 
 from tripflow.diagnostics.common import STAGE, elapsed_ms, join_or_zero, totals
 from tripflow.functions.numbers import total
-from tripflow.operators.dag import BLOCK_SIZE, NODE, BlockedGraphs
+from tripflow.operators.dag import ANCESTOR_BLOCK_SIZE, NODE, BlockedGraphs
 from tripflow.runtime import materialize
 
 AS_NODE = dict(zip(STAGE, NODE))
 AS_STAGE = dict(zip(NODE, STAGE))
 
 
-def critical_path(stages: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def critical_path(stages: DataFrame) -> DataFrame:
     """Per stage, the longest chain of dependent stages that ends in it, and whether it bounds the run."""
     nodes = _stage_graph(stages)
-    paths = BlockedGraphs(nodes.withColumn("weights", F.array("wall_ms")), block_size).longest_paths()
+    paths = BlockedGraphs(nodes.withColumn("weights", F.array("wall_ms"))).longest_paths()
     timed = nodes.select(*NODE, "wall_ms").join(paths, NODE)
     return timed.withColumnsRenamed({**AS_STAGE, "path": "path_ms", "previous": "previous_stage_id"})
 
 
-def upstream_lineage(stages: DataFrame, tasks: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def upstream_lineage(stages: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per stage: how many stages feed it, to what depth, and the input and task time behind it."""
     nodes = _stage_graph(stages).drop("wall_ms")
-    steps = BlockedGraphs(nodes.withColumn("weights", F.array(F.lit(1))), block_size).longest_paths()
+    steps = BlockedGraphs(nodes.withColumn("weights", F.array(F.lit(1)))).longest_paths()
     depths = steps.select(*NODE, (F.col("path") - 1).cast("int").alias("depth"))
     work = tasks.groupBy(*STAGE).agg(*totals("input_bytes", "duration_ms")).withColumnsRenamed(AS_NODE)
     weighed = materialize(join_or_zero(nodes.join(depths, NODE), work, NODE))
@@ -33,7 +33,7 @@ def upstream_lineage(stages: DataFrame, tasks: DataFrame, block_size: int = BLOC
         "upstream_input_bytes": F.col("input_bytes"),
         "upstream_task_ms": F.col("duration_ms"),
     }
-    graphs = BlockedGraphs(weighed.withColumn("weights", F.array(*weights.values())), block_size)
+    graphs = BlockedGraphs(weighed.withColumn("weights", F.array(*weights.values())), ANCESTOR_BLOCK_SIZE)
     upstream = graphs.ancestor_totals(len(weights)).join(weighed.select(*NODE, "depth"), NODE)
     stage_count, source_count, *volumes = (F.col("totals")[index].alias(name) for index, name in enumerate(weights))
     return upstream.select(*NODE, stage_count, source_count, "depth", *volumes).withColumnsRenamed(AS_STAGE)

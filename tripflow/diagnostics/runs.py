@@ -1,11 +1,10 @@
 """Finding the run that changed. A workload is all the runs of one name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.diagnostics.common import ended_runs, elapsed_ms, join_or_zero, task_counts, totals, with_previous_run
+from tripflow.diagnostics.common import elapsed_ms, ended_runs, join_or_zero, task_counts, totals, with_previous_run
 from tripflow.functions.numbers import ratio
-from tripflow.functions.settings import setting_value
 from tripflow.operators.hot_keys import oversized_keys
 from tripflow.operators.joins import salted_join
 from tripflow.operators.quantiles import aggregate_with_quantiles
@@ -61,18 +60,24 @@ def series_anomalies(runs: DataFrame, min_runs: int = 4, spreads: float = 1.5) -
 
 def setting_changes(runs: DataFrame) -> DataFrame:
     """The settings that differ from the workload's previous run, and how many did so at once."""
-
-    def both_values(setting: Column) -> Column:
-        return F.struct(
-            setting.alias("setting"),
-            setting_value("previous.settings", setting).alias("previous_value"),
-            setting_value("settings", setting).alias("new_value"),
-        )
-
     listed = runs.select("app_id", "name", "start_ms", F.coalesce("settings", F.array()).alias("settings"))
     altered = with_previous_run(listed, "settings").where(F.col("settings") != F.col("previous.settings"))
-    compared = F.transform(F.array_union("settings.setting", "previous.settings.setting"), both_values)
-    changes = F.filter(compared, lambda change: ~change["previous_value"].eqNullSafe(change["new_value"]))
-    per_run = altered.select("app_id", F.col("previous.app_id").alias("previous_app_id"), changes.alias("changes"))
-    count = F.size("changes").cast("bigint").alias("changed_settings")
-    return per_run.select("app_id", "previous_app_id", F.inline("changes"), count)
+    entries = altered.select(
+        "name",
+        "app_id",
+        F.col("previous.app_id").alias("previous_app_id"),
+        F.size("previous.settings").alias("earlier_entries"),
+        F.concat("previous.settings", "settings").alias("entries"),
+    ).select("*", F.posexplode("entries").alias("position", "entry"))
+    is_new = F.col("position") >= F.col("earlier_entries")
+
+    def last_value(is_on_side: Column) -> Column:
+        return F.max_by("entry.setting_value", F.when(is_on_side, F.col("position")))
+
+    # With the name among the keys, these steps reuse the shuffle that found the previous run.
+    run = ("name", "app_id")
+    settings = entries.groupBy(*run, "previous_app_id", "entry.setting").agg(
+        last_value(~is_new).alias("previous_value"), last_value(is_new).alias("new_value")
+    )
+    changes = settings.where(F.col("setting").isNotNull() & ~F.col("previous_value").eqNullSafe(F.col("new_value")))
+    return changes.withColumn("changed_settings", F.count("*").over(Window.partitionBy(*run))).drop("name")

@@ -74,7 +74,15 @@ FIELDS = {
 # The JSON reader would turn any value into a string, so text and list items are read as variants and
 # their types checked afterwards.
 READ_AS = {"string": "variant", "ids": "array<variant>", "scopes": "array<variant>", "settings": "map<string, variant>"}
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+
+# Standard JSON only, but of any size: the plan of a large query exceeds the reader's default limits.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "flawed",
+}
 
 
 def fields_within(json_object: str) -> tuple[str, ...]:
@@ -102,7 +110,7 @@ def parse_lines(log: DataFrame, fields: Iterable[str] = FIELDS, keep_bad_text: b
     names = list(dict.fromkeys(["event", *fields]))
     # The reader stops after one value. Nesting the line makes anything that follows it a syntax error.
     nested = F.concat(F.lit('{"json":'), "line", F.lit(',"complete":true}'))
-    parsed = F.from_json(nested, f"json {_json_schema(names)}, complete boolean, flawed string", STRICT_JSON)
+    parsed = F.from_json(nested, f"json {_json_schema(names)}, complete boolean, flawed string", JSON_OPTIONS)
     # Filters cannot move below a generator, where each would parse the line once more.
     lines = log_lines(log).select("*", F.inline(F.array(parsed)))
     # The reader skips over a broken token just as over a value of the wrong type. Only a second, strict

@@ -20,23 +20,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripflow.operators.filters import require_not_null, union_all
-from tripflow.operators.hot_keys import has_oversized_group
+from tripflow.operators.hot_keys import has_oversized_group, max_group_rows
 from tripflow.operators.ordered import with_position
 from tripflow.sources.tables import stage
 
-BLOCK_SIZE = 4096
+# Ancestor totals take time in the square of the block size, so they want smaller blocks than paths do.
+ANCESTOR_BLOCK_SIZE = 8192
+
 BLOCK = ["graph", "block"]
 NODE = ["graph", "node"]
 
 
 class BlockedGraphs:
-    """Graphs cut into blocks of at most ``block_size`` nodes.
+    """Graphs cut into blocks of at most ``block_size`` nodes, and no more than one task may hold.
 
     ``blocks`` has one row per block, with its sorted ``nodes``. ``ports`` lists each node that has a
     child in another block, with its ``home`` block and that ``block``; it is ``None`` if no graph is cut.
     """
 
-    def __init__(self, nodes: DataFrame, block_size: int = BLOCK_SIZE):
+    def __init__(self, nodes: DataFrame, block_size: int | None = None):
+        limit = max_group_rows(nodes.sparkSession)
+        block_size = min(block_size or limit, limit)
         earlier = F.filter(F.array_distinct("parents"), lambda parent: parent < F.col("node"))
         nodes = nodes.withColumn("parents", earlier)
         self.ports = None

@@ -19,17 +19,12 @@ from tripflow.operators.filters import union_all
 from tripflow.operators.hot_keys import NO_HOT_KEYS
 from tripflow.plans import text
 from tripflow.plans.trees import (
-    CODEGEN_SCOPE,
-    codegen_units,
-    computed_once,
-    detail_of,
-    exchange_arguments,
+    at_stop_above,
+    at_stop_below,
     from_last_plan,
-    has_one_child,
-    indexes_of,
-    last_trees,
-    next_stop,
-    scope_of,
+    last_plan_nodes,
+    top_down,
+    with_parents,
     with_stops,
 )
 from tripflow.runtime import materialize
@@ -37,6 +32,9 @@ from tripflow.runtime import materialize
 # Spark's default limit for a side that it broadcasts by itself.
 SMALL_SIDE_BYTES = 10 * 1024 * 1024
 
+# How a stage names a code generation unit among its scopes.
+CODEGEN_SCOPE = r"\AWholeStageCodegen \(([0-9]+)\)\z"
+
 CENSUS = {
     "scans": ("Scan",),
     "exchanges": ("Exchange",),
@@ -70,25 +68,19 @@ def missed_broadcasts(plans: DataFrame, small_bytes: int = SMALL_SIDE_BYTES) ->
 
     A node without statistics has the size of its only child; above a fork the size is unknown.
     """
-    tree, parents = F.col("nodes"), F.col("parents")
-
-    def child(index: Column, after: Column) -> Column:
-        found = F.array_position(F.slice(parents, after + 2, F.size(parents)), index).cast("int")
-        return F.when(found > 0, after + found)
-
-    def size(index: Column) -> Column:
-        return F.get(tree, next_stop(index))["size_bytes"]
-
-    def sides(index: Column) -> Column:
-        left = child(index, index)
-        return F.struct(
-            F.get(tree, index)["node_id"].alias("node_id"),
-            size(left).alias("left_bytes"),
-            size(child(index, left)).alias("right_bytes"),
-        )
-
-    trees = with_stops(last_trees(plans, containing="SortMergeJoin"), lambda node: node["size_bytes"].isNotNull())
-    joins = trees.select(*EXECUTION, F.inline(F.transform(indexes_of("SortMergeJoin"), sides)))
+    join = "SortMergeJoin"
+    nodes = with_parents(last_plan_nodes(plans, containing=join), "operator", "node_id")
+    sized = with_stops(nodes, F.col("size_bytes").isNotNull()).withColumn("size_bytes", at_stop_below("size_bytes"))
+    # Each node reports to its parent, and as side 0 to itself, so that a join without children is listed too.
+    reports = F.stack(
+        F.lit(2),
+        *("parent.index", "parent.operator", "parent.node_id", "side"),
+        *("index", "operator", "node_id", F.lit(0)),
+    )
+    inputs = sized.select(*EXECUTION, reports.alias("index", "operator", "node_id", "side"), "size_bytes")
+    left, right = (F.max(F.when(F.col("side") == side, F.col("size_bytes"))) for side in (1, 2))
+    per_join = inputs.where(F.col("operator") == join).groupBy(*EXECUTION, "index", "node_id")
+    joins = per_join.agg(left.alias("left_bytes"), right.alias("right_bytes")).drop("index")
     smaller = F.least("left_bytes", "right_bytes")
     side = F.when(smaller == F.col("right_bytes"), "right").otherwise("left")
     return joins.withColumn("small_side", F.when(smaller <= small_bytes, side).otherwise("none"))
@@ -96,53 +88,38 @@ def missed_broadcasts(plans: DataFrame, small_bytes: int = SMALL_SIDE_BYTES) ->
 
 def exchange_inventory(plans: DataFrame) -> DataFrame:
     """Every shuffle of the last plans: its scheme, keys, partition count, size and bytes per partition."""
-
-    def describe(index: Column) -> Column:
-        node_id = F.get("nodes", index)["node_id"]
-        return F.struct(
-            node_id.alias("node_id"),
-            detail_of("arguments", node_id).alias("arguments"),
-            F.get("nodes", F.get("parents", index))["size_bytes"].alias("size_bytes"),
-        )
-
-    trees = last_trees(plans, containing="Exchange", arguments=exchange_arguments())
-    exchanges = trees.select(*EXECUTION, F.inline(F.transform(indexes_of("Exchange"), describe)))
-    described = exchanges.select(*EXECUTION, "node_id", *named(text.partitioning(F.col("arguments"))), "size_bytes")
+    nodes = with_parents(last_plan_nodes(plans, "Exchange", arguments=text.EXCHANGE_ARGUMENTS), "size_bytes")
+    exchanges = nodes.where(F.col("operator") == "Exchange")
+    described = exchanges.select(*EXECUTION, "node_id", *named(text.partitioning("arguments")), "parent.size_bytes")
     return described.withColumn("bytes_per_partition", ratio(F.col("size_bytes"), F.col("partition_count")))
 
 
 def stage_operators(jobs: DataFrame, stages: DataFrame, plans: DataFrame) -> DataFrame:
     """The plan nodes that each stage ran, linked through the code generation unit that both name."""
-
-    def describe(node: Column) -> Column:
-        values = {"node_id": node["node_id"], "operator_name": node["operator"], "scope": scope_of(node)}
-        return F.struct(*named(values))
-
-    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), "units": codegen_units()})
-    compiled = last.select(*EXECUTION, F.inline(F.transform(text.nodes("tree"), describe)))
-    linked = _stage_scopes(jobs, stages).join(compiled, [*EXECUTION, "scope"])
-    return linked.select("app_id", "stage_id", "execution_id", "node_id", "operator_name").distinct()
+    compiled = last_plan_nodes(plans, unit=text.CODEGEN_ID).withColumnRenamed("operator", "operator_name")
+    linked = _stage_units(jobs, stages).join(compiled, [*EXECUTION, "unit"])
+    return linked.select(*STAGE, "execution_id", "node_id", "operator_name").distinct()
 
 
 def shuffle_inputs(jobs: DataFrame, stages: DataFrame, tasks: DataFrame, plans: DataFrame) -> DataFrame:
     """Each shuffle that a stage attempt read, beside the shape of its tasks: the keys behind a skew or a spill.
 
-    A shuffle is written by the stage that ran the nearest generated code below its exchange. It is read
-    by the stage that ran the nearest above, and by any stage that lists the writer as a parent. Parents
-    alone would not do: under adaptive execution they are skipped stand-ins for the stages that ran.
+    A shuffle is written by the stage that ran the nearest generated code below its exchange, on the same
+    branch. It is read by the stage that ran the nearest above, and by any stage that lists the writer as
+    a parent. Parents alone would not do: under adaptive execution they are skipped stand-ins.
     """
-    scopes = _stage_scopes(jobs, stages).distinct()
-    as_writer = scopes.withColumnsRenamed({"stage_id": "writer_stage_id", "scope": "below"})
-    written = materialize(_exchanges_between_scopes(plans).join(as_writer, [*EXECUTION, "below"]))
+    units = _stage_units(jobs, stages).distinct()
+    as_writer = units.withColumnsRenamed({"stage_id": "writer_stage_id", "unit": "below"})
+    written = materialize(_exchanges_between_units(plans).join(as_writer, [*EXECUTION, "below"]))
     children = stages.select(*STAGE, F.explode("parent_ids").alias("writer_stage_id"))
     readers = [
-        written.join(scopes.withColumnRenamed("scope", "above"), [*EXECUTION, "above"]),
+        written.join(units.withColumnRenamed("unit", "above"), [*EXECUTION, "above"]),
         written.join(children, ["app_id", "writer_stage_id"]),
     ]
     shuffle = ["writer_stage_id", "execution_id", "node_id"]
     links = union_all(readers).where(F.col("writer_stage_id") < F.col("stage_id")).distinct()
     attempts = links.join(stages, STAGE).join(classify_stages(tasks), STAGE_ATTEMPT, "left")
-    return attempts.select(*STAGE_ATTEMPT, *shuffle, *named(text.partitioning(F.col("arguments"))), "shape")
+    return attempts.select(*STAGE_ATTEMPT, *shuffle, *named(text.partitioning("arguments")), "shape")
 
 
 def plan_changes(runs: DataFrame, plans: DataFrame) -> DataFrame:
@@ -160,33 +137,18 @@ def plan_changes(runs: DataFrame, plans: DataFrame) -> DataFrame:
     return compared.where(F.col("previous_count") != F.col("new_count"))
 
 
-def _exchanges_between_scopes(plans: DataFrame) -> DataFrame:
-    """Each exchange with its ``arguments``, and the scopes of the nearest generated code ``below`` and ``above``."""
-
-    def ends_walk(node: Column) -> Column:
-        return scope_of(node).isNotNull() | node["operator"].endswith("Exchange")
-
-    def step_up(index: Column, _: Column) -> Column:
-        return F.when(F.get("ends", index), index).otherwise(F.get("parents", index))
-
-    def describe(index: Column) -> Column:
-        node_id = F.get("nodes", index)["node_id"]
-        below = F.when(has_one_child(index), next_stop(index + 1))
-        above = F.aggregate(F.sequence(F.lit(0), index), F.get("parents", index), step_up)
-        return F.struct(
-            node_id.alias("node_id"),
-            detail_of("arguments", node_id).alias("arguments"),
-            scope_of(F.get("nodes", below)).alias("below"),
-            scope_of(F.get("nodes", above)).alias("above"),
-        )
-
-    trees = last_trees(plans, containing="Exchange", arguments=exchange_arguments(), units=codegen_units())
-    trees = computed_once(with_stops(trees, ends_walk), "ends", F.transform("nodes", ends_walk))
-    return trees.select(*EXECUTION, F.inline(F.transform(indexes_of("Exchange"), describe)))
+def _exchanges_between_units(plans: DataFrame) -> DataFrame:
+    """Each exchange with its ``arguments``, and the units of the nearest generated code ``below`` and ``above``."""
+    nodes = last_plan_nodes(plans, "Exchange", arguments=text.EXCHANGE_ARGUMENTS, unit=text.CODEGEN_ID)
+    walked = with_stops(with_parents(nodes, "unit"), F.col("unit").isNotNull() | F.col("operator").endswith("Exchange"))
+    between = walked.withColumns({"below": at_stop_below("unit"), "above": at_stop_above("unit")})
+    from_child = F.when(F.col("has_one_child"), F.lead("below").over(top_down()))
+    exchanges = between.withColumn("below", from_child).where(F.col("operator") == "Exchange")
+    return exchanges.select(*EXECUTION, "node_id", "arguments", "below", "above")
 
 
-def _stage_scopes(jobs: DataFrame, stages: DataFrame) -> DataFrame:
-    """Each code generation unit that a stage attempt lists, with the stage's SQL execution."""
-    scopes = F.filter(F.array_distinct("scopes"), lambda scope: scope.startswith(CODEGEN_SCOPE))
-    executions = stage_owners(jobs, "execution_id").drop("job_id")
-    return stages.select(*STAGE, F.explode(scopes).alias("scope")).join(executions, STAGE)
+def _stage_units(jobs: DataFrame, stages: DataFrame) -> DataFrame:
+    """Each code generation ``unit`` that a stage attempt lists, with the stage's SQL execution."""
+    scopes = stages.select(*STAGE, F.explode(F.array_distinct("scopes")).alias("scope"))
+    units = scopes.select(*STAGE, F.regexp_extract("scope", CODEGEN_SCOPE, 1).alias("unit")).where(F.col("unit") != "")
+    return units.join(stage_owners(jobs, "execution_id").drop("job_id"), STAGE)

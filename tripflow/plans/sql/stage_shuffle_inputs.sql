@@ -4,14 +4,15 @@ WITH RECURSIVE nodes AS (
         coalesce(regexp_matches(block, '^.*\[codegen id : \d+\]'), false) OR operator_name LIKE '%Exchange' AS ends_walk
     FROM last_plan_tree LEFT JOIN last_plan_blocks USING (app_id, execution_id, node_id)
 ), steps AS (
-    SELECT app_id, execution_id, 'down' AS direction, parent AS from_n, n AS to_n FROM nodes WHERE siblings = 1
+    SELECT app_id, execution_id, 'down' AS direction, parent AS from_n, n AS to_n, false AS to_fork
+    FROM nodes WHERE siblings = 1
     UNION ALL
-    SELECT app_id, execution_id, 'up', n, parent FROM nodes
+    SELECT app_id, execution_id, 'up', n, parent, siblings > 1 FROM nodes
 ), walks AS (
     SELECT app_id, execution_id, node_id AS exchange_id, unnest(['down', 'up']) AS direction, n, node_id, false AS ended
     FROM nodes WHERE operator_name = 'Exchange'
     UNION ALL
-    SELECT app_id, execution_id, exchange_id, direction, nodes.n, nodes.node_id, ends_walk
+    SELECT app_id, execution_id, exchange_id, direction, nodes.n, nodes.node_id, ends_walk OR to_fork
     FROM walks JOIN steps USING (app_id, execution_id, direction) JOIN nodes USING (app_id, execution_id)
     WHERE NOT ended AND from_n = walks.n AND to_n = nodes.n
 ), sides AS (

@@ -32,12 +32,13 @@ def operators(tree: Column | str) -> Column:
 
 
 def nodes(tree: Column | str) -> Column:
-    """Every node of a tree, from top to bottom: ``indent``, ``operator``, ``node_id`` and ``size_bytes``."""
+    """Every node of a tree: its ``index`` from the top, ``indent``, ``operator``, ``node_id`` and ``size_bytes``."""
 
-    def read(groups: Column) -> Column:
-        indent, operator, node_id, size, unit = (groups[index] for index in range(5))
+    def read(groups: Column, index: Column) -> Column:
+        indent, operator, node_id, size, unit = (groups[group] for group in range(5))
         scale = F.pow(F.lit(1024), F.array_position(F.lit(list(SIZE_UNITS)), unit) - 1)
         return F.struct(
+            index.alias("index"),
             F.length(indent).alias("indent"),
             operator.alias("operator"),
             node_id.try_cast("int").alias("node_id"),
@@ -47,20 +48,6 @@ def nodes(tree: Column | str) -> Column:
     return F.transform(_matches(tree, NODE, groups=5), read)
 
 
-def parents(indents: Column) -> Column:
-    """For each node, the index of the nearest earlier node with a shorter indent; -1 for a root.
-
-    A first child follows its parent directly, so only the other children have to search.
-    """
-
-    def parent(indent: Column, index: Column) -> Column:
-        shallower = F.transform(F.slice(indents, 1, index), lambda other, at: F.when(other < indent, at))
-        nearest = F.coalesce(F.array_max(shallower), F.lit(-1))
-        return F.when(F.get(indents, index - 1) < indent, index - 1).otherwise(nearest)
-
-    return F.transform(indents, parent)
-
-
 def details(plan_text: str, pattern: str) -> Column:
     """``node_id`` and ``detail`` of every block that matches :data:`CODEGEN_ID` or :data:`EXCHANGE_ARGUMENTS`."""
     return F.transform(
@@ -69,14 +56,14 @@ def details(plan_text: str, pattern: str) -> Column:
     )
 
 
-def partitioning(arguments: Column) -> dict[str, Column]:
+def partitioning(arguments: str) -> dict[str, Column]:
     """``scheme``, ``shuffle_keys`` and ``partition_count`` of an exchange; null for unknown arguments."""
     scheme, keys, count = (
         F.nullif(F.regexp_extract(arguments, r"^(hash|range)partitioning\((.*), ([0-9]+)\)", group), F.lit(""))
         for group in (1, 2, 3)
     )
     dealt = F.nullif(F.regexp_extract(arguments, r"^RoundRobinPartitioning\(([0-9]+)\)", 1), F.lit(""))
-    single = arguments.startswith("SinglePartition")
+    single = F.col(arguments).startswith("SinglePartition")
     key_names = F.transform(F.split(keys, r", (?![^(]*\))"), lambda key: F.substring_index(key, "#", 1))
     return {
         "scheme": F.when(single, "single").when(dealt.isNotNull(), "round_robin").otherwise(scheme),

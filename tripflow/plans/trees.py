@@ -1,78 +1,92 @@
-"""Walking the last plan of each SQL execution, which is held as arrays in one row.
+"""The last plan of each SQL execution as a table of nodes, and walks over that tree.
 
-A plan's text is reduced to the few values that are needed before the last version is picked, so the
-text itself is never shuffled. Nodes are addressed by their index in ``nodes``, from 0.
+A plan's text is reduced to the parts that are needed before the last version is picked, so the whole
+text is never shuffled. That one shuffle leaves each plan's nodes together, and every window here stays
+within a single plan.
 """
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.diagnostics.common import EXECUTION
 from tripflow.functions.columns import named
 from tripflow.plans import text
 
-CODEGEN_SCOPE = "WholeStageCodegen ("
-
 
 def from_last_plan(plans: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """One row per SQL execution, with the values as they are in its last plan."""
-    reduced = computed_once(plans, "reduced", F.struct(*named(values)))
+    # Without the generator, Spark would sort the whole texts and only then compute the values.
+    reduced = plans.withColumn("reduced", F.explode(F.array(F.struct(*named(values)))))
     last = reduced.groupBy(*EXECUTION).agg(F.max_by("reduced", "plan_version").alias("last"))
     return last.select(*EXECUTION, "last.*")
 
 
-def last_trees(plans: DataFrame, containing: str, **values: Column) -> DataFrame:
-    """The ``nodes`` and ``parents`` of the last live trees that mention an operator."""
-    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), **values})
-    trees = computed_once(last.where(F.col("tree").contains(containing)), "nodes", text.nodes("tree"))
-    trees = computed_once(trees, "indents", F.col("nodes.indent"))
-    return computed_once(trees, "parents", text.parents(F.col("indents")))
-
-
-def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, which keeps Spark from moving the work into a loop or past a sort."""
-    return frame.withColumn(name, F.explode(F.array(value)))
-
+def last_plan_nodes(plans: DataFrame, containing: str = "", **details: str) -> DataFrame:
+    """The nodes of the last live trees that mention a text, numbered from the top by ``index``.
 
-def indexes_of(operator: str) -> Column:
-    """The indexes of the nodes with exactly this operator."""
-    return F.array_compact(F.transform("nodes", lambda node, index: F.when(node["operator"] == operator, index)))
+    Each keyword names a pattern for :func:`text.details` and becomes a column.
+    """
+    extracts = {name: text.details("plan_text", pattern) for name, pattern in details.items()}
+    last = from_last_plan(plans, {"tree": text.live_tree("plan_text"), **extracts})
+    trees = last.where(F.col("tree").contains(containing))
+    if not details:
+        return trees.select(*EXECUTION, F.inline(text.nodes("tree")))
 
+    # Nodes and details become rows of one table, and meet in a window on the node id rather than in a join.
+    def entry(part: str) -> Callable[[Column], Column]:
+        return lambda item: F.struct(
+            item["node_id"].alias("id"),
+            *[(item if other == part else F.lit(None)).alias(other) for other in ("node", *details)],
+        )
 
-def with_stops(trees: DataFrame, is_sought: Callable[[Column], Column]) -> DataFrame:
-    """Mark the ``stops`` of a walk down a chain of only children: sought nodes, forks and leaves."""
-    forked = computed_once(trees, "forks", F.filter("parents", lambda parent, index: parent != index - 1))
-    stops = F.transform("nodes", lambda node, index: is_sought(node) | ~has_one_child(index))
-    return computed_once(forked, "stops", stops)
+    entries = [F.transform(text.nodes("tree"), entry("node")), *[F.transform(name, entry(name)) for name in details]]
+    same_node = Window.partitionBy(*EXECUTION, "id")
+    found = {name: F.max(f"{name}.detail").over(same_node) for name in details}
+    rows = trees.select(*EXECUTION, F.inline(F.concat(*entries))).withColumns(found)
+    return rows.where(F.col("node").isNotNull()).select(*EXECUTION, "node.*", *details)
 
 
-def has_one_child(index: Column) -> Column:
-    """After :func:`with_stops`: whether a node has exactly one child."""
-    return F.get("parents", index + 1).eqNullSafe(index) & ~F.array_contains("forks", index)
+def with_parents(nodes: DataFrame, *columns: str) -> DataFrame:
+    """Add ``parent``: the ``index`` and the given columns of the nearest earlier node with a shorter indent.
 
+    A line that is indented further than the one before opens every level in between, and the line
+    before is the parent of all nodes on those levels until they are opened again.
+    """
+    indent, before = F.col("indent"), F.col("before")
+    lined = nodes.withColumn("before", F.lag(F.struct("index", "indent", *columns)).over(top_down()))
+    first_level = F.least(indent, before["indent"] + 1)
+    levels = lined.withColumn("level", F.explode(F.sequence(first_level, indent)))
+    opener = F.last(F.when(before["indent"] < indent, before), ignorenulls=True).over(top_down("level"))
+    return levels.withColumn("parent", opener).where(F.col("level") == indent).drop("before", "level")
 
-def next_stop(index: Column) -> Column:
-    """Where a walk down from a node ends. An only child is the next line, so it is the first stop from there."""
-    return index + F.array_position(F.slice("stops", index + 1, F.size("stops")), True).cast("int") - 1
 
+def with_stops(nodes: DataFrame, is_sought: Column) -> DataFrame:
+    """After :func:`with_parents`, mark where a walk along only children ends: at sought nodes, forks and leaves.
 
-def exchange_arguments() -> Column:
-    """The arguments of every exchange in a plan, for :func:`detail_of`."""
-    return text.details("plan_text", text.EXCHANGE_ARGUMENTS)
+    Adds ``is_stop``, ``follows_stop``, ``has_one_child`` and ``side``, a node's place among its siblings from 1.
+    """
+    siblings = top_down("parent.index")
+    is_only_child = F.lag("index").over(siblings).isNull() & F.lead("index").over(siblings).isNull()
+    placed = nodes.withColumns({"side": F.row_number().over(siblings), "is_only_child": is_only_child})
+    parent_of_next = F.lead(F.when(F.col("is_only_child"), F.col("parent.index"))).over(top_down())
+    linked = placed.withColumn("has_one_child", parent_of_next.eqNullSafe(F.col("index")))
+    marked = linked.withColumn("is_stop", is_sought | ~F.col("has_one_child"))
+    return marked.withColumn("follows_stop", F.lag("is_stop").over(top_down()))
 
 
-def codegen_units() -> Column:
-    """The code generation unit of every node that has one. :func:`scope_of` expects it as ``units``."""
-    return text.details("plan_text", text.CODEGEN_ID)
+def at_stop_below(value: str) -> Column:
+    """A column's value at the first stop at or below each node. An only child is always the next line."""
+    bottom_up = Window.partitionBy(*EXECUTION).orderBy(F.desc("index"))
+    return F.last(F.when(F.col("is_stop"), F.struct(value)), ignorenulls=True).over(bottom_up)[value]
 
 
-def detail_of(details: str, node_id: Column) -> Column:
-    """One node's entry in a column of details; null if it has none."""
-    return F.get(details, F.array_position(F.col(details)["node_id"], node_id).cast("int") - 1)["detail"]
+def at_stop_above(value: str) -> Column:
+    """A column's value at the nearest stop above each node; it must be one of those in ``parent``."""
+    return F.last(F.when(F.col("follows_stop"), F.struct(f"parent.{value}")), ignorenulls=True).over(top_down())[value]
 
 
-def scope_of(node: Column) -> Column:
-    """The label under which a stage lists the node's code generation unit; null if the node has none."""
-    return F.concat(F.lit(CODEGEN_SCOPE), detail_of("units", node["node_id"]), F.lit(")"))
+def top_down(*within: str) -> WindowSpec:
+    """The nodes of one plan, or of a part of it, in the order of their lines."""
+    return Window.partitionBy(*EXECUTION, *within).orderBy("index")
