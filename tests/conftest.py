@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import OddTables, write_tables
-from tripflow.operators.hot_keys import MAX_GROUP_ROWS
-from tripflow.operators.joins import MAX_BROADCAST_BYTES
+from tests.support import EVERYTHING_IS_LARGE, NO_AUTOMATIC_BROADCAST
 from tripflow.runtime import session_settings
 from tripflow.session import build_session
 
@@ -46,12 +45,11 @@ def odd_dir(spark, odd_tables, tmp_path_factory) -> str:
 
 @pytest.fixture
 def no_automatic_broadcast(spark):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         yield
 
 
 @pytest.fixture
-def everything_is_large(spark, no_automatic_broadcast):
-    """Send small tables down the paths meant for huge groups and for lookups too large to broadcast."""
-    with session_settings(spark, {MAX_GROUP_ROWS: 3, MAX_BROADCAST_BYTES: 0}):
+def everything_is_large(spark):
+    with session_settings(spark, EVERYTHING_IS_LARGE):
         yield

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripflow.operators.hot_keys import MAX_GROUP_ROWS
+from tripflow.operators.joins import MAX_BROADCAST_BYTES
 from tripflow.sources.datasets import SCHEMAS
 from tripflow.statements import statement
 
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
+# Sends small tables down the paths meant for huge groups and for lookups too large to broadcast.
+EVERYTHING_IS_LARGE = {MAX_GROUP_ROWS: 3, MAX_BROADCAST_BYTES: 0, **NO_AUTOMATIC_BROADCAST}
+
 
 def frame(spark, schema: str, rows) -> DataFrame:
     """A table from tuples, or from dictionaries in which absent columns are null."""

@@ -1,10 +1,11 @@
 """Every job against the plain SQL statement of its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_statement, physical_plan
+from tests.support import EVERYTHING_IS_LARGE, assert_matches_statement, physical_plan
 from tripflow.catalog import queries
 from tripflow.runtime import session_settings
 from tripflow.statements import statement_files
@@ -36,23 +37,38 @@ SIZE_DEPENDENT = (
     "compare_runs_by_stage",
 )
 
+# Each scenario: its jobs, the fixture that names its data folder, and its session settings.
+SCENARIOS = {
+    "stored": (STATED, "data_dir", {}),
+    "odd": (BATCH, "odd_dir", {"spark.sql.session.timeZone": "America/New_York"}),
+    "large": (SIZE_DEPENDENT, "odd_dir", EVERYTHING_IS_LARGE),
+}
+CASES = [(scenario, name) for scenario, (names, _, _) in SCENARIOS.items() for name in names]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_stored_tables(spark, data_dir, name):
-    settings = spark.conf.getAll
-    result = queries()[name](spark, data_dir)
-    assert spark.conf.getAll == settings
-    assert_matches_statement(result, data_dir, name)
-    plan = physical_plan(result)
-    assert not re.search("- (CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)", plan)
 
+def check(spark, name, folder, settings):
+    session = spark.newSession()
+    with session_settings(session, settings):
+        before = session.conf.getAll
+        result = queries()[name](session, folder)
+        assert session.conf.getAll == before
+        assert_matches_statement(result, folder, name)
+    assert not re.search("- (CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)", physical_plan(result))
 
-@pytest.mark.parametrize("name", BATCH)
-def test_on_odd_rows_in_a_zone_with_daylight_saving(spark, odd_dir, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_statement(queries()[name](spark, odd_dir), odd_dir, name)
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, a few running at a time: on small tables one job cannot keep the cores busy."""
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            scenario, name = item.callspec.params["scenario"], item.callspec.params["name"]
+            _, folder, settings = SCENARIOS[scenario]
+            started[scenario, name] = pool.submit(check, spark, name, request.getfixturevalue(folder), settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_on_the_paths_for_large_data(spark, odd_dir, everything_is_large, name):
-    assert_matches_statement(queries()[name](spark, odd_dir), odd_dir, name)
+
+@pytest.mark.parametrize(("scenario", "name"), CASES)
+def test_job_returns_what_its_statement_says(checks, scenario, name):
+    checks[scenario, name].result()
