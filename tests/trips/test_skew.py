@@ -1,15 +1,18 @@
 """Predictions of where rows go, against real shuffles and files; estimates, against exact counts."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, run_sql
+from tests.odd_tables import write_table
+from tests.support import assert_rows, partition_sizes, run_sql
+from tripflow.runtime import session_settings
 from tripflow.sources.datasets import load
 from tripflow.trips import queries
 from tripflow.trips.fares import fare_extract
-from tripflow.trips.model import ROUTE, TRIP_KEY, routed_trips
+from tripflow.trips.model import PICKUP_TIME, ROUTE, TRIP_KEY, routed_trips
 from tripflow.trips.skew import rule_partition_load, shuffle_width_comparison
 
 
@@ -88,3 +91,13 @@ def test_busy_pickup_zones_are_split(spark, data_dir):
     report = queries.hot_key_balanced_write(spark, data_dir).collect()
     assert_rows([row[:3] for row in report], [(zone, rows, 20 * rows >= zones.total()) for zone, rows in zones.items()])
     assert all(2 <= row.file_count <= 32 if row.is_hot else row.file_count == 1 for row in report)
+
+
+def test_one_file_full_of_copies_of_one_trip_is_still_spread(spark, odd_tables, tmp_path, no_automatic_broadcast):
+    trip = odd_tables["trips"][0] | {"pickup_year": 2024, "RatecodeID": 1, PICKUP_TIME: datetime(2024, 1, 1)}
+    write_table(tmp_path, "trips", [trip] * 6400)
+    assert queries.hot_key_balanced_write(spark, str(tmp_path)).first().file_count == 32
+    assert len(queries.fare_extract_by_rule(spark, str(tmp_path)).inputFiles()) == 32
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = partition_sizes(queries.hot_key_join(spark, str(tmp_path)))
+    assert sum(sizes) == 6400 and max(sizes) < 1000

@@ -1,10 +1,15 @@
 """Hashes that place rows: shuffle partitions, salts and fingerprints."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import column
 
+# The place of a row in its Parquet file. It tells exact copies apart, and no retry changes it.
+ROW_IN_FILE = ("_metadata.row_index",)
+
 
 def shuffle_partition(partitions: int | Column, *keys: Column | str) -> Column:
     """The partition that a hash shuffle on the keys sends a row to."""
@@ -16,14 +21,15 @@ def salt(buckets: int | Column, *values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(buckets))
 
 
-def row_salt(frame: DataFrame, buckets: int | Column) -> Column:
+def row_salt(frame: DataFrame, buckets: int | Column, salt_by: Sequence[str] = ()) -> Column:
     """A salt that spreads the rows of a frame, even if very many of them are exact copies.
 
     It hashes the row together with the partition that the row is in. Unlike a random number or a row
     counter, both are the same when a lost task is run again, so a retry neither drops nor doubles rows.
+    Copies within one partition stay together unless ``salt_by``, such as :data:`ROW_IN_FILE`, parts them.
     """
     hashable = [column(name) for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
-    return salt(buckets, F.spark_partition_id(), *hashable)
+    return salt(buckets, F.spark_partition_id(), *hashable, *salt_by)
 
 
 def fingerprint(*columns: str) -> Column:

@@ -52,12 +52,14 @@ def salted_join(
     buckets: int = SALT_BUCKETS,
     hot: HotKeys | None = None,
     hint: str | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """A left or inner join that splits the hot keys of ``facts``, for a lookup of any size.
 
     The hot keys are counted from the data unless they are given. They share ``buckets`` salts in
     proportion to their sizes, and only their lookup rows are repeated, once per salt. The rows and
     columns are those of the plain join. Spark picks the join algorithm unless a ``hint`` names one.
+    See :func:`row_salt` for ``salt_by``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is left or inner; a {how} join would repeat unmatched lookup rows")
@@ -66,7 +68,7 @@ def salted_join(
         return facts.join(lookup.hint(hint) if hint else lookup, list(on), how)
     size, salt = (unused_name(name, facts, lookup) for name in ("key_rows", "salt"))
     salts = F.coalesce(F.ceil(F.col(size) / hot.rows * buckets), F.lit(1))
-    spread = hot.with_size(facts, size).withColumn(salt, row_salt(facts, salts)).drop(size)
+    spread = hot.with_size(facts, size).withColumn(salt, row_salt(facts, salts, salt_by)).drop(size)
     repeated = replicate(hot.with_size(lookup, size), salts, salt).drop(size)
     return spread.join(repeated.hint(hint) if hint else repeated, [*on, salt], how).drop(salt)
 

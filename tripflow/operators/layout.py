@@ -49,14 +49,20 @@ def widen_scan(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def spread_hot_keys(
-    frame: DataFrame, keys: Sequence[str], is_hot: Column, buckets: int = 32, partitions: int | None = None
+    frame: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column,
+    buckets: int = 32,
+    partitions: int | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give each hot key up to ``buckets`` partitions and every other key exactly one.
 
     A hot key takes consecutive partitions, so that two of its shares never land in the same task.
+    See :func:`row_salt` for ``salt_by``.
     """
     partitions = partitions or shuffle_width(frame.sparkSession, floor=buckets, per_core=2)
-    offset = F.when(is_hot, row_salt(frame, buckets)).otherwise(0)
+    offset = F.when(is_hot, row_salt(frame, buckets, salt_by)).otherwise(0)
     target = unused_name("partition", frame)
     placed = frame.withColumn(target, (shuffle_partition(partitions, *map(column, keys)) + offset).cast("int"))
     return placed.repartitionById(partitions, target).drop(target)

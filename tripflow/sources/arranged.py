@@ -29,7 +29,9 @@ def write_clustered(frame: DataFrame, path: str, keys: Sequence[str], max_files:
     return files_per_key(publish(cluster_by(frame, keys, files), path, maxRecordsPerFile=0), keys)
 
 
-def write_balanced(frame: DataFrame, path: str, key: str, hot_share: float = 0.05, max_files: int = 32) -> DataFrame:
+def write_balanced(
+    frame: DataFrame, path: str, key: str, hot_share: float = 0.05, max_files: int = 32, salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace a folder with one subfolder per key: up to ``max_files`` files for a hot key, one for any other.
 
     A key is hot if it holds at least ``hot_share`` of the rows. Returns :func:`files_per_key` of the
@@ -38,6 +40,6 @@ def write_balanced(frame: DataFrame, path: str, key: str, hot_share: float = 0.0
     hot = dominant_keys(frame, [key], hot_share)
     size = unused_name("key_rows", frame)
     is_hot = F.col(size).isNotNull()
-    spread = spread_hot_keys(hot.with_size(frame, size), [key], is_hot, max_files).drop(size)
+    spread = spread_hot_keys(hot.with_size(frame, size), [key], is_hot, max_files, salt_by=salt_by).drop(size)
     files = files_per_key(publish(spread, path, [key], maxRecordsPerFile=0), [key])
     return hot.with_size(files, size).withColumn("is_hot", is_hot).drop(size)

@@ -1,6 +1,6 @@
 """Fare extracts. The standard rate holds most trips, so its rule is the hot key of every job here."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,18 +48,25 @@ def enrich_fares(trips: DataFrame, years: Iterable[int] = FARE_YEARS, strategy:
 
 
 def write_fares_by_rule(
-    trips: DataFrame, output: str, years: Iterable[int] = FARE_YEARS, standard_writers: int = 32
+    trips: DataFrame,
+    output: str,
+    years: Iterable[int] = FARE_YEARS,
+    standard_writers: int = 32,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace ``output`` with one folder per route-level rule, and return it as read back.
 
     The standard rule is shared among ``standard_writers`` tasks; every other rule has one writer.
     """
     is_standard = F.col("fare_rule") == STANDARD_RULE
-    spread = spread_hot_keys(fare_extract(trips, years, by_route=True), ["fare_rule"], is_standard, standard_writers)
+    extract = fare_extract(trips, years, by_route=True)
+    spread = spread_hot_keys(extract, ["fare_rule"], is_standard, standard_writers, salt_by=salt_by)
     return publish(spread, output, ["fare_rule"])
 
 
-def with_earlier_fares(trips: DataFrame, years: Iterable[int], earlier_years: Iterable[int]) -> DataFrame:
+def with_earlier_fares(
+    trips: DataFrame, years: Iterable[int], earlier_years: Iterable[int], salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Set each trip beside the trip count and mean fare that its route-level rule had in earlier years.
 
     This lookup grows with the data, so the join is salted rather than broadcast.
@@ -71,4 +78,4 @@ def with_earlier_fares(trips: DataFrame, years: Iterable[int], earlier_years: It
     )
     recent = fare_extract(trips, years, by_route=True)
     columns = ("fare_rule", "VendorID", PICKUP_TIME, *ROUTE, "fare_amount")
-    return salted_join(recent.select(*columns), earlier, ["fare_rule"])
+    return salted_join(recent.select(*columns), earlier, ["fare_rule"], salt_by=salt_by)

@@ -7,6 +7,7 @@ To choose the location, call the function that it wraps.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.hashing import ROW_IN_FILE
 from tripflow.runtime import scratch_path
 from tripflow.sources.arranged import write_balanced, write_clustered
 from tripflow.sources.datasets import load, load_all, raw_trip_paths, table_path
@@ -119,12 +120,14 @@ def fare_rule_enrichment_salted(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fare_extract_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fare extract with one folder per route-level rule, the standard rule by many writers."""
-    return fares.write_fares_by_rule(load(spark, data_dir, "trips"), scratch_path(spark, "fares-by-rule"))
+    trips, output = load(spark, data_dir, "trips"), scratch_path(spark, "fares-by-rule")
+    return fares.write_fares_by_rule(trips, output, salt_by=ROW_IN_FILE)
 
 
 def hot_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each trip of 2022 to 2024 beside what its route-level rule earned from 2019 to 2021."""
-    return fares.with_earlier_fares(load(spark, data_dir, "trips"), fares.FARE_YEARS, range(2019, 2022))
+    trips = load(spark, data_dir, "trips")
+    return fares.with_earlier_fares(trips, fares.FARE_YEARS, range(2019, 2022), salt_by=ROW_IN_FILE)
 
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +159,8 @@ def cluster_trips_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_key_balanced_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the trips with one folder per pickup zone, splitting only the busiest zones over several files."""
-    files = write_balanced(load(spark, data_dir, "trips"), scratch_path(spark, "trips-by-zone"), "PULocationID")
+    trips, output = load(spark, data_dir, "trips"), scratch_path(spark, "trips-by-zone")
+    files = write_balanced(trips, output, "PULocationID", salt_by=ROW_IN_FILE)
     return files.select("PULocationID", F.col("rows").alias("trips"), "is_hot", "file_count")
 
 
