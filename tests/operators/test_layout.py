@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, partition_sizes, physical_plan
-from tripflow.operators.hot_keys import dominant_keys, has_oversized_group
+from tripflow.operators.hot_keys import dominant_keys, oversized_keys
 from tripflow.operators.layout import cluster_by, set_parts, shuffle_width, spread_hot_keys, widen_scan
 from tripflow.operators.profile import partition_load
 
@@ -48,7 +48,7 @@ def test_a_key_exactly_at_the_share_is_hot(spark):
     rows = frame(spark, "k int", [(None,)] * 7 + [(1,)] * 6 + [(key,) for key in range(2, 89)])
     assert_rows(dominant_keys(rows, ["k"], 0.07).sizes, [(None, 7)])
     assert not dominant_keys(rows, ["k"], 0.08)
-    assert has_oversized_group(rows, ["k"], 6) and not has_oversized_group(rows, ["k"], 7)
+    assert oversized_keys(rows, ["k"], limit=6) and not oversized_keys(rows, ["k"], limit=7)
 
 
 def test_predicted_load_is_what_a_shuffle_delivers(skewed):

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripflow.operators.filters import require_not_null, union_all
-from tripflow.operators.hot_keys import has_oversized_group, max_group_rows
+from tripflow.operators.hot_keys import max_group_rows, oversized_keys
 from tripflow.operators.ordered import with_position
 from tripflow.sources.tables import stage
 
@@ -34,27 +34,26 @@ NODE = ["graph", "node"]
 class BlockedGraphs:
     """Graphs cut into blocks of at most ``block_size`` nodes, and no more than one task may hold.
 
-    ``blocks`` has one row per block, with its sorted ``nodes``. ``ports`` lists each node that has a
-    child in another block, with its ``home`` block and that ``block``; it is ``None`` if no graph is cut.
+    A block is one row, with its sorted ``nodes``. ``whole`` has the graphs that fit one block, and
+    ``blocks`` the pieces of the others. ``ports`` lists each node that has a child in another block, with
+    its ``home`` block and that ``block``. The last two are ``None`` if no graph is cut.
     """
 
     def __init__(self, nodes: DataFrame, block_size: int | None = None):
         limit = max_group_rows(nodes.sparkSession)
         block_size = min(block_size or limit, limit)
         earlier = F.filter(F.array_distinct("parents"), lambda parent: parent < F.col("node"))
-        nodes = nodes.withColumn("parents", earlier)
-        self.ports = None
-        if has_oversized_group(nodes, ["graph"], block_size):
-            numbered = with_position(nodes, ["graph"], ["node"], "position")
-            nodes = stage(numbered.withColumn("block", F.floor((F.col("position") - 1) / block_size)), "nodes")
-            wanted = nodes.select(*BLOCK, F.explode("parents").alias("node")).distinct()
-            homes = nodes.select(*NODE, F.col("block").alias("home"))
+        large = oversized_keys(nodes, ["graph"], block_size)
+        nodes = large.with_size(nodes.select(*NODE, earlier.alias("parents"), "weights"), "size")
+        self.whole = _pack(nodes.where(large.is_cold("size")).withColumn("block", F.lit(0).cast("bigint")))
+        self.blocks = self.ports = None
+        if large:
+            numbered = with_position(nodes.where(~large.is_cold("size")), ["graph"], ["node"], "position", split=True)
+            cut = stage(numbered.withColumn("block", F.floor((F.col("position") - 1) / block_size)), "nodes")
+            wanted = cut.select(*BLOCK, F.explode("parents").alias("node")).distinct()
+            homes = cut.select(*NODE, F.col("block").alias("home"))
             self.ports = stage(wanted.join(homes, NODE).where(F.col("home") != F.col("block")), "ports")
-        else:
-            nodes = nodes.withColumn("block", F.lit(0).cast("bigint"))
-        packed = F.sort_array(F.collect_list(F.struct("node", "parents", "weights"))).alias("nodes")
-        blocks = nodes.groupBy(*BLOCK).agg(packed)
-        self.blocks = blocks if self.ports is None else stage(blocks, "blocks")
+            self.blocks = stage(_pack(cut), "blocks")
 
     def longest_paths(self) -> DataFrame:
         """Per node: the heaviest ``path`` that ends there, by its first weight, and the parent it came through.
@@ -62,8 +61,16 @@ class BlockedGraphs:
         ``previous`` is null for a node without parents. ``is_critical`` marks the heaviest path of each
         graph. All ties go to the lowest id.
         """
-        if self.ports is None:
-            return _longest_paths(self.blocks).drop("block", "entry")
+        across_cuts = [] if self.blocks is None else [self._paths_across_cuts()]
+        return union_all([_longest_paths(self.whole), *across_cuts]).drop("block", "entry")
+
+    def ancestor_totals(self, width: int) -> DataFrame:
+        """Per node: each of the ``width`` weights summed over its distinct ancestors, as ``totals``."""
+        across_cuts = [] if self.blocks is None else [self._totals_across_cuts(width)]
+        return union_all([_ancestor_totals(_as_origins(self.whole)).drop("block"), *across_cuts])
+
+    def _paths_across_cuts(self) -> DataFrame:
+        """Sweep until the path of every port is known, then once more for all nodes."""
         inbound = self.ports.withColumn("path", F.lit(None).cast("bigint"))
         while not (unsettled := inbound.where(F.col("path").isNull())).isEmpty():
             waiting = self.blocks.join(unsettled.select("graph", F.col("home").alias("block")), BLOCK, "left_semi")
@@ -74,14 +81,9 @@ class BlockedGraphs:
         tips = self._critical_tips(stage(_longest_paths(informed), "paths"))
         return _longest_paths(informed.join(tips, BLOCK, "left")).drop("block", "entry")
 
-    def ancestor_totals(self, width: int) -> DataFrame:
-        """Per node: each of the ``width`` weights summed over its distinct ancestors, as ``totals``.
-
-        The ancestors that lie in one ``origin`` block are a bit mask, so each origin is followed on its own.
-        """
-        own = self.blocks.withColumn("origin", F.col("block"))
-        if self.ports is None:
-            return _ancestor_totals(own).drop("block")
+    def _totals_across_cuts(self, width: int) -> DataFrame:
+        """The ancestors that lie in one ``origin`` block are a bit mask, and each origin is followed on its own."""
+        own = _as_origins(self.blocks)
         port_ids = self.ports.groupBy("graph", F.col("home").alias("block")).agg(F.collect_set("node").alias("ports"))
         received, senders = [], own
         while True:
@@ -112,6 +114,15 @@ class BlockedGraphs:
         return union_all(tips).select(*BLOCK, F.col("node").alias("tip"))
 
 
+def _pack(nodes: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("node", "parents", "weights")))
+    return nodes.groupBy(*BLOCK).agg(in_order.alias("nodes"))
+
+
+def _as_origins(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("origin", F.col("block"))
+
+
 def _with_inbound_paths(blocks: DataFrame, ports: DataFrame) -> DataFrame:
     inbound = ports.groupBy(*BLOCK).agg(F.collect_list(F.struct("node", "path")).alias("inbound"))
     return blocks.join(inbound, BLOCK, "left")

@@ -39,6 +39,10 @@ class HotKeys:
         same_key = [column(key).eqNullSafe(F.col(alias)) for key, alias in zip(self.keys, aliases)]
         return frame.join(F.broadcast(self.sizes.toDF(*aliases, name)), same_key, "left").drop(*aliases)
 
+    def is_cold(self, size: str) -> Column:
+        """Given the column from :meth:`with_size`: whether a row's key is certain not to be hot."""
+        return F.col(size).isNull() if self.complete else F.lit(False)
+
 
 NO_HOT_KEYS = HotKeys(keys=(), sizes=None, rows=0, complete=True)
 
@@ -48,15 +52,20 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def has_oversized_group(frame: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
-    """Whether any key has more than ``limit`` rows, by default :func:`max_group_rows`."""
-    limit = limit or max_group_rows(frame.sparkSession)
-    return not _group_sizes(frame, keys).where(F.col("rows") > limit).isEmpty()
+def has_oversized_group(frame: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has more rows than :func:`max_group_rows`."""
+    return not _group_sizes(frame, keys).where(F.col("rows") > max_group_rows(frame.sparkSession)).isEmpty()
+
 
+def oversized_keys(
+    frame: DataFrame, keys: Sequence[str], limit: int | None = None, weight: str | None = None
+) -> HotKeys:
+    """The keys with more than ``limit`` rows, by default :func:`max_group_rows`.
 
-def oversized_keys(frame: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
-    """The keys with more rows than :func:`max_group_rows`. For rows that are counts already, name that ``weight``."""
-    return _largest(_group_sizes(frame, keys, weight), keys, F.col("rows") > max_group_rows(frame.sparkSession))
+    If the frame's rows are counts already, ``weight`` names that column.
+    """
+    limit = limit or max_group_rows(frame.sparkSession)
+    return _largest(_group_sizes(frame, keys, weight), keys, F.col("rows") > limit)
 
 
 def dominant_keys(frame: DataFrame, keys: Sequence[str], min_share: float) -> HotKeys:

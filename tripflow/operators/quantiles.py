@@ -32,7 +32,7 @@ def aggregate_with_quantiles(
 
     size, group, ranked = (unused_name(name, frame) for name in ("group_rows", "group", "ranked"))
     sized = hot.with_size(frame, size)
-    is_small = F.col(size).isNull() if hot.complete else F.lit(False)
+    is_small = hot.is_cold(size)
     summary = _in_memory(sized, keys, quantiles, aggregates or {}, is_small)
     large = _by_rank(sized.where(~is_small), keys, quantiles, few_groups=hot.complete).toDF(group, ranked)
     both = summary.join(F.broadcast(large) if hot.complete else large, F.struct(*keys) == F.col(group), "left")
