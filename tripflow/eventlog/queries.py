@@ -67,5 +67,7 @@ def logs_to_slowest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged application's longest stage attempt, with the median, longest and spill of its tasks."""
     stages, tasks = tables.STAGES, tables.TASKS
     log = load(spark, data_dir, "event_log")
-    events = stage(read_events(log, stages.kinds + tasks.kinds, stages.fields + tasks.fields), "log-events")
+    of_tasks = ("task_stage_id", "task_stage_attempt", "task_id", "failed", "launch_ms", "finish_ms")
+    fields = (*stages.fields, *of_tasks, "disk_spill_bytes")
+    events = stage(read_events(log, stages.kinds + tasks.kinds, fields), "log-events")
     return slowest_stage(stages.from_events(events), tasks.from_events(events))

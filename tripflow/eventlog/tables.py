@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.eventlog.events import fields_within, first_event, is_kind, log_position, read_events
+from tripflow.eventlog.events import FIELDS, fields_within, first_event, is_kind, log_position, read_events
 from tripflow.operators.filters import require_not_null
 from tripflow.sources.datasets import TASK_METRICS
 
@@ -28,8 +28,9 @@ class LogTable:
         return self.build(read_events(log, self.kinds, self.fields))
 
     def from_events(self, events: DataFrame) -> DataFrame:
-        """Build the table from lines that are parsed already."""
-        return self.build(events.where(is_kind(*self.kinds)))
+        """Build the table from lines that are parsed already. A plain field that was left out is null."""
+        absent = {name: F.lit(None).cast(FIELDS[name][0]) for name in self.fields if name not in events.columns}
+        return self.build(events.where(is_kind(*self.kinds)).withColumns(absent))
 
 
 def _runs(events: DataFrame) -> DataFrame:

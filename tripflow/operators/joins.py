@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tripflow.functions.columns import column, unused_name
 from tripflow.functions.hashing import fingerprint, row_salt
 from tripflow.functions.numbers import total
-from tripflow.operators.hot_keys import HotKeys, dominant_keys
+from tripflow.operators.hot_keys import MAX_HOT_KEYS, HotKeys, dominant_keys
+from tripflow.operators.layout import shuffle_width
 
 Strategy = Literal["broadcast", "merge", "salted"]
 
@@ -19,7 +20,6 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_ROW_OVERHEAD = 32
 
 SALT_BUCKETS = 8192
-HOT_JOIN_SHARE = 0.001
 FILTER_WORDS = 1 << 20
 
 
@@ -56,14 +56,15 @@ def salted_join(
 ) -> DataFrame:
     """A left or inner join that splits the hot keys of ``facts``, for a lookup of any size.
 
-    The hot keys are counted from the data unless they are given. They share ``buckets`` salts in
-    proportion to their sizes, and only their lookup rows are repeated, once per salt. The rows and
-    columns are those of the plain join. Spark picks the join algorithm unless a ``hint`` names one.
+    Unless they are given, the hot keys are those that would fill a quarter of a partition alone. They
+    share ``buckets`` salts in proportion to their sizes, and only their lookup rows are repeated, once per
+    salt. The rows and columns are those of the plain join. Spark picks the algorithm unless a ``hint`` does.
     See :func:`row_salt` for ``salt_by``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is left or inner; a {how} join would repeat unmatched lookup rows")
-    hot = dominant_keys(facts, on, HOT_JOIN_SHARE) if hot is None else hot
+    if hot is None:
+        hot = dominant_keys(facts, on, min_share=max(0.25 / shuffle_width(facts.sparkSession), 1 / MAX_HOT_KEYS))
     if not hot:
         return facts.join(lookup.hint(hint) if hint else lookup, list(on), how)
     size, salt = (unused_name(name, facts, lookup) for name in ("key_rows", "salt"))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import column, unused_name
 from tripflow.functions.hashing import row_salt, shuffle_partition
-from tripflow.runtime import SHUFFLE_PARTITIONS
+from tripflow.runtime import SHUFFLE_PARTITIONS, is_local
 
 
 def shuffle_width(spark: SparkSession, floor: int = 1, per_core: int = 1) -> int:
-    """A partition count that grows with the cluster, and is no lower than one configured for the session."""
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
+    """A partition count that grows with the cluster, and is no lower than the session's.
+
+    Spark's default of 200 counts only on a cluster, whose executors may not all have started yet.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, "1") if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS))
     return max(floor, per_core * spark.sparkContext.defaultParallelism, configured)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripflow.operators.layout import shuffle_width
-from tripflow.runtime import SHUFFLE_PARTITIONS, is_local, session_settings
+from tripflow.runtime import SHUFFLE_PARTITIONS, session_settings
 from tripflow.sources.files import is_file
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -21,9 +21,6 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 # By default Spark overlooks a file that arrives with a modification time more than a week old.
 ANY_FILE_AGE = "36500d"
 
-# State keeps the partition count of its first start, so on a cluster it leaves room to grow.
-CLUSTER_STATE_PARTITIONS = 256
-
 
 def read_stream(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
     """The rows of the Parquet files at a path, as they arrive, in batches that grow with the cluster."""
@@ -40,11 +37,11 @@ def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every:
     """Start a stream, or resume it where its checkpoint says it stopped.
 
     With ``every``, such as ``"1 minute"``, it keeps running. Without, it works off what has arrived and ends.
+    State keeps the number of partitions that it had at the first start.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    partitions = shuffle_width(spark, floor=1 if is_local(spark) else CLUSTER_STATE_PARTITIONS)
     store = {} if spark.conf.get(STATE_STORE, None) else STATE_ON_DISK
-    with session_settings(spark, {SHUFFLE_PARTITIONS: partitions, **store}):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: shuffle_width(spark), **store}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
