@@ -1,5 +1,6 @@
 """From the event log of a real Spark application to its diagnosis."""
 
+import gzip
 import subprocess
 import sys
 
@@ -72,3 +73,13 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         lines = read_log_files(spark, str(tmp_path))
     assert_rows(lines, [(path, number, f"line {number}") for path in paths for number in range(1, 501)])
+
+
+def test_a_log_in_a_single_file_is_read_and_an_unknown_codec_is_refused(spark, tmp_path):
+    (tmp_path / "app-1.gz").write_bytes(gzip.compress(b"first\nsecond\n"))
+    (tmp_path / "app-2.inprogress").write_text("only")
+    first, second = (f"eventlog_v2_{app}/events_1_{app}" for app in ("app-1", "app-2"))
+    assert_rows(read_log_files(spark, str(tmp_path)), [(first, 1, "first"), (first, 2, "second"), (second, 1, "only")])
+    (tmp_path / "app-3.lz4").write_bytes(b"LZ4Block")
+    with pytest.raises(ValueError, match="app-3.lz4"):
+        read_log_files(spark, str(tmp_path))

@@ -1,3 +1,5 @@
+import pytest
+
 from tests.support import assert_matches_statement, assert_rows
 from tripflow.catalog import queries
 from tripflow.cli import main
@@ -24,3 +26,15 @@ def test_loading_logs_twice_doubles_nothing(spark, odd_dir, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "bad_lines.parquet")).drop("app_id")
     assert quarantined.count() > 0
     assert_rows(quarantined, quarantined.intersect(load(spark, odd_dir, "event_log")))
+
+
+def test_compare_prints_the_stages_of_two_runs(spark, odd_dir, capsys):
+    main(["compare", odd_dir, "app_3", "app_4"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "before_span_ms" in printed and "|app_4|app_3|" in printed
+
+
+@pytest.mark.parametrize("output", ["lake", "lake/", "."])
+def test_the_output_may_not_replace_the_data_folder(spark, tmp_path, output):
+    with pytest.raises(SystemExit, match="would destroy the data folder"):
+        main(["run", "run_overview", str(tmp_path / "lake"), "--output", f"{tmp_path}/{output}"])

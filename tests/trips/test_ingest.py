@@ -75,6 +75,8 @@ def test_a_lookup_of_the_wrong_size_leaves_the_table_untouched(spark, load):
 
 
 def test_a_restart_skips_what_is_done_and_ends_like_one_load(spark, load):
+    older = spark.sql("SELECT 'x' AS retired_column, 2018 AS pickup_year, 1 AS pickup_month")
+    older.write.partitionBy("pickup_year", "pickup_month").parquet(load.trip_table)
     load.run(spark, until="trips")
     files = data_files(load.trip_table)
     assert not data_files(load.zone_table)

@@ -12,6 +12,7 @@ from tripflow.eventlog.loading import load_logs
 from tripflow.runtime import scratch_path
 from tripflow.session import build_session
 from tripflow.sources.datasets import SCHEMAS, load_all, table_path
+from tripflow.sources.files import contains
 from tripflow.sources.log_files import read_log_files
 from tripflow.sources.tables import publish, read_table
 from tripflow.trips.ingest import FILE_PREFIX, ZONE_COUNT, FullLoad
@@ -19,6 +20,8 @@ from tripflow.trips.model import HISTORY_YEARS
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.output and contains(spark, options.output, options.data_dir):
+        raise SystemExit(f"Replacing {options.output} would destroy the data folder; choose another --output")
     result = queries()[options.job](spark, options.data_dir)
     return publish(result, options.output) if options.output else result
 

@@ -20,7 +20,7 @@ class SurvivorLog:
     """Remembers which row stands for each key, and tells how every batch changes that.
 
     The memory is a table rather than executor state, so it may grow as large as the data. ``locality``
-    is a non-null function of the key that few values of occur in one batch, such as a day. Entries are
+    is derived from the key, is never null, and takes few values in one batch, such as a day. Entries are
     sorted by it, and a batch reads only the Parquet pages that hold its own values.
     """
 

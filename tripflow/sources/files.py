@@ -14,6 +14,11 @@ def absolute(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def contains(spark: SparkSession, folder: str, location: str) -> bool:
+    """Whether a location is the folder itself or lies somewhere below it."""
+    return f"{absolute(spark, location)}/".startswith(absolute(spark, folder).rstrip("/") + "/")
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a location names one existing file, rather than a folder or a pattern."""
     system, path = _resolve(spark, location)

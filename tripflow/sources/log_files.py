@@ -1,25 +1,31 @@
-"""Rolling event logs as Spark writes them."""
+"""Event logs as Spark writes them: one file per application, or a folder of rolling files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import enrich
 from tripflow.runtime import materialize
 from tripflow.sources.tables import stage
 
-# The last two parts of a file's path, less the suffix of its compression codec.
-LOG_FILE = r"([^/]+/[^/]+?)(?:\.(?:zstd|zst|gz))?$"
+READABLE_SUFFIX = r"\.(zstd|zst|gz|inprogress)$"
+
+# Spark's own framing of these codecs is unknown to the text reader, which also goes by the last suffix alone.
+UNREADABLE_SUFFIX = r"\.(lz4|lzf|snappy|(lz4|lzf|snappy|zstd)\.inprogress|compact)$"
 
 
 def read_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Read the ``eventlog_v2_*`` folders of a log folder as ``log_path``, ``line_no`` and ``line``.
+    """Read every log under a folder, or under a glob pattern, as ``log_path``, ``line_no`` and ``line``.
 
-    Files may be plain, Zstandard or gzip. Lines get a serial number within their file split, and each
-    split an offset, so the text is never shuffled. The serials are stored first: two scans of the same
-    files need not cut them into the same splits.
+    Files may be plain, Zstandard or gzip; any other kind fails the job rather than going missing. Lines
+    get a serial number within their file split, and each split an offset, so the text is never shuffled.
+    The serials are stored first: two scans of the same files need not cut them into the same splits.
     """
+    files = spark.read.load(log_dir, "binaryFile", recursiveFileLookup=True).select("path")
+    if unreadable := files.where(F.col("path").rlike(UNREADABLE_SUFFIX)).first():
+        raise ValueError(f"Cannot read {unreadable.path}; decompress it, or leave it out with a glob pattern")
+
     split = ["file", "split_start"]
-    scan = spark.read.text(log_dir, pathGlobFilter="events_*", recursiveFileLookup=True).select(
+    scan = spark.read.text(log_dir, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
@@ -28,10 +34,15 @@ def read_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
     text = stage(scan, "log-lines")
     splits = text.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
     earlier_lines = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("lines")
-    offsets = splits.select(
-        *split,
-        F.regexp_extract("file", LOG_FILE, 1).alias("log_path"),
-        (earlier_lines - F.col("first_serial") + 1).alias("offset"),
-    )
+    offset = earlier_lines - F.col("first_serial") + 1
+    offsets = splits.select(*split, _log_path("file").alias("log_path"), offset.alias("offset"))
     numbered = enrich(text, materialize(offsets), split, "inner")
     return numbered.select("log_path", (F.col("serial") + F.col("offset")).alias("line_no"), "line")
+
+
+def _log_path(file: str) -> Column:
+    """A rolling file's folder and name. A log in a single file is named as if it were the first of a rolling one."""
+    path = F.regexp_replace(file, READABLE_SUFFIX, "")
+    name, with_folder = (F.substring_index(path, "/", -parts) for parts in (1, 2))
+    as_rolling = F.format_string("eventlog_v2_%s/events_1_%s", name, name)
+    return F.when(with_folder.startswith("eventlog_v2_"), with_folder).otherwise(as_rolling)

@@ -58,9 +58,9 @@ def publish(
     return read_table(frame.sparkSession, path, schema=schema, format=format)
 
 
-def stage(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(frame: DataFrame, label: str) -> DataFrame:
     """Keep a large intermediate result as a table in the shared folder, so later scans can prune it."""
-    return publish(frame, scratch_path(frame.sparkSession, label), partition_by)
+    return publish(frame, scratch_path(frame.sparkSession, label))
 
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
