@@ -30,6 +30,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame.agg(total(row_bytes)).first()[0] <= budget
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a frame for broadcast if it proves small, and otherwise leave it to a shuffled join."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
 def _value_bytes(field: StructField) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)):

@@ -9,6 +9,11 @@ from tripflow.functions.columns import column, unused_name
 from tripflow.functions.hashing import row_salt, shuffle_partition
 from tripflow.runtime import SHUFFLE_PARTITIONS, is_local
 
+# Compressed columnar input grows several times over once it is held as rows.
+INPUT_BYTES_PER_PARTITION = "spark.tripflow.inputBytesPerPartition"
+DEFAULT_INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+UNKNOWN_SIZE = 2**63 - 1
+
 
 def shuffle_width(spark: SparkSession, floor: int = 1, per_core: int = 1) -> int:
     """A partition count that grows with the cluster, and is no lower than the session's.
@@ -19,6 +24,15 @@ def shuffle_width(spark: SparkSession, floor: int = 1, per_core: int = 1) -> int
     return max(floor, per_core * spark.sparkContext.defaultParallelism, configured)
 
 
+def width_for(frame: DataFrame, floor: int = 1, per_core: int = 1) -> int:
+    """A :func:`shuffle_width` that also grows with the tables a frame reads, so each task's share stays level."""
+    spark = frame.sparkSession
+    share = int(spark.conf.get(INPUT_BYTES_PER_PARTITION, str(DEFAULT_INPUT_BYTES_PER_PARTITION)))
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size())]
+    return max(shuffle_width(spark, floor, per_core), sum(size for size in sizes if size < UNKNOWN_SIZE) // share)
+
+
 def set_parts(frame: DataFrame, parts: int) -> DataFrame:
     """Deal the rows evenly into a number of partitions.
 
