@@ -49,6 +49,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 TAG_START = re.compile(r"<[A-Za-z/!?]")
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 MENU_LINK_SHARE = 0.8
+MIN_PART_OF_CORE = 0.1
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ class _Tree(HTMLParser):
         self._open = [0]
         self._open_by_tag: dict[str, list[int]] = defaultdict(list)
         cut_off = TAG_START.search(html, html.rfind(">") + 1)
-        self.feed(ENDLESS_REFERENCE.sub("�", html[: cut_off.start()] if cut_off else html))
+        self.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html[: cut_off.start()] if cut_off else html))
         self.close()
         self._end(0)
 
@@ -203,7 +204,8 @@ def _choose(nodes: list[_Node]) -> set[int]:
 
     The container with the largest density sum is its core, and the lowest density on the path from there to the
     body is the threshold. Each node that is reached through nodes at or above the threshold contributes the best
-    container below it. The core brings along the article element that it is part of, or else its headline.
+    container below it, unless that is slight beside the core: on a page full of links, the threshold is too low
+    to stop a stray line. The core brings along the article element that it is part of, or else its headline.
     """
     best = [(node.density_sum if node.tag in CONTAINERS else 0.0, index) for index, node in enumerate(nodes)]
     for index in range(len(nodes) - 1, 0, -1):
@@ -221,4 +223,5 @@ def _choose(nodes: list[_Node]) -> set[int]:
             reached.add(index)
     articles = [index for index in path if nodes[index].tag == "article"]
     headlines = [index for index in range(nodes[core].end) if nodes[index].tag == "h1" and nodes[index].density]
-    return {best[index][1] for index in reached if best[index][0]} | set(articles[:1] or headlines[-1:])
+    parts = {best[index][1] for index in reached if best[index][0] >= MIN_PART_OF_CORE * largest_sum}
+    return parts | set(articles[:1] or headlines[-1:])
