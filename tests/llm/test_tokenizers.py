@@ -1,5 +1,6 @@
 import base64
 import hashlib
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -13,9 +14,10 @@ from tests.llm.samples import DOCUMENTS, LONG_TEXT, ODD_TEXTS, as_ids
 from tests.support import assert_rows, frame, physical_plan
 from tripflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Codec
 from tripflow.llm.queries import BYTE_RANKS, WORD_TOKENIZER, byte_bpe_round_trip, corpus_table
-from tripflow.llm.tokenizer import TextEncoder, WordMemo, vocabulary_file
+from tripflow.llm.tokenizer import TextEncoder, WordMemo, encode_each, vocabulary_file
 
 pieces = st.sampled_from([" ", "  ", "\n", "\x1c", "'s", "'", "the", "É", "Σ", "\u0301", "7", "<|endoftext|>"])
+pieces |= st.sampled_from(["The", "İ", ".", "?!", ",", "'S", "<|ENDOFTEXT|>", "</w>", "\u00a0"])
 texts = st.lists(pieces | st.characters(exclude_categories=["Cs", "Cn"]), max_size=12).map("".join)
 
 
@@ -79,18 +81,24 @@ def encoders(request):
     return TextEncoder(definition), Tokenizer.from_buffer(definition)
 
 
-@settings(deadline=None, derandomize=True, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(st.lists(texts | st.sampled_from(ODD_TEXTS), min_size=1, max_size=5))
 def test_texts_get_the_ids_of_encoding_them_whole(encoders, batch):
     encoder, library = encoders
     found = encoder.encode(pa.array(batch, pa.string()), end_id=2).to_pylist()
-    assert list(map(as_ids, found)) == [[*library.encode(text or "", add_special_tokens=False).ids, 2] for text in batch]
+    expected = [[*library.encode(text or "", add_special_tokens=False).ids, 2] for text in batch]
+    assert list(map(as_ids, found)) == expected
+
+
+def test_only_a_tokenizer_that_marks_word_ends_goes_word_by_word(encoders):
+    encoder, library = encoders
+    assert encoder.goes_by_word == bool(library.model.end_of_word_suffix)
 
 
 @pytest.mark.parametrize(("max_bytes", "encoded"), [(1000, ["a", "bb", "ccc"]), (0, ["a", "bb", "ccc", "a"])])
 def test_a_word_is_encoded_again_only_after_the_memo_overflowed(max_bytes, encoded):
     asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or [[len(word)] for word in words], max_bytes)
+    memo = WordMemo(partial(encode_each, encode=lambda new: asked.extend(new) or zip(map(len, new))), max_bytes)
     for words in (["a", "bb", "a"], ["bb", "ccc"], ["a", "ccc"]):
         assert as_ids(memo.encode(pa.array([words]))[0].as_py()) == list(map(len, words))
     assert asked == encoded

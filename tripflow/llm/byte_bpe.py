@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripflow.llm.batches import computed, from_binary, offsets_of, per_worker, slices, strings
-from tripflow.llm.tokenizer import TOKEN, TOKENIZE_SLICE_BYTES, WordMemo
+from tripflow.llm.tokenizer import TOKEN, TOKENIZE_SLICE_BYTES, WordMemo, encode_each
 
 # How GPT-2 style vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,7 +64,7 @@ class Codec:
         self._pattern = regex.compile(pattern)
         self._ranks, self._rank_of = ranks, dict(zip(pieces, ranks))
         self._model = SentencePieceProcessor(model_proto=serialized_model(pieces, ranks))
-        self._memo = WordMemo(self._merge)
+        self._memo = WordMemo(lambda pre_tokens: encode_each(pre_tokens, self._merge))
         spelled = dict(zip(ranks, map(_as_bytes, self._model.id_to_piece(list(range(len(ranks)))))))
         self._bytes = pa.array([spelled.get(rank) for rank in range(ranks[-1] + 2)], pa.binary())
 

@@ -13,17 +13,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tripflow.llm.batches import offsets_of, per_worker, slices, to_binary
 
+Encode = Callable[[pa.Array], pa.Array]
+
 TOKEN = np.dtype("<i4")
 # Each slice is matched against the whole memo, so tokenizing takes larger slices than other work.
 TOKENIZE_SLICE_BYTES = 1 << 22
 MEMO_BYTES = 24 << 20
 ENCODE_SLICE_BYTES = 1 << 15
 
-# A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
-SPACING_PROBE = " One  two,\tthree's\n\n4 5\r\n(six) \u0301e\x0b\x0c\u4e03 "
+CLOSING_MARKS = ".,;:!?"
+# Latin-1 letters stay letters when they are normalized. Others, such as the dotted capital I, may end in a mark.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Has what would tell encoding word by word from encoding whole: spacing, case, and marks around words.
+PROBE = " One  TWO,\tthree's\n\n4 5.\r\n(six)! Seven?! \N{COMBINING ACUTE ACCENT}e\x0b\x0c七. "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -40,56 +46,112 @@ def encode_each(texts: pa.Array, encode: Callable[[list[str]], Iterable[list[int
     return pa.concat_arrays(parts)
 
 
+def encode_lists(texts: pa.ListArray, encode: Encode) -> pa.Array:
+    """The ids of texts that are given as lists of words, from a function that is shown the distinct words."""
+    words = texts.flatten().dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(texts.value_lengths().to_numpy()), ids), b"")
+
+
 class WordMemo:
-    """Encodes each distinct word once. When it outgrows its bytes, it keeps only the words of the latest call."""
+    """Encodes each distinct word once. When it outgrows its bytes, it keeps the half that was met most recently."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_bytes: int = MEMO_BYTES):
+    def __init__(self, encode: Encode, max_bytes: int = MEMO_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._ages = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.ListArray) -> pa.Array:
         """The ids of texts that are given as lists of words."""
-        words = texts.flatten().dictionary_encode()
-        met = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(words.dictionary), -1)
+        return encode_lists(texts, self._look_up)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        met = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.dictionary.filter(pa.array(places < 0))
+        new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, encode_each(new, self._encode)])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._ages = np.pad(np.where(met >= 0, 0, self._ages + 1), (0, len(new)))
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._words, self._ids = words.dictionary, ids
-        offsets = offsets_of(texts.value_lengths().to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(words.indices)), b"")
+            recent = self._ages <= np.median(self._ages)
+            self._words, self._ids = self._words.filter(recent), self._ids.filter(recent)
+            self._ages = self._ages[recent]
+        return ids
 
 
 class TextEncoder:
-    """Gives whole texts the ids that the library would, without adding special tokens, padding or truncation."""
+    """Gives whole texts the ids that the library would, without adding special tokens, padding or truncation.
+
+    A lower-casing tokenizer that marks the end of each word gives a word the same ids wherever it stands. The
+    library then encodes only the words that are not in a memo. With any other tokenizer it encodes the texts whole.
+    """
 
     def __init__(self, definition: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._memo = WordMemo(self._ids) if self._ignores_spacing() else None
+        self._ends_word = _word_ends(self._tokenizer)
+        self._memo = WordMemo(self._words)
+        probe = pa.array([PROBE])
+        self.goes_by_word = self._ends_word is not None and self._by_word(probe) == self._whole(probe)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text, then ``end_id``. A null text is empty."""
         texts = texts.cast(pa.string()).fill_null("")
-        ids = self._memo.encode(pc.ascii_split_whitespace(texts)) if self._memo else encode_each(texts, self._ids)
+        ids = self._by_word(texts) if self.goes_by_word else self._whole(texts)
         return pc.binary_join_element_wise(ids, np.array(end_id, TOKEN).tobytes(), b"")
 
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        return encode_lists(pc.ascii_split_whitespace(texts), lambda words: self._memo.encode(_stems_and_marks(words)))
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return encode_each(texts, self._ids)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        runs = [self._together(part) for (part,) in slices([words.filter(is_letters)], ENCODE_SLICE_BYTES)]
+        ids = pa.concat_arrays([self._whole(words.filter(~is_letters)), *runs])
+        return ids.take(np.argsort(np.argsort(is_letters, kind="stable")))
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Words of letters as one text, which halves the library's time, unless one of them turns out to be two."""
+        ids = np.array(self._ids([" ".join(words.to_pylist())])[0], TOKEN)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return to_binary(ids, np.append(0, ends)) if len(ends) == len(words) else self._whole(words)
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _ignores_spacing(self) -> bool:
-        whole, *words = self._ids([SPACING_PROBE, *SPACING_PROBE.split()])
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        return whole == list(chain.from_iterable(words)) and all(token.split() == [token] for token in added)
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Which ids end a word, if every byte can end one and no added token could be taken for words."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+        return None
+    if any(token.split() != [token] or f"a{token}".rstrip(CLOSING_MARKS).isalpha() for token in added):
+        return None
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
+
+
+def _stems_and_marks(words: pa.Array) -> pa.ListArray:
+    """Each word in two parts: ``Hello!`` gives ``hello`` and ``!``. A word of another form stays as it is."""
+    stems = pc.ascii_rtrim(words, CLOSING_MARKS)
+    is_plain = pc.match_substring_regex(stems, PLAIN_WORD)
+    words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    whole, stem = (pc.binary_length(part).to_numpy() for part in (words, pc.if_else(is_plain, stems, words)))
+    spelled = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_buffer()
+    parts = to_binary(np.frombuffer(spelled, np.uint8), offsets_of(np.column_stack([stem, whole - stem]).ravel()))
+    return pa.ListArray.from_arrays(np.arange(0, len(parts) + 1, 2), parts.cast(pa.string()))
 
 
-def text_encoder(spark: SparkSession, definition: str | Path, end_id: int) -> Callable[[pa.Array], pa.Array]:
+def text_encoder(spark: SparkSession, definition: str | Path, end_id: int) -> Encode:
     """A function for tasks that does :meth:`TextEncoder.encode`. The definition file is read here and broadcast."""
     encoder = per_worker(spark, TextEncoder, Path(definition).read_bytes())
     return lambda texts: encoder().encode(texts, end_id)
