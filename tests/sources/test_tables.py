@@ -2,6 +2,7 @@ import os
 from functools import partial
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, data_files, frame
@@ -19,6 +20,24 @@ def test_writing_replaces_data_and_schema_whatever_the_session_prefers(spark, tm
     assert all(name.endswith(".snappy.parquet") for name in data_files(tmp_path))
 
 
+@pytest.mark.parametrize("partition_by", [[], ["k"]])
+def test_a_failed_write_leaves_the_old_table_whole_and_nothing_else(spark, tmp_path, partition_by):
+    path = str(tmp_path / "table")
+    write_table(frame(spark, "old int, k int", [(1, 1), (2, 2)]), path, partition_by)
+    failing = spark.range(0, 1000, numPartitions=2).selectExpr("if(id < 999, id, raise_error('no')) AS new", "1 AS k")
+    with pytest.raises(SparkRuntimeException):
+        write_table(failing, path, partition_by)
+    assert_rows(read_table(spark, path), [(1, 1), (2, 2)])
+    assert os.listdir(tmp_path) == ["table"]
+
+
+def test_a_table_may_be_replaced_from_itself_and_its_old_contents_are_kept(spark, tmp_path):
+    table = publish(spark.range(2), str(tmp_path / "table"))
+    assert_rows(publish(table.selectExpr("id + 5 AS n"), str(tmp_path / "table")), [(5,), (6,)])
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert_rows(read_table(spark, str(kept)), [(0,), (1,)])
+
+
 @pytest.mark.parametrize("format", ["parquet", "orc"])
 @pytest.mark.parametrize("rows", [[], [("a:b/c", 1), ("007", 2), (None, 3)]])
 def test_partition_values_read_back_exactly(spark, tmp_path, rows, format):

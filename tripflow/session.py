@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from tripflow.operators.layout import shuffle_width
 from tripflow.runtime import SHUFFLE_PARTITIONS
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,6 +23,9 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     """Start or join a session. The jobs give the same results in any other session."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark, per_core=4))
+    # Spark would list a table with one task per folder, which costs more than the listing itself.
+    sized = {SHUFFLE_PARTITIONS: shuffle_width(spark, per_core=4), LISTING_TASKS: shuffle_width(spark, per_core=2)}
+    for setting, value in sized.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     return spark

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.operators.layout import set_parts
-from tripflow.sources.files import matching_paths, rename
+from tripflow.sources.files import matching_paths, rename, replacing
 
 # A quote inside a quoted field is doubled, and spaces belong to the field.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -43,7 +43,8 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 def write_csv_parts(frame: DataFrame, path: str, parts: int) -> None:
     """Replace a folder with gzip CSV files of about equal size, each with its own header."""
     writer = set_parts(frame, parts).write.options(header=True, compression="gzip", **DIALECT)
-    writer.csv(path, mode="overwrite")
+    with replacing(frame.sparkSession, path) as folder:
+        writer.csv(folder)
 
 
 def write_csv_file(frame: DataFrame, path: str, name: str) -> None:
@@ -73,6 +74,7 @@ def write_csv_file(frame: DataFrame, path: str, name: str) -> None:
     body = lines.mapInArrow(compress, "member binary")
     members = header.withColumn("section", F.lit(0)).union(body.withColumn("section", F.lit(1)))
     in_order = set_parts(members, 1).sortWithinPartitions("section").select(F.col("member").cast("string"))
-    in_order.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, "none", lineSep="\0")
-    (written,) = matching_paths(spark, f"{path}/part-*")
-    rename(spark, written, f"{path}/{name}.csv.gz")
+    with replacing(spark, path) as folder:
+        in_order.write.option("maxRecordsPerFile", 0).text(folder, "none", lineSep="\0")
+        (written,) = matching_paths(spark, f"{folder}/part-*")
+        rename(spark, written, f"{folder}/{name}.csv.gz")

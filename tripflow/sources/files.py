@@ -1,7 +1,15 @@
-"""Listing and renaming files on whatever file system Spark is configured for."""
+"""Listing, renaming and replacing files on whatever file system Spark is configured for."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# The folder beside a replaced table that keeps its earlier contents. Spark's readers skip such names.
+REPLACED = "_replaced"
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -19,6 +27,12 @@ def contains(spark: SparkSession, folder: str, location: str) -> bool:
     return f"{absolute(spark, location)}/".startswith(absolute(spark, folder).rstrip("/") + "/")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a location names one existing file, rather than a folder or a pattern."""
     system, path = _resolve(spark, location)
@@ -32,7 +46,37 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file another name on the same file system."""
+    """Give a file or folder another name on the same file system."""
     system, path = _resolve(spark, source)
     if not system.rename(path, _resolve(spark, target)[1]):
         raise OSError(f"Could not rename {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """Yield a folder to write to, which takes the place of what is at ``location`` only if the block succeeds.
+
+    Until then, readers find the old contents, and so may the block itself. After a failure the unfinished
+    folder is removed. After a success the old contents are kept under ``_replaced`` beside the location.
+    The switch is two renames, so it is instant wherever renaming a folder is.
+    """
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
+        yield location
+        return
+    parent, _, name = absolute(spark, location).rpartition("/")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    draft, kept = f"{parent}/_draft-{name}-{stamp}", f"{parent}/{REPLACED}/{name}-{stamp}"
+    try:
+        yield draft
+    except BaseException:
+        system.delete(_resolve(spark, draft)[1], True)
+        raise
+    system.mkdirs(_resolve(spark, kept)[1].getParent())
+    rename(spark, location, kept)
+    try:
+        rename(spark, draft, location)
+    except BaseException:
+        rename(spark, kept, location)
+        raise
+    spark.catalog.refreshByPath(location)

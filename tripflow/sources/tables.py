@@ -1,21 +1,16 @@
 """Tables by path and by name."""
 
-import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripflow.runtime import scratch_path, session_settings
-from tripflow.sources.files import absolute
-
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-# Threads share their session, and must not restore each other's value of the setting above.
-_LISTING = threading.Lock()
+from tripflow.functions.columns import column
+from tripflow.runtime import scratch_path
+from tripflow.sources.files import absolute, replacing
 
 
 def read_table(
@@ -24,29 +19,30 @@ def read_table(
     """Read files or folders as one table.
 
     With a schema, no file is opened to infer one, an empty table can be read, partition values keep
-    their types, and the columns come in the order of the schema. Folders are listed by a few tasks per
-    core; Spark's default of one task per folder costs more than the listing itself.
+    their types, and the columns come in the order of the schema. A Delta table states its own.
     """
     reader = spark.read.format(format)
-    with _LISTING, session_settings(spark, {LISTING_TASKS: _listing_tasks(spark)}):
-        if schema is None:
-            return reader.load(list(paths))
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        table = reader.schema(schema).load(list(paths))
-    return table if table.columns == schema.names else table.select(*schema.names)
-
-
-def _listing_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get(LISTING_TASKS, None) or 2 * spark.sparkContext.defaultParallelism)
+    if schema is None or format == "delta":
+        return reader.load(list(paths))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = reader.schema(schema).load(list(paths))
+    return table if table.columns == schema.names else table.select(*map(column, schema.names))
 
 
 def write_table(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), format: str = "parquet", **options: object
 ) -> None:
-    """Write a table, replacing all earlier data and the earlier schema. Parquet is written with Snappy."""
+    """Replace the data and the schema of a table, all or nothing: if the write fails, the old table stays whole.
+
+    Delta sees to that itself. For other formats, see :func:`tripflow.sources.files.replacing`.
+    """
     defaults = {"parquet": {"compression": "snappy"}, "delta": {"overwriteSchema": True}}.get(format, {})
-    options = {"partitionOverwriteMode": "static", **defaults, **options}
-    frame.write.save(path, format, "overwrite", list(partition_by) or None, **options)
+    writer = frame.write.format(format).partitionBy(*partition_by).options(**defaults | options)
+    if format == "delta":
+        writer.save(path, mode="overwrite", partitionOverwriteMode="static")
+    else:
+        with replacing(frame.sparkSession, path) as folder:
+            writer.save(folder)
 
 
 def publish(
@@ -54,8 +50,7 @@ def publish(
 ) -> DataFrame:
     """Write a table as :func:`write_table` does, and return it as read back from its files."""
     write_table(frame, path, partition_by, format, **options)
-    schema = None if format == "delta" else frame.schema
-    return read_table(frame.sparkSession, path, schema=schema, format=format)
+    return read_table(frame.sparkSession, path, schema=frame.schema, format=format)
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
@@ -63,9 +58,15 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return publish(frame, scratch_path(frame.sparkSession, label))
 
 
+def restage(frame: DataFrame, folder: str, **options: object) -> DataFrame:
+    """Like :func:`stage`, in a job's own folder that every batch or retry writes over."""
+    frame.write.options(**options).parquet(folder, "overwrite", compression="snappy")
+    return read_table(frame.sparkSession, folder, schema=frame.schema)
+
+
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the frame has rows for, and leave the files of all others alone."""
-    write_table(frame, path, partition_by, partitionOverwriteMode="dynamic")
+    frame.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by), "snappy")
 
 
 def append_rows(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -109,3 +110,13 @@ def temporary_name(frame: DataFrame, label: str) -> Iterator[str]:
         yield name
     finally:
         frame.sparkSession.catalog.dropTempView(name)
+
+
+def with_settings(frame: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same table or stream in a copy of its session with other settings. The caller's session keeps its own."""
+    spark = frame.sparkSession
+    with temporary_name(frame, "frame") as name:
+        copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for setting, value in settings.items():
+            copy.conf.set(setting, str(value))
+        return copy.table(name)

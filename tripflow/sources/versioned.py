@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.filters import union_all
 from tripflow.sources.files import matching_paths
-from tripflow.sources.tables import publish
+from tripflow.sources.tables import restage
 
 VERSION = "version"
 REMOVED = "removed"
@@ -34,7 +34,7 @@ class Versions:
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Write one version and return it as read back."""
         mark_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        return publish(rows, self._folder(version), **mark_success)
+        return restage(rows, self._folder(version), **mark_success)
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its ``version``."""
@@ -48,7 +48,8 @@ class KeyedTable:
     """One current row per key, updated by writing only the rows that changed.
 
     Versions count up from 0. Every ``snapshot_every``-th one holds the whole table, so a reader never
-    opens more than that many, and folders older than the last snapshot can be expired.
+    opens more than that many, and folders older than the last snapshot can be expired. Files are sorted by
+    key, so a filter on the leading keys skips most of their pages, and is applied before any shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
@@ -67,7 +68,7 @@ class KeyedTable:
         if earlier:
             history = union_all([self.versions.read(earlier), changes.withColumn(VERSION, F.lit(version))])
             changes = self._latest(history).where(~F.col(REMOVED))
-        self.versions.write(version, changes)
+        self.versions.write(version, changes.sortWithinPartitions(*self.keys))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.sources.versioned import SNAPSHOT_EVERY, KeyedTable
-from tripflow.streaming.runner import finish, start
+from tripflow.streaming.runner import finish, stream_writer
 
 
 class LiveTable(ABC):
@@ -38,9 +38,9 @@ class LiveTable(ABC):
         return self.table.read()
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job; see :func:`tripflow.streaming.runner.start` for ``every``."""
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.apply)
-        return start(writer, self.spark, f"{self.root}/checkpoint", every)
+        """Start or resume the job; see :func:`tripflow.streaming.runner.stream_writer` for ``every``."""
+        writer = stream_writer(self.transform(stream), f"{self.root}/checkpoint", every)
+        return writer.outputMode("update").foreachBatch(self.apply).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived since the last run, and return the result."""

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripflow.operators.layout import shuffle_width
-from tripflow.runtime import SHUFFLE_PARTITIONS, session_settings
+from tripflow.runtime import SHUFFLE_PARTITIONS
 from tripflow.sources.files import is_file
+from tripflow.sources.tables import with_settings
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -33,16 +34,17 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str, batch_
     return reader.schema(schema).parquet(path)
 
 
-def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a stream, or resume it where its checkpoint says it stopped.
+def stream_writer(stream: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
+    """A writer that starts a stream, or resumes it where its checkpoint says it stopped.
 
     With ``every``, such as ``"1 minute"``, it keeps running. Without, it works off what has arrived and ends.
     State keeps the number of partitions that it had at the first start.
     """
+    spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     store = {} if spark.conf.get(STATE_STORE, None) else STATE_ON_DISK
-    with session_settings(spark, {SHUFFLE_PARTITIONS: shuffle_width(spark), **store}):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    tuned = with_settings(stream, {SHUFFLE_PARTITIONS: shuffle_width(spark), **store})
+    return tuned.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def finish(query: StreamingQuery, max_batches: int | None = None) -> None:

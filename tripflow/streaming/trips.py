@@ -13,10 +13,10 @@ from tripflow.operators.filters import union_all
 from tripflow.operators.survivors import SIGN
 from tripflow.sources.deliveries import with_source_file
 from tripflow.streaming.live_table import LiveTable
-from tripflow.streaming.runner import read_stream, start
+from tripflow.streaming.runner import read_stream, stream_writer
 from tripflow.trips.flows import BOROUGHS, borough_flows
 from tripflow.trips.ingest import FILE_PREFIX, delivered_trips
-from tripflow.trips.model import PERIOD, ROUTE
+from tripflow.trips.model import PERIOD, ROUTE, filed_in, periods_of
 from tripflow.trips.routes import countable_rows, counted_trips
 
 
@@ -35,8 +35,8 @@ def follow_deliveries(
     committed, so readers never see the files of a batch that was cut short.
     """
     streams = [with_source_file(read_stream(spark, path, schema, batch_bytes)) for path, schema in layouts.items()]
-    writer = delivered_trips(streams, file_prefix).writeStream.format("parquet").partitionBy(*PERIOD)
-    return start(writer.option("path", table), spark, checkpoint, every)
+    writer = stream_writer(delivered_trips(streams, file_prefix), checkpoint, every)
+    return writer.format("parquet").partitionBy(*PERIOD).start(table)
 
 
 class LiveBoroughFlows(LiveTable):
@@ -56,7 +56,8 @@ class LiveRouteStats(LiveTable):
     """Route statistics of the distinct trips in a stream, the same for any order of arrival.
 
     A copy that arrives late may be the one that should stand for its trip, and may belong to another
-    month. The table therefore keeps sums, from which the displaced copy is subtracted again.
+    month. The table therefore keeps sums, from which the displaced copy is subtracted again. A batch
+    reads the remembered trips of its own days, and the sums of the periods that it changes.
     """
 
     keys = (*PERIOD, *ROUTE)
@@ -82,9 +83,10 @@ class LiveRouteStats(LiveTable):
             "odd_miles": odd_miles,
         }
         signed = {name: F.when(F.col(SIGN) > 0, term).otherwise(-term) for name, term in terms.items()}
-        parts = [self.counted.record(number, batch).select(*self.keys, *named(signed), F.lit(True).alias("touched"))]
+        changes = self.counted.record(number, batch)
+        parts = [changes.select(*self.keys, *named(signed), F.lit(True).alias("touched"))]
         if number > 0:
-            parts.append(self.table.read(before=number))
+            parts.append(self.table.read(before=number).where(filed_in(periods_of(changes))))
         added_up = [total(name).alias(name) for name in terms]
         sums = union_all(parts).groupBy(*self.keys).agg(*added_up, F.max("touched").alias("touched"))
         settled = {

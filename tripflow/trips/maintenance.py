@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import money_sum
@@ -12,20 +12,7 @@ from tripflow.operators.joins import prefilter
 from tripflow.operators.layout import rebalance_by, widen_scan
 from tripflow.sources.datasets import SCHEMAS
 from tripflow.sources.tables import append_rows, read_table, replace_partitions, stage
-from tripflow.trips.model import (
-    PERIOD,
-    SURVIVOR_ORDER,
-    TRIP_KEY,
-    TRIP_KEY_TIME_FIRST,
-    Period,
-    filed_month,
-    month_number,
-)
-
-
-def periods_of(trips: DataFrame) -> list[Period]:
-    """The periods that have rows, in order. There are at most twelve for each year."""
-    return sorted(tuple(row) for row in trips.select(*PERIOD).distinct().collect())
+from tripflow.trips.model import PERIOD, SURVIVOR_ORDER, TRIP_KEY, TRIP_KEY_TIME_FIRST, Period, filed_in, periods_of
 
 
 def monthly_totals(trips: DataFrame) -> DataFrame:
@@ -43,8 +30,8 @@ def replace_months(table: str, delivered: DataFrame, republished: Collection[Per
     stored = set(periods_of(read_table(spark, table, schema=SCHEMAS["trips"])))
     offered = set(periods_of(delivered))
     replaced, added = offered & stored & set(republished), offered - stored
-    replace_partitions(widen_scan(delivered.where(_filed_in(replaced | added)), PERIOD), table, PERIOD)
-    origin = F.when(_filed_in(replaced), "replaced").when(_filed_in(added), "added").otherwise("kept")
+    replace_partitions(widen_scan(delivered.where(filed_in(replaced | added)), PERIOD), table, PERIOD)
+    origin = F.when(filed_in(replaced), "replaced").when(filed_in(added), "added").otherwise("kept")
     totals = monthly_totals(read_table(spark, table, schema=SCHEMAS["trips"]))
     return totals.select(*PERIOD, origin.alias("origin"), "row_count", "revenue")
 
@@ -72,7 +59,3 @@ def merge_trips(table: str, delivered: DataFrame) -> DataFrame:
     added = unseen.groupBy(*PERIOD).agg(F.count("*").alias("added_rows"))
     totals = monthly_totals(read_table(spark, table, schema=SCHEMAS["trips"])).join(added, list(PERIOD), "left")
     return totals.fillna(0, "added_rows").select(*PERIOD, "row_count", "added_rows", "revenue")
-
-
-def _filed_in(periods: Collection[Period]) -> Column:
-    return filed_month().isin([month_number(period) for period in sorted(periods)])

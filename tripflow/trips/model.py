@@ -1,6 +1,8 @@
 """What the trip jobs agree on: column groups, periods, and when two rows are the same trip."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,24 @@ def filed_month() -> Column:
     return month_number((F.col("pickup_year"), F.col("pickup_month")))
 
 
+def periods_of(trips: DataFrame) -> list[Period]:
+    """The periods that have rows, in order. There are at most twelve for each year."""
+    return sorted(tuple(row) for row in trips.select(*PERIOD).distinct().collect())
+
+
+def filed_in(periods: Collection[Period]) -> Column:
+    """True for rows of the given periods. It compares the stored columns as they are, so a scan can skip the rest."""
+    months = {year: [month for of_year, month in sorted(periods) if of_year == year] for year, _ in sorted(periods)}
+    years = [(F.col("pickup_year") == year) & F.col("pickup_month").isin(months[year]) for year in months]
+    return reduce(or_, years, F.lit(False))
+
+
+def filed_before(period: Period) -> Column:
+    """True for rows of earlier periods, in a form that a scan can use."""
+    year, month = period
+    return (F.col("pickup_year") < year) | ((F.col("pickup_year") == year) & (F.col("pickup_month") < month))
+
+
 def in_period(years: Iterable[int], months: tuple[int, int] | None = None) -> Column:
     """True for rows filed in the years and, if given, in the inclusive range of months."""
     in_years = F.col("pickup_year").isin(list(years))

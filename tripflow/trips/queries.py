@@ -19,10 +19,10 @@ from tripflow.trips.model import (
     PERIOD,
     PICKUP_TIME,
     ROUTE,
-    filed_month,
+    filed_before,
     filter_period,
     in_period,
-    month_number,
+    periods_of,
 )
 
 LATEST_YEAR = 2024
@@ -95,7 +95,7 @@ def route_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     first_new = (LATEST_YEAR, LATEST_QUARTER[0])
     table = routes.RouteStatsTable(spark, f"{root}/table", f"{root}/state")
     table.build(trips, before=first_new)
-    for period in maintenance.periods_of(trips.where(filed_month() >= month_number(first_new))):
+    for period in periods_of(trips.where(~filed_before(first_new))):
         table.add_month(trips, period)
     return table.read()
 

@@ -1,6 +1,6 @@
 """Proof that tuning a job did not change its result."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,24 +26,23 @@ def check_repairs(trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """
     spark = trips.sparkSession
 
-    # The route statistics set the session's shuffle width while they run, so they run alone.
-    with temporary_name(trips, "trips") as table:
-        route_stats = [
-            write_route_stats(spark, table, f"{output}/route_stats_history/{form}", partitions=partitions)
-            for form, partitions in zip(FORMS, (NARROW_SHUFFLE, None))
-        ]
+    def route_stats(path: str, partitions: int | None) -> DataFrame:
+        with temporary_name(trips, "trips") as table:
+            return write_route_stats(spark, table, path, partitions=partitions)
 
-    def check_join(job: str, report: Callable[..., DataFrame], *strategies: str) -> DataFrame:
-        forms = zip(FORMS, strategies)
-        return _verdict(job, [publish(report(strategy=strategy), f"{output}/{job}/{form}") for form, strategy in forms])
+    def fares(path: str, strategy: str) -> DataFrame:
+        return publish(enrich_fares(trips, strategy=strategy), path)
+
+    def flows(path: str, strategy: str) -> DataFrame:
+        return publish(borough_flows(trips, zones, strategy=strategy), path)
+
+    def verdict(job: str, write: Callable[..., DataFrame], *options: object) -> DataFrame:
+        results = [write(f"{output}/{job}/{form}", option) for form, option in zip(FORMS, options)]
+        return compare_results(*results).select(F.lit(job).alias("job_name"), "*")
 
     checks = [
-        partial(_verdict, "route_stats_history", route_stats),
-        partial(check_join, "fare_rule_enrichment", partial(enrich_fares, trips), "merge", "salted"),
-        partial(check_join, "borough_flows", partial(borough_flows, trips, zones), "merge", "broadcast"),
+        partial(verdict, "route_stats_history", route_stats, NARROW_SHUFFLE, None),
+        partial(verdict, "fare_rule_enrichment", fares, "merge", "salted"),
+        partial(verdict, "borough_flows", flows, "merge", "broadcast"),
     ]
     return union_all(run_concurrently(spark, checks))
-
-
-def _verdict(job: str, results: Sequence[DataFrame]) -> DataFrame:
-    return compare_results(*results).select(F.lit(job).alias("job_name"), "*")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import money_sum
 from tripflow.operators.dedup import deduplicate
-from tripflow.operators.layout import shuffle_width
+from tripflow.operators.layout import shuffle_width, width_for
 from tripflow.operators.survivors import SurvivorLog
-from tripflow.runtime import SHUFFLE_PARTITIONS, session_settings
-from tripflow.sources.tables import publish, read_table, replace_partitions, write_table
+from tripflow.runtime import SHUFFLE_PARTITIONS
+from tripflow.sources.tables import publish, read_table, replace_partitions, with_settings, write_table
 from tripflow.trips.model import (
     PERIOD,
     PICKUP_TIME,
@@ -19,7 +19,8 @@ from tripflow.trips.model import (
     TRIP_KEY,
     TRIP_KEY_TIME_FIRST,
     Period,
-    filed_month,
+    filed_before,
+    filed_in,
     filter_period,
     month_number,
     routed_trips,
@@ -74,11 +75,12 @@ def write_route_stats(
     """Replace ``output`` with the route statistics of the table called ``trip_table``.
 
     Deduplication shuffles nearly every trip, so its width decides whether tasks spill. Unless
-    ``partitions`` is given, it is four per core and at least 256.
+    ``partitions`` is given, it grows with the table, and is no less than four per core or 256.
     """
     stats = route_stats(spark.table(trip_table), years, months)
-    with session_settings(spark, {SHUFFLE_PARTITIONS: partitions or shuffle_width(spark, floor=256, per_core=4)}):
-        return publish(stats, output, format=format)
+    width = partitions or width_for(stats, floor=256, per_core=4)
+    write_table(with_settings(stats, {SHUFFLE_PARTITIONS: width}), output, format=format)
+    return read_table(spark, output, schema=stats.schema, format=format)
 
 
 class RouteStatsTable:
@@ -98,7 +100,7 @@ class RouteStatsTable:
         last_month = month_number(before) - 1
         if set(self.counted.versions.committed()) - {last_month}:
             raise ValueError(f"{self.counted.versions.path} belongs to another build; use a new state folder")
-        counted = self.counted.record(last_month, countable_rows(trips.where(filed_month() <= last_month)))
+        counted = self.counted.record(last_month, countable_rows(trips.where(filed_before(before))))
         write_table(self._by_period(counted), self.path, PERIOD)
 
     def add_month(self, trips: DataFrame, period: Period) -> None:
@@ -114,7 +116,7 @@ class RouteStatsTable:
             return
         if month < recorded[-1] and month not in recorded:
             raise ValueError(f"Later periods than {period} have been added already; build the table again")
-        counted = self.counted.record(month, countable_rows(trips.where(filed_month() == month)))
+        counted = self.counted.record(month, countable_rows(trips.where(filed_in([period]))))
         replace_partitions(self._by_period(counted), self.path, PERIOD)
 
     def read(self) -> DataFrame:
