@@ -65,3 +65,17 @@ def test_a_ladder_of_ten_thousand_nodes(spark):
     graphs = BlockedGraphs(ladder, block_size=4096)
     assert graphs.longest_paths().where("is_critical AND path = node + 1").count() == 10_000
     assert graphs.ancestor_totals(2).where("totals = array(node, node * (node - 1) div 2)").count() == 10_000
+
+
+def test_a_longer_chain_takes_no_more_jobs(spark):
+    def jobs_for(length):
+        node, tag = F.col("id"), f"chain-{length}"
+        chain = spark.range(length).select(F.lit("g"), node, F.array(node - 1), F.lit([1]).cast("array<bigint>"))
+        spark.sparkContext.setJobGroup(tag, tag)
+        graphs = BlockedGraphs(chain.toDF("graph", "node", "parents", "weights"), block_size=100)
+        found = graphs.ancestor_totals(1).join(graphs.longest_paths(mark_critical=False), ["graph", "node"])
+        assert found.where("totals[0] = node AND path = node + 1").count() == length
+        spark.sparkContext.setJobGroup("other", "other")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(tag))
+
+    assert jobs_for(3200) <= 1.2 * jobs_for(400)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, partition_sizes, physical_plan
 from tripflow.functions.hashing import row_salt
-from tripflow.operators import joins
+from tripflow.operators import hot_keys, joins
+from tripflow.operators.hot_keys import MAX_GROUP_ROWS, oversized_keys
 from tripflow.operators.joins import MAX_BROADCAST_BYTES, enrich, fits_broadcast, prefilter, replicate, salted_join
 from tripflow.runtime import session_settings
 
@@ -33,6 +34,24 @@ def test_exact_copies_of_one_row_spread_over_tasks(spark, no_automatic_broadcast
     assert sum(sizes) == 64_000 and max(sizes) < 0.25 * 64_000
 
 
+@pytest.mark.parametrize("slot_bits", [hot_keys.SLOT_BITS, 3])
+def test_every_oversized_key_is_split_however_many_there_are(spark, monkeypatch, slot_bits):
+    def note_copies(*arguments):
+        lookups.append(replicate(*arguments))
+        return lookups[-1]
+
+    lookups = []
+    monkeypatch.setattr(joins, "replicate", note_copies)
+    monkeypatch.setattr(hot_keys, "SLOT_BITS", slot_bits)
+    facts = spark.range(10_500 * 3).withColumn("k", F.col("id") % 10_500)
+    lookup = spark.range(10_500).select(F.col("id").cast("int").alias("k"))
+    with session_settings(spark, {MAX_GROUP_ROWS: 2}):
+        hot = oversized_keys(facts, ["k"])
+        assert salted_join(facts, lookup, ["k"], "inner", buckets=4, hot=hot).count() == 10_500 * 3
+    assert len(hot.sizes) <= 2**slot_bits
+    assert lookups[0].groupBy("k").count().where("count > 1").count() == 10_500
+
+
 def test_a_task_that_is_run_again_salts_its_rows_the_same_in_any_order(spark):
     rows = spark.range(0, 1000, numPartitions=4)
     attempts = [rows.sortWithinPartitions(order) for order in (F.asc("id"), F.desc("id"))]

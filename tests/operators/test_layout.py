@@ -37,6 +37,8 @@ def test_only_hot_keys_are_split(skewed):
     counts = partitions_per_key(spread)
     assert counts.pop(None) == 16 and set(counts.values()) == {1}
     assert_rows(spread, skewed)
+    kinds = spread.groupBy(F.spark_partition_id()).agg(F.count_distinct(F.col("k").isNull()).alias("kinds"))
+    assert kinds.where("kinds > 1").isEmpty()
 
 
 def test_a_wide_scan_is_written_without_a_shuffle(spark):
@@ -46,7 +48,7 @@ def test_a_wide_scan_is_written_without_a_shuffle(spark):
 
 def test_a_key_exactly_at_the_share_is_hot(spark):
     rows = frame(spark, "k int", [(None,)] * 7 + [(1,)] * 6 + [(key,) for key in range(2, 89)])
-    assert_rows(dominant_keys(rows, ["k"], 0.07).sizes, [(None, 7)])
+    assert_rows(dominant_keys(rows, ["k"], 0.07).with_size(rows, "n").where("n > 0").distinct(), [(None, 7)])
     assert not dominant_keys(rows, ["k"], 0.08)
     assert oversized_keys(rows, ["k"], limit=6) and not oversized_keys(rows, ["k"], limit=7)
 

@@ -44,9 +44,9 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark):
     assert sum(sizes) == 100_000 and max(sizes) < 25_000
 
 
-@pytest.mark.parametrize(("group_limit", "listed_keys"), [(1000, 10), (100, 10), (0, 10), (0, 2)])
-def test_quantiles_are_exact_however_the_groups_are_divided(spark, monkeypatch, rows, group_limit, listed_keys):
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", listed_keys)
+@pytest.mark.parametrize(("group_limit", "slot_bits"), [(1000, 18), (100, 18), (0, 18), (100, 1)])
+def test_quantiles_are_exact_however_the_groups_are_divided(spark, monkeypatch, rows, group_limit, slot_bits):
+    monkeypatch.setattr(hot_keys, "SLOT_BITS", slot_bits)
     fractions = {"least": 0, "low": 0.25, "middle": 0.5, "high": 0.9, "most": 1}
     quantiles = {"v": fractions, "at": {"middle_at": 0.5}}
     with session_settings(spark, {MAX_GROUP_ROWS: group_limit}):

@@ -4,16 +4,21 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, data_files, frame, physical_plan
 from tripflow.functions.fares import DESCRIBED_RATE_CODES, FARE_RULES, fare_rule
 from tripflow.functions.numbers import money_sum
-from tripflow.operators.checks import DataCheckError
+from tripflow.operators.layout import INPUT_BYTES_PER_PARTITION
+from tripflow.runtime import SHUFFLE_PARTITIONS, session_settings
 from tripflow.sources.datasets import load
+from tripflow.sources.tables import temporary_name
+from tripflow.trips import routes
 from tripflow.trips.export import export_parts
 from tripflow.trips.fares import enrich_fares, write_fares_by_rule
 from tripflow.trips.flows import borough_flows, route_dimension
 from tripflow.trips.ingest import write_trips
+from tripflow.trips.model import filed_before, filed_in
 from tripflow.trips.routes import route_stats
 
 
@@ -48,9 +53,33 @@ def test_borough_flows_shuffle_only_their_totals(trips, zones, no_automatic_broa
     assert "PULocationID" in shuffle_keys(borough_flows(trips, zones, strategy="merge"))
 
 
-def test_a_large_lookup_is_not_paired_with_itself(zones):
-    with pytest.raises(DataCheckError, match="16 routes"):
-        route_dimension(zones, max_zones=3)
+def test_the_salted_enrichment_broadcasts_nothing(trips, no_automatic_broadcast):
+    salted = enrich_fares(trips, strategy="salted")
+    assert "Broadcast" not in physical_plan(salted) and "salt" in physical_plan(salted)
+    assert_rows(salted, enrich_fares(trips))
+
+
+def test_a_lookup_of_any_size_is_paired_with_itself(spark):
+    pairs = route_dimension(spark.range(2001).select(F.col("id").alias("LocationID"), F.lit("North").alias("Borough")))
+    assert pairs.count() == 4_004_001 and "collect_list" not in physical_plan(pairs)
+
+
+def test_periods_reach_the_scan_of_a_table_without_partitions(spark, odd_dir):
+    flat = load(spark, odd_dir, "trips")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "EqualTo(pickup_year,2024), EqualTo(pickup_month,3)" in physical_plan(flat.where(filed_in([(2024, 3)])))
+        assert "LessThan(pickup_month,3)" in physical_plan(flat.where(filed_before((2024, 3))))
+
+
+def test_the_deduplication_widens_with_its_input_and_leaves_the_session_alone(spark, trips, tmp_path, monkeypatch):
+    def note_widths(stats, *_, **__):
+        widths.extend(int(session.conf.get(SHUFFLE_PARTITIONS)) for session in (stats.sparkSession, spark))
+
+    widths = []
+    monkeypatch.setattr(routes, "write_table", note_widths)
+    with session_settings(spark, {INPUT_BYTES_PER_PARTITION: 10}), temporary_name(trips, "trips") as table:
+        routes.write_route_stats(spark, table, str(tmp_path))
+    assert widths[0] > 1000 and widths[1] == 8
 
 
 def test_only_the_standard_rule_has_several_files(trips, tmp_path):

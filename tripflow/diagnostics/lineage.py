@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tripflow.diagnostics.common import STAGE, elapsed_ms, join_or_zero, totals
 from tripflow.functions.numbers import total
 from tripflow.operators.dag import ANCESTOR_BLOCK_SIZE, NODE, BlockedGraphs
+from tripflow.operators.hot_keys import oversized_keys
+from tripflow.operators.joins import salted_join
 from tripflow.runtime import materialize
 
 AS_NODE = dict(zip(STAGE, NODE))
@@ -22,19 +24,22 @@ def critical_path(stages: DataFrame) -> DataFrame:
 
 def upstream_lineage(stages: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per stage: how many stages feed it, to what depth, and the input and task time behind it."""
-    nodes = _stage_graph(stages).drop("wall_ms")
-    steps = BlockedGraphs(nodes.withColumn("weights", F.array(F.lit(1)))).longest_paths()
-    depths = steps.select(*NODE, (F.col("path") - 1).cast("int").alias("depth"))
+    nodes = materialize(_stage_graph(stages).drop("wall_ms"))
+    edges = nodes.select("graph", F.col("node").alias("child"), F.explode("parents").alias("node"))
+    edges = edges.where(F.col("node") < F.col("child"))
+    fed = salted_join(edges, nodes.select(*NODE), NODE, "inner", hot=oversized_keys(edges, NODE))
+    fed = fed.groupBy("graph", F.col("child").alias("node")).agg(F.count("*").alias("feeders"))
     work = tasks.groupBy(*STAGE).agg(*totals("input_bytes", "duration_ms")).withColumnsRenamed(AS_NODE)
-    weighed = materialize(join_or_zero(nodes.join(depths, NODE), work, NODE))
     weights = {
         "upstream_stages": F.lit(1),
-        "source_stages": (F.col("depth") == 0).cast("int"),
+        "source_stages": (F.col("feeders") == 0).cast("int"),
         "upstream_input_bytes": F.col("input_bytes"),
         "upstream_task_ms": F.col("duration_ms"),
     }
-    graphs = BlockedGraphs(weighed.withColumn("weights", F.array(*weights.values())), ANCESTOR_BLOCK_SIZE)
-    upstream = graphs.ancestor_totals(len(weights)).join(weighed.select(*NODE, "depth"), NODE)
+    weighed = join_or_zero(join_or_zero(nodes, fed, NODE), work, NODE).withColumn("weights", F.array(*weights.values()))
+    graphs = BlockedGraphs(materialize(weighed), ANCESTOR_BLOCK_SIZE)
+    depths = graphs.longest_paths(mark_critical=False).select(*NODE, (F.col("path") - 1).cast("int").alias("depth"))
+    upstream = graphs.ancestor_totals(len(weights)).join(depths, NODE)
     stage_count, source_count, *volumes = (F.col("totals")[index].alias(name) for index, name in enumerate(weights))
     return upstream.select(*NODE, stage_count, source_count, "depth", *volumes).withColumnsRenamed(AS_STAGE)
 

@@ -24,14 +24,16 @@ def salt(buckets: int | Column, *values: Column | str) -> Column:
 def row_salt(frame: DataFrame, buckets: int | Column, salt_by: Sequence[str] = ()) -> Column:
     """A salt that spreads the rows of a frame, even if very many of them are exact copies.
 
-    It hashes the row together with the partition that the row is in. Unlike a random number or a row
-    counter, both are the same when a lost task is run again, so a retry neither drops nor doubles rows.
-    Copies within one partition stay together unless ``salt_by``, such as :data:`ROW_IN_FILE`, parts them.
+    It hashes the partition that a row is in, with the row itself or else with ``salt_by``. Unlike a random
+    number or a row counter, these are the same when a lost task is run again, so a retry neither drops nor
+    doubles rows. Copies within one partition stay together unless ``salt_by``, such as :data:`ROW_IN_FILE`,
+    parts them.
     """
     hashable = [column(name) for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
-    return salt(buckets, F.spark_partition_id(), *hashable, *salt_by)
+    return salt(buckets, F.spark_partition_id(), *(salt_by or hashable))
 
 
-def fingerprint(*columns: str) -> Column:
+def fingerprint(*columns: Column | str) -> Column:
     """A 64-bit hash that also tells which of the values are null; Spark's own hashes skip nulls."""
-    return F.xxhash64(*[part for name in columns for part in (column(name), column(name).isNull())])
+    values = [column(value) if isinstance(value, str) else value for value in columns]
+    return F.xxhash64(*[part for value in values for part in (value, value.isNull())])

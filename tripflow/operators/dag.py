@@ -5,12 +5,14 @@ smaller ids than their children, so sorting by id is a topological order; a list
 node is ignored.
 
 Each graph is cut into blocks of consecutive nodes, and a task sweeps a block in one pass. A graph that
-fits one block needs nothing else. For larger graphs, Spark joins carry values across the cuts, and the
-sweeps repeat once for each cut that a path crosses, not once for each edge. No task holds more than a
-block, and no table of ancestor pairs is ever built.
+fits one block needs nothing else. A larger one is first reduced to its skeleton: the few nodes at which
+paths cross a cut, with the ways between them. The skeleton is solved, and its values are handed to the
+blocks. So the number of Spark jobs stays the same until the skeleton itself outgrows a block, and then
+grows by one pass for each of its cuts. No task holds more than a block, and no table of ancestor pairs is built.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,14 @@ from pyspark.sql.types import StructType
 
 from tripflow.operators.filters import require_not_null, union_all
 from tripflow.operators.hot_keys import max_group_rows, oversized_keys
+from tripflow.operators.layout import shuffle_width
 from tripflow.operators.ordered import with_position
 from tripflow.sources.tables import stage
 
 # Ancestor totals take time in the square of the block size, so they want smaller blocks than paths do.
 ANCESTOR_BLOCK_SIZE = 8192
+# A node where more ways than this meet joins the skeleton, which keeps its edges in proportion to the graph's.
+MAX_WAYS = 4
 
 BLOCK = ["graph", "block"]
 NODE = ["graph", "node"]
@@ -34,9 +39,7 @@ NODE = ["graph", "node"]
 class BlockedGraphs:
     """Graphs cut into blocks of at most ``block_size`` nodes, and no more than one task may hold.
 
-    A block is one row, with its sorted ``nodes``. ``whole`` has the graphs that fit one block, and
-    ``blocks`` the pieces of the others. ``ports`` lists each node that has a child in another block, with
-    its ``home`` block and that ``block``. The last two are ``None`` if no graph is cut.
+    ``whole`` has the graphs that fit one block. ``cut`` and ``skeleton`` are ``None`` if there are no others.
     """
 
     def __init__(self, nodes: DataFrame, block_size: int | None = None):
@@ -45,89 +48,114 @@ class BlockedGraphs:
         earlier = F.filter(F.array_distinct("parents"), lambda parent: parent < F.col("node"))
         large = oversized_keys(nodes, ["graph"], block_size)
         nodes = large.with_size(nodes.select(*NODE, earlier.alias("parents"), "weights"), "size")
-        self.whole = _pack(nodes.where(large.is_cold("size")).withColumn("block", F.lit(0).cast("bigint")))
-        self.blocks = self.ports = None
+        is_small = F.col("size").isNull()
+        self.whole = _pack(nodes.where(is_small).drop("size").withColumn("block", F.lit(0).cast("bigint")))
+        self.cut = self.skeleton = None
         if large:
-            numbered = with_position(nodes.where(~large.is_cold("size")), ["graph"], ["node"], "position", split=True)
-            cut = stage(numbered.withColumn("block", F.floor((F.col("position") - 1) / block_size)), "nodes")
-            wanted = cut.select(*BLOCK, F.explode("parents").alias("node")).distinct()
-            homes = cut.select(*NODE, F.col("block").alias("home"))
-            self.ports = stage(wanted.join(homes, NODE).where(F.col("home") != F.col("block")), "ports")
-            self.blocks = stage(_pack(cut), "blocks")
-
-    def longest_paths(self) -> DataFrame:
+            self.cut = _Cut(nodes.where(~is_small).drop("size"), block_size)
+            self.skeleton = _Cut(stage(_skeleton(self.cut.with_port_ids()), "skeleton"), block_size)
+
+    def longest_paths(self, mark_critical: bool = True) -> DataFrame:
         """Per node: the heaviest ``path`` that ends there, by its first weight, and the parent it came through.
 
-        ``previous`` is null for a node without parents. ``is_critical`` marks the heaviest path of each
-        graph. All ties go to the lowest id.
+        ``previous`` is null for a node without parents. ``is_critical``, if asked for, marks the heaviest
+        path of each graph, at the cost of a pass for each block that it visits. All ties go to the lowest id.
         """
-        across_cuts = [] if self.blocks is None else [self._paths_across_cuts()]
-        return union_all([_longest_paths(self.whole), *across_cuts]).drop("block", "entry")
+        parts = [_longest_paths(self.whole)]
+        if self.cut:
+            informed = self.cut.with_inbound_paths(self.cut.ports.join(self.skeleton.paths(), NODE))
+            if mark_critical:
+                informed = informed.join(_critical_tips(stage(_longest_paths(informed), "paths")), BLOCK, "left")
+            parts.append(_longest_paths(informed))
+        return union_all(parts).drop("block", "entry", *([] if mark_critical else ["is_critical"]))
 
     def ancestor_totals(self, width: int) -> DataFrame:
-        """Per node: each of the ``width`` weights summed over its distinct ancestors, as ``totals``."""
-        across_cuts = [] if self.blocks is None else [self._totals_across_cuts(width)]
-        return union_all([_ancestor_totals(_as_origins(self.whole)).drop("block"), *across_cuts])
+        """Per node: each of the ``width`` weights summed over its distinct ancestors, as ``totals``.
+
+        The ancestors that lie in one ``origin`` block are a bit mask, and each origin is followed on its own.
+        """
+        whole = _ancestor_totals(self.whole).drop("block")
+        if not self.cut:
+            return whole
+        masks = self.skeleton.spread(_ancestor_masks(self.cut.with_port_ids()).drop("block"))
+        origins = self.cut.blocks.select(*BLOCK, "nodes.weights").toDF("graph", "origin", "origin_weights")
+        reached = self.cut.receivers(self.cut.handed_on(masks)).join(origins, ["graph", "origin"])
+        reached = reached.repartition(shuffle_width(whole.sparkSession), *BLOCK, "origin")
+        parts = union_all([_ancestor_totals(self.cut.blocks), _ancestor_totals(reached)])
+        sums = [F.sum(F.col("totals")[index]) for index in range(width)]
+        return whole.unionByName(parts.groupBy(*NODE).agg(F.array(*sums).alias("totals")))
 
-    def _paths_across_cuts(self) -> DataFrame:
+
+class _Cut:
+    """Graphs as ``blocks``, each one row with its sorted ``nodes``.
+
+    ``homes`` has the block of every node. ``ports`` lists each node that has a child in another block, with its
+    ``home`` block and that ``block``.
+    """
+
+    def __init__(self, nodes: DataFrame, block_size: int):
+        numbered = with_position(nodes, ["graph"], ["node"], "block", split=True)
+        placed = stage(numbered.withColumn("block", F.floor((F.col("block") - 1) / block_size)), "nodes")
+        self.homes = placed.select(*NODE, "block")
+        wanted = placed.select(*BLOCK, F.explode("parents").alias("node")).distinct()
+        linked = wanted.join(self.homes.withColumnRenamed("block", "home"), NODE)
+        self.ports = stage(linked.where(F.col("home") != F.col("block")), "ports")
+        self.blocks = stage(_pack(placed), "blocks")
+
+    def with_port_ids(self) -> DataFrame:
+        """The blocks that others depend on, with their own ``ports`` and the ``inlets`` that they depend on."""
+        ports = self.ports.groupBy("graph", F.col("home").alias("block")).agg(F.collect_set("node").alias("ports"))
+        inlets = self.ports.groupBy(*BLOCK).agg(F.collect_list("node").alias("inlets"))
+        return self.blocks.join(ports, BLOCK).join(inlets, BLOCK, "left")
+
+    def with_inbound_paths(self, ports: DataFrame) -> DataFrame:
+        """The blocks, each with the ``path`` of the ports that it depends on."""
+        inbound = ports.groupBy(*BLOCK).agg(F.collect_list(F.struct("node", "path")).alias("inbound"))
+        return self.blocks.join(inbound, BLOCK, "left")
+
+    def paths(self) -> DataFrame:
         """Sweep until the path of every port is known, then once more for all nodes."""
         inbound = self.ports.withColumn("path", F.lit(None).cast("bigint"))
         while not (unsettled := inbound.where(F.col("path").isNull())).isEmpty():
-            waiting = self.blocks.join(unsettled.select("graph", F.col("home").alias("block")), BLOCK, "left_semi")
-            found = _longest_paths(_with_inbound_paths(waiting, inbound)).select(*NODE, F.col("path").alias("found"))
-            settled = inbound.join(found, NODE, "left").withColumn("path", F.coalesce("path", "found"))
-            inbound = stage(settled.drop("found"), "ports")
-        informed = _with_inbound_paths(self.blocks, inbound)
-        tips = self._critical_tips(stage(_longest_paths(informed), "paths"))
-        return _longest_paths(informed.join(tips, BLOCK, "left")).drop("block", "entry")
-
-    def _totals_across_cuts(self, width: int) -> DataFrame:
-        """The ancestors that lie in one ``origin`` block are a bit mask, and each origin is followed on its own."""
-        own = _as_origins(self.blocks)
-        port_ids = self.ports.groupBy("graph", F.col("home").alias("block")).agg(F.collect_set("node").alias("ports"))
-        received, senders = [], own
-        while True:
-            sent = _ancestor_masks(senders.join(port_ids, BLOCK)).drop("block")
-            masks = stage(sent.join(self.ports.drop("home"), NODE), "masks")
-            received.append(masks)
-            if masks.isEmpty():
-                break
-            senders = self._receivers(masks)
-        origins = self.blocks.select(*BLOCK, "nodes.weights").toDF("graph", "origin", "origin_weights")
-        reached = self._receivers(union_all(received)).join(origins, ["graph", "origin"])
-        parts = union_all([_ancestor_totals(own), _ancestor_totals(reached)])
-        sums = [F.sum(F.col("totals")[index]) for index in range(width)]
-        return parts.groupBy(*NODE).agg(F.array(*sums).alias("totals"))
-
-    def _receivers(self, masks: DataFrame) -> DataFrame:
+            homes = unsettled.select("graph", F.col("home").alias("block"))
+            found = _longest_paths(self.with_inbound_paths(inbound).join(homes, BLOCK, "left_semi"))
+            settled = inbound.join(found.select(*NODE, F.col("path").alias("found")), NODE, "left")
+            inbound = stage(settled.withColumn("path", F.coalesce("path", "found")).drop("found"), "ports")
+        return _longest_paths(self.with_inbound_paths(inbound)).select(*NODE, "path")
+
+    def spread(self, masks: DataFrame) -> DataFrame:
+        """Given masks of some nodes, those of all nodes that they reach. A node's mask may come in several parts."""
+        found, inbound = [], masks.join(self.homes, NODE)
+        while not found or not inbound.isEmpty():
+            found.append(stage(_ancestor_masks(self.receivers(inbound)).drop("block"), "masks"))
+            inbound = self.handed_on(found[-1])
+        return union_all(found)
+
+    def handed_on(self, masks: DataFrame) -> DataFrame:
+        """The masks of ports, once for each ``block`` that depends on them."""
+        return masks.join(self.ports.drop("home"), NODE)
+
+    def receivers(self, masks: DataFrame) -> DataFrame:
+        """Each block that is given masks, once per origin, with those masks as ``inbound``."""
         inbound = masks.groupBy(*BLOCK, "origin").agg(F.collect_set(F.struct("node", "mask")).alias("inbound"))
         return inbound.join(self.blocks, BLOCK)
 
-    @staticmethod
-    def _critical_tips(paths: DataFrame) -> DataFrame:
-        """The last node of each graph's heaviest path within every block that the path visits."""
-        heaviest = F.min(F.struct(-F.col("path"), "node"))["node"].alias("node")
-        tips, frontier = [], paths.groupBy("graph").agg(heaviest)
-        while not tips or not frontier.isEmpty():
-            tips.append(stage(paths.join(frontier, NODE, "left_semi"), "tips"))
-            frontier = require_not_null(tips[-1], "entry").select("graph", F.col("entry").alias("node"))
-        return union_all(tips).select(*BLOCK, F.col("node").alias("tip"))
+
+def _critical_tips(paths: DataFrame) -> DataFrame:
+    """The last node of each graph's heaviest path within every block that the path visits."""
+    heaviest = F.min(F.struct(-F.col("path"), "node"))["node"].alias("node")
+    tips, frontier = [], paths.groupBy("graph").agg(heaviest)
+    while not tips or not frontier.isEmpty():
+        tips.append(stage(paths.join(frontier, NODE, "left_semi"), "tips"))
+        frontier = require_not_null(tips[-1], "entry").select("graph", F.col("entry").alias("node"))
+    return union_all(tips).select(*BLOCK, F.col("node").alias("tip"))
 
 
 def _pack(nodes: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("node", "parents", "weights")))
+    in_order = F.sort_array(F.collect_list(F.struct("node", *nodes.drop(*BLOCK, "node").columns)))
     return nodes.groupBy(*BLOCK).agg(in_order.alias("nodes"))
 
 
-def _as_origins(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn("origin", F.col("block"))
-
-
-def _with_inbound_paths(blocks: DataFrame, ports: DataFrame) -> DataFrame:
-    inbound = ports.groupBy(*BLOCK).agg(F.collect_list(F.struct("node", "path")).alias("inbound"))
-    return blocks.join(inbound, BLOCK, "left")
-
-
 def _sweep(blocks: DataFrame, solve: Callable[[dict], Iterable[tuple]], columns: str) -> DataFrame:
     """Run ``solve`` on every block row. It yields rows of ``columns``, which get the block's key in front.
 
@@ -147,6 +175,28 @@ def _sweep(blocks: DataFrame, solve: Callable[[dict], Iterable[tuple]], columns:
     return blocks.mapInArrow(run, schema)
 
 
+def _skeleton(blocks: DataFrame) -> DataFrame:
+    """The ports of each block as a graph of their own, whose ``parents`` are the nearest kept ancestors.
+
+    ``ways`` has the heaviest way from each of those to the node. A null parent stands for a way that begins
+    inside the block.
+    """
+
+    def solve(block: dict) -> Iterator[tuple]:
+        ports, onward = set(block["ports"]), {inlet: {inlet: 0} for inlet in block["inlets"] or ()}
+        for row in block["nodes"]:
+            node, ways = row["node"], {}
+            for earlier in [onward[parent] for parent in row["parents"] or () if parent in onward] or [{None: 0}]:
+                ways |= {start: max(way, ways.get(start, way)) for start, way in earlier.items()}
+            if node in ports or len(ways) > MAX_WAYS:
+                yield node, list(ways), row["weights"][:1], list(ways.values())
+                onward[node] = {node: 0}
+            else:
+                onward[node] = {start: way + row["weights"][0] for start, way in ways.items()}
+
+    return _sweep(blocks, solve, "node bigint, parents array<bigint>, weights array<bigint>, ways array<bigint>")
+
+
 def _longest_paths(blocks: DataFrame) -> DataFrame:
     """The nodes whose parents' paths are all known. ``entry`` is the last node of the path before the block.
 
@@ -154,15 +204,16 @@ def _longest_paths(blocks: DataFrame) -> DataFrame:
     """
 
     def solve(block: dict) -> Iterator[tuple]:
-        path = {port["node"]: port["path"] for port in block.get("inbound") or ()}
+        path = {None: 0} | {port["node"]: port["path"] for port in block.get("inbound") or ()}
         previous, entry = {}, {}
         for row in block["nodes"]:
-            node, parents = row["node"], [parent for parent in row["parents"] or () if parent in path]
+            node, ways = row["node"], dict(zip(row["parents"] or (), row.get("ways", repeat(0))))
+            parents = [parent for parent in ways if parent in path]
             if any(path[parent] is None for parent in parents):
                 path[node] = None
                 continue
-            best = min(parents, key=lambda parent: (-path[parent], parent), default=None)
-            path[node] = path.get(best, 0) + row["weights"][0]
+            best = min(parents, key=lambda parent: (-path[parent] - ways[parent], parent or 0), default=None)
+            path[node] = path[best] + ways.get(best, 0) + row["weights"][0]
             previous[node], entry[node] = best, entry.get(best, best)
         critical = set()
         tip = block["tip"] if "tip" in block else min(previous, key=lambda node: (-path[node], node), default=None)
@@ -175,7 +226,10 @@ def _longest_paths(blocks: DataFrame) -> DataFrame:
 
 
 def _mask_walk() -> Callable[[dict], Iterator[tuple[int, int, int]]]:
-    """A function that gives each node of a block the mask of its ancestors in the origin, without and with itself."""
+    """A function that gives each node of a block the mask of its ancestors in the origin, without and with itself.
+
+    A block that is given no ``origin`` is its own.
+    """
 
     def walk(block: dict) -> Iterator[tuple[int, int, int]]:
         handed_on: dict[int, int] = {}
@@ -185,7 +239,7 @@ def _mask_walk() -> Callable[[dict], Iterator[tuple[int, int, int]]]:
             ancestors = 0
             for parent in row["parents"] or ():
                 ancestors |= handed_on.get(parent, 0)
-            itself = 1 << position if block["origin"] == block["block"] else 0
+            itself = handed_on.get(row["node"], 0) if "origin" in block else 1 << position
             handed_on[row["node"]] = ancestors | itself
             yield row["node"], ancestors, ancestors | itself
 
@@ -196,10 +250,10 @@ def _ancestor_masks(blocks: DataFrame) -> DataFrame:
     walk = _mask_walk()
 
     def solve(block: dict) -> Iterator[tuple]:
-        ports = set(block["ports"])
+        wanted = set(block.get("ports") or [row["node"] for row in block["nodes"]])
         for node, _, mask in walk(block):
-            if mask and node in ports:
-                yield node, block["origin"], mask.to_bytes((mask.bit_length() + 7) // 8, "little")
+            if mask and node in wanted:
+                yield node, block.get("origin", block["block"]), mask.to_bytes((mask.bit_length() + 7) // 8, "little")
 
     return _sweep(blocks, solve, "node bigint, origin bigint, mask binary")
 

@@ -1,50 +1,56 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.functions.columns import column, unused_name
+from tripflow.functions.hashing import fingerprint
 
 MAX_GROUP_ROWS = "spark.tripflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
-# No list of hot keys is longer than this, which is what makes it safe to broadcast.
-MAX_HOT_KEYS = 10_000
+SLOT_BITS = 18
+# Up to this many slots are written into the plan as a literal, and more are joined by a broadcast.
+LITERAL_SLOTS = 64
+MIN_SHARE = 2**-SLOT_BITS
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest groups of a frame, counted once and then fixed.
+    """The large groups of a frame, counted once and then fixed.
 
-    ``sizes`` has one row per key, with the columns ``key_0``, ``key_1``, ... and ``rows``.
-    ``complete`` is false if more keys qualified than a list may hold.
+    A key is known by its slot, the first ``bits`` of its fingerprint, and ``sizes`` has the rows of the largest
+    hot key in each slot. That covers any number of hot keys in a bounded space. A small key that shares a slot
+    with one of them is split as well, which costs a little work and changes no result.
     """
 
-    keys: tuple[str, ...]
-    sizes: DataFrame | None
-    rows: int
-    complete: bool
+    keys: StructType
+    bits: int
+    sizes: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return self.sizes is not None
+        return bool(self.sizes)
 
     def with_size(self, frame: DataFrame, name: str) -> DataFrame:
-        """Add a column with the size of each row's key if that key is hot, and null otherwise."""
+        """Add a column that is at least the size of each hot key, and null only for keys that are not hot."""
         if not self:
             return frame.withColumn(name, F.lit(None).cast("bigint"))
-        aliases = [unused_name(f"hot_key_{index}", frame) for index in range(len(self.keys))]
-        same_key = [column(key).eqNullSafe(F.col(alias)) for key, alias in zip(self.keys, aliases)]
-        return frame.join(F.broadcast(self.sizes.toDF(*aliases, name)), same_key, "left").drop(*aliases)
+        slot = _slot([column(key.name).try_cast(key.dataType) for key in self.keys], self.bits)
+        if len(self.sizes) <= LITERAL_SLOTS:
+            entries = [F.lit(number).cast("bigint") for number in chain(*self.sizes.items())]
+            return frame.withColumn(name, F.try_element_at(F.create_map(*entries), slot))
+        listed = unused_name("slot", frame)
+        sizes = frame.sparkSession.createDataFrame(pa.table({listed: [*self.sizes], name: [*self.sizes.values()]}))
+        return frame.join(F.broadcast(sizes), slot == F.col(listed), "left").drop(listed)
 
-    def is_cold(self, size: str) -> Column:
-        """Given the column from :meth:`with_size`: whether a row's key is certain not to be hot."""
-        return F.col(size).isNull() if self.complete else F.lit(False)
 
-
-NO_HOT_KEYS = HotKeys(keys=(), sizes=None, rows=0, complete=True)
+NO_HOT_KEYS = HotKeys(StructType(), SLOT_BITS, {})
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -60,20 +66,23 @@ def has_oversized_group(frame: DataFrame, keys: Sequence[str]) -> bool:
 def oversized_keys(
     frame: DataFrame, keys: Sequence[str], limit: int | None = None, weight: str | None = None
 ) -> HotKeys:
-    """The keys with more than ``limit`` rows, by default :func:`max_group_rows`.
+    """All keys with more than ``limit`` rows, by default :func:`max_group_rows`.
 
     If the frame's rows are counts already, ``weight`` names that column.
     """
     limit = limit or max_group_rows(frame.sparkSession)
-    return _largest(_group_sizes(frame, keys, weight), keys, F.col("rows") > limit)
+    return _by_slot(frame, keys, _group_sizes(frame, keys, weight).where(F.col("rows") > limit), SLOT_BITS)
 
 
 def dominant_keys(frame: DataFrame, keys: Sequence[str], min_share: float) -> HotKeys:
-    """The keys that hold at least ``min_share`` of all rows. Null is a key like any other."""
-    if not 1 / MAX_HOT_KEYS <= min_share <= 1:
-        raise ValueError(f"min_share must lie between {1 / MAX_HOT_KEYS} and 1")
+    """The keys that hold at least ``min_share`` of all rows. Null is a key like any other.
+
+    The share bounds their number, so they keep their whole fingerprints and no other key passes for one of them.
+    """
+    if not MIN_SHARE <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {MIN_SHARE} and 1")
     sizes = _group_sizes(frame, keys)
-    return _largest(sizes, keys, F.col("rows") / sizes.agg(F.sum("rows")).scalar() >= min_share)
+    return _by_slot(frame, keys, sizes.where(F.col("rows") / sizes.agg(F.sum("rows")).scalar() >= min_share), 64)
 
 
 def _group_sizes(frame: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -81,12 +90,10 @@ def _group_sizes(frame: DataFrame, keys: Sequence[str], weight: str | None = Non
     return frame.groupBy(*numbered).agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
 
 
-def _largest(sizes: DataFrame, keys: Sequence[str], is_hot: Column) -> HotKeys:
-    found = sizes.where(is_hot).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS + 1).toArrow()
-    listed = found.slice(0, MAX_HOT_KEYS)
-    return HotKeys(
-        keys=tuple(keys),
-        sizes=sizes.sparkSession.createDataFrame(listed, sizes.schema) if len(listed) else None,
-        rows=sum(listed["rows"].to_pylist()),
-        complete=len(found) == len(listed),
-    )
+def _slot(keys: Sequence[Column | str], bits: int) -> Column:
+    return F.shiftright(fingerprint(*keys), 64 - bits)
+
+
+def _by_slot(frame: DataFrame, keys: Sequence[str], hot: DataFrame, bits: int) -> HotKeys:
+    slots = hot.groupBy(_slot(hot.drop("rows").columns, bits)).agg(F.max("rows"))
+    return HotKeys(frame.select(*map(column, keys)).schema.toNullable(), bits, dict(slots.collect()))

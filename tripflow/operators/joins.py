@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tripflow.functions.columns import column, unused_name
 from tripflow.functions.hashing import fingerprint, row_salt
 from tripflow.functions.numbers import total
-from tripflow.operators.hot_keys import MAX_HOT_KEYS, HotKeys, dominant_keys
+from tripflow.operators.hot_keys import MIN_SHARE, HotKeys, dominant_keys, max_group_rows
 from tripflow.operators.layout import shuffle_width
 
 Strategy = Literal["broadcast", "merge", "salted"]
@@ -62,18 +62,20 @@ def salted_join(
     """A left or inner join that splits the hot keys of ``facts``, for a lookup of any size.
 
     Unless they are given, the hot keys are those that would fill a quarter of a partition alone. They
-    share ``buckets`` salts in proportion to their sizes, and only their lookup rows are repeated, once per
-    salt. The rows and columns are those of the plain join. Spark picks the algorithm unless a ``hint`` does.
+    share ``buckets`` salts in proportion to their sizes, but however many they are, each gets enough of
+    those salts to come down to :func:`max_group_rows`. Only their lookup rows are repeated, once per salt.
+    The rows and columns are those of the plain join. Spark picks the algorithm unless a ``hint`` does.
     See :func:`row_salt` for ``salt_by``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is left or inner; a {how} join would repeat unmatched lookup rows")
     if hot is None:
-        hot = dominant_keys(facts, on, min_share=max(0.25 / shuffle_width(facts.sparkSession), 1 / MAX_HOT_KEYS))
+        hot = dominant_keys(facts, on, min_share=max(0.25 / shuffle_width(facts.sparkSession), MIN_SHARE))
     if not hot:
         return facts.join(lookup.hint(hint) if hint else lookup, list(on), how)
     size, salt = (unused_name(name, facts, lookup) for name in ("key_rows", "salt"))
-    salts = F.coalesce(F.ceil(F.col(size) / hot.rows * buckets), F.lit(1))
+    rows_per_salt = min(sum(hot.sizes.values()) / buckets, max_group_rows(facts.sparkSession))
+    salts = F.least(F.coalesce(F.ceil(F.col(size) / rows_per_salt), F.lit(1)), F.lit(buckets))
     spread = hot.with_size(facts, size).withColumn(salt, row_salt(facts, salts, salt_by)).drop(size)
     repeated = replicate(hot.with_size(lookup, size), salts, salt).drop(size)
     return spread.join(repeated.hint(hint) if hint else repeated, [*on, salt], how).drop(salt)

@@ -75,11 +75,13 @@ def spread_hot_keys(
 ) -> DataFrame:
     """Give each hot key up to ``buckets`` partitions and every other key exactly one.
 
-    A hot key takes consecutive partitions, so that two of its shares never land in the same task.
-    See :func:`row_salt` for ``salt_by``.
+    A hot key takes consecutive ones of the ``partitions``, so that two of its shares never land in the same
+    task. The other keys get as many partitions again, and never wait behind a hot one. See :func:`row_salt`
+    for ``salt_by``.
     """
-    partitions = partitions or shuffle_width(frame.sparkSession, floor=buckets, per_core=2)
-    offset = F.when(is_hot, row_salt(frame, buckets, salt_by)).otherwise(0)
+    partitions = partitions or width_for(frame, floor=buckets, per_core=2)
+    home = shuffle_partition(partitions, *map(column, keys))
+    share = (home + row_salt(frame, buckets, salt_by)) % partitions
     target = unused_name("partition", frame)
-    placed = frame.withColumn(target, (shuffle_partition(partitions, *map(column, keys)) + offset).cast("int"))
-    return placed.repartitionById(partitions, target).drop(target)
+    placed = frame.withColumn(target, F.when(is_hot, share).otherwise(partitions + home).cast("int"))
+    return placed.repartitionById(2 * partitions, target).drop(target)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import named, unused_name
 from tripflow.functions.numbers import total
 from tripflow.operators.hot_keys import has_oversized_group
-from tripflow.operators.layout import shuffle_width
+from tripflow.operators.layout import width_for
 from tripflow.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -81,7 +81,7 @@ class _Ranges:
         self.piece = unused_name("piece", frame)
         self.carried = unused_name("carried", frame)
         group = [F.col(key).alias(f"key_{index}") for index, key in enumerate(keys)]
-        cut = frame.repartitionByRange(shuffle_width(frame.sparkSession), *keys, *order_by)
+        cut = frame.repartitionByRange(width_for(frame), *keys, *order_by)
         # Range bounds come from a sample, so the cut is stored: both passes must see the same one.
         self.rows = materialize(cut.withColumn(self.piece, F.struct(F.spark_partition_id().alias("range"), *group)))
         piece = F.col(self.piece)

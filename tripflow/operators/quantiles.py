@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import named, unused_name
 from tripflow.operators.hot_keys import HotKeys, oversized_keys
+from tripflow.operators.joins import broadcast_if_small
 from tripflow.operators.ordered import with_running_sums
 
 # For each input column, the names of its quantiles and their fractions.
@@ -32,10 +33,10 @@ def aggregate_with_quantiles(
 
     size, group, ranked = (unused_name(name, frame) for name in ("group_rows", "group", "ranked"))
     sized = hot.with_size(frame, size)
-    is_small = hot.is_cold(size)
+    is_small = F.col(size).isNull()
     summary = _in_memory(sized, keys, quantiles, aggregates or {}, is_small)
-    large = _by_rank(sized.where(~is_small), keys, quantiles, few_groups=hot.complete).toDF(group, ranked)
-    both = summary.join(F.broadcast(large) if hot.complete else large, F.struct(*keys) == F.col(group), "left")
+    large = _by_rank(sized.where(~is_small), keys, quantiles).toDF(group, ranked)
+    both = summary.join(large, F.struct(*keys) == F.col(group), "left")
     either = {name: F.coalesce(name, F.col(ranked)[name]) for names in quantiles.values() for name in names}
     return both.withColumns(either).drop(group, ranked)
 
@@ -64,7 +65,7 @@ def _in_memory(
     return frame.groupBy(*keys).agg(*named(aggregates), *named(lists)).select(*keys, *aggregates, *picked)
 
 
-def _by_rank(frame: DataFrame, keys: Sequence[str], quantiles: Quantiles, few_groups: bool) -> DataFrame:
+def _by_rank(frame: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
     """Count each distinct value, accumulate the counts in order, and pick the values at the wanted ranks."""
     series = ["group", "measure"]
     measures = F.array(*[F.col(source).cast("double") for source in quantiles])
@@ -84,5 +85,5 @@ def _by_rank(frame: DataFrame, keys: Sequence[str], quantiles: Quantiles, few_gr
         for measure, fractions in enumerate(quantiles.values())
         for name, fraction in fractions.items()
     ]
-    with_totals = running.join(F.broadcast(totals) if few_groups else totals, series)
+    with_totals = running.join(broadcast_if_small(totals), series)
     return with_totals.groupBy("group").agg(F.struct(*picked))

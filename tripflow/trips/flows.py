@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import money_sum
-from tripflow.operators.checks import DataCheckError
-from tripflow.operators.joins import enrich, fits_broadcast, salted_join
+from tripflow.operators.joins import broadcast_if_small, enrich, fits_broadcast, salted_join
+from tripflow.operators.layout import set_parts, shuffle_width
 from tripflow.trips.model import HISTORY_YEARS, ROUTE, filter_period
 
 BOROUGHS = ("pickup_borough", "dropoff_borough")
@@ -16,21 +16,15 @@ BOROUGHS = ("pickup_borough", "dropoff_borough")
 # Each money total of the report and the trip column that it sums.
 MONEY_TOTALS = {"fares": "fare_amount", "tips": "tip_amount", "tolls": "tolls_amount", "revenue": "total_amount"}
 
-MAX_PAIRED_ZONES = 2000
 
-
-def route_dimension(zones: DataFrame, max_zones: int = MAX_PAIRED_ZONES) -> DataFrame:
+def route_dimension(zones: DataFrame) -> DataFrame:
     """Every possible route with its two boroughs: each zone as pickup, with each zone as drop-off.
 
-    The result has the square of the lookup's size by definition, so a lookup beyond ``max_zones`` is
-    refused. Reports do not need this table; they look up each end of a trip on its own.
+    This is a cross join by definition, with the pickups dealt over the cluster. Reports do not need the
+    table; they look up each end of a trip on its own.
     """
-    found = zones.count()
-    if found > max_zones:
-        raise DataCheckError(f"{found} zones would give {found * found} routes; join each end to the zones instead")
     pickups, dropoffs = _zone_roles(zones)
-    every_dropoff = dropoffs.agg(F.collect_list(F.struct("*"))).scalar()
-    return pickups.withColumn("dropoffs", every_dropoff).select(*pickups.columns, F.inline("dropoffs"))
+    return set_parts(pickups, shuffle_width(zones.sparkSession)).crossJoin(broadcast_if_small(dropoffs))
 
 
 def with_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
