@@ -47,7 +47,7 @@ def test_signed_changes_add_up_to_the_survivors(spark, tmp_path):
         [(1, 5, 0), (2, 9, 1), (3, 1, 1), (3, 1, 1)],
         [(1, 2, 2), (None, 3, 2), (2, 8, 2)],
     ]
-    log = SurvivorLog(spark, str(tmp_path), ["k"], ["rank"], F.zeroifnull("k"))
+    log = SurvivorLog(spark, str(tmp_path), ["k"], ["rank"], F.zeroifnull("k"), merge_every=2)
     standing, seen = Counter(), []
     for version, rows in enumerate(batches):
         seen += rows
@@ -57,3 +57,14 @@ def test_signed_changes_add_up_to_the_survivors(spark, tmp_path):
         assert_rows(standing.elements(), first_per_key(seen))
     assert_rows(log.record(2, frame(spark, SCHEMA, batches[2])), changes)
     assert_rows(log.survivors(frame(spark, "k int", [(2,)]), through=1), [(2, 9, 1)])
+
+
+def test_what_a_batch_reads_stays_level_as_batches_add_up(spark, tmp_path):
+    log = SurvivorLog(spark, str(tmp_path), ["id"], [], F.col("id"), merge_every=2)
+    batches = [spark.range(3000 * version, 3000 * (version + 1), numPartitions=1) for version in range(4)]
+    for version, batch in enumerate(batches):
+        log.record(version, batch)
+    for so_far in (1, 2, 4):
+        read = log.nearby(range(so_far), batches[0])
+        assert len({path.rpartition("/")[0] for path in read.inputFiles()}) == 1
+        assert read.count() == 3000 and "PushedFilters: [Or(" in physical_plan(read)

@@ -8,29 +8,39 @@ from pyspark.sql import functions as F
 from tripflow.operators.dedup import deduplicate, ranked_row
 from tripflow.operators.filters import union_all
 from tripflow.operators.joins import prefilter
-from tripflow.sources.tables import publish
+from tripflow.operators.layout import width_for
+from tripflow.operators.pruning import near_values
+from tripflow.sources.tables import restage
 from tripflow.sources.versioned import VERSION, Versions
 
 SIGN = "sign"
 LOCALITY = "locality"
-MAX_PUSHED_VALUES = 2000
+MERGE_EVERY = 8
 
 
 class SurvivorLog:
     """Remembers which row stands for each key, and tells how every batch changes that.
 
     The memory is a table rather than executor state, so it may grow as large as the data. ``locality``
-    is derived from the key, is never null, and takes few values in one batch, such as a day. Entries are
-    sorted by it, and a batch reads only the Parquet pages that hold its own values.
+    is derived from the key and never null, such as a day. Entries are sorted by it, and a batch reads only
+    the Parquet pages near its own values. Every ``merge_every`` folders are merged into one, and so are the
+    merged ones in turn, so that a batch opens a few dozen folders even after a million others.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order_by: Sequence[str], locality: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+        locality: Column,
+        merge_every: int = MERGE_EVERY,
     ):
         self.versions = Versions(spark, path)
         self.keys = list(keys)
         self.order_by = list(order_by)
         self.locality = locality
+        self.merge_every = merge_every
 
     def record(self, version: int, rows: DataFrame) -> DataFrame:
         """Take in a batch and return its effect; recording the same version again gives the same.
@@ -41,7 +51,7 @@ class SurvivorLog:
         arrivals = deduplicate(rows, self.keys, self.order_by)
         earlier = self.versions.committed(before=version)
         if earlier:
-            arrivals = publish(arrivals, f"{self.versions.path}/arrivals")
+            arrivals = restage(arrivals, f"{self.versions.path}/arrivals")
             known = self._entries(earlier, arrivals, self.keys).where(F.col(SIGN) == 1)
             changes = self._displace(known.select(*rows.columns), arrivals)
         else:
@@ -56,12 +66,31 @@ class SurvivorLog:
         columns = [name for name in entries.columns if name != SIGN]
         return entries.groupBy(*columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) > 0).drop(SIGN)
 
+    def nearby(self, versions: Sequence[int], wanted: DataFrame) -> DataFrame:
+        """The stored entries that have to be read for the localities of some rows, given all versions so far."""
+        folders = []
+        while versions:
+            span = 1
+            while len(versions) % (span * self.merge_every) == 0:
+                span *= self.merge_every
+            folders.append(self._merged(versions[-span:]))
+            versions = versions[:-span]
+        return union_all(folders).where(near_values(F.col(LOCALITY), wanted.select(self.locality)))
+
+    def _merged(self, versions: Sequence[int]) -> DataFrame:
+        """The entries of consecutive versions from one folder, which is written when it is first needed."""
+        if len(versions) == 1:
+            return self.versions.read(versions).drop(VERSION)
+        level = Versions(self.versions.spark, f"{self.versions.path}/merged-{len(versions)}")
+        if versions[-1] not in level.committed():
+            step = len(versions) // self.merge_every
+            parts = union_all(self._merged(versions[first : first + step]) for first in range(0, len(versions), step))
+            in_order = parts.repartitionByRange(width_for(parts), LOCALITY, *self.keys).sortWithinPartitions(LOCALITY)
+            level.write(versions[-1], in_order)
+        return level.read(versions[-1:]).drop(VERSION)
+
     def _entries(self, versions: Sequence[int], wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        entries = self.versions.read(versions)
-        nearby = wanted.select(self.locality).distinct().take(MAX_PUSHED_VALUES + 1)
-        if len(nearby) <= MAX_PUSHED_VALUES:
-            entries = entries.where(F.col(LOCALITY).isin([row[0] for row in nearby]))
-        return prefilter(entries.drop(LOCALITY, VERSION), wanted, on)
+        return prefilter(self.nearby(versions, wanted).drop(LOCALITY), wanted, on)
 
     def _displace(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
         row = ranked_row(arrivals, self.keys, self.order_by)

@@ -15,8 +15,9 @@ from tripflow.functions.times import floor_ms
 from tripflow.operators.dedup import thin_copies
 from tripflow.operators.filters import require_not_null, union_all
 from tripflow.operators.joins import prefilter
+from tripflow.operators.pruning import near_values
 from tripflow.operators.survivors import SIGN, SurvivorLog
-from tripflow.sources.tables import publish
+from tripflow.sources.tables import restage
 from tripflow.streaming.live_table import LiveTable
 
 TASK_PLACE = {"task_stage_id": "stage_id", "task_stage_attempt": "stage_attempt"}
@@ -135,14 +136,15 @@ class LiveStageProgress(LiveTable):
         return read_events(stream, ["TaskEnd", "StageSubmitted", "StageCompleted"], (*of_stages, *of_tasks))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        events = publish(batch, f"{self.root}/batch")
+        events = restage(batch, f"{self.root}/batch")
         phase = F.when(is_kind("StageSubmitted"), 0).when(F.col("failure_reason").isNull(), 1).otherwise(2)
         planned = F.col("num_tasks").alias("planned_tasks")
         notices = events.where(~is_kind("TaskEnd")).select(*self.keys, planned, phase.alias("phase"))
         changes = self.ends.record(number, self._task_ends(events))
         parts = [union_all([notices, self._as_counts(changes)]).withColumn("touched", F.lit(True))]
         if number > 0:
-            earlier = prefilter(self.table.read(before=number), parts[0], self.keys)
+            nearby = self.table.read(before=number).where(near_values(F.col("app_id"), events.select("app_id")))
+            earlier = prefilter(nearby, parts[0], self.keys)
             parts += self._without_displaced_maxima(earlier, changes, number)
         progress = require_not_null(union_all(parts), *self.keys).groupBy(*self.keys).agg(
             *totals("ended_tasks", "succeeded_tasks", "failed_tasks"),
