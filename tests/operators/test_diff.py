@@ -1,3 +1,6 @@
+import math
+import random
+
 import pytest
 
 from tests.support import assert_rows, frame
@@ -30,8 +33,30 @@ def test_other_columns_are_refused(spark, other):
         ([(1, 1.0, 1.0), (1, 2.0, 1.0), (1, 2.0, 1.0)], [(1, 2 + 1e-12, 1.0)], 2),
         ([(1, 0.0, 1.0), (1, 1e300, 1.0)], [(1, None, 1.0), (1, INFINITY, 1.0)], 4),
         ([(1, 1.0, 1.0)], [(2, 1.0, 1.0)], 2),
+        ([(1, 1.0, NAN), (1, 1.0000000009, NAN)], [(1, 1.0000000018, NAN), (1, 1.0000000027, NAN)], 2),
     ],
 )
 def test_rows_pair_off_within_the_tolerance(spark, before, after, differing):
     sides = [frame(spark, "k int, x double, y double", rows) for rows in (before, after)]
     assert_rows(compare_results(*sides), [(len(before), len(after), True, differing)])
+
+
+def most_pairs(before, after):
+    """The largest matching, by trying every partner for the first row."""
+    if not before:
+        return 0
+    near = [at for at, row in enumerate(after) if all(map(math.isclose, before[0], row))]
+    paired = [1 + most_pairs(before[1:], after[:at] + after[at + 1 :]) for at in near]
+    return max([most_pairs(before[1:], after), *paired])
+
+
+def test_chains_of_near_values_pair_off_as_by_brute_force(spark):
+    draw = random.Random(0)
+
+    def some_rows(key):
+        return [(key, 1 + draw.randrange(5) * 7e-10, -5 - draw.randrange(3) * 4e-9) for _ in range(draw.randrange(7))]
+
+    cases = [(some_rows(key), some_rows(key)) for key in range(400)]
+    expected = sum(len(before) + len(after) - 2 * most_pairs(before, after) for before, after in cases)
+    sides = [frame(spark, "k int, x double, y double", sum(side, [])) for side in zip(*cases)]
+    assert compare_results(*sides).first().differing_rows == expected

@@ -1,10 +1,16 @@
 """Comparing two results as bags of rows."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import total
 from tripflow.operators.hot_keys import has_oversized_group
+from tripflow.operators.joins import prefilter
 from tripflow.operators.ordered import with_previous, with_running_sums
 from tripflow.runtime import materialize
 
@@ -57,24 +63,77 @@ def _tally(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _unpaired_rows(left: DataFrame, right: DataFrame, tolerance: float) -> DataFrame:
-    """Cancel exactly equal rows, then cancel what is left within bands of nearly equal values.
+    """Count the rows that are left when as many as possible have a partner.
 
     Among rows that agree so far, each floating-point column is sorted and cut into bands wherever two
-    neighbours lie further apart than the tolerance. No pairs of rows are formed.
+    neighbours lie further apart than the tolerance, so partners always share a band. If a band is no wider
+    than the tolerance, its sides simply cancel. Only in a wider one are partners searched for.
     """
-    tally = _tally(left, right).withColumn("surplus", F.col("left") - F.col("right"))
-    rest = materialize(tally.where(F.col("surplus") != 0).drop("left", "right"))
-    floating = [name for name, kind in rest.dtypes if kind in ("double", "float")]
-    group = [name for name in rest.columns if name not in (*floating, "surplus")]
-    if floating and not rest.isEmpty():
-        split = has_oversized_group(rest, group)
-        for name in floating:
-            order = [name, *[other for other in floating if other != name]]
-            value, neighbour = F.col(name), F.col("neighbour")
-            gap = F.try_divide(value - neighbour, F.greatest(F.abs(value), F.abs(neighbour)))
-            opens_band = F.when(value.eqNullSafe(neighbour) | (gap <= tolerance), 0).otherwise(1)
-            rest = with_previous(rest, group, order, "neighbour", value, split)
-            rest = with_running_sums(rest, group, order, {f"{name}_band": opens_band}, split).drop("neighbour")
-            group.append(f"{name}_band")
-        rest = rest.groupBy(*group).agg(F.sum("surplus").alias("surplus"))
-    return rest.agg(total(F.abs("surplus")))
+    tally = _tally(left, right)
+    floating = [name for name, kind in tally.dtypes if kind in ("double", "float")]
+    group = [name for name in tally.columns if name not in (*floating, "left", "right")]
+    surplus = F.abs(F.col("left") - F.col("right"))
+    if not floating:
+        return tally.agg(total(surplus))
+    unequal = materialize(tally.where(surplus > 0))
+    if unequal.isEmpty():
+        return unequal.agg(total(surplus))
+
+    # A row with an exact copy on the other side stays in, since taking a near one instead may free a partner.
+    rows = materialize(prefilter(tally, unequal, group) if group else tally)
+    split = has_oversized_group(rows, group)
+    for name in floating:
+        order = [name, *[other for other in floating if other != name]]
+        opens_band = F.when(_is_near(F.col("neighbour"), F.col(name), tolerance), 0).otherwise(1)
+        rows = with_previous(rows, group, order, "neighbour", F.col(name), split)
+        rows = with_running_sums(rows, group, order, {f"{name}_band": opens_band}, split).drop("neighbour")
+        group.append(f"{name}_band")
+    rows = materialize(rows.select(F.struct(*group).alias("band"), *floating, "left", "right"))
+    is_narrow = F.least(F.lit(True), *[_is_near(F.min(name), F.max(name), tolerance) for name in floating])
+    bands = rows.groupBy("band").agg(
+        (is_narrow | (F.max(surplus) == 0)).alias("cancels"), F.abs(F.sum("left") - F.sum("right")).alias("unpaired")
+    )
+    wide = rows.join(bands.where(~F.col("cancels")), "band", "left_semi")
+    searched = wide.groupBy("band").applyInArrow(_pairing(floating, tolerance), "unpaired bigint")
+    return bands.where("cancels").select("unpaired").union(searched).agg(total("unpaired"))
+
+
+def _is_near(low: Column, high: Column, tolerance: float) -> Column:
+    gap = F.try_divide(high - low, F.greatest(F.abs(low), F.abs(high)))
+    return low.eqNullSafe(high) | F.coalesce(gap <= tolerance, F.lit(False))
+
+
+def _pairing(floating: Sequence[str], tolerance: float) -> Callable[[pa.Table], pa.Table]:
+    """A function that counts what a largest matching leaves over in one band, by augmenting paths."""
+
+    def unpaired(band: pa.Table) -> pa.Table:
+        # A null or non-finite value has a band to itself, where it may as well be any number.
+        values = np.nan_to_num(np.column_stack([band[name].fill_null(0).to_numpy() for name in floating]))
+        lefts, rights = band["left"].to_pylist(), band["right"].to_pylist()
+        partners = [defaultdict(int) for _ in rights]
+
+        def path_from(start: int) -> list[tuple[int, int]]:
+            """New pairs, each of which frees the left row of the next, up to a right row that has room."""
+            paths, seen = [(start, [])], {start}
+            for row, path in paths:
+                reach = tolerance * np.maximum(np.abs(values), np.abs(values[row]))
+                for other in np.flatnonzero((np.abs(values - values[row]) <= reach).all(axis=1)):
+                    if rights[other]:
+                        return [*path, (row, other)]
+                    freed = {held for held, count in partners[other].items() if count} - seen
+                    paths += [(held, [*path, (row, other)]) for held in freed]
+                    seen |= freed
+            return []
+
+        for start in range(len(lefts)):
+            while lefts[start] and (made := path_from(start)):
+                broken = [(row, other) for (_, other), (row, _) in zip(made, made[1:])]
+                count = min(lefts[start], rights[made[-1][1]], *[partners[other][row] for row, other in broken])
+                for pairs, change in ((made, count), (broken, -count)):
+                    for row, other in pairs:
+                        partners[other][row] += change
+                lefts[start] -= count
+                rights[made[-1][1]] -= count
+        return pa.table({"unpaired": [sum(lefts) + sum(rights)]})
+
+    return unpaired
