@@ -1,6 +1,6 @@
 """Loading delivered trip files and the zone lookup into tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,15 +35,15 @@ def file_period(file_prefix: str = FILE_PREFIX) -> dict[str, Column]:
     return {"pickup_year": year.try_cast("int"), "pickup_month": month.try_cast("int")}
 
 
-def as_trips(layout: DataFrame, period: Mapping[str, Column]) -> DataFrame:
+def as_trips(layout: DataFrame, file_prefix: str = FILE_PREFIX) -> DataFrame:
     """Every row of one delivered layout in the columns and types of the trip table, tagged with its period."""
-    return conform(layout, record_schema(), keep=[SOURCE_FILE]).withColumns(dict(period)).drop(SOURCE_FILE)
+    return conform(layout, record_schema(), keep=[SOURCE_FILE]).withColumns(file_period(file_prefix)).drop(SOURCE_FILE)
 
 
 def delivered_trips(layouts: Sequence[DataFrame], file_prefix: str = FILE_PREFIX) -> DataFrame:
     """The rows of all monthly files of a delivery, conformed; files with other names are left out."""
     monthly = [layout.where(is_monthly_file(file_prefix)) for layout in layouts]
-    return union_all(as_trips(layout, file_period(file_prefix)) for layout in monthly)
+    return union_all(as_trips(layout, file_prefix) for layout in monthly)
 
 
 def check_months(layouts: Sequence[DataFrame], years: Sequence[int], file_prefix: str = FILE_PREFIX) -> None:
@@ -56,8 +56,17 @@ def check_months(layouts: Sequence[DataFrame], years: Sequence[int], file_prefix
         raise DataCheckError("No rows for " + ", ".join(f"{year}-{month:02d}" for year, month in sorted(missing)))
 
 
+def complete_delivery(
+    spark: SparkSession, sources: Sequence[str], years: Sequence[int] = HISTORY_YEARS, file_prefix: str = FILE_PREFIX
+) -> DataFrame:
+    """The conformed trips of the monthly files of the given years, provided no month is empty."""
+    layouts = read_layouts(spark, sources)
+    check_months(layouts, years, file_prefix)
+    return filter_period(delivered_trips(layouts, file_prefix), years)
+
+
 def write_trips(trips: DataFrame, table: str, format: str = "parquet") -> DataFrame:
-    """Replace a trip table, partitioned by period, and return it as read back."""
+    """Replace a trip table all or nothing, partitioned by period, and return it as read back."""
     return publish(widen_scan(trips, PERIOD), table, PERIOD, format)
 
 
@@ -69,10 +78,8 @@ def ingest_trips(
     file_prefix: str = FILE_PREFIX,
     format: str = "parquet",
 ) -> DataFrame:
-    """Replace the trip table with the monthly files of the given years, provided no month is empty."""
-    layouts = read_layouts(spark, sources)
-    check_months(layouts, years, file_prefix)
-    return write_trips(filter_period(delivered_trips(layouts, file_prefix), years), table, format)
+    """Replace the trip table with a :func:`complete_delivery`. If anything fails, the old table stays whole."""
+    return write_trips(complete_delivery(spark, sources, years, file_prefix), table, format)
 
 
 def read_zone_lookup(spark: SparkSession, source: str) -> DataFrame:

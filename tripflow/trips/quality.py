@@ -21,7 +21,7 @@ from tripflow.runtime import materialize, run_concurrently
 from tripflow.sources.deliveries import SOURCE_FILE
 from tripflow.sources.tables import read_table, write_table
 from tripflow.trips.fares import FARE_COLUMNS
-from tripflow.trips.ingest import as_trips, file_period, is_monthly_file
+from tripflow.trips.ingest import as_trips, is_monthly_file
 from tripflow.trips.model import (
     HISTORY_YEARS,
     PERIOD,
@@ -116,19 +116,19 @@ def schema_drift(layouts: Sequence[DataFrame]) -> DataFrame:
 
 
 def quarantine_lossy_rows(layouts: Sequence[DataFrame], accepted: str, quarantine: str) -> DataFrame:
-    """Write each delivered row either conformed to ``accepted`` or, if it would lose a value, to ``quarantine``.
+    """Write each delivered row either conformed to ``accepted`` or, with its problems, to ``quarantine``.
 
-    A quarantined row keeps its file, its problems and, as JSON, its original values. Returns the
-    number of quarantined rows per file, column and problem.
+    A row is set aside if it would lose a value or comes from no monthly file. It keeps its file and, as JSON,
+    its original values. Returns the number of quarantined rows per file, column and problem.
     """
     as_delivered = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     original = F.to_json(F.struct("*"), as_delivered).alias("original")
-    period = {name: F.when(is_monthly_file(), value) for name, value in file_period().items()}
+    of_file = {SOURCE_FILE: F.when(is_monthly_file(), None).otherwise("unknown_file")}
     clean, lossy = [], []
     for layout in layouts:
-        problems = conversion_problems(layout.schema, record_schema())
-        is_clean = F.coalesce(F.lit(None), *problems.values()).isNull()
-        clean.append(as_trips(layout.where(is_clean), period))
+        problems = conversion_problems(layout.schema, record_schema()) | of_file
+        is_clean = F.coalesce(*problems.values()).isNull()
+        clean.append(as_trips(layout.where(is_clean)))
         lossy.append(layout.where(~is_clean).select(SOURCE_FILE, _listed(problems).alias("problems"), original))
     spark, set_aside = layouts[0].sparkSession, union_all(lossy)
     writes = [partial(write_table, union_all(clean), accepted), partial(write_table, set_aside, quarantine)]

@@ -17,6 +17,10 @@ FROM (
     SELECT source_file, 'congestion_surcharge', 'unconvertible'
     FROM raw_trips_early
     WHERE congestion_surcharge IS NOT NULL AND try_cast(trim(congestion_surcharge) AS DOUBLE) IS NULL
+    UNION ALL
+    SELECT source_file, 'source_file', 'unknown_file'
+    FROM (SELECT source_file FROM raw_trips_early UNION ALL SELECT source_file FROM raw_trips_late)
+    WHERE NOT regexp_full_match(source_file, 'trips_[0-9]{4}-(0[1-9]|1[0-2])\.parquet')
 )
 WHERE problem IS NOT NULL
 GROUP BY ALL
