@@ -47,6 +47,8 @@ def test_only_one_complete_object_with_a_named_event_is_an_event(spark):
     bad = ["", "null", "7", f"[{start}}}]", f'{start},"Job ID":tru,"a":1}}']
     bad += [f"{start}}} x", f"{start}}}" * 2, f"{start}}}}}"]
     bad += [f'{start},"a":NaN}}', "{'Event':'x'}", '{"Event":null}', '{"Event":{}}', '{"event":"x"}']
+    trailers = (',"x":1', ',"complete":true} junk', ",{}", '],"x":[1', "]} junk", ',{"seal":0}]}')
+    bad += [f"{start}}}{trailer}" for trailer in trailers]
     good = [f" {start}}} ", '{"Event":"x.y.SparkListenerSQLExecutionEnd"}', '{"Event":"Heartbeat"}']
     parsed = parse_lines(log(spark, bad + good), keep_bad_text=True).select("kind", "line")
     assert_rows(parsed, [(None, line) for line in bad] + [(kind, None) for kind in ("JobStart", "SQLExecutionEnd", "")])
@@ -75,7 +77,7 @@ def test_file_ten_comes_after_file_nine(spark):
         return {"Event": "SparkListenerSQLAdaptiveExecutionUpdate", "executionId": 0, "physicalPlanDescription": text}
 
     lines = log(spark, [update("last")], file=10).union(log(spark, [update("first"), update("second")], file=9))
-    assert_rows(tables.SQL_PLANS.from_log(lines.union(lines)), [("a", 0, 2, "last")])
+    assert_rows(tables.SQL_PLANS.from_log(lines.union(lines)), [("a", 0, 2, "last", "first")])
 
 
 def test_a_huge_or_deeply_nested_plan_is_still_an_event(spark):

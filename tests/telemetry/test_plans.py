@@ -1,5 +1,5 @@
 from tests.support import assert_rows, frame, physical_plan
-from tripflow.plans.reports import exchange_inventory, missed_broadcasts
+from tripflow.plans.reports import exchange_inventory, missed_broadcasts, plan_census, without_unknown_sizes
 
 BRANCHES = 4000
 
@@ -13,16 +13,22 @@ def wide_plan() -> str:
             f":- * SortMergeJoin Inner ({join})",
             f":  :- ShuffleQueryStage ({stage}), Statistics(sizeInBytes={branch}.0 B)",
             f":  :  +- Exchange ({exchange})",
-            f":  +- Scan parquet lookup ({scan}), Statistics(sizeInBytes=8.0 EiB)",
+            f":  +- Scan parquet lookup ({scan}), Statistics(sizeInBytes=8.0 TiB)",
         ]
         blocks.append(f"({exchange}) Exchange\nInput [1]: [a#1]\nArguments: hashpartitioning(a#1, {branch}), X")
     return "\n".join(tree) + "\n\n\n" + "\n\n".join(blocks)
 
 
 def test_a_plan_of_a_megabyte_is_read_to_its_end_with_one_shuffle(spark):
-    plans = frame(spark, "sql_plans", [("a", 0, 0, ""), ("a", 0, 1, wide_plan())])
+    plans = frame(spark, "sql_plans", [("a", 0, 0, "", None), ("a", 0, 1, wide_plan(), None)])
     joins = missed_broadcasts(plans).select("left_bytes", "right_bytes", "small_side")
-    assert_rows(joins, [(float(branch), 2.0**63, "left") for branch in range(1, BRANCHES + 1)])
+    assert_rows(joins, [(float(branch), 2.0**43, "left") for branch in range(1, BRANCHES + 1)])
     exchanges = exchange_inventory(plans).select("partition_count", "bytes_per_partition")
     assert physical_plan(exchanges).count("Exchange hashpartitioning") == 1
     assert_rows(exchanges, [(branch, 1.0) for branch in range(1, BRANCHES + 1)])
+
+
+def test_a_line_with_an_unknown_size_is_a_node_only_on_request(spark):
+    text = "== Physical Plan ==\nScan a (1), Statistics(sizeInBytes=8.0 EiB)\n+- Scan b (2)"
+    plans = frame(spark, "sql_plans", [("a", 0, 0, text, None)])
+    assert [plan_census(read).first().scans for read in (plans, without_unknown_sizes(plans))] == [1, 2]

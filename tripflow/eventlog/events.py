@@ -108,14 +108,17 @@ def parse_lines(log: DataFrame, fields: Iterable[str] = FIELDS, keep_bad_text: b
     line that is no event keeps its text in ``line``. The log may be a stream.
     """
     names = list(dict.fromkeys(["event", *fields]))
-    # The reader stops after one value. Nesting the line makes anything that follows it a syntax error.
-    nested = F.concat(F.lit('{"json":'), "line", F.lit(',"complete":true}'))
-    parsed = F.from_json(nested, f"json {_json_schema(names)}, complete boolean, flawed string", JSON_OPTIONS)
+    # The reader stops after one value. So the line becomes the first item of a list, and the second is a seal
+    # that no line can hold, its own hash. Whatever trails the line's first value keeps the seal from that place.
+    seal = F.xxhash64("line")
+    nested = F.concat(F.lit('{"items":['), "line", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(nested, f"items array<{_json_schema(names)}>, flawed string", JSON_OPTIONS)
     # Filters cannot move below a generator, where each would parse the line once more.
-    lines = log_lines(log).select("*", F.inline(F.array(parsed)))
+    lines = log_lines(log).select("*", F.inline(F.array(parsed))).withColumn("json", F.get("items", 0))
     # The reader skips over a broken token just as over a value of the wrong type. Only a second, strict
     # parse of the few lines that it flags can tell the two apart.
-    is_json = F.col("complete") & (F.col("flawed").isNull() | F.try_parse_json("flawed").isNotNull())
+    is_sound = F.col("flawed").isNull() | F.try_parse_json("flawed").isNotNull()
+    is_json = (F.get("items", 1)["seal"] == seal) & is_sound
     event = F.when(is_json, _field("event"))
     return lines.select(
         "app_id",
@@ -150,7 +153,7 @@ def first_event(kind: str, *values: Column | str) -> Column:
 
 
 def _json_schema(names: Iterable[str]) -> str:
-    tree: dict = {}
+    tree: dict = {"seal": "bigint"}
     for name in names:
         kind, path = FIELDS[name]
         *parents, leaf = path.split(" > ")

@@ -1,47 +1,87 @@
 """Writing and updating telemetry tables from logs."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.eventlog.events import parse_lines
+from tripflow.diagnostics.common import EXECUTION, EXECUTOR, STAGE_ATTEMPT, join_or_zero, totals
+from tripflow.diagnostics.runs import run_regressions
+from tripflow.eventlog.events import log_lines, parse_lines
 from tripflow.eventlog.tables import RUNS, TELEMETRY
 from tripflow.operators.filters import all_present, require_not_null, union_all
+from tripflow.plans.reports import plan_census, plan_versions
 from tripflow.runtime import run_concurrently
-from tripflow.sources.datasets import table_path
+from tripflow.sources.datasets import load, table_path
+from tripflow.sources.files import exists
+from tripflow.sources.merging import merge_rows
 from tripflow.sources.tables import publish, stage
 from tripflow.sources.versioned import KeyedTable
 
-QUARANTINE = "bad_lines"
+Tables = Mapping[str, DataFrame]
+
 RUN_VALUES = ("name", "start_ms", "end_ms", "exit_code")
 
+# For each table, what a logged row replaces the stored rows by.
+MERGE_KEYS = {
+    "runs": ["app_id"],
+    "jobs": ["app_id", "job_id"],
+    "stages": STAGE_ATTEMPT,
+    "tasks": ["app_id", "task_id"],
+    "executors": EXECUTOR,
+    "sql_plans": EXECUTION,
+    "bad_lines": ["log_path", "line_no"],
+}
+
+
+def logged_applications(log: DataFrame) -> DataFrame:
+    """The ``app_id`` of every log, however short or broken."""
+    return log_lines(log.select("log_path").distinct()).select("app_id").distinct()
+
 
 def load_logs(log: DataFrame, output_dir: str) -> DataFrame:
     """Replace the six telemetry tables in ``output_dir`` with the content of a log.
 
     The lines are parsed once, and all tables are written from that at the same time. Lines that are no
     event go to the table ``bad_lines``. The folder can then serve as the data folder of any diagnostic
-    report. Returns, per application, its number of lines and of rows in each table.
+    report. Returns, per application, its number of lines and of rows in each table. ``has_run`` is false for
+    one without a readable start: it keeps its other rows, but reports on runs do not see it.
     """
     lines = stage(parse_lines(log, keep_bad_text=True), "log-events")
-    tables = {name: table.from_events(lines) for name, table in TELEMETRY.items()}
+    tables = _logged_tables(lines)
     tables["runs"] = require_not_null(tables["runs"], "name", "start_ms")
-    tables[QUARANTINE] = lines.where(F.col("kind").isNull()).select("app_id", "log_path", "line_no", "line").distinct()
     writes = [partial(publish, table, table_path(output_dir, name)) for name, table in tables.items()]
     written = dict(zip(tables, run_concurrently(log.sparkSession, writes)))
+    distinct_lines = lines.select("app_id", "log_path", "line_no").distinct()
+    of_lines = {"line_count": distinct_lines, "bad_lines": written["bad_lines"]}
+    return _row_counts({**of_lines, **_counted(written), "sql_plans": written["sql_plans"]})
 
-    counted = {
-        "line_count": lines.select("app_id", "log_path", "line_no").distinct(),
-        "bad_lines": written[QUARANTINE],
-        "jobs": written["jobs"],
-        "stage_attempts": written["stages"],
-        "tasks": written["tasks"],
-        "executors": written["executors"],
-        "sql_plans": written["sql_plans"],
-    }
-    rows = union_all(table.select("app_id", F.lit(name).alias("counted_as")) for name, table in counted.items())
-    return rows.groupBy("app_id").agg(*[F.count_if(F.col("counted_as") == name).alias(name) for name in counted])
+
+def merge_logs(log: DataFrame, data_dir: str) -> Tables:
+    """Add newly arrived logs to the telemetry tables of a data folder, and return the tables as they then are.
+
+    Runs are merged as in :func:`merge_logged_runs`. Other logged rows replace the stored ones with their key,
+    the first and the last logged plan those of their execution, and everything else stays. Give each
+    application's log from its beginning. Merging the same logs again, also after a stop, changes nothing more.
+    """
+    spark = log.sparkSession
+    offered = _logged_tables(stage(parse_lines(log, keep_bad_text=True), "log-events"))
+    stored = load(spark, data_dir, "runs") if exists(spark, table_path(data_dir, "runs")) else offered["runs"].limit(0)
+    offered["runs"] = _changed_runs(stored, offered["runs"]).drop("merge_action")
+    offered["sql_plans"] = plan_versions(require_not_null(offered["sql_plans"], "plan_text"))
+    merges = [partial(merge_rows, rows, table_path(data_dir, name), MERGE_KEYS[name]) for name, rows in offered.items()]
+    return dict(zip(offered, run_concurrently(spark, merges)))
+
+
+def history_report(log: DataFrame, tables: Tables) -> DataFrame:
+    """Per logged or stored application: its rows, its joins as planned and as run, and whether it slowed down."""
+    applications = logged_applications(log).union(tables["runs"].select("app_id")).distinct()
+    counted = join_or_zero(applications, _row_counts(_counted(tables)), ["app_id"]).fillna(False, "has_run")
+    census = plan_census(tables["sql_plans"]).groupBy("app_id")
+    planned = join_or_zero(counted, census.agg(*totals("planned_sort_merge_joins", "sort_merge_joins")), ["app_id"])
+    regressions = run_regressions(tables["runs"], tables["tasks"]).select("app_id", "previous_app_id", "verdict")
+    return planned.join(regressions, "app_id", "left")
 
 
 def merge_logged_runs(table: KeyedTable, log: DataFrame) -> DataFrame:
@@ -50,8 +90,18 @@ def merge_logged_runs(table: KeyedTable, log: DataFrame) -> DataFrame:
     A logged value replaces the stored one, but nothing is erased, and a new run needs a name and a start.
     Only changed runs are written, as a new version, so a stop at any point loses nothing.
     """
-    stored = table.read()
-    offers = RUNS.from_log(log).select("app_id", F.struct(*RUN_VALUES, "settings").alias("offer"))
+    changes = stage(_changed_runs(table.read(), RUNS.from_log(log)), "run-changes")
+    table.upsert(table.next_version(), changes.drop("merge_action"))
+    return table.read().join(changes.select("app_id", "merge_action"), "app_id", "left").fillna("kept", "merge_action")
+
+
+def _logged_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    bad_lines = lines.where(F.col("kind").isNull()).select("app_id", "log_path", "line_no", "line").distinct()
+    return {name: table.from_events(lines) for name, table in TELEMETRY.items()} | {"bad_lines": bad_lines}
+
+
+def _changed_runs(stored: DataFrame, logged: DataFrame) -> DataFrame:
+    offers = logged.select("app_id", F.struct(*RUN_VALUES, "settings").alias("offer"))
     paired = offers.join(stored.withColumn("before", F.struct(*RUN_VALUES)), "app_id", "left")
     merged = paired.withColumns({name: F.coalesce(f"offer.{name}", name) for name in RUN_VALUES})
     if "settings" in stored.columns:
@@ -59,8 +109,15 @@ def merge_logged_runs(table: KeyedTable, log: DataFrame) -> DataFrame:
     is_new = F.col("before").isNull()
     differs = F.col("before") != F.struct(*RUN_VALUES)
     changed = merged.where(F.when(is_new, all_present("name", "start_ms")).otherwise(differs))
-    action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
-    changes = stage(changed.select(*stored.columns, action), "run-changes")
+    return changed.select(*stored.columns, F.when(is_new, "inserted").otherwise("updated").alias("merge_action"))
 
-    table.upsert(table.next_version(), changes.drop("merge_action"))
-    return table.read().join(changes.select("app_id", "merge_action"), "app_id", "left").fillna("kept", "merge_action")
+
+def _counted(tables: Tables) -> Tables:
+    renamed = {"runs": "has_run", "stages": "stage_attempts"}
+    return {renamed.get(name, name): tables[name] for name in ("runs", "jobs", "stages", "tasks", "executors")}
+
+
+def _row_counts(counted: Tables) -> DataFrame:
+    rows = union_all(table.select("app_id", F.lit(name).alias("counted_as")) for name, table in counted.items())
+    counts = rows.groupBy("app_id").agg(*[F.count_if(F.col("counted_as") == name).alias(name) for name in counted])
+    return counts.withColumn("has_run", F.col("has_run") > 0)

@@ -1,32 +1,41 @@
 """The event log jobs, ready to run on a data folder that holds the table ``event_log``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.diagnostics.stages import slowest_stage
 from tripflow.eventlog import tables
-from tripflow.eventlog.events import log_lines, read_events
-from tripflow.eventlog.loading import load_logs, merge_logged_runs
+from tripflow.eventlog.events import read_events
+from tripflow.eventlog.loading import history_report, load_logs, logged_applications, merge_logged_runs, merge_logs
 from tripflow.functions.settings import setting_value
 from tripflow.operators.filters import require_not_null
-from tripflow.runtime import SHUFFLE_PARTITIONS, scratch_path
-from tripflow.sources.datasets import load
-from tripflow.sources.tables import stage
+from tripflow.runtime import SHUFFLE_PARTITIONS, run_concurrently, scratch_path
+from tripflow.sources.datasets import load, table_path
+from tripflow.sources.tables import stage, write_table
 from tripflow.sources.versioned import KeyedTable
 
 
 def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all telemetry tables and a quarantine of bad lines, and count each application's rows."""
-    return load_logs(load(spark, data_dir, "event_log"), scratch_path(spark, "telemetry"))
+    return load_logs(load(spark, data_dir, "event_log"), scratch_path(spark, "telemetry")).drop("has_run")
+
+
+def refresh_history_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the logs into a working copy of the telemetry, and report regressions and joins changed at run time."""
+    log, copy = load(spark, data_dir, "event_log"), scratch_path(spark, "telemetry")
+    copies = [partial(write_table, load(spark, data_dir, name), table_path(copy, name)) for name in tables.TELEMETRY]
+    run_concurrently(spark, copies)
+    return history_report(log, merge_logs(log, copy))
 
 
 def log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, start, end, exit code and shuffle width of every application that has a log, however short."""
     log = load(spark, data_dir, "event_log")
-    applications = log_lines(log.select("log_path").distinct()).select("app_id").distinct()
     width = setting_value("settings", SHUFFLE_PARTITIONS).try_cast("int")
     runs = tables.RUNS.from_log(log).withColumn("shuffle_partitions", width).drop("settings")
-    return applications.join(runs, "app_id", "left")
+    return logged_applications(log).join(runs, "app_id", "left")
 
 
 def log_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

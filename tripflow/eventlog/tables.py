@@ -94,12 +94,15 @@ def _executors(events: DataFrame) -> DataFrame:
 
 
 def _plans(events: DataFrame) -> DataFrame:
-    """The last plan of each execution. Version and text are null if no event of it carries a plan."""
+    """The last plan of each execution, and the first if there are several. All is null without any plan."""
     position = F.when(F.col("plan_text").isNotNull(), log_position())
+    # A plan is logged again once per stage that it lists, so its positions take less room than its text.
+    last_version = F.nullifzero(F.size(F.collect_set(position))) - 1
     executions = require_not_null(events, "execution_id").groupBy("app_id", "execution_id")
     return executions.agg(
-        (F.nullifzero(F.count_distinct(position)) - 1).cast("int").alias("plan_version"),
+        last_version.alias("plan_version"),
         F.max_by("plan_text", position).alias("plan_text"),
+        F.when(last_version > 0, F.min_by("plan_text", position)).alias("first_plan_text"),
     )
 
 

@@ -8,29 +8,31 @@ from tripflow.sources.datasets import load, load_all
 
 def plan_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the scans, exchanges and kinds of joins that each SQL execution ended up with."""
-    return reports.plan_census(load(spark, data_dir, "sql_plans"))
+    return reports.plan_census(reports.load_plans(spark, data_dir))
 
 
 def missed_broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size both sides of every sort-merge join, and flag a side small enough to broadcast."""
-    return reports.missed_broadcasts(load(spark, data_dir, "sql_plans"))
+    return reports.missed_broadcasts(reports.load_plans(spark, data_dir))
 
 
 def exchange_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every shuffle with its keys, width and bytes per partition."""
-    return reports.exchange_inventory(load(spark, data_dir, "sql_plans"))
+    return reports.exchange_inventory(reports.load_plans(spark, data_dir))
 
 
 def stage_plan_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the plan operators behind each stage."""
-    return reports.stage_operators(*load_all(spark, data_dir, "jobs", "stages", "sql_plans"))
+    tables = load_all(spark, data_dir, "jobs", "stages")
+    return reports.stage_operators(*tables, reports.load_plans(spark, data_dir))
 
 
 def stage_shuffle_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the shuffles that each stage attempt read, with their keys and width, beside its task shape."""
-    return reports.shuffle_inputs(*load_all(spark, data_dir, "jobs", "stages", "tasks", "sql_plans"))
+    tables = load_all(spark, data_dir, "jobs", "stages", "tasks")
+    return reports.shuffle_inputs(*tables, reports.load_plans(spark, data_dir))
 
 
 def plan_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the operators that came or went since a workload's previous run, such as a lost broadcast."""
-    return reports.plan_changes(*load_all(spark, data_dir, "runs", "sql_plans"))
+    return reports.plan_changes(load(spark, data_dir, "runs"), reports.load_plans(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the logged plans say: join strategies, shuffles, and how they changed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.diagnostics.common import (
@@ -28,6 +28,9 @@ from tripflow.plans.trees import (
     with_stops,
 )
 from tripflow.runtime import materialize
+from tripflow.sources.datasets import load
+
+IGNORE_UNKNOWN_SIZES = "spark.tripflow.ignoreUnknownPlanSizes"
 
 # Spark's default limit for a side that it broadcasts by itself.
 SMALL_SIDE_BYTES = 10 * 1024 * 1024
@@ -47,9 +50,30 @@ CENSUS = {
 }
 
 
+def load_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans of a data folder, :func:`without_unknown_sizes` if the session asks for that."""
+    plans = load(spark, data_dir, "sql_plans")
+    return without_unknown_sizes(plans) if spark.conf.get(IGNORE_UNKNOWN_SIZES, "false") == "true" else plans
+
+
+def plan_versions(plans: DataFrame) -> DataFrame:
+    """A table of plans in which a first plan that was kept beside the last has a row of its own, as version 0."""
+    versions = F.stack(F.lit(2), F.lit(True), "plan_version", "plan_text", F.lit(False), F.lit(0), "first_plan_text")
+    rows = plans.select(*EXECUTION, versions.alias("is_stored", "plan_version", "plan_text"))
+    kept = rows.where(F.col("is_stored") | F.col("plan_text").isNotNull()).drop("is_stored")
+    return kept.withColumn("first_plan_text", F.lit(None).cast("string"))
+
+
+def without_unknown_sizes(plans: DataFrame) -> DataFrame:
+    """A line with a size beyond TiB is no node. This takes such sizes out, which leaves nodes without statistics."""
+    texts = ("plan_text", "first_plan_text")
+    return plans.withColumns({name: F.regexp_replace(name, text.UNKNOWN_SIZE, "") for name in texts})
+
+
 def plan_census(plans: DataFrame) -> DataFrame:
     """Scans, exchanges and joins in each execution's last plan, and the sort-merge joins in its first."""
-    listed = plans.select(*EXECUTION, "plan_version", text.operators(text.live_tree("plan_text")).alias("operators"))
+    operators = text.operators(text.live_tree("plan_text")).alias("operators")
+    listed = plan_versions(plans).select(*EXECUTION, "plan_version", operators)
 
     def occurrences(names: tuple[str, ...]) -> Column:
         return F.size(F.filter("operators", lambda operator: operator.isin(*names))).cast("bigint")

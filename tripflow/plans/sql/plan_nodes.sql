@@ -17,7 +17,7 @@ SELECT app_id, execution_id, plan_version, is_last, n, length(part.indent) AS in
     try_cast(part.size AS DOUBLE) * pow(1024, list_position(['B', 'KiB', 'MiB', 'GiB', 'TiB'], part.unit) - 1) AS size
 FROM (
     SELECT *, regexp_extract(
-        line, '^([ :+-]*)(?:\* )?([A-Za-z]+).*? \((\d+)\)(?:, Statistics\(sizeInBytes=(\S+) (\w+).*\))?$',
+        line, '^([ :+-]*)(?:\* )?([A-Za-z]+).*? \((\d+)\)(?:, Statistics\(sizeInBytes=(\S+) ([KMGT]iB|B)\b.*\))?$',
         ['indent', 'operator', 'id', 'size', 'unit']
     ) AS part
     FROM live WHERE NOT contains(line, '==')

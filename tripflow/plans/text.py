@@ -7,7 +7,10 @@ part before that is the live tree. After the trees comes a detail block for each
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIZE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
+SIZE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB")
+
+# Spark prints a size that it does not know as 8.0 EiB, and estimates that follow from one in PiB.
+UNKNOWN_SIZE = r", Statistics\(sizeInBytes=\S+ [PE]iB[^)\n]*\)"
 
 # A tree line. The groups are its indent, operator, node id, size and the unit of that size.
 NODE = (

@@ -53,7 +53,9 @@ SCHEMAS = {
     "executors": """
         app_id string, executor_id string, host string, cores int, added_ms bigint, removed_ms bigint
     """,
-    "sql_plans": "app_id string, execution_id bigint, plan_version int, plan_text string",
+    # A table that keeps only the last version of each plan has version 0 beside it, in first_plan_text.
+    "sql_plans": "app_id string, execution_id bigint, plan_version int, plan_text string, first_plan_text string",
+    "bad_lines": "app_id string, log_path string, line_no bigint, line string",
 }
 
 # Delivered trip files come in layouts of their own, so these tables have no declared schema.
