@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 
 from tests.support import assert_rows, frame, run_sql
 from tripflow.diagnostics import queries
-from tripflow.diagnostics.diagnosis import root_causes
+from tripflow.diagnostics.diagnosis import root_causes, run_diagnosis
 from tripflow.diagnostics.matching import match_stages
+from tripflow.diagnostics.stages import slowest_stage
+from tripflow.operators.quantiles import aggregate_with_quantiles
 from tripflow.statements import statement
 
 SMALL_SIDE_PLAN = """== Physical Plan ==
@@ -24,12 +26,13 @@ class History:
     def add(self, table, app, **values):
         self.rows[table].append({"app_id": app, **values})
 
-    def run(self, app, duration_ms=1000, cores=4, plan=None, description="save"):
+    def run(self, app, duration_ms=1000, cores=4, plan=None, description="save", removed_ms=None):
         name, number = app.split("/")
         self.add("runs", app, name=name, start_ms=int(number), end_ms=int(number) + duration_ms, exit_code=0)
         self.add("jobs", app, job_id=0, description=description, execution_id=0, stage_ids=list(range(20)))
         for executor in "01":
-            self.add("executors", app, executor_id=executor, host=f"host-{executor}", cores=cores, added_ms=0)
+            lifetime = {"added_ms": 0, "removed_ms": removed_ms}
+            self.add("executors", app, executor_id=executor, host=f"host-{executor}", cores=cores, **lifetime)
         if plan:
             self.add("sql_plans", app, execution_id=0, plan_version=0, plan_text=plan)
 
@@ -47,15 +50,18 @@ class History:
 
 def test_each_planted_cause_is_named(spark):
     slow = {"duration_ms": 300}
+    spilling = slow | {"disk_spill_bytes": 1, "input_bytes": 500}
     planted = {
         "data_skew": ([{"duration_ms": 2500, "shuffle_read_bytes": 9000}] + [{}] * 7, {}),
         "unhealthy_executor": ([{}] * 7 + [{"duration_ms": 2500, "gc_ms": 2000}], {}),
-        "narrow_shuffle": ([slow | {"disk_spill_bytes": 1, "input_bytes": 500}] * 8, {}),
+        "narrow_shuffle": ([spilling | {"shuffle_read_bytes": 500}] * 8, {}),
+        "spill_in_wide_shuffle": ([spilling | {"shuffle_read_bytes": 500}] * 256, {}),
+        "spill_without_shuffle": ([spilling] * 2000, {}),
         "gc_or_fetch_wait": ([slow | {"fetch_wait_ms": 200}] * 8, {}),
         "serial_stage": ([{"duration_ms": 2500}], {}),
         "retries": ([{"failed": True, "input_bytes": 0}] * 8 + [{}] * 8, {}),
         "data_growth": ([slow | {"input_bytes": 300}] * 8, {}),
-        "fewer_cores": ([{}] * 8, {"cores": 1}),
+        "fewer_cores": ([{}] * 8, {"cores": 1, "removed_ms": 2950}),
         "missed_broadcast": ([slow | {"shuffle_write_bytes": 900}] * 8, {"plan": SMALL_SIDE_PLAN}),
         "time_outside_tasks": ([{}] * 8, {}),
         "undetermined": ([slow] * 8, {}),
@@ -71,6 +77,24 @@ def test_each_planted_cause_is_named(spark):
     assert {name: row.cause for name, row in verdicts.items()} == {cause: cause for cause in planted}
     assert verdicts["missed_broadcast"].confidence == "corroborated" and verdicts["data_skew"].confidence == "suspected"
     assert "host-1" in verdicts["unhealthy_executor"].evidence
+    assert "cores fell from 8 to 2" in verdicts["fewer_cores"].evidence
+
+
+def test_only_the_chosen_attempts_are_profiled(spark, monkeypatch):
+    def note_input(tasks, *arguments):
+        profiled.append({tuple(row) for row in tasks.select("app_id", "stage_id").collect()})
+        return aggregate_with_quantiles(tasks, *arguments)
+
+    history, profiled = History(), []
+    for app, duration_ms in (("n/1", 1000), ("n/2", 3000)):
+        history.run(app, duration_ms)
+        history.stage(app, 0, wall_ms=10)
+        history.stage(app, 1)
+    for module in ("shapes", "stages"):
+        monkeypatch.setattr(f"tripflow.diagnostics.{module}.aggregate_with_quantiles", note_input)
+    run_diagnosis(*history.tables(spark, "runs", "stages", "tasks"))
+    slowest_stage(*history.tables(spark, "stages", "tasks"))
+    assert profiled == [{("n/2", 1)}, {("n/1", 1), ("n/2", 1)}]
 
 
 def test_every_slow_run_gets_exactly_one_hypothesis(spark, odd_dir):

@@ -3,8 +3,8 @@ import pytest
 from tests.support import assert_rows, frame
 from tripflow.diagnostics.comparison import compare_two_runs, fix_verdicts
 from tripflow.diagnostics.parallelism import stage_parallelism
-from tripflow.diagnostics.shapes import Thresholds, classify_stages, stage_skew
-from tripflow.diagnostics.stages import rank_stages
+from tripflow.diagnostics.shapes import Thresholds, classify_stages, stage_skew, task_distribution
+from tripflow.diagnostics.stages import rank_stages, stage_pressure
 from tripflow.diagnostics.timeline import concurrency_timeline, idle_and_serial_time
 from tripflow.sources.datasets import load_all
 
@@ -28,6 +28,9 @@ def test_eight_even_tasks_that_all_spill_are_pressure(spark):
     stage = tasks(spark, ("duration_ms", "shuffle_read_bytes", "disk_spill_bytes"), rows)
     assert classify_stages(stage).first().shape == "pressure"
     assert stage_skew(stage).first().time_ratio == pytest.approx(1.07, abs=0.005)
+    durations = task_distribution(stage, ["duration_ms"]).drop(*PLACE, "metric")
+    assert_rows(durations, [(8, 8, 92_000, 98_375.0, 102_600.0, 104_725.0, 109_600, 101_750.0)])
+    assert_rows(stage_pressure(stage).select("disk_spill_bytes", "spilling_share"), [(7_320_000_000, 1.0)])
     attempts = frame(spark, "stages", [PLACE | {"num_tasks": 8, "start_ms": 0, "end_ms": 109_700}])
     usage = stage_parallelism(attempts, stage, frame(spark, "executors", [("a", "1", "h", 8, 0, None)])).first()
     assert usage.waves == 1 and usage.core_usage == pytest.approx(0.93, abs=0.005)

@@ -19,8 +19,8 @@ def test_loaded_trips_feed_a_report(spark, odd_dir, tmp_path):
 
 
 def test_loading_logs_twice_doubles_nothing(spark, odd_dir, tmp_path):
-    for _ in range(2):
-        main(["load-logs", str(tmp_path), "--logs", f"{odd_dir}/event_log.parquet"])
+    for options in (["--merge"], []):
+        main(["load-logs", str(tmp_path), "--logs", f"{odd_dir}/event_log.parquet", *options])
     for table in ("jobs", "stages", "tasks", "executors"):
         assert_matches_statement(load(spark, str(tmp_path), table), odd_dir, f"log_{table}")
     quarantined = spark.read.parquet(str(tmp_path / "bad_lines.parquet")).drop("app_id")
@@ -28,10 +28,13 @@ def test_loading_logs_twice_doubles_nothing(spark, odd_dir, tmp_path):
     assert_rows(quarantined, quarantined.intersect(load(spark, odd_dir, "event_log")))
 
 
-def test_compare_prints_the_stages_of_two_runs(spark, odd_dir, capsys):
-    main(["compare", odd_dir, "app_3", "app_4"])
+def test_compare_prints_the_stages_and_the_verdicts_of_two_runs(spark, odd_dir, odd_tables, capsys):
+    with_tasks = {task["app_id"] for task in odd_tables["tasks"]}
+    *_, after, before = [run["app_id"] for run in odd_tables["runs"] if run["end_ms"] and run["app_id"] in with_tasks]
+    main(["compare", odd_dir, before, after])
     printed = capsys.readouterr().out.replace(" ", "")
-    assert "before_span_ms" in printed and "|app_4|app_3|" in printed
+    assert "before_span_ms" in printed and f"|{after}|{before}|" in printed
+    assert all(f"|{before}|{after}|{target}|" in printed for target in ("spill", "skew", "shuffle", "write"))
 
 
 @pytest.mark.parametrize("output", ["lake", "lake/", "."])

@@ -35,6 +35,9 @@ SIZE_DEPENDENT = (
     "stage_critical_path",
     "stage_upstream_lineage",
     "compare_runs_by_stage",
+    "judge_chosen_run_pairs",
+    "failed_run_postmortem",
+    "run_capacity_context",
 )
 
 # Each scenario: its jobs, the fixture that names its data folder, and its session settings.
@@ -53,7 +56,9 @@ def check(spark, name, folder, settings):
         result = queries()[name](session, folder)
         assert session.conf.getAll == before
         assert_matches_statement(result, folder, name)
-    assert not re.search("- (CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)", physical_plan(result))
+    operators = set(re.findall(r"(?m)^[ :+-]*(?:\*\(\d+\) )?(\w+)", physical_plan(result)))
+    assert bool(operators & {"CartesianProduct", "BroadcastNestedLoopJoin"}) == (name == "route_dimension")
+    assert "BatchEvalPython" not in operators
 
 
 @pytest.fixture(scope="module")

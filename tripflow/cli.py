@@ -2,13 +2,13 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.catalog import queries
-from tripflow.diagnostics.comparison import compare_two_runs
-from tripflow.eventlog.loading import load_logs
+from tripflow.diagnostics.comparison import compare_two_runs, judge_two_runs
+from tripflow.eventlog.loading import history_report, load_logs, merge_logs
 from tripflow.runtime import scratch_path
 from tripflow.session import build_session
 from tripflow.sources.datasets import SCHEMAS, load_all, table_path
@@ -19,14 +19,14 @@ from tripflow.trips.ingest import FILE_PREFIX, ZONE_COUNT, FullLoad
 from tripflow.trips.model import HISTORY_YEARS
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, options: argparse.Namespace) -> Iterator[DataFrame]:
     if options.output and contains(spark, options.output, options.data_dir):
         raise SystemExit(f"Replacing {options.output} would destroy the data folder; choose another --output")
     result = queries()[options.job](spark, options.data_dir)
-    return publish(result, options.output) if options.output else result
+    yield publish(result, options.output) if options.output else result
 
 
-def _load_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _load_trips(spark: SparkSession, options: argparse.Namespace) -> Iterator[DataFrame]:
     first_year, last_year = options.years
     load = FullLoad(
         trip_sources=options.trips,
@@ -39,19 +39,21 @@ def _load_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         zone_count=options.zone_count,
     )
     load.run(spark)
-    return load.row_counts(spark)
+    yield load.row_counts(spark)
 
 
-def _load_logs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _load_logs(spark: SparkSession, options: argparse.Namespace) -> Iterator[DataFrame]:
     if options.logs.rstrip("/").endswith(".parquet"):
         log = read_table(spark, options.logs, schema=SCHEMAS["event_log"])
     else:
         log = read_log_files(spark, options.logs)
-    return load_logs(log, options.data_dir)
+    yield history_report(log, merge_logs(log, options.data_dir)) if options.merge else load_logs(log, options.data_dir)
 
 
-def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return compare_two_runs(*load_all(spark, options.data_dir, "jobs", "tasks"), options.before, options.after)
+def _compare(spark: SparkSession, options: argparse.Namespace) -> Iterator[DataFrame]:
+    runs, jobs, tasks = load_all(spark, options.data_dir, "runs", "jobs", "tasks")
+    yield compare_two_runs(jobs, tasks, options.before, options.after)
+    yield judge_two_runs(runs, tasks, options.before, options.after)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -76,12 +78,13 @@ def _parser() -> argparse.ArgumentParser:
     trips.add_argument("--progress", help="a folder for this load; name it again to resume after a stop")
     trips.set_defaults(action=_load_trips)
 
-    logs = commands.add_parser("load-logs", help="replace the telemetry tables of a data folder")
+    logs = commands.add_parser("load-logs", help="replace or extend the telemetry tables of a data folder")
     logs.add_argument("data_dir", help="the folder to write the tables to")
     logs.add_argument("--logs", required=True, help="Spark's event log folder, or a .parquet table of log lines")
+    logs.add_argument("--merge", action="store_true", help="keep the stored history and add the logs to it")
     logs.set_defaults(action=_load_logs)
 
-    compare = commands.add_parser("compare", help="set two applications side by side, stage by stage")
+    compare = commands.add_parser("compare", help="set two applications side by side and judge the change")
     compare.add_argument("data_dir", help="the folder that holds the telemetry tables")
     compare.add_argument("before", help="the id of the application before a change")
     compare.add_argument("after", help="the id of the application after it")
@@ -96,4 +99,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in queries().items():
             print(f"{name:35} {inspect.getdoc(query).splitlines()[0]}")
     else:
-        options.action(build_session("tripflow"), options).show(options.rows, truncate=80)
+        for result in options.action(build_session("tripflow"), options):
+            result.show(options.rows, truncate=80)

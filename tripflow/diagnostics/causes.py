@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripflow.diagnostics.parallelism import PARTITIONS_PER_CORE, WIDE_SHUFFLE
 from tripflow.diagnostics.runs import growth
 from tripflow.diagnostics.shapes import Thresholds, skew_ratio
 from tripflow.functions.numbers import ratio
@@ -82,6 +83,9 @@ def _stage_causes(thresholds: Thresholds) -> list[Cause]:
         skew_ratio("duration_ms"),
     )
     same_executor = straggler.isNotNull() & (F.col("suspect_executor_id") == F.col("slowest_executor_id"))
+    spills, spilled = spilling >= thresholds.spilling_share, (spilling * 100, "tasks")
+    reads_shuffle = F.col("shuffled_bytes") > 0
+    is_narrow = F.col("tasks") < F.greatest(F.lit(WIDE_SHUFFLE), F.col("cores") * PARTITIONS_PER_CORE)
     return [
         Cause(
             "data_skew",
@@ -93,9 +97,23 @@ def _stage_causes(thresholds: Thresholds) -> list[Cause]:
         Cause(
             "narrow_shuffle",
             weight=3,
-            sign=sign(spilling >= thresholds.spilling_share, "%.0f%% of %d tasks spill", spilling * 100, "tasks"),
+            sign=sign(spills & reads_shuffle & is_narrow, "%.0f%% of only %d shuffle tasks spill", *spilled),
             support=[_more_input(), all_executors],
-            change="Raise spark.sql.shuffle.partitions to four per core and at least 256",
+            change=f"Raise spark.sql.shuffle.partitions to {PARTITIONS_PER_CORE} per core and at least {WIDE_SHUFFLE}",
+        ),
+        Cause(
+            "spill_in_wide_shuffle",
+            weight=3,
+            sign=sign(spills & reads_shuffle & ~is_narrow, "%.0f%% of as many as %d shuffle tasks spill", *spilled),
+            support=[_more_input(), all_executors],
+            change="Give each executor core more memory",
+        ),
+        Cause(
+            "spill_without_shuffle",
+            weight=3,
+            sign=sign(spills & ~reads_shuffle, "%.0f%% of %d tasks spill without reading a shuffle", *spilled),
+            support=[_more_input(), all_executors],
+            change="Lower spark.sql.files.maxPartitionBytes, so that each task reads less",
         ),
         Cause(
             "serial_stage",
@@ -142,7 +160,7 @@ def _run_causes() -> list[Cause]:
             "retries",
             weight=2,
             sign=_clue((lost_percent >= 10) | (F.col("failed_attempts") > 0), *failures),
-            support=[_clue(F.col("lost_executors") > 0, "%d executors were lost", "lost_executors")],
+            support=[_clue(F.col("lost_tasks") > 0, "%d tasks were lost with their executor", "lost_tasks")],
             change="Remove the most frequent failure reason and rerun otherwise unchanged",
         ),
         Cause(

@@ -10,6 +10,7 @@ from tripflow.diagnostics.common import (
     ended_runs,
     finish_ms,
     join_or_zero,
+    join_runs,
     large_runs,
     on_side,
     pair_members,
@@ -22,14 +23,25 @@ from tripflow.diagnostics.common import (
 from tripflow.diagnostics.shapes import DEFAULT_THRESHOLDS, Thresholds, skew_ratio, task_profile
 from tripflow.functions.columns import named
 from tripflow.functions.numbers import ratio, total
+from tripflow.operators.hot_keys import oversized_keys
+from tripflow.operators.joins import prefilter, salted_join
 from tripflow.operators.ordered import with_position
 from tripflow.runtime import materialize
+from tripflow.sources.tables import lookup_table
 
 # What a repair has to achieve: the speedup of each kind, the spill worth fixing, and the least writers.
 SPILL_SPEEDUP, SHUFFLE_SPEEDUP, WRITE_SPEEDUP = 2, 3, 5
 HEAVY_SPILL_BYTES = 2 * GIB
 PARALLEL_WRITERS = 64
 
+# For each kind of repair: the value that it should change, and the time that it should shorten.
+TARGET_MEASURES = {
+    "spill": ("disk_spill_bytes", "duration_ms"),
+    "skew": ("worst_skew", "longest_task_ms"),
+    "shuffle": ("shuffle_write_bytes", "shuffle_ms"),
+    "write": ("writers", "write_ms"),
+}
+
 
 def compare_by_stage(runs: DataFrame, jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each successful run beside the one before, stage by stage.
@@ -72,33 +84,62 @@ def _compare_pairs(run_pairs: DataFrame, jobs: DataFrame, tasks: DataFrame) -> D
 
 def fix_verdicts(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Whether each successful rerun met the target of a spill, shuffle or serial-write repair, and kept its rows."""
-    writes = F.col("output_rows") > 0
-    work = successful_tasks(tasks).groupBy("app_id").agg(
-        *totals("disk_spill_bytes", "shuffle_write_bytes", "output_rows"),
-        total(F.when(F.col("shuffle_read_bytes") > 0, F.col("duration_ms"))).alias("shuffle_ms"),
-        F.count_if(writes).alias("writers"),
-        (F.max(F.when(writes, finish_ms())) - F.min(F.when(writes, F.col("launch_ms")))).alias("write_ms"),
-    )
+    work = _work_per_run(tasks)
     measured = join_or_zero(_clean_runs(runs), work, ["app_id"])
-
-    def shrank(measure: str) -> Column:
-        return F.col(measure) < _before(measure)
-
-    def sped_up(measure: str, factor: int) -> Column:
-        return _before(measure) >= F.col(measure) * factor
-
-    spilled_heavily = _before("disk_spill_bytes") >= HEAVY_SPILL_BYTES
-    fanned_out = (_before("writers") == 1) & (F.col("writers") >= PARALLEL_WRITERS)
+    met = _targets_met(DEFAULT_THRESHOLDS)
     return with_previous_run(measured, "duration_ms", *work.drop("app_id").columns).select(
         "app_id",
         _before("app_id").alias("before_app_id"),
-        (spilled_heavily & shrank("disk_spill_bytes") & sped_up("duration_ms", SPILL_SPEEDUP)).alias("spill_target"),
-        (shrank("shuffle_write_bytes") & sped_up("shuffle_ms", SHUFFLE_SPEEDUP)).alias("shuffle_target"),
-        (fanned_out & sped_up("write_ms", WRITE_SPEEDUP)).alias("write_target"),
-        (F.col("output_rows") == _before("output_rows")).alias("same_rows"),
+        *[met[target].alias(f"{target}_target") for target in ("spill", "shuffle", "write")],
+        _same_rows(),
     )
 
 
+def judge_pairs(
+    pairs: DataFrame, runs: DataFrame, tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Judge any pairs of ``before_app_id`` and ``app_id`` by the four repair targets, whatever their names or order.
+
+    Each pair of ended runs gets a row per target, with both runs' :data:`TARGET_MEASURES`, whether the target is
+    ``met``, and whether both wrote the ``same_rows``. Only the successful tasks of the runs named are measured.
+    """
+    pairs = materialize(pairs.select("before_app_id", "app_id").distinct())
+    own_tasks = prefilter(tasks, pairs.select(F.explode(F.array(*pairs.columns)).alias("app_id")), ["app_id"])
+    skew = task_profile(own_tasks).groupBy("app_id").agg(
+        F.max(F.greatest(skew_ratio("duration_ms"), skew_ratio("read_bytes"))).alias("worst_skew"),
+        F.max("max_duration_ms").alias("longest_task_ms"),
+    )
+    durations = ended_runs(runs).select("app_id", "duration_ms")
+    measured = materialize(join_or_zero(durations, _work_per_run(own_tasks).join(skew, "app_id"), ["app_id"]))
+    befores = pairs.toDF("app_id", "after")
+    befores = join_runs(befores, measured.select("app_id", F.struct("*").alias("previous")), large_runs(befores))
+    paired = join_runs(befores.select(F.col("after").alias("app_id"), "previous"), measured, large_runs(pairs))
+
+    def verdict(target: str, met: Column) -> Column:
+        value, time = TARGET_MEASURES[target]
+        values = {"before_value": _before(value).cast("double"), "after_value": F.col(value).cast("double")}
+        times = {"before_ms": _before(time), "after_ms": F.col(time)}
+        return F.struct(*named({"target": F.lit(target), **values, **times, "met": met}))
+
+    verdicts = F.inline(F.array(*[verdict(*target) for target in _targets_met(thresholds).items()]))
+    return paired.select(_before("app_id").alias("before_app_id"), "app_id", verdicts, _same_rows())
+
+
+def judge_two_runs(runs: DataFrame, tasks: DataFrame, before: str, after: str) -> DataFrame:
+    """Any two applications, judged as in :func:`judge_pairs`. Only their rows are read."""
+    pair = lookup_table(runs.sparkSession, [(before, after)], ["before_app_id", "app_id"])
+    in_pair = F.col("app_id").isin(before, after)
+    return judge_pairs(pair, runs.where(in_pair), tasks.where(in_pair))
+
+
+def pairs_with_longest(runs: DataFrame) -> DataFrame:
+    """Each workload's longest successful run, the lowest id among equals, as ``before_app_id`` of all its others."""
+    clean = _clean_runs(runs).select("name", "app_id", "duration_ms")
+    longest = F.min(F.struct(-F.col("duration_ms"), "app_id"))["app_id"].alias("before_app_id")
+    paired = salted_join(clean, clean.groupBy("name").agg(longest), ["name"], hot=oversized_keys(clean, ["name"]))
+    return paired.where(F.col("app_id") != F.col("before_app_id")).select("before_app_id", "app_id")
+
+
 def skew_verdicts(runs: DataFrame, tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """For each successful run that follows one with data skew: whether the skew is gone, and what that gained."""
     is_skewed = thresholds.shape() == "data_skew"
@@ -119,6 +160,39 @@ def skew_verdicts(runs: DataFrame, tasks: DataFrame, thresholds: Thresholds = DE
     )
 
 
+def _work_per_run(tasks: DataFrame) -> DataFrame:
+    writes = F.col("output_rows") > 0
+    return successful_tasks(tasks).groupBy("app_id").agg(
+        *totals("disk_spill_bytes", "shuffle_write_bytes", "output_rows"),
+        total(F.when(F.col("shuffle_read_bytes") > 0, F.col("duration_ms"))).alias("shuffle_ms"),
+        F.count_if(writes).alias("writers"),
+        (F.max(F.when(writes, finish_ms())) - F.min(F.when(writes, F.col("launch_ms")))).alias("write_ms"),
+    )
+
+
+def _targets_met(thresholds: Thresholds) -> dict[str, Column]:
+    """On a run with the measures of the ``previous`` one: whether each kind of repair did what it should."""
+
+    def shrank(measure: str) -> Column:
+        return F.col(measure) < _before(measure)
+
+    def sped_up(measure: str, factor: int) -> Column:
+        return _before(measure) >= F.col(measure) * factor
+
+    spilled_heavily = _before("disk_spill_bytes") >= HEAVY_SPILL_BYTES
+    fanned_out = (_before("writers") == 1) & (F.col("writers") >= PARALLEL_WRITERS)
+    return {
+        "spill": spilled_heavily & shrank("disk_spill_bytes") & sped_up("duration_ms", SPILL_SPEEDUP),
+        "skew": (_before("worst_skew") >= thresholds.skew) & (F.col("worst_skew") < thresholds.skew),
+        "shuffle": shrank("shuffle_write_bytes") & sped_up("shuffle_ms", SHUFFLE_SPEEDUP),
+        "write": fanned_out & sped_up("write_ms", WRITE_SPEEDUP),
+    }
+
+
+def _same_rows() -> Column:
+    return (F.col("output_rows") == _before("output_rows")).alias("same_rows")
+
+
 def _clean_runs(runs: DataFrame) -> DataFrame:
     return ended_runs(runs).where(succeeded()).drop("settings")
 

@@ -15,6 +15,7 @@ from tripflow.diagnostics.common import (
     with_previous_run,
 )
 from tripflow.diagnostics.executors import pressure_scope
+from tripflow.diagnostics.parallelism import with_alive_cores
 from tripflow.diagnostics.runs import SLOWDOWN, growth
 from tripflow.diagnostics.shapes import DEFAULT_THRESHOLDS, Thresholds, classify_stages, task_profile
 from tripflow.diagnostics.stages import longest_attempts
@@ -34,8 +35,9 @@ def run_diagnosis(
     runs: DataFrame, stages: DataFrame, tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Each slow run with its longest stage attempt and the shape of that attempt's tasks."""
-    localized = slow_runs(ended_runs(runs)).join(longest_attempts(stages), "app_id", "left")
-    shaped = localized.join(classify_stages(tasks, thresholds), STAGE_ATTEMPT, "left")
+    localized = materialize(slow_runs(ended_runs(runs)).join(longest_attempts(stages), "app_id", "left"))
+    own_tasks = prefilter(tasks, localized, STAGE_ATTEMPT)
+    shaped = localized.join(classify_stages(own_tasks, thresholds), STAGE_ATTEMPT, "left")
     return shaped.select("app_id", "name", "slowdown", "stage_id", "stage_attempt", "wall_ms", "shape")
 
 
@@ -68,20 +70,24 @@ def _gather_evidence(
     plans: DataFrame,
     thresholds: Thresholds,
 ) -> DataFrame:
-    """One row per slow run: its totals and its predecessor's, and all that is known of its longest stage attempt."""
+    """One row per slow run: its totals and its predecessor's, and all that is known of its longest stage attempt.
+
+    A run's ``cores`` are the most that it held at once, so executors released before its end still count.
+    """
     joins = materialize(
         missed_broadcasts(plans)
         .groupBy(*EXECUTION)
         .agg(F.count("*").alias("merge_joins"), F.count_if(F.col("small_side") != "none").alias("small_merge_joins"))
     )
     failed_ms = total(F.when(F.col("failed"), F.col("duration_ms"))).alias("failed_ms")
-    staying_cores = total(F.when(F.col("removed_ms").isNull(), F.col("cores"))).alias("cores")
+    lost_tasks = F.count_if(F.col("end_reason") == "ExecutorLostFailure").alias("lost_tasks")
+    arrivals = with_alive_cores(executors.select("app_id", "added_ms"), executors, "added_ms")
     per_run = [
         tasks.groupBy("app_id").agg(
-            *totals("input_bytes", "shuffle_write_bytes"), F.sum("duration_ms").alias("task_ms"), failed_ms
+            *totals("input_bytes", "shuffle_write_bytes"), F.sum("duration_ms").alias("task_ms"), failed_ms, lost_tasks
         ),
         stages.groupBy("app_id").agg(F.count("failure_reason").alias("failed_attempts")),
-        executors.groupBy("app_id").agg(staying_cores, F.count("removed_ms").alias("lost_executors")),
+        arrivals.groupBy("app_id").agg(F.max("cores").alias("cores")),
         joins.groupBy("app_id").agg(*totals("small_merge_joins")),
     ]
     measured = ended_runs(runs)

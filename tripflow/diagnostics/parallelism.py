@@ -11,6 +11,9 @@ from tripflow.operators.ordered import with_running_sums
 from tripflow.operators.quantiles import aggregate_with_quantiles
 from tripflow.runtime import materialize
 
+# A shuffle that spills should have at least this many partitions, and this many for each core.
+WIDE_SHUFFLE, PARTITIONS_PER_CORE = 256, 4
+
 
 def with_alive_cores(moments: DataFrame, executors: DataFrame, instant: str) -> DataFrame:
     """Add the ``cores`` that each row's application had at the row's instant.
@@ -47,8 +50,8 @@ def core_usage(period_ms: str) -> Column:
 def shuffle_width_advice(
     tasks: DataFrame,
     executors: DataFrame,
-    floor: int = 256,
-    per_core: int = 4,
+    floor: int = WIDE_SHUFFLE,
+    per_core: int = PARTITIONS_PER_CORE,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """For shuffle stages whose tasks mostly spill, a wider shuffle with its bytes per task and its waves."""

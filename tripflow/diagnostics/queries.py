@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.diagnostics import (
+    capacity,
     comparison,
     diagnosis,
     executors,
@@ -11,11 +12,13 @@ from tripflow.diagnostics import (
     matching,
     models,
     parallelism,
+    postmortem,
     runs,
     shapes,
     stages,
     timeline,
 )
+from tripflow.plans.reports import load_plans
 from tripflow.sources.datasets import load, load_all
 
 
@@ -129,6 +132,16 @@ def run_idle_and_serial_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.idle_and_serial_time(*load_all(spark, data_dir, "runs", "tasks"))
 
 
+def run_capacity_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how loaded the shared capacity was during each run, to tell a slow job from a busy cluster."""
+    return capacity.capacity_context(*load_all(spark, data_dir, "runs", "executors"))
+
+
+def failed_run_postmortem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the stage and partition that broke each failed run, the work lost, and the time to recover."""
+    return postmortem.postmortems(*load_all(spark, data_dir, "runs", "jobs", "stages", "tasks", "executors"))
+
+
 def stage_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the chain of stages that each run could not have been shorter than."""
     return lineage.critical_path(load(spark, data_dir, "stages"))
@@ -149,6 +162,12 @@ def fix_target_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.fix_verdicts(*load_all(spark, data_dir, "runs", "tasks"))
 
 
+def judge_chosen_run_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every successful run against the longest of its workload, by all four repair targets."""
+    history, tasks = load_all(spark, data_dir, "runs", "tasks")
+    return comparison.judge_pairs(comparison.pairs_with_longest(history), history, tasks)
+
+
 def skew_repair_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whether the run after one with data skew got rid of it, and how much faster it was."""
     return comparison.skew_verdicts(*load_all(spark, data_dir, "runs", "tasks"))
@@ -156,7 +175,8 @@ def skew_repair_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_stages_across_changed_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair equivalent stages of consecutive runs, and say which were added, removed, merged or split."""
-    return matching.match_stages(*load_all(spark, data_dir, "runs", "jobs", "stages", "tasks", "sql_plans"))
+    tables = load_all(spark, data_dir, "runs", "jobs", "stages", "tasks")
+    return matching.match_stages(*tables, load_plans(spark, data_dir))
 
 
 def run_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +186,8 @@ def run_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_cause_hypothesis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each slow run its most likely cause, the evidence, and one change to test."""
-    tables = load_all(spark, data_dir, "runs", "jobs", "stages", "tasks", "executors", "sql_plans")
-    return diagnosis.root_causes(*tables)
+    tables = load_all(spark, data_dir, "runs", "jobs", "stages", "tasks", "executors")
+    return diagnosis.root_causes(*tables, load_plans(spark, data_dir))
 
 
 def approx_task_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

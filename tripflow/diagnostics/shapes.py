@@ -85,6 +85,7 @@ def task_profile(
         **{f"total_{measure}": F.sum(measure) for measure in measures},
         "fullest_partition": F.min(F.struct(-F.col("read_bytes"), "partition_id"))["partition_id"],
         "slowest_executor_id": F.max(F.struct("duration_ms", "executor_id"))["executor_id"],
+        "shuffled_bytes": F.sum("shuffle_read_bytes"),
         "spilling_share": spilling_share(),
         "waiting_share": waiting_share(),
         "under_pressure": thresholds.under_pressure(),

@@ -16,8 +16,10 @@ from tripflow.diagnostics.common import (
 )
 from tripflow.functions.numbers import ratio, total
 from tripflow.operators.filters import require_not_null
+from tripflow.operators.joins import prefilter
 from tripflow.operators.ordered import with_position
 from tripflow.operators.quantiles import aggregate_with_quantiles
+from tripflow.runtime import materialize
 
 
 def rank_stages(runs: DataFrame, stages: DataFrame, tasks: DataFrame, top: int | None = None) -> DataFrame:
@@ -53,13 +55,15 @@ def longest_attempts(stages: DataFrame) -> DataFrame:
 
 def slowest_stage(stages: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each application's longest stage attempt, with the count, durations and spill of its successful tasks."""
+    longest = materialize(longest_attempts(stages))
+    own_tasks = prefilter(successful_tasks(tasks), longest, STAGE_ATTEMPT)
     shapes = aggregate_with_quantiles(
-        successful_tasks(tasks),
+        materialize(own_tasks.select(*STAGE_ATTEMPT, "duration_ms", "disk_spill_bytes")),
         STAGE_ATTEMPT,
         {"duration_ms": {"median_task_ms": 0.5}},
         {"tasks": F.count("*"), "max_task_ms": F.max("duration_ms"), "disk_spill_bytes": F.sum("disk_spill_bytes")},
     )
-    described = longest_attempts(stages).join(shapes, STAGE_ATTEMPT, "left").fillna(0, ["tasks", "disk_spill_bytes"])
+    described = longest.join(shapes, STAGE_ATTEMPT, "left").fillna(0, ["tasks", "disk_spill_bytes"])
     return described.select(*STAGE_ATTEMPT, "wall_ms", "tasks", "median_task_ms", "max_task_ms", "disk_spill_bytes")
 
 
