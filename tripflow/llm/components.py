@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = ends.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component"))
     edges = stage(oriented.distinct(), "edges")
     while True:
-        lowest = edges.groupBy("id").agg(F.min("component").alias("own"))
+        # Spark splits a skewed join only between two plain shuffles, which an aggregate's output is not.
+        lowest = stage(edges.groupBy("id").agg(F.min("component").alias("own")), "lowest-edges")
         seen = edges.join(lowest, "id").join(lowest.toDF("component", "onward"), "component", "left")
         near = F.when(F.col("component") == F.col("own"), F.col("id")).otherwise(F.col("own"))
         far = F.coalesce("onward", "component")
