@@ -177,4 +177,4 @@ def _links_within_clans(index: DataFrame) -> DataFrame:
     keys = ["label", "size", "clan"]
     members = index.where(F.col("clan").isNotNull()).select("id", *keys)
     clans = members.groupBy(*keys).agg(F.min("id").alias("root"), (F.count("*") - 1).alias("links"))
-    return members.join(clans.where(F.col("links") > 0), keys).select("id", "root", "links")
+    return members.join(stage(clans.where(F.col("links") > 0), "clans"), keys).select("id", "root", "links")
