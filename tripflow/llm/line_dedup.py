@@ -142,8 +142,7 @@ class LineIndex:
     def _screen(self, rows: DataFrame, at_least: int) -> DataFrame:
         """The rows whose key may have ``at_least`` references: all that do, and about one in 10,000 others.
 
-        A shard with a very common line is probed in several lanes, each with a copy of its filter. The broadcast
-        has one row per shard.
+        A shard with a very common line is probed in several lanes, each with a copy of its filter.
         """
         total = self.filters.agg(F.sum("load")).first()[0]
         if not total:
@@ -151,11 +150,14 @@ class LineIndex:
         share = min(MAX_PROBES_PER_GROUP, 2 * total / self.shards + 1)
         filters = self.filters.where(F.col("load") > 0).withColumn("lanes", F.ceil(F.col("load") / share))
         columns = rows.columns
-        probes = rows.select("*", self._shard()).join(F.broadcast(filters.select("shard", "lanes")), "shard")
-        probes = probes.select(*columns, "shard", F.pmod(F.xxhash64(*columns), F.col("lanes")).alias("lane"))
+        crowded = broadcast_if_small(filters.where(F.col("lanes") > 1).select("shard", "lanes"))
+        lane = F.pmod(F.xxhash64(*columns), F.coalesce("lanes", F.lit(1))).alias("lane")
+        probes = rows.select("*", self._shard()).join(crowded, "shard", "left").select(*columns, "shard", lane)
         copies = filters.select("shard", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "table")
 
         def passing(asked: pa.Table, held: pa.Table) -> pa.Table:
+            if not held.num_rows:
+                return asked.select(columns).slice(0, 0)
             found = CuckooFilter(held["table"][0].as_py()).count(_hashes(asked["key"]))
             return asked.select(columns).filter(pa.array(found >= at_least))
 
@@ -171,7 +173,7 @@ class LineIndex:
         filters = self._updated_filters(self.filters, changes)
         full = filters.where(F.col("table").isNull()).select("shard")
         if full.count():
-            keys = counts.select("*", self._shard()).join(F.broadcast(full), "shard").withColumn("before", F.lit(0))
+            keys = counts.select("*", self._shard(), F.lit(0).alias("before")).join(broadcast_if_small(full), "shard")
             filters = filters.where(F.col("table").isNotNull()).union(self._updated_filters(filters.limit(0), keys))
         return replace(self, references=references, counts=counts, filters=filters)
 
