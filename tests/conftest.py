@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import OddTables, write_tables
-from tests.support import EVERYTHING_IS_LARGE, NO_AUTOMATIC_BROADCAST
-from tripflow.runtime import session_settings
+from tests.support import EVERYTHING_IS_LARGE, NO_AUTOMATIC_BROADCAST, session_settings
 from tripflow.session import build_session
 
 

@@ -3,12 +3,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, partition_sizes, physical_plan
+from tests.support import assert_rows, frame, partition_sizes, physical_plan, session_settings
 from tripflow.functions.hashing import row_salt
 from tripflow.operators import hot_keys, joins
 from tripflow.operators.hot_keys import MAX_GROUP_ROWS, oversized_keys
 from tripflow.operators.joins import MAX_BROADCAST_BYTES, enrich, fits_broadcast, prefilter, replicate, salted_join
-from tripflow.runtime import session_settings
 
 keyed_rows = st.lists(st.tuples(st.sampled_from([None, 1, 1, 2]), st.sampled_from([None, "a", "a"]), st.integers(0, 9)))
 

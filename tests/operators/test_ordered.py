@@ -4,12 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, partition_sizes
+from tests.support import assert_rows, frame, partition_sizes, session_settings
 from tripflow.operators import hot_keys
 from tripflow.operators.hot_keys import MAX_GROUP_ROWS
 from tripflow.operators.ordered import with_position, with_previous, with_running_sums
 from tripflow.operators.quantiles import aggregate_with_quantiles
-from tripflow.runtime import session_settings
 
 SCHEMA = "k string, at int, v bigint"
 

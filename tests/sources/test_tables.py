@@ -5,8 +5,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_files, frame
-from tripflow.runtime import run_concurrently, session_settings
+from tests.support import assert_rows, data_files, frame, session_settings
+from tripflow.runtime import run_concurrently
 from tripflow.sources.arranged import write_balanced, write_clustered
 from tripflow.sources.tables import lookup_table, publish, read_table, register_table, write_table
 from tripflow.sources.versioned import KeyedTable

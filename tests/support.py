@@ -1,11 +1,13 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +23,22 @@ NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 EVERYTHING_IS_LARGE = {MAX_GROUP_ROWS: 3, MAX_BROADCAST_BYTES: 0, **NO_AUTOMATIC_BROADCAST}
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings to the actions run inside the block, then put the earlier values back."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def frame(spark, schema: str, rows) -> DataFrame:
     """A table from tuples, or from dictionaries in which absent columns are null."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))

@@ -6,10 +6,9 @@ import sys
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, session_settings
 from tripflow.catalog import queries
 from tripflow.cli import main
-from tripflow.runtime import session_settings
 from tripflow.sources.log_files import read_log_files
 
 # A sort-merge join in which one key holds nine rows in ten.

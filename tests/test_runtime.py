@@ -2,8 +2,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tripflow.runtime import materialize, run_concurrently, scratch_path, session_settings, shared_folder
+from tests.support import physical_plan
+from tripflow.runtime import materialize, run_concurrently, scratch_path, shared_folder
 from tripflow.sources.files import matching_paths
+from tripflow.sources.tables import with_settings
 
 
 def session_on(master, settings):
@@ -38,12 +40,10 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert kept.count() == 5
 
 
-def test_settings_are_restored_after_a_failure(spark):
-    with pytest.raises(KeyError), session_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.other": "x"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-        raise KeyError
+def test_other_settings_apply_only_to_the_frame_that_asks_for_them(spark):
+    tuned = with_settings(spark.range(100).selectExpr("id % 7").distinct(), {"spark.sql.shuffle.partitions": 3})
+    assert ", 3), ENSURE_REQUIREMENTS" in physical_plan(tuned) and tuned.count() == 7
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert spark.conf.get("spark.other", None) is None
 
 
 def test_concurrent_actions_return_in_order_and_raise_failures(spark):

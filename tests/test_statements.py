@@ -5,9 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import EVERYTHING_IS_LARGE, assert_matches_statement, physical_plan
+from tests.support import EVERYTHING_IS_LARGE, assert_matches_statement, physical_plan, session_settings
 from tripflow.catalog import queries
-from tripflow.runtime import session_settings
 from tripflow.statements import statement_files
 
 STATED = [name for name in queries() if name in statement_files()]

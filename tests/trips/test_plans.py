@@ -6,11 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_files, frame, physical_plan
+from tests.support import assert_rows, data_files, frame, physical_plan, session_settings
 from tripflow.functions.fares import DESCRIBED_RATE_CODES, FARE_RULES, fare_rule
 from tripflow.functions.numbers import money_sum
 from tripflow.operators.layout import INPUT_BYTES_PER_PARTITION
-from tripflow.runtime import SHUFFLE_PARTITIONS, session_settings
+from tripflow.runtime import SHUFFLE_PARTITIONS
 from tripflow.sources.datasets import load
 from tripflow.sources.tables import temporary_name
 from tripflow.trips import routes

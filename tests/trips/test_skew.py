@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_table
-from tests.support import assert_rows, partition_sizes, run_sql
-from tripflow.runtime import session_settings
+from tests.support import assert_rows, partition_sizes, run_sql, session_settings
 from tripflow.sources.datasets import load
 from tripflow.trips import queries
 from tripflow.trips.fares import fare_extract

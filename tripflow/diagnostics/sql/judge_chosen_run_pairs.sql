@@ -23,7 +23,8 @@ SELECT * EXCLUDE same_rows,
 FROM (
     SELECT a.before_app_id, a.app_id, unnest(['spill', 'skew', 'shuffle', 'write']) AS target,
         unnest(b.amounts) AS before_value, unnest(a.amounts) AS after_value,
-        unnest([coalesce(ms, 0) FOR ms IN b.times]) AS before_ms, unnest([coalesce(ms, 0) FOR ms IN a.times]) AS after_ms,
+        unnest([coalesce(ms, 0) FOR ms IN b.times]) AS before_ms,
+        unnest([coalesce(ms, 0) FOR ms IN a.times]) AS after_ms,
         a.written = b.written AS same_rows
     FROM measured a JOIN measured b ON b.app_id = a.before_app_id AND b.app_id <> a.app_id
 )

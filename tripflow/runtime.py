@@ -1,10 +1,9 @@
-"""Session settings, and the shared folder that holds intermediate results."""
+"""The shared folder that holds intermediate results, and running actions side by side."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,22 +46,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply settings to the actions run inside the block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that a small one does not leave cores idle."""
     with ThreadPoolExecutor() as pool:

@@ -10,7 +10,7 @@ from tripflow.operators.dedup import deduplicate
 from tripflow.operators.layout import shuffle_width, width_for
 from tripflow.operators.survivors import SurvivorLog
 from tripflow.runtime import SHUFFLE_PARTITIONS
-from tripflow.sources.tables import publish, read_table, replace_partitions, with_settings, write_table
+from tripflow.sources.tables import read_table, replace_partitions, with_settings, write_table
 from tripflow.trips.model import (
     PERIOD,
     PICKUP_TIME,
