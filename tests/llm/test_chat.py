@@ -66,7 +66,8 @@ def test_nulls_ties_and_repeats(request, spark, limits):
     turns = frame(spark, TURNS, ODD_TURNS).selectExpr("*", "0 AS position", "0 AS state", "0 AS segments")
     first = "### : </turn>\n" + "".join(f"### user: {text}</turn>\n" for text in ("a", "a", "b", "last"))
     second = f"### user: </turn>\n### assistant: {LONG_TEXT}</turn>\n"
-    assert_rows(format_conversations(turns).select("conv_id", "text", "valid"), [(1, first, False), (None, second, True)])
+    examples = format_conversations(turns).select("conv_id", "text", "valid")
+    assert_rows(examples, [(1, first, False), (None, second, True)])
     assert format_conversations(turns.limit(0)).collect() == []
 
 

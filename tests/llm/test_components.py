@@ -5,10 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import smallest_reachable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, session_settings
 from tripflow.llm.components import connected_components
 from tripflow.llm.tiles import map_groups, map_tiles, spanning_links
-from tripflow.runtime import session_settings
 
 
 def non_roots(components):

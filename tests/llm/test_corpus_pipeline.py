@@ -25,7 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, library_id
     }
 
     def rows(kept):
-        return [(doc_id, text, None, "s", None if text is None else len(text), "x", "y") for doc_id, text in kept.items()]
+        return [(key, text, None, "s", None if text is None else len(text), "x", "y") for key, text in kept.items()]
 
     harmless = {doc_id: text for doc_id, text in texts.items() if doc_id != 1}
     trimmed = harmless | {3: other, 7: ""}

@@ -19,12 +19,13 @@ EXPECTED = f"Title\n\n{ONE}\n\nShort.\n\n{TWO}\n\n{THREE}"
 LINKS = "".join(f'<a href="/{n}">Section {n}</a> | ' for n in range(8))
 TEASERS = "".join(f'<div><a href="/{n}">Another story</a> <span>five minutes ago</span></div>' for n in range(6))
 REMARKS = "".join(f'<div><a href="/u">reader{n}</a> <i>today</i><p>I liked this one.</p></div>' for n in range(5))
+LONG_REMARK = f"<article><p>{OTHER}</article>"
 
 LAYOUTS = {
     "unnamed divs": f"<div>{LINKS}</div><div>Buy now!</div><div><div>{STORY}</div><div>{TEASERS}</div></div>"
     f"<div>{REMARKS}</div><div>All rights reserved.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{TEASERS}<tr><td>All rights reserved.</table>",
-    "long comments": f'<article>{STORY}</article><section id="comments">{f"<article><p>{OTHER}</article>" * 9}</section>',
+    "long comments": f'<article>{STORY}</article><section id="comments">{LONG_REMARK * 9}</section>',
     "furniture inside": f'<article>{STORY}<div class="adSlot">{OTHER}</div><form>Mail <input></form>'
     f'<ul><li><a>More</a><li><a>Less</a></ul><p hidden>x</p><p style="display: none">y</p><footer>z</footer></article>',
     "sections": f"<article><header><h1>Title</h1></header><section><p>{ONE}</p></section><section>Short.</section>"
@@ -34,7 +35,8 @@ LAYOUTS = {
     "headline apart": f"<header><h1>Site</h1></header><div>{STORY.replace('</h1>', '</h1><div>')}</div></div>",
     "wrapped in a form": f'<form><nav>{LINKS}</nav><div class="page sidebar-left"><div>{STORY}</div></div></form>',
     "bare body": f'<title>Site</title><style>p {{}}</style><script>a = "</p>"</script><!-- x -->{STORY}',
-    "described": f'<div class="post has-comments tag-cookies">{STORY}</div><div class="cookie-notice">{OTHER * 9}</div>',
+    "described": f'<div class="post has-comments tag-cookies">{STORY}</div>'
+    f'<div class="cookie-notice">{OTHER * 9}</div>',
 }
 
 

@@ -8,12 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import DOCUMENTS, LONG_TEXT, ODD_TEXTS, as_bytes
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, session_settings
 from tripflow.llm.queries import WORD_TOKENIZER, token_file_round_trip
 from tripflow.llm.simple8b import COUNTS, ESCAPE, WIDTHS, decode, encode
 from tripflow.llm.token_files import TokenFile, read_tokens, write_documents, write_tokens
 from tripflow.llm.tokenizer import vocabulary_file
-from tripflow.runtime import session_settings
 
 TOKENS = "doc_id long, ids binary"
 
