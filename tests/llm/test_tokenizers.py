@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import weakref
 from functools import partial
 
 import pyarrow as pa
@@ -98,7 +99,16 @@ def test_only_a_tokenizer_that_marks_word_ends_goes_word_by_word(encoders):
 @pytest.mark.parametrize(("max_bytes", "encoded"), [(1000, ["a", "bb", "ccc"]), (0, ["a", "bb", "ccc", "a"])])
 def test_a_word_is_encoded_again_only_after_the_memo_overflowed(max_bytes, encoded):
     asked = []
-    memo = WordMemo(partial(encode_each, encode=lambda new: asked.extend(new) or zip(map(len, new))), max_bytes)
+    memo = WordMemo(max_bytes)
+    lengths = partial(encode_each, encode=lambda new: asked.extend(new) or zip(map(len, new)))
     for words in (["a", "bb", "a"], ["bb", "ccc"], ["a", "ccc"]):
-        assert as_ids(memo.encode(pa.array([words]))[0].as_py()) == list(map(len, words))
+        assert as_ids(memo.encode(pa.array([words]), lengths)[0].as_py()) == list(map(len, words))
     assert asked == encoded
+
+
+def test_a_used_encoder_is_freed_without_a_garbage_collection():
+    encoder = TextEncoder(vocabulary_file(WORD_TOKENIZER).read_bytes())
+    encoder.encode(pa.array(["Some words."]), end_id=0)
+    held = weakref.ref(encoder)
+    del encoder
+    assert held() is None

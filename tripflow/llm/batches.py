@@ -42,6 +42,8 @@ def computed(
         for batch in batches:
             for arguments in slices(batch if isinstance(batch, tuple) else (batch,), slice_bytes):
                 yield function(*arguments)
+            # Workers are reused, and what Arrow keeps in reserve would add to the peak of their next task.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)(*columns)
 

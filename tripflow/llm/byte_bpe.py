@@ -64,7 +64,7 @@ class Codec:
         self._pattern = regex.compile(pattern)
         self._ranks, self._rank_of = ranks, dict(zip(pieces, ranks))
         self._model = SentencePieceProcessor(model_proto=serialized_model(pieces, ranks))
-        self._memo = WordMemo(lambda pre_tokens: encode_each(pre_tokens, self._merge))
+        self._memo = WordMemo()
         spelled = dict(zip(ranks, map(_as_bytes, self._model.id_to_piece(list(range(len(ranks)))))))
         self._bytes = pa.array([spelled.get(rank) for rank in range(ranks[-1] + 2)], pa.binary())
 
@@ -72,7 +72,8 @@ class Codec:
         """The ids of each text, pre-token by pre-token."""
         parts = (strings(part) for (part,) in slices([texts]))
         pre_tokens = [pa.array(list(map(self._pattern.findall, part)), pa.list_(pa.string())) for part in parts]
-        ids, offsets = from_binary(self._memo.encode(pa.concat_arrays(pre_tokens)), TOKEN)
+        encoded = self._memo.encode(pa.concat_arrays(pre_tokens), lambda new: encode_each(new, self._merge))
+        ids, offsets = from_binary(encoded, TOKEN)
         return pa.ListArray.from_arrays(offsets, ids)
 
     def decode(self, lists: pa.Array) -> pa.Array:

@@ -54,25 +54,28 @@ def encode_lists(texts: pa.ListArray, encode: Encode) -> pa.Array:
 
 
 class WordMemo:
-    """Encodes each distinct word once. When it outgrows its bytes, it keeps the half that was met most recently."""
+    """Encodes each distinct word once. When it outgrows its bytes, it keeps the half that was met most recently.
 
-    def __init__(self, encode: Encode, max_bytes: int = MEMO_BYTES):
-        self._encode, self._max_bytes = encode, max_bytes
+    It holds no reference to the encoder that owns it, so both are freed as soon as a worker is done with them.
+    """
+
+    def __init__(self, max_bytes: int = MEMO_BYTES):
+        self._max_bytes = max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._ages = np.zeros(0, np.int32)
 
-    def encode(self, texts: pa.ListArray) -> pa.Array:
+    def encode(self, texts: pa.ListArray, encode_new: Encode) -> pa.Array:
         """The ids of texts that are given as lists of words."""
-        return encode_lists(texts, self._look_up)
+        return encode_lists(texts, lambda words: self._look_up(words, encode_new))
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
+    def _look_up(self, words: pa.Array, encode_new: Encode) -> pa.Array:
         met = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._ids = pa.concat_arrays([self._ids, encode_new(new)])
         self._ages = np.pad(np.where(met >= 0, 0, self._ages + 1), (0, len(new)))
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
@@ -95,7 +98,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._ends_word = _word_ends(self._tokenizer)
-        self._memo = WordMemo(self._words)
+        self._memo = WordMemo()
         probe = pa.array([PROBE])
         self.goes_by_word = self._ends_word is not None and self._by_word(probe) == self._whole(probe)
 
@@ -106,7 +109,8 @@ class TextEncoder:
         return pc.binary_join_element_wise(ids, np.array(end_id, TOKEN).tobytes(), b"")
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
-        return encode_lists(pc.ascii_split_whitespace(texts), lambda words: self._memo.encode(_stems_and_marks(words)))
+        spaced = pc.ascii_split_whitespace(texts)
+        return encode_lists(spaced, lambda words: self._memo.encode(_stems_and_marks(words), self._words))
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         return encode_each(texts, self._ids)
