@@ -50,6 +50,21 @@ def test_large_groups_of_exact_close_and_loose_copies_keep_every_link(spark, blo
     assert search(spark, vectors, labels, block_rows=block_rows) == brute_force(vectors, labels)
 
 
+@pytest.mark.parametrize("width", [3, 64, 700])
+def test_rounding_to_codes_decides_no_pair_at_the_threshold(spark, width):
+    chance = np.random.default_rng(width)
+    originals = unit(chance.standard_cauchy(size=(100, width)))
+    vectors = np.vstack([originals, *[at_cosine(originals, 0.93 + step, chance) for step in (1e-8, -1e-8)]])
+    labels = np.tile(np.arange(100), 3)
+    assert search(spark, vectors, labels, max_pivots=1) == brute_force(vectors, labels)
+
+
+def test_the_least_usable_row_of_a_repeated_id_counts(spark):
+    rows = [(1, [0.0, 1.0], 1), (1, [1.0, 0.0], 1), (1, None, 0), (2, [0.0, 2.0], 1), (3, [2.0, 0.0], 1)]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert_rows(near_duplicate_vectors(frame(spark, SCHEMA, rows)), expected)
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(alone * 2)]

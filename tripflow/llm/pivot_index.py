@@ -1,4 +1,8 @@
-"""Near-duplicate vectors, found through a pivot-permutation index and verified by their exact cosine."""
+"""Near-duplicate vectors, found through a pivot-permutation index and verified by their exact cosine.
+
+A vector stands in several inverted lists, so it goes there as a code of one byte per component. The codes bound the
+cosine of each candidate pair from above, and the vector itself follows only to the lists where it may have a link.
+"""
 
 import math
 from dataclasses import dataclass
@@ -9,12 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import computed, from_binary, record, to_binary
+from tripflow.llm.batches import computed, from_binary, offsets_of, record, to_binary
 from tripflow.llm.components import connected_components, local_components
-from tripflow.llm.tiles import Columns, map_tiles
+from tripflow.llm.tiles import Columns, PerGroup, map_tiles
+from tripflow.operators.joins import broadcast_if_small, prefilter
 from tripflow.sources.tables import stage
 
 PIVOT = np.dtype("<u2")
+CODE = np.dtype("i1")
 ROWS_PER_PRODUCT = 256
 DESCRIBE_SLICE_BYTES = 1 << 17
 ROUNDING = 1e-9
@@ -58,7 +64,7 @@ class PivotSettings:
         return _normalized(np.array(pivots))
 
     def describe(self, vectors: pa.Array, pivots: np.ndarray) -> pa.StructArray:
-        """Each vector's nearest pivots in order, and its clan: the first pivot, if that is within half a link angle.
+        """Each vector's code, its nearest pivots in order, and its clan: the first pivot, if within half a link angle.
 
         By the triangle inequality, all members of a clan are linked with each other.
         """
@@ -68,17 +74,40 @@ class PivotSettings:
         nearest = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(cosines, nearest, 1), axis=1), 1)
         outside = cosines.max(axis=1) < math.sqrt((1 + self.threshold) / 2) + ROUNDING
         return record(
+            code=_codes(vectors),
             permutation=to_binary(nearest.astype(PIVOT), np.arange(len(vectors) + 1) * count),
             lists=pa.array(nearest[:, : self.listed].tolist(), pa.list_(pa.int32())),
             clan=pa.array(nearest[:, 0], pa.int64(), mask=outside),
         )
 
+    def shortlist_tile(self, tile: pa.RecordBatch) -> Columns | None:
+        """The members of one tile of an inverted list whose codes leave room for a link there.
+
+        Rounding moved each component by at most a half, which bounds the angle between a vector and its code.
+        """
+        if not _has_pairs(tile):
+            return None
+        codes = from_binary(tile["code"], CODE)[0].reshape(tile.num_rows, -1).astype(float)
+        norms = np.linalg.norm(codes, axis=1)
+        slack = np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / norms, 1))
+        widest = np.minimum(math.acos(self.threshold) + slack + slack.max(), math.pi)
+        found = self._close_candidates(tile, codes / norms[:, None], np.cos(widest) - ROUNDING).any(axis=1)
+        return {name: tile[name].to_numpy()[found] for name in ("id", "pivot")}
+
     def link_tile(self, tile: pa.RecordBatch) -> Columns | None:
         """For the members of one tile of an inverted list: how many links they have there, and what those connect."""
+        if not _has_pairs(tile):
+            return None
+        linked = self._close_candidates(tile, _unit_rows(tile["vector"]), np.full(tile.num_rows, self.threshold))
+        found = np.flatnonzero(linked.any(axis=1))
+        linked, ids = linked[np.ix_(found, found)], tile["id"].to_numpy()[found]
+        roots = local_components(len(found), lambda member, others: linked[member, others])
+        return {"id": ids, "root": ids[roots], "links": linked.sum(axis=1)}
+
+    def _close_candidates(self, tile: pa.RecordBatch, units: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """Which pairs of a tile share enough pivots, and have ``units`` whose cosine reaches a member's ``least``."""
         side = tile["side"].to_numpy()
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        if len(side) < 2 or not len(left) or not len(right):
-            return None
         pivots, permutations = np.unique(from_binary(tile["permutation"], PIVOT)[0], return_inverse=True)
         permutations = permutations.reshape(len(side), -1)
         described = permutations.shape[1]
@@ -86,7 +115,6 @@ class PivotSettings:
         ranks[permutations[right], np.arange(len(right))[:, None]] = np.arange(described)
         is_earlier = pivots < tile["pivot"][0].as_py()
         clans = tile["clan"].fill_null(-1).to_numpy()
-        units = _unit_rows(tile["vector"])
 
         linked = np.zeros((len(side), len(side)), bool)
         for rows in np.array_split(left, math.ceil(len(left) / ROWS_PER_PRODUCT)):
@@ -98,13 +126,21 @@ class PivotSettings:
             candidates &= (clans[rows, None] < 0) | (clans[rows, None] != clans[right])
             candidates &= (side[rows, None] != 0) | (rows[:, None] < right)
             wanted = candidates.any(axis=0)
-            close = units[rows] @ units[right[wanted]].T >= self.threshold
+            close = units[rows] @ units[right[wanted]].T >= least[rows, None]
             linked[np.ix_(rows, right[wanted])] = candidates[:, wanted] & close
-        linked |= linked.T
-        found = np.flatnonzero(linked.any(axis=1))
-        linked, ids = linked[np.ix_(found, found)], tile["id"].to_numpy()[found]
-        roots = local_components(len(found), lambda member, others: linked[member, others])
-        return {"id": ids, "root": ids[roots], "links": linked.sum(axis=1)}
+        return linked | linked.T
+
+
+def _has_pairs(tile: pa.RecordBatch) -> bool:
+    side = tile["side"].to_numpy()
+    return len(side) > 1 and side.min() <= 0 <= side.max()
+
+
+def _codes(vectors: pa.Array) -> pa.Array:
+    """Vectors scaled so that their largest component fills a signed byte, and rounded."""
+    units, lengths = _unit_rows(vectors), pc.list_value_length(vectors).to_numpy()
+    codes = np.rint(units / np.abs(units).max(axis=1, keepdims=True) * np.iinfo(CODE).max).astype(CODE)
+    return to_binary(codes[np.arange(codes.shape[1]) < lengths[:, None]], offsets_of(lengths))
 
 
 def _unit_rows(vectors: pa.Array, min_width: int = 1) -> np.ndarray:
@@ -132,9 +168,10 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: PivotSettings = Pivo
         F.col("vec_id").cast("long").alias("id"), "label", F.col("embedding").alias("vector")
     )
     index = build_index(rows, settings)
-    postings = index.withColumn("weight", F.lit(1)).withColumn("pivot", F.explode("lists")).drop("lists")
-    schema = "id long, root long, links long"
-    verified = map_tiles(postings, ["label", "size", "pivot"], settings.block_rows, settings.link_tile, schema)
+    hopeful = _map_lists(index.drop("vector"), settings.block_rows, settings.shortlist_tile, "id long, pivot int")
+    shortlist = stage(hopeful.groupBy("id").agg(F.collect_set("pivot").alias("lists")), "vector-shortlist")
+    finalists = prefilter(index.drop("code", "lists"), shortlist, ["id"]).join(shortlist.hint("shuffle_hash"), "id")
+    verified = _map_lists(finalists, settings.block_rows, settings.link_tile, "id long, root long, links long")
     links = stage(verified.union(_links_within_clans(index)), "vector-links")
 
     nothing = F.lit(0).cast("long").alias("links")
@@ -150,16 +187,19 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: PivotSettings = Pivo
 
 
 def build_index(rows: DataFrame, settings: PivotSettings) -> DataFrame:
-    """Every usable row of ``id``, ``label`` and ``vector``, with its ``permutation``, ``lists`` and ``clan``."""
+    """The usable rows of ``id``, ``label`` and ``vector``, with ``code``, ``permutation``, ``lists`` and ``clan``."""
     usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("vector")))
     size = min(settings.max_pivots, math.ceil(4 * math.sqrt(rows.count())))
     sample = usable.orderBy(F.xxhash64("id", "vector")).limit(size).select("vector").toArrow()["vector"]
     chosen = settings.choose_pivots(_unit_rows(sample.combine_chunks())) if len(sample) else np.ones((1, 1))
     pivots = rows.sparkSession.sparkContext.broadcast(chosen)
-    unique = usable.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*")
+    repeated = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
+    repeated = broadcast_if_small(stage(repeated, "repeated-ids"))
+    least = usable.join(repeated, "id", "left_semi").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row"))
+    unique = usable.join(repeated, "id", "left_anti").union(least.select("id", "row.*"))
     description = computed(
         lambda vectors: settings.describe(vectors, pivots.value),
-        "permutation binary, lists array<int>, clan long",
+        "code binary, permutation binary, lists array<int>, clan long",
         F.col("vector"),
         slice_bytes=DESCRIBE_SLICE_BYTES,
     )
@@ -167,6 +207,12 @@ def build_index(rows: DataFrame, settings: PivotSettings) -> DataFrame:
     return stage(described.select("id", "label", "size", "vector", "description.*"), "pivot-index")
 
 
+def _map_lists(index: DataFrame, block_rows: int, function: PerGroup, schema: str) -> DataFrame:
+    """Enter each row in its inverted ``lists``, and apply a function to their tiles."""
+    postings = index.withColumn("weight", F.lit(1)).withColumn("pivot", F.explode("lists")).drop("lists")
+    return map_tiles(postings, ["label", "size", "pivot"], block_rows, function, schema)
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
     return finite & F.exists(vector, lambda value: value != 0)
