@@ -20,6 +20,8 @@ LINKS = "".join(f'<a href="/{n}">Section {n}</a> | ' for n in range(8))
 TEASERS = "".join(f'<div><a href="/{n}">Another story</a> <span>five minutes ago</span></div>' for n in range(6))
 REMARKS = "".join(f'<div><a href="/u">reader{n}</a> <i>today</i><p>I liked this one.</p></div>' for n in range(5))
 LONG_REMARK = f"<article><p>{OTHER}</article>"
+SIGNED_REMARKS = "".join(f"<div><b>reader{n}</b><p>{OTHER}</p></div>" for n in range(9))
+PARAGRAPHS = STORY.removeprefix("<h1>Title</h1>")
 
 LAYOUTS = {
     "unnamed divs": f"<div>{LINKS}</div><div>Buy now!</div><div><div>{STORY}</div><div>{TEASERS}</div></div>"
@@ -37,6 +39,21 @@ LAYOUTS = {
     "bare body": f'<title>Site</title><style>p {{}}</style><script>a = "</p>"</script><!-- x -->{STORY}',
     "described": f'<div class="post has-comments tag-cookies">{STORY}</div>'
     f'<div class="cookie-notice">{OTHER * 9}</div>',
+    "unnamed notice": f"<div>{OTHER} <button>OK</button></div><div>{LINKS}</div><article>{STORY}</article>",
+    "unnamed footer": f"<div>{LINKS}</div><div>{STORY}</div><div>{OTHER}</div>",
+    "prose beside main": f"<main>{STORY}</main><div><h3>About</h3><p>{OTHER}</p><p>{OTHER}</p></div>",
+    "prose beside a role": f'<div role="main">{STORY}</div><div><p>{OTHER}</p><p>{OTHER}</p></div>',
+    "unnamed comments": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{SIGNED_REMARKS}</div></div>",
+    "header in main": f"<main><header><h1>Title</h1></header><div>{PARAGRAPHS}</div></main>",
+    "entry header": f'<div><div class="entry-header"><h1>Title</h1></div><div>{PARAGRAPHS}</div></div>',
+    "misleading wrapper": f'<div class="content-sidebar-wrap"><article>{STORY}</article>'
+    f'<div id="comments">{SIGNED_REMARKS}</div></div>',
+    "site headline": f"<div><h1>Site</h1><p>Daily news</p></div><nav>{LINKS}</nav>"
+    f"<main><h2>Title</h2>{PARAGRAPHS}</main>",
+    "wrapped paragraphs": f"<div>{LINKS}</div><div>{STORY.replace('<p>', '<div><p>').replace('</p>', '</p></div>')}"
+    f"</div><div>{OTHER}</div>",
+    "sections after the lead": f"<main><div><h1>Title</h1><p>{ONE}</p><p>Short.</p></div>"
+    f"<section><p>{TWO}</p></section><section><p>{THREE}</p></section></main>",
 }
 
 
@@ -45,6 +62,25 @@ def test_the_article_is_found_in(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == EXPECTED
 
 
+@pytest.mark.parametrize(
+    ("article", "text"),
+    [
+        ("<article><h1>Hi</h1><p>One word.</p></article>", "Hi\n\nOne word."),
+        ("<div><h1>Hi</h1><p>One word.</p></div>", "Hi\n\nOne word."),
+        ("<div><h2>Hi</h2><p>One word.</p></div>", "Hi\n\nOne word."),
+        (f"<div><h1>Hi</h1><div>{ONE}<br>{TWO}</div></div>", f"Hi\n\n{ONE} {TWO}"),
+        ("<article><p>One word.</p></article>", "One word."),
+        ("<article><h1></h1><p></p></article>", ""),
+        ('<article><h1>Hi</h1><pre>x = 1 <span class="comment"># why</span></pre></article>', "Hi\n\nx = 1 # why"),
+    ],
+    ids=["article", "div", "lesser heading", "line breaks", "no heading", "empty", "code"],
+)
+@pytest.mark.parametrize("frame_tag", ["body", "div", "form"])
+def test_a_short_article_is_not_outvoted_by_what_frames_it(frame_tag, article, text):
+    page = f"<div>{LINKS}</div><div>{OTHER}</div>{article}<div>All rights reserved, as they always were.</div>"
+    assert main_text(f"<{frame_tag}>{page}</{frame_tag}>") == text
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -63,6 +99,7 @@ def test_text_rules(page, text):
 
 
 fragments = "< > </ <! <![ <? <!-- --> <p> </p> <div> </div> <a> <li> <td> <script> <h1> &# x ' = /".split()
+fragments += "<article> </article> <main> <nav> </nav> <section> <h2> </h1> <br>".split()
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)

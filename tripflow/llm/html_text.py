@@ -20,8 +20,9 @@ NOT_PROSE = frozenset(
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 CONTAINERS = frozenset("article body center div main section td".split()) | FURNITURE
 LISTS = frozenset("dl ol ul".split())
-BLOCKS = frozenset("address blockquote caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6".split())
-BLOCKS |= frozenset("hr li p pre summary table th tr".split()) | CONTAINERS | LISTS
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = frozenset("address blockquote caption dd details dt fieldset figcaption figure".split())
+BLOCKS |= frozenset("hr li p pre summary table th tr".split()) | CONTAINERS | LISTS | HEADINGS
 
 # For tags whose end may be left out: the open elements that they end, and those that shield them.
 IMPLIED_ENDS = {
@@ -42,14 +43,16 @@ FURNITURE_WORDS = frozenset(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar
     """.split()
 )
-# A class such as has-sidebar or tag-cookies says something about the article instead.
-DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# A class such as has-sidebar, tag-cookies or entry-header says something about the article instead.
+DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)((category|has|no|tag|with)[-_]\S*|(article|entry|post|story)[-_]+header)")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 TAG_START = re.compile(r"<[A-Za-z/!?]")
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 MENU_LINK_SHARE = 0.8
 MIN_PART_OF_CORE = 0.1
+# A lone paragraph of more characters than this is too long to be a notice or a footer.
+MAX_NOTICE_CHARS = 600
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -91,17 +94,29 @@ def main_text(html: str) -> str:
 
 @dataclass(slots=True)
 class _Node:
-    """An element or a run of text. Nodes are numbered in page order, and a node's subtree stops before ``end``."""
+    """An element or a run of text. Nodes are numbered in page order, and a node's subtree stops before ``end``.
+
+    ``blocks`` counts the blocks of text in the subtree, and ``paragraphs`` the children that are one such block and
+    no heading, along with line breaks. ``own_chars`` is the text that lies in no container further down.
+    """
 
     tag: str
     parent: int
     end: int
     text: str = ""
     furniture: bool = False
+    is_menu: bool = False
+    is_main: bool = False
     dropped: bool = False
     headlined: bool = False
     holds_main: bool = False
+    holds_menu: bool = False
+    has_inline_text: bool = False
+    blocks: int = 0
+    paragraphs: int = 0
     chars: int = 0
+    own_chars: int = 0
+    headline_chars: int = 0
     tags: int = 0
     link_chars: int = 0
     links: int = 0
@@ -117,6 +132,7 @@ class _Tree(HTMLParser):
         self.nodes = [_Node("body", 0, 1)]
         self._open = [0]
         self._open_by_tag: dict[str, list[int]] = defaultdict(list)
+        self._headline_seen = False
         cut_off = TAG_START.search(html, html.rfind(">") + 1)
         self.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html[: cut_off.start()] if cut_off else html))
         self.close()
@@ -131,12 +147,10 @@ class _Tree(HTMLParser):
             ended, shield = (self._innermost(*tags) for tags in IMPLIED_ENDS[tag])
             if ended > shield:
                 self._end(ended)
-        given = {name: value or "" for name, value in attrs}
-        names = DESCRIPTIVE_CLASS.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role")))
-        marks = FURNITURE_WORDS.intersection(map(str.lower, NAME_WORD.findall(names))) | FURNITURE & {tag}
         node = self._add(tag, " " if tag == "br" else "")
-        node.furniture = bool(marks - {"header"} if self._open_by_tag["article"] else marks)
-        node.dropped = tag in NOT_PROSE or "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
+        self._mark(node, {name: value or "" for name, value in attrs})
+        if tag == "h1" and not self._headline_seen:
+            self._mark_first_headline()
         if tag not in VOID:
             self._open.append(node.end - 1)
             self._open_by_tag[tag].append(node.end - 1)
@@ -156,6 +170,25 @@ class _Tree(HTMLParser):
         self.nodes.append(_Node(tag, self._open[-1], len(self.nodes) + 1, text))
         return self.nodes[-1]
 
+    def _mark(self, node: _Node, given: dict[str, str]) -> None:
+        """Note what an element's tag and attributes declare. Classes within code only name its colours."""
+        marks = FURNITURE & {node.tag}
+        if given and not self._innermost("pre", "code"):
+            names = DESCRIPTIVE_CLASS.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role")))
+            marks |= FURNITURE_WORDS.intersection(map(str.lower, NAME_WORD.findall(names)))
+        if "header" in marks and self._innermost("article", "main"):
+            marks -= {"header"}
+        node.furniture = bool(marks)
+        node.is_main = node.holds_main = "main" in (node.tag, given.get("role"))
+        node.dropped = node.tag in NOT_PROSE or "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
+
+    def _mark_first_headline(self) -> None:
+        """An article with the page's first headline stays, whatever the elements around it are called."""
+        article = self._innermost("article")
+        if not self._innermost("aside", "nav") and (article or not self._innermost("header")):
+            self._headline_seen = True
+            self.nodes[article].holds_main = True
+
     def _innermost(self, *tags: str) -> int:
         return max((self._open_by_tag[tag][-1] for tag in tags if self._open_by_tag[tag]), default=0)
 
@@ -170,20 +203,15 @@ def _measure(nodes: list[_Node]) -> None:
     """Drop the furniture, count what is left below each node, and work out densities and their sums."""
     all_chars = sum(node.chars for node in nodes if not nodes[node.parent].dropped)
     for node in reversed(nodes[1:]):
-        node.headlined |= node.tag == "h1"
-        node.holds_main |= node.tag == "main"
+        if node.tag == "h1":
+            node.headlined, node.headline_chars = True, node.chars
         node.link_chars = node.chars if node.tag == "a" else node.link_chars
-        wraps_article = node.holds_main or node.headlined and node.tag != "header" and 2 * node.chars > all_chars
-        is_menu = node.links > 1 and node.link_chars > MENU_LINK_SHARE * node.chars and node.tag in LISTS | {"div"}
-        node.dropped |= (node.furniture or is_menu) and not wraps_article
+        is_links = node.links > 1 and node.link_chars > MENU_LINK_SHARE * node.chars
+        node.is_menu = node.tag == "nav" or is_links and node.tag in LISTS | {"div"}
+        node.dropped |= (node.furniture or node.is_menu) and not _wraps_article(node, all_chars)
+        nodes[node.parent].holds_menu |= node.is_menu or node.holds_menu
         if not node.dropped:
-            parent = nodes[node.parent]
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.tags += node.tags + bool(node.tag)
-            parent.links += node.links + (node.tag == "a")
-            parent.headlined |= node.headlined
-            parent.holds_main |= node.holds_main
+            _count_in(nodes[node.parent], node)
     page_link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
     for index, node in enumerate(nodes):
         node.dropped |= nodes[node.parent].dropped
@@ -192,6 +220,33 @@ def _measure(nodes: list[_Node]) -> None:
             nodes[node.parent].density_sum += node.density if index else 0
 
 
+def _wraps_article(node: _Node, all_chars: int) -> bool:
+    """Whether what looks like furniture is really around the article. Some sites put the whole page in a form."""
+    holds_page = node.headlined and node.tag != "header" or node.holds_menu and node.tag == "form"
+    return node.holds_main or holds_page and 2 * node.chars > all_chars
+
+
+def _count_in(parent: _Node, child: _Node) -> None:
+    parent.tags += child.tags + bool(child.tag)
+    parent.links += child.links + (child.tag == "a")
+    parent.headlined |= child.headlined
+    parent.holds_main |= child.holds_main
+    parent.paragraphs += child.tag == "br"
+    if not child.chars:
+        return
+    parent.chars += child.chars
+    parent.link_chars += child.link_chars
+    parent.headline_chars += child.headline_chars
+    if child.tag not in CONTAINERS:
+        parent.own_chars += child.own_chars if child.tag else child.chars
+    if child.tag in BLOCKS:
+        parent.blocks += child.blocks
+        parent.paragraphs += child.blocks == 1 and child.tag not in HEADINGS
+    elif not parent.has_inline_text:
+        parent.has_inline_text = True
+        parent.blocks += 1
+
+
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
     """Characters per tag, scaled down by the share of both that links take. A count of 0 is taken as 1."""
     plain_chars, tags, link_chars, links = (max(count, 1) for count in (chars - link_chars, tags, link_chars, links))
@@ -202,26 +257,98 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
 def _choose(nodes: list[_Node]) -> set[int]:
     """The roots of the content.
 
-    The container with the largest density sum is its core, and the lowest density on the path from there to the
+    The candidate with the largest density sum is its core, and the lowest density on the path from there to the
     body is the threshold. Each node that is reached through nodes at or above the threshold contributes the best
-    container below it, unless that is slight beside the core: on a page full of links, the threshold is too low
+    candidate below it, unless that is slight beside the core: on a page full of links, the threshold is too low
     to stop a stray line. The core brings along the article element that it is part of, or else its headline.
     """
-    best = [(node.density_sum if node.tag in CONTAINERS else 0.0, index) for index, node in enumerate(nodes)]
+    best = [(0.0, index) for index in range(len(nodes))]
+    lead = _lead(nodes)
+    scope = _scope(nodes, lead)
+    for index in _candidates(nodes, scope, lead):
+        best[index] = (nodes[index].density_sum, index)
     for index in range(len(nodes) - 1, 0, -1):
         best[nodes[index].parent] = max(best[nodes[index].parent], best[index])
     largest_sum, core = best[0]
     if not largest_sum:
-        return {0}
-    path = [core]
-    while path[-1]:
-        path.append(nodes[path[-1]].parent)
+        return {scope}
+    path = _path_to_body(nodes, core)
     threshold = min(nodes[index].density for index in path)
     reached = {0}
     for index, node in enumerate(nodes):
         if node.parent in reached and node.density >= threshold:
             reached.add(index)
     articles = [index for index in path if nodes[index].tag == "article"]
-    headlines = [index for index in range(nodes[core].end) if nodes[index].tag == "h1" and nodes[index].density]
+    earliest = _first_menu(nodes, scope)
+    headlines = [index for index in _with_text(nodes, "h1") if earliest < index < nodes[core].end]
     parts = {best[index][1] for index in reached if best[index][0] >= MIN_PART_OF_CORE * largest_sum}
-    return parts | set(articles[:1] or headlines[-1:])
+    return parts | set([scope] if scope in articles else articles[:1] or headlines[-1:])
+
+
+def _lead(nodes: list[_Node]) -> int:
+    """Where the article opens, or 0 if nothing tells.
+
+    Around each headline, the innermost container that is an article or holds other text too qualifies. Of those,
+    the one with the largest density sum wins. Without a headline, a page's only article or only ``h2`` stands in.
+    """
+    leads, taken = [], set()
+    for index in range(len(nodes) - 1, -1, -1):
+        node = nodes[index]
+        if index not in taken and node.headlined and not node.dropped and node.tag in CONTAINERS:
+            if node.tag == "article" or node.chars > node.headline_chars:
+                leads.append(index)
+                taken.add(index)
+        if index in taken:
+            taken.add(node.parent)
+    if leads:
+        return max(leads, key=lambda index: nodes[index].density_sum)
+    for found in (_with_text(nodes, "article"), [nodes[index].parent for index in _with_text(nodes, "h2")]):
+        if len(found) == 1 and nodes[found[0]].tag in CONTAINERS and nodes[found[0]].paragraphs:
+            return found[0]
+    return 0
+
+
+def _scope(nodes: list[_Node], lead: int) -> int:
+    """The element within which the page says its content lies: the lead's article, the main element or the body."""
+    articles = [index for index in _path_to_body(nodes, lead) if nodes[index].tag == "article"]
+    mains = [index for index, node in enumerate(nodes) if node.is_main and node.density]
+    return (articles or mains or [0])[0]
+
+
+def _candidates(nodes: list[_Node], scope: int, lead: int) -> list[int]:
+    """The containers in the scope that may be content.
+
+    All in the lead may. Any other needs running text, which a notice or a list of signed remarks lacks. One that
+    holds the site's menu as well as the lead frames the page, and its short children are no paragraphs.
+    """
+    containers = [index for index in range(scope, nodes[scope].end) if nodes[index].tag in CONTAINERS]
+    if not scope <= lead < nodes[scope].end:
+        return containers
+    menu = _first_menu(nodes, lead)
+    frames = {index for index in _path_to_body(nodes, lead) if index < menu}
+
+    def has_running_text(index: int) -> bool:
+        node = nodes[index]
+        if index < lead < node.end:
+            return 2 * node.own_chars > node.chars or node.paragraphs > 1 and index not in frames
+        least = 0 if scope or node.tag == "section" else nodes[lead].chars
+        if node.parent in frames:
+            least = max(least, MAX_NOTICE_CHARS)
+        return node.paragraphs > 1 or node.own_chars > least and not (node.has_inline_text and node.blocks > 1)
+
+    return [index for index in containers if lead <= index < nodes[lead].end or has_running_text(index)]
+
+
+def _first_menu(nodes: list[_Node], before: int) -> int:
+    return next((index for index in range(before) if nodes[index].is_menu), 0)
+
+
+def _with_text(nodes: list[_Node], tag: str) -> list[int]:
+    return [index for index, node in enumerate(nodes) if node.tag == tag and node.density]
+
+
+def _path_to_body(nodes: list[_Node], index: int) -> list[int]:
+    path = [index]
+    while path[-1]:
+        path.append(nodes[path[-1]].parent)
+    return path
