@@ -1,12 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last return
-the columns of ``documents``.
+the columns of ``documents``. A stage may be run on its own, so each asks for small batches to save executor memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.batches import prefer_small_batches
 from tripflow.llm.line_dedup import deduplicate_lines
 from tripflow.llm.near_duplicates import drop_near_duplicates
 from tripflow.llm.queries import corpus_table, packing_plan, toxicity_model
@@ -16,11 +17,13 @@ from tripflow.sources.tables import stage
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, learned from the data folder's labels, rejects. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line to its first document, and recount ``n_chars``. Every row stays, even if emptied."""
+    prefer_small_batches(spark)
     others = F.struct("*").withField("text", F.lit(""))
     trimmed = deduplicate_lines(docs.select("doc_id", "text", others.alias("row")))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
@@ -29,11 +32,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies. Null and empty texts are one such group."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence. A null or empty text is a piece of just the end id."""
+    prefer_small_batches(spark)
     return packing_plan(docs)
 
 

@@ -1,9 +1,11 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from tests.llm.samples import LONG_TEXT, edited, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, session_settings
+from tripflow.llm.batches import MAX_BATCH_BYTES, prefer_small_batches
 from tripflow.llm.queries import corpus_table
 from tripflow.sources.tables import stage
 
@@ -47,6 +49,19 @@ def test_empty_tables_null_rows_and_repeated_rows_pass_through(spark, data_dir,
         assert docs.count() == len(rows)
 
 
+def test_small_batches_are_cut_by_bytes_and_a_sessions_own_limit_stands(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000))
+    with session_settings(spark, {MAX_BATCH_BYTES: "40m"}):
+        prefer_small_batches(spark)
+        assert texts.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()[0] >= 20_000_000
+        spark.conf.unset(MAX_BATCH_BYTES)
+        prefer_small_batches(spark)
+        assert texts.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()[0] < 8_000_000
+
+
 def test_the_stored_corpus_loses_its_toxic_documents_and_keeps_most_others(spark, data_dir):
     kept = run(spark, data_dir).select("doc_id", F.lit(1).alias("kept")).distinct()
     labelled = corpus_table(spark, data_dir, "labels").join(kept, "doc_id", "left")

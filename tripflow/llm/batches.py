@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 64
+MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession, size: str = "7m") -> None:
+    """Limit the batches that a session sends to Python, unless it has a limit of its own. No result depends on it.
+
+    Each running task holds several copies of its batch outside the heap. The operators leave this choice to the
+    application that calls them.
+    """
+    if spark.conf.get(MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(MAX_BATCH_BYTES, size)
 
 
 def slices(columns: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
