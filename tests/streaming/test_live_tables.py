@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.odd_tables import LAYOUTS, write_table
-from tests.support import assert_matches_statement, assert_rows, run_sql
+from tests.support import assert_matches_statement, assert_rows, partition_sizes, run_sql, session_settings
+from tripflow.operators.joins import salted_join
 from tripflow.sources.datasets import RAW_TRIP_LAYOUTS, SCHEMAS, load, table_path
 from tripflow.sources.tables import read_table
 from tripflow.statements import statement
@@ -57,6 +58,24 @@ def test_the_result_is_current_after_every_delivery(spark, odd_tables, odd_dir,
             forget_commit(root / "checkpoint", delivery)
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_borough_flows_follow_a_stream_with_a_lookup_too_large_to_broadcast(spark, odd_dir, tmp_path):
+    job = LiveBoroughFlows(spark, str(tmp_path), load(spark, odd_dir, "zones"))
+    stream = read_stream(spark, table_path(odd_dir, "trips"), SCHEMAS["trips"])
+    assert_matches_statement(job.catch_up(stream), odd_dir, "borough_flows")
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_the_hot_key_of_a_stream_is_joined_by_several_tasks(spark, tmp_path):
+    spark.range(4000).selectExpr("id", "1L AS key").write.parquet(f"{tmp_path}/facts")
+    stream = spark.readStream.schema("id long, key long").parquet(f"{tmp_path}/facts")
+    joined, sizes = salted_join(stream, spark.range(3).toDF("key"), ["key"], "inner"), []
+    writer = joined.writeStream.foreachBatch(lambda batch, _: sizes.extend(partition_sizes(batch)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
 def test_each_delivered_file_is_appended_once(spark, odd_tables, tmp_path):
     inbox, table, checkpoint = tmp_path / "inbox", str(tmp_path / "table"), tmp_path / "checkpoint"
     layouts = {table_path(str(inbox), name): StructType.fromDDL(LAYOUTS[name]) for name in RAW_TRIP_LAYOUTS}

@@ -20,6 +20,7 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_ROW_OVERHEAD = 32
 
 SALT_BUCKETS = 8192
+STREAM_SALTS = 16
 FILTER_WORDS = 1 << 20
 
 
@@ -66,19 +67,28 @@ def salted_join(
     those salts to come down to :func:`max_group_rows`. Only their lookup rows are repeated, once per salt.
     The rows and columns are those of the plain join. Spark picks the algorithm unless a ``hint`` does.
     See :func:`row_salt` for ``salt_by``.
+
+    A stream cannot be counted beforehand, so unless ``hot`` is given, all its keys get :data:`STREAM_SALTS` salts.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is left or inner; a {how} join would repeat unmatched lookup rows")
+    size, salt = (unused_name(name, facts, lookup) for name in ("key_rows", "salt"))
+
+    def join(left: DataFrame, right: DataFrame, *helpers: str) -> DataFrame:
+        return left.join(right.hint(hint) if hint else right, [*on, *helpers], how).drop(*helpers)
+
+    if hot is None and facts.isStreaming:
+        copies = min(buckets, STREAM_SALTS)
+        return join(facts.withColumn(salt, row_salt(facts, copies, salt_by)), replicate(lookup, copies, salt), salt)
     if hot is None:
         hot = dominant_keys(facts, on, min_share=max(0.25 / shuffle_width(facts.sparkSession), MIN_SHARE))
     if not hot:
-        return facts.join(lookup.hint(hint) if hint else lookup, list(on), how)
-    size, salt = (unused_name(name, facts, lookup) for name in ("key_rows", "salt"))
+        return join(facts, lookup)
     rows_per_salt = min(sum(hot.sizes.values()) / buckets, max_group_rows(facts.sparkSession))
     salts = F.least(F.coalesce(F.ceil(F.col(size) / rows_per_salt), F.lit(1)), F.lit(buckets))
     spread = hot.with_size(facts, size).withColumn(salt, row_salt(facts, salts, salt_by)).drop(size)
     repeated = replicate(hot.with_size(lookup, size), salts, salt).drop(size)
-    return spread.join(repeated.hint(hint) if hint else repeated, [*on, salt], how).drop(salt)
+    return join(spread, repeated, salt)
 
 
 def enrich(

@@ -30,16 +30,12 @@ def route_dimension(zones: DataFrame) -> DataFrame:
 def with_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the borough of both ends; a trip with a null or unknown zone drops out.
 
-    A lookup that proves small is broadcast, and the trips stay where they are. The trips may be a stream.
+    A lookup that proves small is broadcast, and the trips stay where they are. With a larger one, the joins are
+    salted. The trips may be a stream.
     """
     is_small = fits_broadcast(zones.select("LocationID", "Borough"))
     for end, lookup in zip(ROUTE, _zone_roles(zones)):
-        if is_small:
-            trips = trips.join(F.broadcast(lookup), end)
-        elif trips.isStreaming:
-            trips = trips.join(lookup, end)
-        else:
-            trips = salted_join(trips, lookup, [end], "inner")
+        trips = trips.join(F.broadcast(lookup), end) if is_small else salted_join(trips, lookup, [end], "inner")
     return trips
 
 
