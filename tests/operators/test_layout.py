@@ -1,10 +1,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, partition_sizes, physical_plan
+from tests.support import assert_rows, frame, partition_sizes, physical_plan, session_settings
 from tripflow.operators.hot_keys import dominant_keys, oversized_keys
-from tripflow.operators.layout import cluster_by, set_parts, shuffle_width, spread_hot_keys, widen_scan
+from tripflow.operators.layout import (
+    INPUT_BYTES_PER_PARTITION,
+    cluster_by,
+    set_parts,
+    shuffle_width,
+    spread_hot_keys,
+    widen_scan,
+    width_for,
+)
 from tripflow.operators.profile import partition_load
+from tripflow.runtime import materialize
 
 
 @pytest.fixture
@@ -23,6 +32,21 @@ def test_width_grows_with_the_cluster_above_a_floor(spark):
     assert shuffle_width(spark, floor=256, per_core=1000) == 1000 * cores
 
 
+def stored_join(spark, rows):
+    ids = spark.range(rows, numPartitions=2)
+    return materialize(ids.join(ids.withColumn("value", F.xxhash64("id")), "id"))
+
+
+def test_a_small_stored_join_gets_no_extra_partitions(spark):
+    assert width_for(stored_join(spark, 20_000)) == shuffle_width(spark)
+
+
+def test_width_grows_in_proportion_to_a_stored_join(spark):
+    with session_settings(spark, {INPUT_BYTES_PER_PARTITION: 100}):
+        small, large = (width_for(stored_join(spark, rows)) for rows in (5_000, 50_000))
+    assert large == pytest.approx(10 * small, rel=0.1)
+
+
 def test_parts_are_even(skewed):
     sizes = partition_sizes(set_parts(skewed, 9))
     assert len(sizes) == 9 and max(sizes) - min(sizes) <= 2

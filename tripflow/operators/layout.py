@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import column, unused_name
 from tripflow.functions.hashing import row_salt, shuffle_partition
 from tripflow.runtime import SHUFFLE_PARTITIONS, is_local
+from tripflow.sources.files import stored_bytes
 
 # Compressed columnar input grows several times over once it is held as rows.
 INPUT_BYTES_PER_PARTITION = "spark.tripflow.inputBytesPerPartition"
@@ -29,10 +30,21 @@ def width_for(frame: DataFrame, floor: int = 1, per_core: int = 1) -> int:
     spark = frame.sparkSession
     share = int(spark.conf.get(INPUT_BYTES_PER_PARTITION, str(DEFAULT_INPUT_BYTES_PER_PARTITION)))
     tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size())]
+    sizes = [_table_bytes(spark, tables.apply(index)) for index in range(tables.size())]
     return max(shuffle_width(spark, floor, per_core), sum(size for size in sizes if size < UNKNOWN_SIZE) // share)
 
 
+def _table_bytes(spark: SparkSession, table) -> int:
+    """The size of one input of a plan.
+
+    A checkpoint inherits the estimate of the plan that made it, which for a join is the product of both sides'
+    sizes. Its files are measured instead.
+    """
+    if table.nodeName() == "LogicalRDD" and (folder := table.rdd().getCheckpointFile()).isDefined():
+        return stored_bytes(spark, folder.get())
+    return int(str(table.stats().sizeInBytes()))
+
+
 def set_parts(frame: DataFrame, parts: int) -> DataFrame:
     """Deal the rows evenly into a number of partitions.
 
